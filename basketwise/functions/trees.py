@@ -1,0 +1,140 @@
+"""Numpy helpers that run inside tasks: growing trees on a histogram, and evaluating them.
+
+A tree is a dict of equally long node lists with the root at position 0. ``split_feature`` counts
+from 1 and is 0 at a leaf; a value strictly below ``split_value`` goes to ``left_child``.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+
+
+def boost(cells: np.ndarray, ones: np.ndarray, zeros: np.ndarray, settings) -> Iterator[dict]:
+    """Newton boosting under logistic loss (Friedman, Hastie and Tibshirani, 2000).
+
+    ``cells`` holds one row of feature values per histogram cell, ``ones`` and ``zeros`` its
+    label counts. A binomial draw from those counts is the same as sampling the examples.
+    """
+    random = np.random.default_rng(settings.seed)
+    columns = [np.unique(values, return_inverse=True) for values in cells.T]
+    per_tree = max(1, int(settings.feature_sampling * len(columns)))
+    prior = np.log((ones.sum() + 0.5) / (zeros.sum() + 0.5))
+    margin = np.full(len(cells), prior)
+    for tree_id in range(settings.trees):
+        drawn_ones = random.binomial(ones, settings.row_sampling)
+        drawn = drawn_ones + random.binomial(zeros, settings.row_sampling)
+        chosen = np.sort(random.choice(len(columns), per_tree, replace=False))
+        chance = 1 / (1 + np.exp(-margin))
+        slope, curvature = drawn * chance - drawn_ones, drawn * chance * (1 - chance)
+        tree, reached = _grow({f: columns[f] for f in chosen}, cells, slope, curvature, settings)
+        margin += tree["leaf_value"][reached]
+        if tree_id == 0:
+            tree["leaf_value"][tree["split_feature"] == 0] += prior
+        yield {"tree_id": tree_id, **tree}
+
+
+def _grow(columns, cells, slope, curvature, settings) -> tuple[dict, np.ndarray]:
+    """Grow one tree level by level. Also return the leaf that each cell reaches."""
+    reached = np.zeros(len(cells), dtype=np.intp)
+    active = np.arange(len(cells))
+    levels, first, width = [], 0, 1
+    while width:
+        node, g, h = reached[active] - first, slope[active], curvature[active]
+        gain, feature, threshold = np.zeros(width), np.zeros(width, np.int32), np.zeros(width)
+        if len(levels) < settings.max_depth:
+            for number, (values, codes) in columns.items():
+                offer, last_left = _best_cuts(node, codes[active], g, h, width, settings)
+                better = offer > gain + 1e-9
+                gain[better], feature[better] = offer[better], number + 1
+                threshold[better] = values[last_left[better] + 1]
+        splits = feature > 0
+        left = np.where(splits, first + width + 2 * (np.cumsum(splits) - 1), -1)
+        step = -np.bincount(node, g, width) / (np.bincount(node, h, width) + settings.l2_penalty)
+        levels.append(
+            {
+                "split_feature": feature,
+                "split_value": threshold,
+                "left_child": left,
+                "right_child": np.where(splits, left + 1, -1),
+                "leaf_value": np.where(splits, 0.0, settings.learning_rate * step),
+                "split_gain": gain,
+            }
+        )
+        active, node = active[splits[node]], node[splits[node]]
+        reached[active] = left[node] + (cells[active, feature[node] - 1] >= threshold[node])
+        first, width = first + width, 2 * int(splits.sum())
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}, reached
+
+
+def _best_cuts(node, codes, g, h, width, settings) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a level, one feature's best gain and the last code that goes left."""
+    bins = codes.max() + 1
+    left_g, left_h = (
+        np.bincount(node * bins + codes, weights, width * bins).reshape(width, bins).cumsum(axis=1)
+        for weights in (g, h)
+    )
+    right_g, right_h = left_g[:, -1:] - left_g, left_h[:, -1:] - left_h
+    fit = left_g**2 / (left_h + settings.l2_penalty) + right_g**2 / (right_h + settings.l2_penalty)
+    allowed = np.minimum(left_h, right_h) >= settings.min_child_weight
+    gains = np.where(allowed, fit - fit[:, -1:], 0.0)
+    return gains.max(axis=1), gains.argmax(axis=1)
+
+
+class Forest:
+    """All trees of a model in flat arrays, so that many rows walk them in step."""
+
+    _ROWS_PER_WALK = 256
+
+    def __init__(self, trees: Sequence[Mapping]):
+        def joined(name: str, dtype) -> np.ndarray:
+            return np.array([value for tree in trees for value in tree[name]], dtype=dtype)
+
+        sizes = np.array([len(tree["split_feature"]) for tree in trees], dtype=np.intp)
+        self.roots = np.cumsum(sizes) - sizes
+        self.feature = joined("split_feature", np.intp) - 1
+        self.threshold = joined("split_value", float)
+        self.left = joined("left_child", np.intp) + np.repeat(self.roots, sizes)
+        self.right = joined("right_child", np.intp) + np.repeat(self.roots, sizes)
+        self.value = joined("leaf_value", float)
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """For each row of feature values, the sum of the leaves it reaches."""
+        sums = np.zeros(len(rows))
+        for start in range(0, len(rows), self._ROWS_PER_WALK):
+            block = rows[start : start + self._ROWS_PER_WALK]
+            node = np.tile(self.roots, len(block))
+            walking = np.flatnonzero(self.feature[node] >= 0)
+            while len(walking):
+                at = node[walking]
+                below = block[walking // len(self.roots), self.feature[at]] < self.threshold[at]
+                node[walking] = at = np.where(below, self.left[at], self.right[at])
+                walking = walking[self.feature[at] >= 0]
+            leaves = self.value[node].reshape(len(block), len(self.roots))
+            sums[start : start + len(block)] = leaves.sum(axis=1)
+        return sums
+
+
+class MarginCache:
+    """Walks the forest once per region between its thresholds instead of once per row."""
+
+    _MAX_REGIONS = 1 << 20
+
+    def __init__(self, forest: Forest, features: int):
+        self.forest = forest
+        self.cuts = [np.unique(forest.threshold[forest.feature == f]) for f in range(features)]
+        self.regions = np.empty(0, dtype=np.int64)
+        self.known = np.empty(0)
+
+    def margins(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        if len(self.regions) > self._MAX_REGIONS:
+            self.regions, self.known = self.regions[:0], self.known[:0]
+        region = np.zeros(len(columns[0]), dtype=np.int64)
+        for cuts, values in zip(self.cuts, columns, strict=True):
+            region = region * (len(cuts) + 1) + np.searchsorted(cuts, values, side="right")
+        wanted, example, position = np.unique(region, return_index=True, return_inverse=True)
+        new = ~np.isin(wanted, self.regions, assume_unique=True)
+        rows = np.column_stack([values[example[new]] for values in columns])
+        slots = np.searchsorted(self.regions, wanted[new])
+        self.regions = np.insert(self.regions, slots, wanted[new])
+        self.known = np.insert(self.known, slots, self.forest.margins(rows))
+        return self.known[np.searchsorted(self.regions, wanted)][position]
