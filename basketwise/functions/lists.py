@@ -14,7 +14,7 @@ def shared_list(top: DataFrame, column: str = "item_id") -> Column:
 
     Every task receives the list, so pass only tables that a limit has bounded.
     """
-    return top.agg(in_rank_order(column)).scalar()
+    return top.coalesce(1).agg(in_rank_order(column)).scalar()
 
 
 def or_empty(column: Column | str) -> Column:

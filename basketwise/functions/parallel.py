@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,3 +26,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inherit(step)) for step in steps]
         return [step.result() for step in running]
+
+
+class shared_result(cached_property):
+    """A cached property that is computed once even if steps ask for it side by side."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with instance.__dict__.setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

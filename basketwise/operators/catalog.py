@@ -1,13 +1,15 @@
-"""Views of the item catalog: its brands and categories, and which items resemble each other."""
+"""Views of the catalog: its brands and categories, its popularity order, and similar items."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import or_empty, spaced, stacked
+from basketwise.functions.lists import spaced, stacked
 from basketwise.functions.ranking import top_per_group
+from basketwise.operators.popularity import with_popularity_score
 from basketwise.settings import SIMILAR_PER_ITEM
+from basketwise.sources.workspace import materialize
 
 GROUPING_ATTRIBUTES = ("brand", "category")
 
@@ -30,29 +32,62 @@ def attribute_index(catalog: DataFrame) -> DataFrame:
     )
 
 
-def most_similar(
-    catalog: DataFrame, popularity: DataFrame, limit: int = SIMILAR_PER_ITEM
-) -> DataFrame:
-    """For each item, the most popular other items of the same category or brand.
+def place_items(tallies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalogued or sold item with its brand, category, price, score and ``place``.
+
+    The place is a number that rises as ``popularity_score`` falls, ties by id, so a list of
+    places is ranked by sorting it. Items without a score count 0. Places may skip numbers; the
+    table is stored, so that every use sees the same ones. ``tallies`` is a history that may
+    also hold anonymous purchases, which add nothing to a score.
+    """
+    sold = tallies.groupBy("item_id").agg(
+        F.sum(F.when(F.isnotnull("customer_id"), F.col("purchase_count"))).alias("purchase_count"),
+        F.count("customer_id").alias("unique_buyers"),
+    )
+    known = catalog.select("item_id", *GROUPING_ATTRIBUTES, "price", F.lit(True).alias("catalogued"))
+    score = F.coalesce(F.when(F.col("catalogued"), F.col("popularity_score")), F.lit(0.0))
+    return materialize(
+        known.join(with_popularity_score(sold), "item_id", "full")
+        .select(*known.columns, score.alias("popularity_score"))
+        .orderBy(F.desc("popularity_score"), "item_id")
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+
+
+def similar_places(items: DataFrame, limit: int = SIMILAR_PER_ITEM) -> DataFrame:
+    """For each placed item, the ``places`` of the most popular others of its category or brand.
 
     Those all lie among the ``limit + 1`` leaders of its category or of its brand, so each item
     meets two short lists and never its whole group.
     """
-    items = (
-        catalog.select("item_id", *GROUPING_ATTRIBUTES)
-        .join(popularity.select("item_id", "popularity_score"), "item_id", "left")
-        .withColumn("obscurity", 0.0 - F.coalesce("popularity_score", F.lit(0.0)))
+    members = items.select("place", attribute_values()).where(F.col("attr_value").isNotNull())
+    leaders = (
+        top_per_group(members, ["attribute", "attr_value"], ["place"], limit + 1)
+        .groupBy("attribute", "attr_value")
+        .agg(F.collect_list("place").alias("leaders"))
     )
-    entry = F.struct("obscurity", "item_id")
-    shortlists = catalog.select("item_id", *GROUPING_ATTRIBUTES)
-    for attribute in GROUPING_ATTRIBUTES:
-        members = items.where(F.col(attribute).isNotNull())
-        leaders = top_per_group(members, [attribute], ["obscurity", "item_id"], limit + 1)
-        lists = leaders.groupBy(attribute).agg(F.collect_list(entry).alias(f"{attribute}_leaders"))
-        shortlists = shortlists.join(lists, attribute, "left")
-
-    merged = F.concat(*[or_empty(f"{attribute}_leaders") for attribute in GROUPING_ATTRIBUTES])
-    others = F.array_remove(F.array_distinct(F.sort_array(merged)["item_id"]), F.col("item_id"))
-    return shortlists.select(
-        "item_id", F.posexplode(F.slice(others, 1, limit)).alias("position", "similar_item_id")
-    ).select("item_id", (F.col("position") + 1).alias("rank"), "similar_item_id")
+    others = F.array_except(F.flatten(F.collect_list("leaders")), F.array("place"))
+    return (
+        items.select("item_id", "place", attribute_values())
+        .join(leaders, ["attribute", "attr_value"])
+        .groupBy("item_id", "place")
+        .agg(F.slice(F.sort_array(others), 1, limit).alias("places"))
+        .drop("place")
+    )
+
+
+def ranked_rows(lists: DataFrame, items: DataFrame, *columns: Column | str) -> DataFrame:
+    """Lists of ``places`` as rows with a ``rank`` and the given columns of the placed items."""
+    keys = lists.drop("places").columns
+    described = items.select("place", *columns)
+    return (
+        lists.select(*keys, F.posexplode("places").alias("position", "place"))
+        .join(described, "place")
+        .select(*keys, (F.col("position") + 1).alias("rank"), *described.columns[1:])
+    )
+
+
+def similar_rows(items: DataFrame, limit: int = SIMILAR_PER_ITEM) -> DataFrame:
+    """:func:`similar_places` as ``item_id``, ``rank`` and ``similar_item_id``."""
+    similar_id = F.col("item_id").alias("similar_item_id")
+    return ranked_rows(similar_places(items, limit), items, similar_id)

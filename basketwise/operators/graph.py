@@ -123,19 +123,17 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     inflow = F.sum(F.when(~loop, F.col("share") * F.col("score")).otherwise(0.0))
     passed_on = 1 - F.sum(F.when(loop, F.col("share")))
     excess = F.max(F.when(loop, F.col("score"))) * passed_on - inflow
+    step = [((1 - damping + inflow) / passed_on).alias("score"), excess.alias("excess")]
+    summary = [F.min("excess"), F.max("excess"), F.avg("excess"), F.sum("score")]
 
-    scores, jump = items.withColumn("score", F.lit(1.0)), 1 - damping
+    scores = items.withColumn("score", F.lit(1.0))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            scores = (
-                edges.join(scores.hint("shuffle_hash"), "item_id")
-                .groupBy("next_item_id")
-                .agg(((jump + inflow) / passed_on).alias("score"), excess.alias("excess"))
-                .withColumnRenamed("next_item_id", "item_id")
-            )
+            arrivals = edges.join(scores.hint("shuffle_hash"), "item_id").groupBy("next_item_id")
+            scores = arrivals.agg(*step).withColumnRenamed("next_item_id", "item_id")
         scores = materialize(scores)
-        least, most, jump, mass = scores.agg(
-            F.min("excess"), F.max("excess"), F.avg("excess"), F.sum("score")
-        ).first()
+        least, most, mean, mass = scores.agg(*summary).first()
         if mass is None or most <= least * (1 + tolerance):
             return scores.select("item_id", (F.col("score") / (mass or 1.0)).alias("score"))
+        # Rescaling to the right mean excess removes the error that steps are slowest to shed.
+        scores = scores.withColumn("score", F.col("score") * ((1 - damping) / mean))

@@ -20,12 +20,10 @@ def bought(purchases: DataFrame, period: Period) -> DataFrame:
     return purchases.where(period.contains() & identified)
 
 
-def customer_items(
-    purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()
-) -> DataFrame:
-    """The period's history, with ``purchase_count``, ``total_quantity`` and ``last_date``."""
+def item_tallies(purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Like :func:`customer_items`, but anonymous purchases stay, under a null customer."""
     return (
-        bought(purchases, period)
+        purchases.where(period.contains() & F.col("item_id").isNotNull())
         .groupBy(*by, "customer_id", "item_id")
         .agg(
             F.count("*").alias("purchase_count"),
@@ -35,6 +33,13 @@ def customer_items(
     )
 
 
+def customer_items(
+    purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """The period's history, with ``purchase_count``, ``total_quantity`` and ``last_date``."""
+    return item_tallies(purchases.where(F.col("customer_id").isNotNull()), period, by)
+
+
 def monthly_items(purchases: DataFrame) -> DataFrame:
     """The distinct customer and item pairs of each calendar month, by ``month_start``."""
     month = month_start("created_date").alias("month_start")

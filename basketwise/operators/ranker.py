@@ -18,14 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions import trees
-from basketwise.functions.ranking import top_overall
+from basketwise.functions import boosting, scoring
+from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.settings import FEATURES, Boosting
 from basketwise.sources.schemas import COLUMNS, schema_of
 
 # The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(boosting)
+cloudpickle.register_pickle_by_value(scoring)
 
 MODEL_SCHEMA = f"{schema_of('prior_ranker')}, split_gain array<double>"
 MAX_TREES = 20_000
@@ -66,7 +67,7 @@ def fit_rankers(training: DataFrame, choices: Sequence[Boosting]) -> DataFrame:
         # A fixed cell order and seed give a retried task the same model.
         cells = histogram.sort_values(features)
         counts = cells["ones"].to_numpy(), cells["zeros"].to_numpy()
-        grown = trees.boost(cells[features].to_numpy(), *counts, settings[key[0]])
+        grown = boosting.boost(cells[features].to_numpy(), *counts, settings[key[0]])
         return pd.DataFrame(grown).assign(model_no=key[0])
 
     return (
@@ -83,21 +84,46 @@ def fit_ranker(training: DataFrame, settings: Boosting = Boosting()) -> DataFram
     return fit_rankers(training, [settings]).drop("model_no")
 
 
-def probability(model: DataFrame) -> Column:
-    """Load a model and return its probability of a purchase, given a row's feature columns."""
-    rows = model.select(*COLUMNS["prior_ranker"]).limit(MAX_TREES + 1).toArrow()
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"a model may have {MAX_TREES} trees at most")
-    forest = trees.Forest(rows.sort_by("tree_id").to_pylist())
-    width = len(FEATURES)
+class Ranker:
+    """A loaded model. Its size is checked and does not depend on the data; every task gets it."""
 
-    @F.arrow_udf("double")
-    def margin(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        cache = trees.MarginCache(forest, width)
-        for batch in batches:
-            yield pa.array(cache.margins([column.fill_null(0).to_numpy() for column in batch]))
+    def __init__(self, model: DataFrame):
+        trees = model.select(*COLUMNS["prior_ranker"]).orderBy("tree_id").limit(MAX_TREES + 1)
+        loaded = trees.toArrow()
+        if len(loaded) > MAX_TREES:
+            raise ValueError(f"a model may have {MAX_TREES} trees at most")
+        self._forest = scoring.Forest(loaded, len(FEATURES))
 
-    return 1 / (1 + F.exp(-margin(*[F.col(name).cast("double") for name in FEATURES])))
+    def probability(self) -> Column:
+        """The probability of a purchase, given a row's feature columns."""
+        forest = self._forest
+
+        @F.arrow_udf("double")
+        def predict(*features: pa.Array) -> pa.Array:
+            return pa.array(forest.probabilities(features))
+
+        return predict(*FEATURES)
+
+    def best(self, candidates: DataFrame, k: int) -> DataFrame:
+        """Each customer's ``k`` best candidates, with ``rank`` and ``score`` for the features.
+
+        The score is the probability plus the row's ``bonus``, if there is such a column. Each
+        batch is cut to its own best rows as it is scored, so few are left to sort.
+        """
+        forest, features = self._forest, FEATURES
+        kept = candidates.drop(*features, "bonus")
+        names = kept.columns
+
+        def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                score = forest.probabilities([batch[name] for name in features])
+                if "bonus" in batch.column_names:
+                    score = score + batch["bonus"].to_numpy()
+                yield scoring.leading_rows(batch.select(names).append_column("score", score), k)
+
+        leaders = candidates.mapInArrow(shortlist, kept.withColumn("score", F.lit(0.0)).schema)
+        best = top_per_group(leaders, ["customer_id"], [F.desc("score"), "item_id"], k)
+        return best.select("customer_id", "rank", *leaders.drop("customer_id").columns)
 
 
 def log_loss(chance: Column) -> Column:
@@ -113,7 +139,7 @@ def compare_rankers(
     ``<name>_rows`` and the mean ``<name>_log_loss``."""
     examples = union_all(rows.withColumn("set", F.lit(name)) for name, rows in tallies.items())
     losses = {
-        f"loss_{number}": log_loss(probability(models.where(F.col("model_no") == number)))
+        f"loss_{number}": log_loss(Ranker(models.where(F.col("model_no") == number)).probability())
         for number in range(len(choices))
     }
     sizes = {name: total("weight", F.col("set") == name) for name in tallies}

@@ -9,6 +9,7 @@ from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import union_all
 from basketwise.operators.copurchase import bought_together
 from basketwise.operators.features import with_features
+from basketwise.operators.ranker import Ranker
 from basketwise.settings import COLD_POOL_SIZE, LINK_BONUS, TOP_K
 
 
@@ -52,25 +53,14 @@ def link_pool(
     )
 
 
-def best_scoring(
-    candidates: DataFrame, history: DataFrame, catalog: DataFrame, score: Column, k: int = TOP_K
-) -> DataFrame:
-    """Each customer's ``k`` best candidates by ``score``, which may use the feature columns."""
-    scored = with_features(candidates, history, catalog).select(
-        *candidates.columns, score.alias("score")
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item_id"], k)
-    return best.select("customer_id", "rank", *scored.drop("customer_id").columns)
-
-
 def recommend_from_pool(
-    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, chance: Column, k: int = TOP_K
+    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, ranker: Ranker, k: int = TOP_K
 ) -> DataFrame:
     """The unbought best sellers that each active customer is most likely to buy."""
     candidates = _pools(history, catalog, best_sellers, None).select(
         "customer_id", F.explode(F.array_except("sellers", "bought")).alias("item_id")
     )
-    return best_scoring(candidates, history, catalog, chance, k)
+    return ranker.best(with_features(candidates, history, catalog), k)
 
 
 def recommend_with_links(
@@ -78,7 +68,7 @@ def recommend_with_links(
     catalog: DataFrame,
     best_sellers: DataFrame,
     links: DataFrame,
-    chance: Column,
+    ranker: Ranker,
     k: int = TOP_K,
 ) -> DataFrame:
     """The best unbought items of :func:`link_pool`, with a bonus on the linked ones.
@@ -93,8 +83,8 @@ def recommend_with_links(
         (linked, {"linked": True}),
         (F.when(F.size(linked) < k, unlinked), {"linked": False}),
     )
-    score = chance + F.when(F.col("linked"), LINK_BONUS).otherwise(0.0)
-    return best_scoring(candidates, history, catalog, score, k)
+    bonus = F.when(F.col("linked"), LINK_BONUS).otherwise(0.0)
+    return ranker.best(with_features(candidates, history, catalog).withColumn("bonus", bonus), k)
 
 
 def cold_start(

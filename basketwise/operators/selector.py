@@ -1,81 +1,99 @@
 """The candidate selector, which merges five strategies into one candidate set per customer."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwise import settings
 from basketwise.functions.lists import in_rank_order, or_empty, shared_list, stacked
-from basketwise.functions.parallel import spread
+from basketwise.functions.parallel import shared_result, side_by_side, spread
+from basketwise.functions.ranking import top_overall
 from basketwise.operators import strategies
 from basketwise.operators.business import blend_rules, rule_lists
-from basketwise.operators.catalog import most_similar
-from basketwise.operators.history import customer_items
+from basketwise.operators.catalog import place_items, ranked_rows, similar_rows
+from basketwise.operators.history import item_tallies
 from basketwise.operators.popularity import most_popular, popularity_table
 from basketwise.operators.transitions import best_successors, count_transitions, purchase_events
 from basketwise.periods import Period
-from basketwise.settings import (
-    AS_OF,
-    BUSINESS_CANDIDATES,
-    COLLABORATIVE_CANDIDATES,
-    CONTENT_CANDIDATES,
-    REORDER_CANDIDATES,
-    CandidateBudget,
-)
+from basketwise.settings import CandidateBudget
 from basketwise.sources.workspace import materialize
 
 # The strategies that have a share of the budget, in order of precedence.
 BUDGETED = ("collaborative", "content", "reorder", "business")
 
 
-class Lookups(NamedTuple):
-    """The tables that the selector draws candidates from."""
-
-    history: DataFrame
-    successors: DataFrame
-    popularity: DataFrame
-    top_popular: DataFrame
-    similar: DataFrame
-    business: DataFrame
-    reorder: DataFrame
-
-
-def build_lookups(
-    purchases: DataFrame,
-    catalog: DataFrame,
-    period: Period,
-    as_of: datetime = AS_OF,
-    business_items: int = BUSINESS_CANDIDATES,
-) -> Lookups:
-    """The lookups for a period. The two that others build on are computed now, the rest lazily."""
-    history = materialize(customer_items(purchases, period))
-    popularity = materialize(popularity_table(history, catalog))
-    return Lookups(
-        history=history,
-        successors=best_successors(count_transitions(purchase_events(purchases, period))),
-        popularity=popularity,
-        top_popular=most_popular(popularity),
-        similar=most_similar(catalog, popularity),
-        business=blend_rules(rule_lists(purchases, catalog, period, as_of), business_items),
-        reorder=strategies.repeat_items(history),
-    )
+@dataclass
+class Selector:
+    """Learns from a period's purchases and proposes candidates to all customers at once.
 
+    Each table that several strategies share is computed when first needed, and only once.
+    """
 
-class Selector:
-    """Proposes candidates from a set of lookups, to any number of customers at once."""
-
-    def __init__(self, lookups: Lookups, catalog: DataFrame):
-        self._lookups = lookups
-        self._catalog = catalog
-        self.business = materialize(lookups.business)
-        self._places = strategies.place_items(
-            lookups.popularity, catalog, lookups.history, self.business
-        )
-        self._related = materialize(
-            strategies.related_places(lookups.successors, lookups.similar, self._places)
+    purchases: DataFrame
+    catalog: DataFrame
+    period: Period
+    as_of: datetime = settings.AS_OF
+
+    @shared_result
+    def _tallies(self) -> DataFrame:
+        return materialize(item_tallies(self.purchases, self.period))
+
+    @shared_result
+    def _history(self) -> DataFrame:
+        return self._tallies.where(F.col("customer_id").isNotNull())
+
+    @shared_result
+    def _items(self) -> DataFrame:
+        return place_items(self._tallies, self.catalog)
+
+    @shared_result
+    def _successors(self) -> DataFrame:
+        return best_successors(count_transitions(purchase_events(self.purchases, self.period)))
+
+    @shared_result
+    def _related(self) -> DataFrame:
+        successors, items = side_by_side(
+            self.catalog.sparkSession, lambda: materialize(self._successors), lambda: self._items
         )
+        return materialize(strategies.related_places(successors, items))
+
+    def collaborative(self, limit: int = settings.COLLABORATIVE_CANDIDATES) -> DataFrame:
+        """Per customer, ranked items that follow or resemble their latest ones."""
+        related = self._related
+        lists = strategies.collaborative_lists(self._history, related, limit)
+        return ranked_rows(lists, self._items, "item_id")
+
+    def content(self, limit: int = settings.CONTENT_CANDIDATES) -> DataFrame:
+        """Per customer, ranked items that suit their taste and price band."""
+        lists = strategies.content_lists(self._history, self._items, limit)
+        return ranked_rows(lists, self._items, "item_id", "popularity_score")
+
+    def reorder(self, limit: int = settings.REORDER_CANDIDATES) -> DataFrame:
+        """Per customer, ranked items to buy again."""
+        return strategies.reorder_items(self._history, limit)
+
+    def business(self, limit: int = settings.BUSINESS_CANDIDATES) -> DataFrame:
+        """The ranked items that the shop pushes to everyone."""
+        return blend_rules(rule_lists(self.purchases, self.catalog, self.period, self.as_of), limit)
+
+    def popular(self) -> DataFrame:
+        """The ranked items that fill up everyone's candidates."""
+        return most_popular(self._items.where(F.col("popularity_score") > 0))
+
+    def lookups(self) -> dict[str, DataFrame]:
+        """The seven tables, by name, that are enough to select for one customer at a time."""
+        return {
+            "history": self._history,
+            "successors": self._successors,
+            "popularity": popularity_table(self._history, self.catalog),
+            "top_popular": self.popular(),
+            "similar": similar_rows(self._items),
+            "business": self.business(),
+            "reorder": strategies.repeat_items(self._history),
+        }
 
     def candidates(
         self, customers: DataFrame, budget: CandidateBudget = CandidateBudget()
@@ -112,38 +130,33 @@ class Selector:
         return (
             lists.select("budget", "customer_id", stacked("strategy", "places", offers))
             .withColumn("place", F.explode("places"))
-            .join(self._places, "place")
+            .join(self._items, "place")
             .select("budget", "customer_id", "item_id", "strategy")
         )
 
-    def proposals(self, customers: DataFrame) -> dict[str, DataFrame]:
-        """By personal strategy, the ranked rows that it proposes at its own default length."""
-        lengths = COLLABORATIVE_CANDIDATES, CONTENT_CANDIDATES, REORDER_CANDIDATES
-        personal = self._personal_lists(customers, *lengths)
-        return {name: strategies.ranked_rows(lists, self._places) for name, lists in personal.items()}
-
-    def _personal_lists(
-        self, customers: DataFrame, collaborative: int, content: int, reorder: int
-    ) -> dict[str, DataFrame]:
-        places = self._places
-        history = self._lookups.history.join(customers, "customer_id", "left_semi")
-        again = strategies.reorder_items(spread(history, "customer_id"), reorder)
-        return {
-            "collaborative": strategies.collaborative_lists(
-                history, self._related, places, collaborative
-            ),
-            "content": strategies.content_lists(history, self._catalog, places, content),
-            "reorder": again.join(places, "item_id")
+    def _strategy_lists(self, customers: DataFrame, budget: CandidateBudget) -> DataFrame:
+        """One row per customer with each strategy's places, best first."""
+        ids = customers.select("customer_id")
+        related, served, business = side_by_side(
+            self.catalog.sparkSession,
+            lambda: self._related,
+            lambda: materialize(ids.join(self._history, "customer_id", "left")),
+            lambda: materialize(self.business(budget.business).join(self._items, "item_id")),
+        )
+        history = served.where(F.col("item_id").isNotNull())
+        again = strategies.reorder_items(spread(history, "customer_id"), budget.reorder)
+        personal = {
+            "collaborative": strategies.collaborative_lists(history, related, budget.collaborative),
+            "content": strategies.content_lists(history, self._items, budget.content),
+            "reorder": again.join(self._items, "item_id")
             .groupBy("customer_id")
             .agg(in_rank_order("place").alias("places")),
         }
-
-    def _strategy_lists(self, customers: DataFrame, budget: CandidateBudget) -> DataFrame:
-        """One row per customer with each strategy's places, best first."""
-        lists = spread(customers.select("customer_id"), "customer_id")
-        lengths = budget.collaborative, budget.content, budget.reorder
-        for name, offered in self._personal_lists(customers, *lengths).items():
+        lists = spread(served.select("customer_id"), "customer_id").distinct()
+        for name, offered in personal.items():
             lists = lists.join(offered.withColumnRenamed("places", name), "customer_id", "left")
-        for name, top in (("business", self.business), ("popular", self._lookups.top_popular)):
-            lists = lists.withColumn(name, shared_list(top.join(self._places, "item_id"), "place"))
-        return lists
+        scored = self._items.where(F.col("popularity_score") > 0)
+        popular = top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)
+        return lists.withColumns(
+            {"business": shared_list(business, "place"), "popular": shared_list(popular, "place")}
+        )

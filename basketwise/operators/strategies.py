@@ -1,65 +1,41 @@
 """The personal candidate strategies: collaborative, content-based and reorder.
 
 The first two weigh hundreds of items per customer by popularity. To keep those out of the
-shuffle, each item gets a *place*, a number that rises as popularity falls. A customer's
-candidates are then one list of numbers that is merged, sorted and cut within its row.
+shuffle, a customer's candidates are one list of places (see ``catalog.place_items``) that is
+merged, sorted and cut within its row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise import settings
+from basketwise.functions.lists import or_empty
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
-from basketwise.functions.reports import union_all
-from basketwise.operators.catalog import attribute_values
-from basketwise.sources.workspace import materialize
+from basketwise.operators.catalog import attribute_values, similar_places
 
 PRICE_TOLERANCE = 1e-6
 PLACES_PER_SHELF = 16_384
 
 
-def place_items(popularity: DataFrame, *other_items: DataFrame) -> DataFrame:
-    """``item_id``, ``popularity_score`` (0 for the other items) and ``place``, ties by id.
-
-    Places rise but may skip numbers. The table is stored, so every use sees the same ones.
-    """
-    scored = popularity.select("item_id", "popularity_score")
-    items = (
-        union_all([scored, *[other.select("item_id") for other in other_items]])
+def related_places(successors: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's own ``place``, and those of the ``related`` items that follow or resemble it."""
+    following = (
+        successors.join(items.select(F.col("item_id").alias("next_item_id"), "place"), "next_item_id")
         .groupBy("item_id")
-        .agg(F.coalesce(F.max("popularity_score"), F.lit(0.0)).alias("popularity_score"))
-    )
-    ordered = items.orderBy(F.desc("popularity_score"), "item_id")
-    return materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
-
-
-def ranked_rows(lists: DataFrame, places: DataFrame) -> DataFrame:
-    """Lists of ``places`` as rows: ``customer_id``, ``rank``, ``item_id``, ``popularity_score``."""
-    entries = lists.select("customer_id", F.posexplode("places").alias("position", "place"))
-    return entries.join(places, "place").select(
-        "customer_id", (F.col("position") + 1).alias("rank"), "item_id", "popularity_score"
+        .agg(F.collect_list("place").alias("following"))
     )
-
-
-def _best_unbought(offered: Column, bought: Column, limit: int) -> Column:
-    return F.slice(F.sort_array(F.array_except(offered, bought)), 1, limit).alias("places")
-
-
-def related_places(successors: DataFrame, similar: DataFrame, places: DataFrame) -> DataFrame:
-    """For each ``seed`` item, the places of the items that follow or resemble it."""
-    edges = union_all(
-        table.select(F.col("item_id").alias("seed"), F.col(target).alias("item_id"))
-        for table, target in ((successors, "next_item_id"), (similar, "similar_item_id"))
+    related = F.array_union(or_empty("following"), or_empty("places"))
+    return (
+        items.join(following, "item_id", "left")
+        .join(similar_places(items), "item_id", "left")
+        .select("item_id", "place", related.alias("related"))
     )
-    placed = edges.join(places, "item_id")
-    return placed.groupBy("seed").agg(F.collect_set("place").alias("related"))
 
 
 def collaborative_lists(
     history: DataFrame,
     related: DataFrame,
-    places: DataFrame,
     limit: int = settings.COLLABORATIVE_CANDIDATES,
     seeds: int = settings.SEED_ITEMS,
 ) -> DataFrame:
@@ -68,11 +44,11 @@ def collaborative_lists(
         spread(history, "customer_id"), ["customer_id"], [F.desc("last_date"), "item_id"], None
     )
     offered = F.flatten(F.collect_list(F.when(F.col("rank") <= seeds, F.col("related"))))
+    unbought = F.array_except(offered, F.collect_list("place"))
     return (
-        latest_first.join(places, "item_id")
-        .join(related.withColumnRenamed("seed", "item_id"), "item_id", "left")
+        latest_first.join(related, "item_id")
         .groupBy("customer_id")
-        .agg(_best_unbought(offered, F.collect_list("place"), limit))
+        .agg(F.slice(F.sort_array(unbought), 1, limit).alias("places"))
     )
 
 
@@ -97,30 +73,40 @@ def price_bands(history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _count_below(ascending: str, bound: Column) -> Column:
+    """How many entries of a sorted list lie below the bound. Unlike a filter, this compiles."""
+    inserted = F.sort_array(F.array_append(ascending, bound))
+    return F.array_position(inserted, bound).cast("int") - 1
+
+
 def content_lists(
     history: DataFrame,
-    catalog: DataFrame,
-    places: DataFrame,
+    items: DataFrame,
     limit: int = settings.CONTENT_CANDIDATES,
     places_per_shelf: int = PLACES_PER_SHELF,
 ) -> DataFrame:
     """The most popular unbought ``places`` of each customer's favourite brands and categories
     that lie within their price band.
 
-    The sold items of a brand or category stand on shelves of bounded length, in place order.
-    From each shelf a customer takes the first ``limit`` fitting items that they do not own;
-    no later one could make their list.
+    The sold items of a brand or category stand on shelves of bounded length, cheapest first, so
+    those within a band are one slice of each shelf.
     """
-    sold = places.where(F.col("popularity_score") > 0).select("item_id", "place")
-    items = catalog.join(sold, "item_id").select("item_id", "place", "price", attribute_values())
+    stock = F.sort_array(F.collect_list(F.struct("price", "place")))
     shelves = (
-        items.dropna(subset=["attr_value", "price"])
+        items.where(F.col("popularity_score") > 0)
+        .select("place", "price", attribute_values())
+        .dropna()
         .groupBy("attribute", "attr_value", F.floor(F.col("place") / places_per_shelf))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "price"))).alias("shelf"))
+        .agg(
+            stock["place"].alias("shelf"),
+            stock["price"].alias("prices"),
+            F.sort_array(F.collect_list(-F.col("price"))).alias("negated_prices"),
+        )
     )
     tastes = (
         spread(history, "customer_id")
-        .join(items, "item_id")
+        .join(items.where("catalogued"), "item_id")
+        .select("customer_id", "purchase_count", "place", attribute_values())
         .groupBy("customer_id", "attribute", "attr_value")
         .agg(F.sum("purchase_count").alias("liking"), F.collect_list("place").alias("owned"))
     )
@@ -130,15 +116,22 @@ def content_lists(
         [F.desc("liking"), F.asc_nulls_last("attr_value")],
         settings.FAVOURITES,
     )
-    cheapest, dearest = F.col("price_min") - PRICE_TOLERANCE, F.col("price_max") + PRICE_TOLERANCE
-    fitting = F.filter("shelf", lambda item: item["price"].between(cheapest, dearest))
-    within_reach = F.slice(fitting, 1, F.size("owned") + limit)["place"]
-    taken = F.flatten(F.collect_list(F.array_except(within_reach, "owned")))
+    outside = {
+        "cheaper": _count_below("prices", F.col("price_min") - PRICE_TOLERANCE),
+        "dearer": _count_below("negated_prices", -(F.col("price_max") + PRICE_TOLERANCE)),
+    }
+    within = F.greatest(F.size("shelf") - F.col("cheaper") - F.col("dearer"), F.lit(0))
+    fitting = F.sort_array(F.slice("shelf", F.col("cheaper") + 1, within))
+    # Each owned item removes one offer at most, so no later offer can be needed.
+    offered = F.array_except(F.slice(fitting, 1, F.size("owned") + limit), "owned")
+    merged = F.array_distinct(F.flatten(F.collect_list("offered")))
     return (
-        favourites.join(price_bands(history, catalog), "customer_id")
+        favourites.join(price_bands(history, items), "customer_id")
         .join(shelves, ["attribute", "attr_value"])
+        .withColumns(outside)
+        .select("customer_id", F.explode(F.array(offered)).alias("offered"))
         .groupBy("customer_id")
-        .agg(F.slice(F.sort_array(F.array_distinct(taken)), 1, limit).alias("places"))
+        .agg(F.slice(F.sort_array(merged), 1, limit).alias("places"))
     )
 
 

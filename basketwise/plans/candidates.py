@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise import settings
-from basketwise.functions.parallel import side_by_side
 from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.operators import factors, strategies
 from basketwise.operators.copurchase import bought_together
@@ -35,7 +34,7 @@ def link_candidate_pool(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Pool the best sellers with each active customer's bought-together items."""
-    shop = Shop(spark, data_dir, cutoffs)
+    shop = Shop(spark, data_dir, cutoffs).prepare("links", "best_sellers")
     return link_pool(shop.history, shop.catalog, shop.best_sellers, shop.links)
 
 
@@ -46,12 +45,7 @@ def collaborative_candidates(
     limit: int = settings.COLLABORATIVE_CANDIDATES,
 ) -> DataFrame:
     """Propose popular unbought items that follow or resemble a customer's ten latest items."""
-    shop = Shop(spark, data_dir, cutoffs)
-    lookups = shop.lookups
-    places = strategies.place_items(lookups.popularity, shop.catalog, lookups.history)
-    related = materialize(strategies.related_places(lookups.successors, lookups.similar, places))
-    lists = strategies.collaborative_lists(lookups.history, related, places, limit)
-    return strategies.ranked_rows(lists, places).drop("popularity_score")
+    return Shop(spark, data_dir, cutoffs).selector.collaborative(limit)
 
 
 def content_candidates(
@@ -61,10 +55,7 @@ def content_candidates(
     limit: int = settings.CONTENT_CANDIDATES,
 ) -> DataFrame:
     """Propose popular unbought items of a customer's favourite brands and categories and price."""
-    shop = Shop(spark, data_dir, cutoffs)
-    places = strategies.place_items(shop.lookups.popularity)
-    lists = strategies.content_lists(shop.lookups.history, shop.catalog, places, limit)
-    return strategies.ranked_rows(lists, places)
+    return Shop(spark, data_dir, cutoffs).selector.content(limit)
 
 
 def reorder_candidates(
@@ -93,8 +84,8 @@ def candidate_features(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Give each of the selector's candidates its three counts from the serving period."""
-    shop = Shop(spark, data_dir, cutoffs, as_of)
-    return with_features(shop.candidates.drop("strategy"), shop.history, shop.catalog)
+    shop = Shop(spark, data_dir, cutoffs, as_of).prepare("candidates", "target_history")
+    return with_features(shop.candidates.drop("strategy"), shop.target_history, shop.catalog)
 
 
 def selector_lookup_build(
@@ -105,8 +96,8 @@ def selector_lookup_build(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Replace the selector's seven lookup tables in one step, and count their rows and keys."""
-    lookups = Shop(spark, data_dir, cutoffs, as_of).lookups
-    stored = publish_together(lookups._asdict(), f"{output_folder(spark, output_dir)}/lookups")
+    lookups = Shop(spark, data_dir, cutoffs, as_of).selector.lookups()
+    stored = publish_together(lookups, f"{output_folder(spark, output_dir)}/lookups")
     keys = union_all(
         table.select(
             F.lit(name).alias("lookup"),

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.functions.parallel import side_by_side
-from basketwise.operators import diagnostics, evaluation, monthly, strategies
+from basketwise.operators import diagnostics, evaluation, monthly
 from basketwise.operators.copurchase import bought_together
 from basketwise.operators.history import customer_items, monthly_items
 from basketwise.operators.popularity import first_popular, item_sales
-from basketwise.operators.recommend import recommend_from_pool
 from basketwise.periods import CUTOFFS, Cutoffs
-from basketwise.plans.serving import link_boosted_lists, saved_model, selector_lists
+from basketwise.plans.serving import link_boosted_lists, popular_pool_lists, selector_lists
 from basketwise.plans.shop import Shop
 from basketwise.settings import AS_OF, POPULAR_CANDIDATES, TOP_K, CandidateBudget
 from basketwise.sources import submission
@@ -91,14 +90,19 @@ def candidate_source_precision(
 ) -> DataFrame:
     """Compare the six candidate sources by how many proposals active targets really bought."""
     shop = Shop(spark, data_dir, cutoffs, as_of)
-    links, selector = side_by_side(spark, lambda: shop.links, lambda: shop.selector)
+    selector = shop.selector
+    linked, collaborative = side_by_side(
+        spark, lambda: bought_together(shop.history, shop.links), selector.collaborative
+    )
     personal = {
-        "bought_together": bought_together(shop.target_history, links),
-        **selector.proposals(shop.active_targets),
+        "bought_together": linked,
+        "collaborative": collaborative,
+        "content": selector.content(),
+        "reorder": selector.reorder(),
     }
     shared = {
-        "business": selector.business,
-        "popular": first_popular(shop.lookups.top_popular, POPULAR_CANDIDATES),
+        "business": selector.business(),
+        "popular": first_popular(selector.popular(), POPULAR_CANDIDATES),
     }
     return diagnostics.compare_sources(shop.targets.where("has_history"), personal, shared)
 
@@ -111,10 +115,11 @@ def candidate_budget_recall(
     totals: Sequence[int] = (50, 100, 200),
 ) -> DataFrame:
     """Measure how much of the targets' later purchases each candidate budget can reach."""
-    shop = Shop(spark, data_dir, cutoffs, as_of, CandidateBudget(max(totals)))
+    shop = Shop(spark, data_dir, cutoffs, as_of)
     budgets = [CandidateBudget(total) for total in totals]
     candidates = shop.selector.candidates_by_budget(shop.active_targets, budgets)
-    return diagnostics.recall_by_budget(shop.targets.where("has_history"), candidates, totals)
+    served = _targets(spark, data_dir, cutoffs).where("has_history")
+    return diagnostics.recall_by_budget(served, candidates, totals)
 
 
 def cold_list_period_comparison(
@@ -152,9 +157,9 @@ def recommendation_coverage(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
 ) -> DataFrame:
     """Show per category how much of it the link-boosted lists recommend, beside what it sells."""
-    shop = Shop(spark, data_dir, cutoffs)
-    lists = link_boosted_lists(shop, saved_model(shop, model_dir), shop.history)
-    return diagnostics.catalog_coverage(lists, item_sales(shop.purchases, cutoffs.val), shop.catalog)
+    shop = Shop(spark, data_dir, cutoffs, model_dir=model_dir)
+    sales = item_sales(shop.purchases, cutoffs.val)
+    return diagnostics.catalog_coverage(link_boosted_lists(shop), sales, shop.catalog)
 
 
 def recommender_head_to_head(
@@ -165,15 +170,14 @@ def recommender_head_to_head(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Compare the three warm recommenders on the same targets with the same saved model."""
-    shop = Shop(spark, data_dir, cutoffs, as_of)
-    chance, history = saved_model(shop, model_dir), shop.target_history
+    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=model_dir)
     lists = side_by_side(
         spark,
-        lambda: materialize(link_boosted_lists(shop, chance, history)),
-        lambda: materialize(recommend_from_pool(history, shop.catalog, shop.best_sellers, chance)),
-        lambda: materialize(selector_lists(shop, chance)),
+        lambda: materialize(link_boosted_lists(shop, targets_only=True)),
+        lambda: materialize(popular_pool_lists(shop, targets_only=True)),
+        lambda: materialize(selector_lists(shop)),
     )
     recommenders = dict(zip(("link_boosted", "popular_pool", "selector"), lists, strict=True))
-    catalogued = history.join(shop.catalog, "item_id", "left_semi")
+    catalogued = shop.history.join(shop.catalog, "item_id", "left_semi")
     served = shop.targets.join(catalogued, "customer_id", "left_semi")
     return diagnostics.compare_recommenders(served, recommenders)

@@ -39,14 +39,15 @@ def link_boosted_full_run(
     Targets left without a list get the layered cold fallback. The output folder receives
     ``model``, ``final_lists``, ``submission`` and ``reports``.
     """
-    shop, output = _open_shop(spark, data_dir, cutoffs, AS_OF), output_folder(spark, output_dir)
-    model, _, _ = side_by_side(
+    output = output_folder(spark, output_dir)
+    shop = _open_shop(spark, data_dir, output, cutoffs, AS_OF)
+    side_by_side(
         spark,
         lambda: _train(shop, output, boosting),
         lambda: _report_splits(shop, output),
-        lambda: shop.links,
+        lambda: shop.prepare("links", "best_sellers", "target_history"),
     )
-    return _submit(shop, link_boosted_final(shop, model), output)
+    return _submit(shop, link_boosted_final(shop), output)
 
 
 def selector_full_run(
@@ -63,18 +64,19 @@ def selector_full_run(
     ``reports``. Started again with the same input files and settings, the run goes on from the
     saved warm lists or, failing those, from the saved model.
     """
-    shop, output = _open_shop(spark, data_dir, cutoffs, as_of), output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir)
+    shop = _open_shop(spark, data_dir, output, cutoffs, as_of)
     run = _run_label(shop, boosting)
     saved = resumable_path(spark, f"{output}/warm_lists", run)
     if saved is None:
-        model, _, _ = side_by_side(
+        side_by_side(
             spark,
             lambda: _resume_or_train(shop, output, boosting, run),
             lambda: _report_splits(shop, output),
-            lambda: shop.candidates,
+            lambda: shop.prepare("candidates", "best_sellers", "target_history"),
         )
         with new_version(spark, f"{output}/warm_lists", run) as saved:
-            selector_warm(shop, model).write.parquet(f"{saved}/scored")
+            selector_warm(shop).write.parquet(f"{saved}/scored")
             warm_lists.write_list_files(_scored_lists(spark, saved), f"{saved}/json")
     else:
         log.info("resuming from the warm lists at %s", saved)
@@ -89,9 +91,9 @@ def selector_full_run(
     return final
 
 
-def link_boosted_final(shop: Shop, model: DataFrame) -> DataFrame:
+def link_boosted_final(shop: Shop) -> DataFrame:
     """Every target's list: link-boosted where that yields anything, else the cold fallback."""
-    lists = link_boosted_lists(shop, ranker.probability(model), shop.target_history)
+    lists = link_boosted_lists(shop, targets_only=True)
     source = F.when(F.col("linked"), "warm_linked").otherwise("warm_pool")
     warm = materialize(lists.select("customer_id", "rank", "item_id", source.alias("source"), "score"))
     others = shop.ground_truth.join(warm.where(F.col("rank") == 1), "customer_id", "left_anti")
@@ -99,9 +101,9 @@ def link_boosted_final(shop: Shop, model: DataFrame) -> DataFrame:
     return union_all([warm, cold])
 
 
-def selector_warm(shop: Shop, model: DataFrame) -> DataFrame:
+def selector_warm(shop: Shop) -> DataFrame:
     """The selector's lists for the active targets."""
-    lists = selector_lists(shop, ranker.probability(model))
+    lists = selector_lists(shop)
     return lists.select("customer_id", "rank", "item_id", F.lit("warm").alias("source"), "score")
 
 
@@ -117,12 +119,14 @@ def segment_precision(shop: Shop, final: DataFrame, ranked: DataFrame) -> DataFr
     return evaluation.precision_by_segment(evaluation.with_segment(shop.targets, warm), ranked)
 
 
-def _open_shop(spark: SparkSession, data_dir: str, cutoffs: Cutoffs, as_of: datetime) -> Shop:
+def _open_shop(
+    spark: SparkSession, data_dir: str, output: str, cutoffs: Cutoffs, as_of: datetime
+) -> Shop:
     """Load and check the inputs. No step reads the accounts, so their absence only warns."""
     find_table(spark, data_dir, "user_accounts")
     needed = ("purchases", "item_catalog", "ground_truth")
     tables = {name: read_table(spark, data_dir, name, verify=True) for name in needed}
-    return Shop(spark, data_dir, cutoffs, as_of, tables=tables)
+    return Shop(spark, data_dir, cutoffs, as_of, model_dir=f"{output}/model", tables=tables)
 
 
 def _run_label(shop: Shop, boosting: Boosting) -> str:
@@ -135,7 +139,7 @@ def _report_splits(shop: Shop, output: str) -> None:
     keep_report(split_overlap(shop.purchases, shop.cutoffs), output, "splits")
 
 
-def _train(shop: Shop, output: str, boosting: Boosting, run: str = "full") -> DataFrame:
+def _train(shop: Shop, output: str, boosting: Boosting, run: str = "full") -> None:
     training = materialize(shop.examples.with_features())
     model, _ = side_by_side(
         shop.spark,
@@ -143,15 +147,14 @@ def _train(shop: Shop, output: str, boosting: Boosting, run: str = "full") -> Da
         lambda: check_density(training, output),
     )
     keep_report(ranker.feature_importance(model), output, "feature_importance")
-    return model
 
 
-def _resume_or_train(shop: Shop, output: str, boosting: Boosting, run: str) -> DataFrame:
+def _resume_or_train(shop: Shop, output: str, boosting: Boosting, run: str) -> None:
     saved = resumable_path(shop.spark, f"{output}/model", run)
     if saved is None:
-        return _train(shop, output, boosting, run)
-    log.info("resuming from the model at %s", saved)
-    return shop.spark.read.schema(ranker.MODEL_SCHEMA).parquet(saved)
+        _train(shop, output, boosting, run)
+    else:
+        log.info("resuming from the model at %s", saved)
 
 
 def _scored_lists(spark: SparkSession, saved: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.operators import business, popularity
-from basketwise.operators.catalog import attribute_index, most_similar
+from basketwise.operators.catalog import attribute_index, place_items, similar_rows
 from basketwise.operators.history import customer_items
 from basketwise.periods import CUTOFFS, Period
 from basketwise.plans.shop import Shop
@@ -50,8 +50,8 @@ def similar_items(
     spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Give every catalog item the thirty most popular others of its category or brand."""
-    catalog = read_table(spark, data_dir, "item_catalog")
-    return most_similar(catalog, item_popularity(spark, data_dir, period))
+    shop = Shop(spark, data_dir)
+    return similar_rows(place_items(customer_items(shop.purchases, period), shop.catalog))
 
 
 def item_attribute_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,54 +3,56 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators import recommend
 from basketwise.operators.features import with_features
 from basketwise.operators.history import customer_items
-from basketwise.operators.ranker import probability
 from basketwise.operators.stores import ListStore
 from basketwise.periods import CUTOFFS, Cutoffs
 from basketwise.plans.reporting import log_rows
 from basketwise.plans.shop import Shop
 from basketwise.settings import AS_OF, SUBMISSION_ITEMS, TOP_K
 from basketwise.sources.submission import publish_submission, to_submission
-from basketwise.sources.versions import new_version, publish, read_published
+from basketwise.sources.versions import new_version, publish
 from basketwise.sources.warm_lists import list_rows, parse_lists, write_list_files
 from basketwise.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def saved_model(shop: Shop, model_dir: str | None = None) -> Column:
-    """The probability by the model at ``model_dir``, or else by the data folder's own."""
-    if model_dir is None:
-        return probability(shop.table("prior_ranker"))
-    return probability(read_published(shop.spark, model_dir))
+def link_boosted_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -> DataFrame:
+    """The saved model's link-boosted lists for all active customers, or the targets among them."""
+    shop.prepare("links", "best_sellers", "ranker")
+    history = shop.target_history if targets_only else shop.history
+    pool = shop.catalog, shop.best_sellers, shop.links
+    return recommend.recommend_with_links(history, *pool, shop.ranker, k)
 
 
-def link_boosted_lists(shop: Shop, chance: Column, history: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Link-boosted recommendations for the customers in ``history``, a part of the shop's."""
-    pool = shop.catalog, shop.best_sellers, shop.links
-    return recommend.recommend_with_links(history, *pool, chance, k)
+def popular_pool_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -> DataFrame:
+    """The saved model's pick of best sellers for all active customers, or the targets among them."""
+    shop.prepare("history", "best_sellers", "ranker")
+    history = shop.target_history if targets_only else shop.history
+    return recommend.recommend_from_pool(history, shop.catalog, shop.best_sellers, shop.ranker, k)
 
 
-def selector_lists(shop: Shop, chance: Column, k: int = TOP_K) -> DataFrame:
-    """The best of the selector's candidates for each active target."""
-    return recommend.best_scoring(shop.candidates, shop.history, shop.catalog, chance, k)
+def selector_lists(shop: Shop, k: int = TOP_K) -> DataFrame:
+    """The saved model's pick of the selector's candidates for each active target."""
+    shop.prepare("candidates", "target_history", "ranker")
+    return shop.ranker.best(with_features(shop.candidates, shop.target_history, shop.catalog), k)
 
 
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
 ) -> DataFrame:
     """Score every customer and item of the stored warm lists with a saved model."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, model_dir=model_dir)
     pairs = parse_lists(shop.table("prior_rec_files")).select(
         "customer_id", F.explode(F.array_distinct("items")).alias("item_id")
     )
     described = with_features(pairs, customer_items(shop.purchases, cutoffs.val), shop.catalog)
-    return described.withColumn("probability", saved_model(shop, model_dir))
+    return described.withColumn("probability", shop.ranker.probability())
 
 
 def link_boosted_recommendations(
@@ -62,8 +64,7 @@ def link_boosted_recommendations(
     k: int = TOP_K,
 ) -> DataFrame:
     """Store each active customer's ``k`` best unbought items, bought-together ones first."""
-    shop = Shop(spark, data_dir, cutoffs)
-    lists = link_boosted_lists(shop, saved_model(shop, model_dir), shop.history, k)
+    lists = link_boosted_lists(Shop(spark, data_dir, cutoffs, model_dir=model_dir), k)
     return publish(lists, f"{output_folder(spark, output_dir)}/recommendations")
 
 
@@ -76,9 +77,7 @@ def popular_pool_recommendations(
     k: int = TOP_K,
 ) -> DataFrame:
     """Store the ``k`` unbought best sellers that each active customer is likeliest to buy."""
-    shop = Shop(spark, data_dir, cutoffs)
-    chance = saved_model(shop, model_dir)
-    lists = recommend.recommend_from_pool(shop.history, shop.catalog, shop.best_sellers, chance, k)
+    lists = popular_pool_lists(Shop(spark, data_dir, cutoffs, model_dir=model_dir), k)
     stored = publish(lists, f"{output_folder(spark, output_dir)}/pool_recommendations")
     log.info("served %d customers", stored.where(F.col("rank") == 1).count())
     return stored
@@ -94,8 +93,8 @@ def selector_recommendations(
     k: int = TOP_K,
 ) -> DataFrame:
     """Keep each active target's ``k`` best selector candidates, and write them as JSON lists."""
-    shop = Shop(spark, data_dir, cutoffs, as_of)
-    lists = materialize(selector_lists(shop, saved_model(shop, model_dir), k))
+    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=model_dir)
+    lists = materialize(selector_lists(shop, k))
     with new_version(spark, f"{output_folder(spark, output_dir)}/selector_lists") as path:
         write_list_files(lists, path)
     return lists
@@ -148,9 +147,9 @@ def recommendation_store_upsert(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Merge fresh link-boosted lists into the list store, which starts from the imported lists."""
-    shop = Shop(spark, data_dir, cutoffs)
+    shop = Shop(spark, data_dir, cutoffs, model_dir=model_dir)
     store = ListStore(spark, f"{output_folder(spark, output_dir)}/list_store")
     if store.is_new():
         store.merge(list_rows(parse_lists(shop.table("prior_rec_files"))))
-    store.merge(link_boosted_lists(shop, saved_model(shop, model_dir), shop.history))
+    store.merge(link_boosted_lists(shop))
     return store.read()

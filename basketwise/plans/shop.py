@@ -3,19 +3,22 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwise.functions.parallel import shared_result, side_by_side
 from basketwise.operators.copurchase import pair_supports, strongest_links
 from basketwise.operators.evaluation import describe_targets
-from basketwise.operators.history import customer_items
+from basketwise.operators.history import bought, customer_items
 from basketwise.operators.labels import Examples
 from basketwise.operators.popularity import top_sellers
-from basketwise.operators.selector import Lookups, Selector, build_lookups
+from basketwise.operators.ranker import Ranker
+from basketwise.operators.selector import Selector
 from basketwise.periods import CUTOFFS, Cutoffs
 from basketwise.settings import AS_OF, CandidateBudget
 from basketwise.sources.tables import read_table
+from basketwise.sources.versions import read_published
 from basketwise.sources.workspace import materialize
 
 
@@ -23,7 +26,8 @@ from basketwise.sources.workspace import materialize
 class Shop:
     """Each shared result is computed when first asked for, and only once.
 
-    ``tables`` stand in for the folder's tables of the same name.
+    ``tables`` stand in for the folder's tables of the same name, and the model published at
+    ``model_dir`` for the folder's saved model.
     """
 
     spark: SparkSession
@@ -31,6 +35,7 @@ class Shop:
     cutoffs: Cutoffs = CUTOFFS
     as_of: datetime = AS_OF
     budget: CandidateBudget = CandidateBudget()
+    model_dir: str | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -38,67 +43,75 @@ class Shop:
             return self.tables[name]
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
+    def prepare(self, *results: str) -> "Shop":
+        """Compute the named shared results side by side instead of one after another."""
+        side_by_side(self.spark, *[partial(getattr, self, name) for name in results])
+        return self
+
+    @shared_result
     def purchases(self) -> DataFrame:
         return self.table("purchases")
 
-    @cached_property
+    @shared_result
     def catalog(self) -> DataFrame:
         return self.table("item_catalog")
 
-    @cached_property
+    @shared_result
     def ground_truth(self) -> DataFrame:
         return self.table("ground_truth")
 
-    @cached_property
+    @shared_result
     def history(self) -> DataFrame:
         """What customers bought in the serving period."""
         return materialize(customer_items(self.purchases, self.cutoffs.val).drop("total_quantity"))
 
-    @cached_property
+    @shared_result
     def links(self) -> DataFrame:
         """The serving period's bought-together table."""
         return materialize(strongest_links(pair_supports(self.history)))
 
-    @cached_property
+    @shared_result
     def best_sellers(self) -> DataFrame:
-        return top_sellers(self.purchases, self.cutoffs.val)
+        return materialize(top_sellers(self.purchases, self.cutoffs.val))
 
-    @cached_property
+    @shared_result
     def targets(self) -> DataFrame:
         """The customers to recommend for, described for evaluation."""
         return describe_targets(self.ground_truth, self.history)
 
-    @cached_property
+    @shared_result
     def target_history(self) -> DataFrame:
-        return self.history.join(self.ground_truth, "customer_id", "left_semi")
+        """The targets' part of the history."""
+        return materialize(self.history.join(self.ground_truth, "customer_id", "left_semi"))
 
-    @cached_property
+    @shared_result
     def active_targets(self) -> DataFrame:
         """The ids of the targets who bought something in the serving period."""
-        ids = self.ground_truth.select("customer_id")
-        return ids.join(self.history, "customer_id", "left_semi")
+        buyers = bought(self.purchases, self.cutoffs.val).select("customer_id").distinct()
+        return buyers.join(self.ground_truth.select("customer_id"), "customer_id")
 
-    @cached_property
-    def lookups(self) -> Lookups:
-        period = self.cutoffs.since_hist
-        return build_lookups(self.purchases, self.catalog, period, self.as_of, self.budget.business)
+    @shared_result
+    def ranker(self) -> Ranker:
+        """The saved model."""
+        if self.model_dir is None:
+            return Ranker(self.table("prior_ranker"))
+        return Ranker(read_published(self.spark, self.model_dir))
 
-    @cached_property
+    @shared_result
     def selector(self) -> Selector:
-        return Selector(self.lookups, self.catalog)
+        return Selector(self.purchases, self.catalog, self.cutoffs.since_hist, self.as_of)
 
-    @cached_property
+    @shared_result
     def candidates(self) -> DataFrame:
         """The selector's candidates for the active targets."""
         return self.selector.candidates(self.active_targets, self.budget)
 
-    @cached_property
+    @shared_result
     def examples(self) -> Examples:
         """Training examples, labelled by the month between the cut-offs."""
         return Examples(self.purchases, self.catalog, self.cutoffs.recent)
 
-    @cached_property
+    @shared_result
     def holdout(self) -> Examples:
         """Examples one period later than those for training."""
         return Examples(self.purchases, self.catalog, self.cutoffs.val)

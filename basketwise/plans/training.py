@@ -81,7 +81,7 @@ def ranker_training(
     """Train and save the ranker, then score its own examples with the reloaded model."""
     training = materialize(Shop(spark, data_dir, cutoffs).examples.with_features())
     model = _saved_ranker(training, output_dir, boosting)
-    return training.withColumn("probability", ranker.probability(model))
+    return training.withColumn("probability", ranker.Ranker(model).probability())
 
 
 def ranker_feature_importance(
@@ -110,7 +110,7 @@ def ranker_holdout_validation(
         lambda: _saved_ranker(shop.examples.with_features(), output_dir, boosting),
         lambda: shop.holdout.with_features(),
     )
-    scored = materialize(holdout.withColumn("probability", ranker.probability(model)))
+    scored = materialize(holdout.withColumn("probability", ranker.Ranker(model).probability()))
     log_rows("holdout", scored.agg(F.avg(ranker.log_loss(F.col("probability"))).alias("log_loss")))
     return scored
 
