@@ -33,3 +33,12 @@ def stacked(name: str, value: str, columns: dict[str, Column]) -> Column:
         F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in columns.items()
     ]
     return F.inline(F.array(*entries))
+
+
+def computed_now(column: Column) -> Column:
+    """The same value, but computed once, at this point of the plan.
+
+    The optimizer would otherwise fold it into the next aggregation, which may then have to sort
+    the long lists that it is cut from.
+    """
+    return F.explode(F.array(column))

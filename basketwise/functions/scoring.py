@@ -1,7 +1,7 @@
-"""Evaluating a model's trees and picking the best rows of an Arrow batch. Runs inside tasks."""
+"""Applying a model to Arrow batches of feature rows or of candidate lists. Runs inside tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -33,9 +33,8 @@ class Forest:
         fits = math.prod(len(cuts) + 1 for cuts in self.cuts) <= max_cells
         self.grid = _chance(self._margin_grid()) if fits else None
 
-    def probabilities(self, columns: Sequence[pa.Array]) -> np.ndarray:
-        """The model's probability for each row of the feature columns; null counts as 0."""
-        values = [column.fill_null(0).to_numpy() for column in columns]
+    def probabilities(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The model's probability for each row, given one array of values per feature."""
         if self.grid is not None:
             cells = zip(self.cuts, values, strict=True)
             return self.grid[tuple(cuts.searchsorted(v, side="right") for cuts, v in cells)]
@@ -87,15 +86,77 @@ def _chance(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margin))
 
 
-def leading_rows(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The batch's ``k`` best rows per ``customer_id``, by ``score`` and then ``item_id``."""
-    customer = batch["customer_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-    key = customer.astype(np.int64)
-    for column, direction in (("score", "descending"), ("item_id", "ascending")):
-        coded = batch[column].dictionary_encode(null_encoding="encode")
-        ranks = pc.rank(coded.dictionary, direction).to_numpy().astype(np.int64) - 1
-        key = key * len(ranks) + ranks[coded.indices.to_numpy()]
-    order = key.argsort()
-    leading = np.ones(len(order), dtype=bool)
-    leading[k:] = customer[order[k:]] != customer[order[: max(len(order) - k, 0)]]
-    return batch.take(order[leading])
+class ItemCodes:
+    """Item attributes as small integers, found by ``item_id`` or by another ``key`` column."""
+
+    def __init__(self, items: pa.Table, key: str, attributes: Sequence[str]):
+        self.ids = items["item_id"].combine_chunks()
+        self.rows = {
+            value: row for name in {"item_id", key} for row, value in enumerate(items[name].to_pylist())
+        }
+        coded = [items[name].combine_chunks().dictionary_encode() for name in attributes]
+        # Null is -1. So is the added last entry, which unknown items read.
+        self.codes = [np.append(column.indices.fill_null(-1).to_numpy(), -1) for column in coded]
+
+    def describe(self, keys: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+        """The distinct item ids of the keys, each key's position among them, and its codes."""
+        coded = keys.dictionary_encode()
+        rows = np.array([self.rows.get(key, -1) for key in coded.dictionary.to_pylist()], np.intp)
+        known = self.ids.take(pa.array(rows, mask=rows < 0))
+        position = coded.indices.to_numpy()
+        ids = pc.coalesce(known, coded.dictionary.cast(known.type))
+        return ids, position, [codes[rows][position] for codes in self.codes]
+
+
+def best_of_lists(
+    batch: pa.RecordBatch,
+    items: ItemCodes,
+    forest: Forest,
+    bonuses: Mapping[str, float],
+    k: int,
+    unbought_only: bool,
+) -> pa.RecordBatch:
+    """The ``k`` best of each row's ``offers``, one list per source in ``bonuses``, with features
+    counted from the row's ``basket``."""
+    offers, basket = batch["offers"].flatten(), batch["basket"].flatten()
+    customer, source = np.divmod(_owners(offers), len(bonuses))
+    buyer, times = _owners(batch["basket"]), basket.field("purchase_count").to_numpy()
+    ids, item, codes = items.describe(offers.flatten())
+    bought_ids, bought, bought_codes = items.describe(basket.field("item_id"))
+
+    def purchases(have: np.ndarray, want: np.ndarray) -> np.ndarray:
+        """For each offer, its customer's purchases of items with the code that it has."""
+        keys, group = np.unique((buyer << 32) + have, return_inverse=True)
+        sums = np.append(np.bincount(group, times * (have >= 0)), 0.0)
+        return sums[pc.index_in((customer << 32) + want, pa.array(keys)).fill_null(-1).to_numpy()]
+
+    features = [purchases(*pair) for pair in zip(bought_codes, codes, strict=True)]
+    score = forest.probabilities(features) + np.array(list(bonuses.values()))[source]
+    scores = pa.array(score).dictionary_encode()
+    by_score = _ranks(scores.dictionary, "descending")[scores.indices.to_numpy()]
+    by_id = _ranks(ids, "ascending")[item]
+    order = np.argsort((customer * len(scores.dictionary) + by_score) * len(ids) + by_id)
+    if unbought_only:
+        owned = pc.index_in(bought_ids, ids).fill_null(-1).to_numpy()[bought]
+        order = order[purchases(owned, item)[order] == 0]
+    lengths = np.bincount(customer[order])
+    rank = np.arange(1, len(order) + 1) - (lengths.cumsum() - lengths).repeat(lengths)
+    best = order[rank <= k]
+    return pa.record_batch(
+        {
+            "customer_id": batch["customer_id"].take(customer[best]),
+            "rank": rank[rank <= k].astype(np.int32),
+            "item_id": ids.take(item[best]),
+            "source": pa.array(list(bonuses), ids.type).take(source[best]),
+            "score": score[best],
+        }
+    )
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each entry of the lists, the position of the list that holds it."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _ranks(distinct: pa.Array, direction: str) -> np.ndarray:
+    return pc.rank(distinct, direction).to_numpy().astype(np.int64) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.lists import spaced, stacked
 from basketwise.functions.ranking import top_per_group
 from basketwise.operators.popularity import with_popularity_score
-from basketwise.settings import SIMILAR_PER_ITEM
+from basketwise.settings import ATTRIBUTES, SIMILAR_PER_ITEM
 from basketwise.sources.workspace import materialize
 
 GROUPING_ATTRIBUTES = ("brand", "category")
@@ -33,7 +33,7 @@ def attribute_index(catalog: DataFrame) -> DataFrame:
 
 
 def place_items(tallies: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every catalogued or sold item with its brand, category, price, score and ``place``.
+    """Every catalogued or sold item with its attributes, price, score and ``place``.
 
     The place is a number that rises as ``popularity_score`` falls, ties by id, so a list of
     places is ranked by sorting it. Items without a score count 0. Places may skip numbers; the
@@ -44,7 +44,7 @@ def place_items(tallies: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.when(F.isnotnull("customer_id"), F.col("purchase_count"))).alias("purchase_count"),
         F.count("customer_id").alias("unique_buyers"),
     )
-    known = catalog.select("item_id", *GROUPING_ATTRIBUTES, "price", F.lit(True).alias("catalogued"))
+    known = catalog.select("item_id", *ATTRIBUTES, "price", F.lit(True).alias("catalogued"))
     score = F.coalesce(F.when(F.col("catalogued"), F.col("popularity_score")), F.lit(0.0))
     return materialize(
         known.join(with_popularity_score(sold), "item_id", "full")

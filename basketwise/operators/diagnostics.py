@@ -9,12 +9,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import shared_list
+from basketwise.functions.lists import or_empty, shared_list
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import report_rows, total, union_all, with_precision
 from basketwise.operators.copurchase import follow_links, pair_supports, strongest_links
 from basketwise.operators.evaluation import hit_count, with_list
 from basketwise.operators.popularity import item_sales
+from basketwise.operators.selector import STRATEGIES
 from basketwise.operators.splits import split_name
 from basketwise.periods import ALL_TIME, Cutoffs
 from basketwise.settings import TOP_K
@@ -52,30 +53,37 @@ def compare_sources(
     return report_rows(found, map(row, sources))
 
 
-def recall_by_budget(targets: DataFrame, candidates: DataFrame, totals: Sequence[int]) -> DataFrame:
-    """Per ``budget`` of the candidates, how much of the targets' truth they contain."""
-    per_customer = (
-        candidates.join(targets.select("customer_id", "truth"), "customer_id")
-        .groupBy("budget", "customer_id")
-        .agg(
-            F.count("*").alias("candidates"),
-            F.count_if(F.array_contains("truth", F.col("item_id"))).alias("hits"),
-        )
+def recall_by_budget(
+    targets: DataFrame, offers: DataFrame, items: DataFrame, totals: Sequence[int]
+) -> DataFrame:
+    """Per ``budget`` of the selector's offers, how much of the targets' truth they contain."""
+    wanted = (
+        targets.select("customer_id", F.explode("truth").alias("item_id"))
+        .join(items, "item_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("truth_pairs"), F.collect_list("place").alias("wanted"))
+    )
+    offered = F.concat(*STRATEGIES)
+    per_customer = offers.join(wanted, "customer_id", "left").select(
+        "budget",
+        "truth_pairs",
+        F.size(offered).alias("candidates"),
+        hit_count(offered, or_empty("wanted")).alias("hits"),
     )
-    wanted = targets.select(F.size("truth").alias("truth_pairs"))
 
     def row(budget: int) -> dict:
         own = F.col("budget") == budget
+        hits, truth_pairs = total("hits", own), total("truth_pairs", own)
         return {
             "budget": budget,
             "candidates": total("candidates", own),
-            "hits": total("hits", own),
+            "hits": hits,
             "customers_hit": F.count_if(own & (F.col("hits") > 0)),
-            "truth_pairs": total("truth_pairs"),
-            "recall": F.try_divide(total("hits", own), total("truth_pairs")),
+            "truth_pairs": truth_pairs,
+            "recall": F.try_divide(hits, truth_pairs),
         }
 
-    return report_rows(union_all([per_customer, wanted]), map(row, totals))
+    return report_rows(per_customer, map(row, totals))
 
 
 def compare_cold_lists(

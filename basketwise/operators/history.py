@@ -50,3 +50,8 @@ def monthly_items(purchases: DataFrame) -> DataFrame:
 def baskets(history: DataFrame) -> DataFrame:
     """One row per customer, with their items in the unordered list ``bought``."""
     return history.groupBy("customer_id").agg(F.collect_list("item_id").alias("bought"))
+
+
+def counted_basket() -> Column:
+    """Aggregate a customer's history into ``basket``: each ``item_id`` and ``purchase_count``."""
+    return F.collect_list(F.struct("item_id", "purchase_count")).alias("basket")

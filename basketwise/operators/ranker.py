@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions import boosting, scoring
+from basketwise.functions.lists import stacked
 from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.functions.reports import report_rows, total, union_all
-from basketwise.settings import FEATURES, Boosting
+from basketwise.operators.features import with_features
+from basketwise.settings import ATTRIBUTES, FEATURES, Boosting
 from basketwise.sources.schemas import COLUMNS, schema_of
 
 # The helpers travel with the tasks, so executors need not have this package installed.
@@ -29,8 +31,11 @@ cloudpickle.register_pickle_by_value(boosting)
 cloudpickle.register_pickle_by_value(scoring)
 
 MODEL_SCHEMA = f"{schema_of('prior_ranker')}, split_gain array<double>"
+LIST_SCHEMA = "customer_id bigint, rank int, item_id string, source string, score double"
 MAX_TREES = 20_000
+MAX_SHARED_ITEMS = 500_000
 
+_CUSTOMERS_PER_STEP = 500
 _EXACT_BINS = 32
 _WIDE_BINS = 32
 _BIN_GROWTH = 1.25
@@ -87,12 +92,13 @@ def fit_ranker(training: DataFrame, settings: Boosting = Boosting()) -> DataFram
 class Ranker:
     """A loaded model. Its size is checked and does not depend on the data; every task gets it."""
 
-    def __init__(self, model: DataFrame):
+    def __init__(self, model: DataFrame, max_shared_items: int = MAX_SHARED_ITEMS):
         trees = model.select(*COLUMNS["prior_ranker"]).orderBy("tree_id").limit(MAX_TREES + 1)
         loaded = trees.toArrow()
         if len(loaded) > MAX_TREES:
             raise ValueError(f"a model may have {MAX_TREES} trees at most")
         self._forest = scoring.Forest(loaded, len(FEATURES))
+        self._max_shared_items = max_shared_items
 
     def probability(self) -> Column:
         """The probability of a purchase, given a row's feature columns."""
@@ -100,30 +106,63 @@ class Ranker:
 
         @F.arrow_udf("double")
         def predict(*features: pa.Array) -> pa.Array:
-            return pa.array(forest.probabilities(features))
+            return pa.array(forest.probabilities([f.fill_null(0).to_numpy() for f in features]))
 
         return predict(*FEATURES)
 
-    def best(self, candidates: DataFrame, k: int) -> DataFrame:
-        """Each customer's ``k`` best candidates, with ``rank`` and ``score`` for the features.
-
-        The score is the probability plus the row's ``bonus``, if there is such a column. Each
-        batch is cut to its own best rows as it is scored, so few are left to sort.
+    def best(
+        self,
+        offers: DataFrame,
+        bonuses: Mapping[str, float],
+        items: DataFrame,
+        k: int,
+        key: str = "item_id",
+        unbought_only: bool = False,
+    ) -> DataFrame:
+        """Each customer's ``k`` best offers: ``rank``, ``item_id``, ``source`` and ``score``.
+
+        ``offers`` has a row per customer, with their ``basket`` (see ``history.counted_basket``)
+        and one list per source in ``bonuses``. The lists do not overlap and hold values of the
+        ``key`` column of ``items``. A score is the probability plus the source's bonus.
+
+        If the items are few enough to send to every task, the lists are ranked where they lie,
+        with no row per candidate and no shuffle. Otherwise they are exploded and joined.
         """
-        forest, features = self._forest, FEATURES
-        kept = candidates.drop(*features, "bonus")
-        names = kept.columns
+        items = items.select(*dict.fromkeys(["item_id", key, *ATTRIBUTES]))
+        shared = items.limit(self._max_shared_items + 1).toArrow()
+        if len(shared) > self._max_shared_items:
+            return self._best_by_joins(offers, bonuses, items, k, key, unbought_only)
+        task = scoring.ItemCodes(shared, key, ATTRIBUTES), self._forest, bonuses, k, unbought_only
 
-        def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rank_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                score = forest.probabilities([batch[name] for name in features])
-                if "bonus" in batch.column_names:
-                    score = score + batch["bonus"].to_numpy()
-                yield scoring.leading_rows(batch.select(names).append_column("score", score), k)
-
-        leaders = candidates.mapInArrow(shortlist, kept.withColumn("score", F.lit(0.0)).schema)
-        best = top_per_group(leaders, ["customer_id"], [F.desc("score"), "item_id"], k)
-        return best.select("customer_id", "rank", *leaders.drop("customer_id").columns)
+                for start in range(0, len(batch), _CUSTOMERS_PER_STEP):
+                    yield scoring.best_of_lists(batch.slice(start, _CUSTOMERS_PER_STEP), *task)
+
+        return offers.select("customer_id", "basket", F.array(*bonuses).alias("offers")).mapInArrow(
+            rank_lists, LIST_SCHEMA
+        )
+
+    def _best_by_joins(
+        self,
+        offers: DataFrame,
+        bonuses: Mapping[str, float],
+        items: DataFrame,
+        k: int,
+        key: str,
+        unbought_only: bool,
+    ) -> DataFrame:
+        history = offers.select("customer_id", F.inline("basket"))
+        lists = offers.select("customer_id", stacked("source", "keys", {s: F.col(s) for s in bonuses}))
+        pairs = lists.select("customer_id", "source", F.explode("keys").alias(key))
+        if key != "item_id":
+            pairs = pairs.join(items.select(key, "item_id"), key)
+        if unbought_only:
+            pairs = pairs.join(history, ["customer_id", "item_id"], "left_anti")
+        bonus = F.coalesce(*[F.when(F.col("source") == s, value) for s, value in bonuses.items()])
+        scored = with_features(pairs, history, items).withColumn("score", self.probability() + bonus)
+        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item_id"], k)
+        return best.select("customer_id", "rank", "item_id", "source", "score")
 
 
 def log_loss(chance: Column) -> Column:

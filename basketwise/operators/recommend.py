@@ -1,26 +1,26 @@
 """From candidates to final lists: pools, scoring, and the fallback for cold customers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import shared_list
+from basketwise.functions.lists import shared_list, stacked
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import union_all
 from basketwise.operators.copurchase import bought_together
-from basketwise.operators.features import with_features
+from basketwise.operators.history import counted_basket
 from basketwise.operators.ranker import Ranker
+from basketwise.operators.selector import STRATEGIES
 from basketwise.settings import COLD_POOL_SIZE, LINK_BONUS, TOP_K
 
 
 def _pools(
     history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, links: DataFrame | None
 ) -> DataFrame:
-    """Per buyer of a catalogued item, the lists ``bought``, ``partners`` and ``sellers``."""
+    """Per buyer of a catalogued item: ``basket``, best ``sellers`` and linked ``partners``."""
     known = catalog.select("item_id", F.lit(True).alias("catalogued"))
-    rows = spread(history.select("customer_id", "item_id"), "customer_id")
-    rows = rows.join(known, "item_id", "left")
-    lists = [F.collect_list("item_id").alias("bought")]
+    rows = spread(history, "customer_id").join(known, "item_id", "left")
+    lists = [counted_basket()]
     if links is not None:
         outgoing = links.groupBy(F.col("item_id_source").alias("item_id")).agg(
             F.collect_list("item_id_rec").alias("partners")
@@ -31,25 +31,24 @@ def _pools(
     return customers.where("served").withColumn("sellers", shared_list(best_sellers))
 
 
-def _offer(pools: DataFrame, *parts: tuple[Column, dict[str, bool]]) -> DataFrame:
-    """One row per customer and item of each part, a list with the flags that describe it."""
-    structs = [
-        F.struct(items.alias("items"), *[F.lit(flag).alias(name) for name, flag in flags.items()])
-        for items, flags in parts
-    ]
-    lists = pools.select("customer_id", F.inline(F.array(*structs)))
-    return lists.select("customer_id", F.explode("items").alias("item_id"), *parts[0][1])
-
-
 def link_pool(
     history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, links: DataFrame
 ) -> DataFrame:
     """All best sellers (``popular``) and bought-together items (``linked``) per active customer."""
-    return _offer(
-        _pools(history, catalog, best_sellers, links),
-        (F.array_intersect("partners", "sellers"), {"linked": True, "popular": True}),
-        (F.array_except("partners", "sellers"), {"linked": True, "popular": False}),
-        (F.array_except("sellers", "partners"), {"linked": False, "popular": True}),
+    parts = {
+        "both": F.array_intersect("sellers", "partners"),
+        "link": F.array_except("partners", "sellers"),
+        "seller": F.array_except("sellers", "partners"),
+    }
+    return (
+        _pools(history, catalog, best_sellers, links)
+        .select("customer_id", stacked("origin", "items", parts))
+        .select(
+            "customer_id",
+            F.explode("items").alias("item_id"),
+            (F.col("origin") != "seller").alias("linked"),
+            (F.col("origin") != "link").alias("popular"),
+        )
     )
 
 
@@ -57,10 +56,8 @@ def recommend_from_pool(
     history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, ranker: Ranker, k: int = TOP_K
 ) -> DataFrame:
     """The unbought best sellers that each active customer is most likely to buy."""
-    candidates = _pools(history, catalog, best_sellers, None).select(
-        "customer_id", F.explode(F.array_except("sellers", "bought")).alias("item_id")
-    )
-    return ranker.best(with_features(candidates, history, catalog), k)
+    pools = _pools(history, catalog, best_sellers, None)
+    return ranker.best(pools, {"sellers": 0.0}, catalog, k, unbought_only=True).drop("source")
 
 
 def recommend_with_links(
@@ -71,20 +68,31 @@ def recommend_with_links(
     ranker: Ranker,
     k: int = TOP_K,
 ) -> DataFrame:
-    """The best unbought items of :func:`link_pool`, with a bonus on the linked ones.
+    """The best unbought items of :func:`link_pool`, with a bonus on the ``linked`` ones.
 
     The bonus outweighs any probability, so best sellers are scored only for customers whose
     linked items do not fill the list.
     """
-    linked = F.array_except("partners", "bought")
-    unlinked = F.array_except("sellers", F.concat("partners", "bought"))
-    candidates = _offer(
-        _pools(history, catalog, best_sellers, links),
-        (linked, {"linked": True}),
-        (F.when(F.size(linked) < k, unlinked), {"linked": False}),
+    unlinked = F.when(F.size("linked") < k, F.array_except("sellers", "partners"))
+    offers = (
+        _pools(history, catalog, best_sellers, links)
+        .withColumn("linked", F.array_except("partners", "basket.item_id"))
+        .withColumn("unlinked", unlinked)
+    )
+    bonuses = {"linked": LINK_BONUS, "unlinked": 0.0}
+    return ranker.best(offers, bonuses, catalog, k, unbought_only=True).select(
+        "customer_id", "rank", "item_id", (F.col("source") == "linked").alias("linked"), "score"
     )
-    bonus = F.when(F.col("linked"), LINK_BONUS).otherwise(0.0)
-    return ranker.best(with_features(candidates, history, catalog).withColumn("bonus", bonus), k)
+
+
+def recommend_selected(
+    offers: DataFrame, history: DataFrame, items: DataFrame, ranker: Ranker, k: int = TOP_K
+) -> DataFrame:
+    """The likeliest of the selector's offers, bought before or not, with their ``strategy``."""
+    baskets = history.groupBy("customer_id").agg(counted_basket())
+    described = offers.join(baskets, "customer_id", "left")
+    best = ranker.best(described, dict.fromkeys(STRATEGIES, 0.0), items, k, key="place")
+    return best.withColumnRenamed("source", "strategy")
 
 
 def cold_start(

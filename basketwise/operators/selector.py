@@ -1,6 +1,5 @@
 """The candidate selector, which merges five strategies into one candidate set per customer."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,6 +22,7 @@ from basketwise.sources.workspace import materialize
 
 # The strategies that have a share of the budget, in order of precedence.
 BUDGETED = ("collaborative", "content", "reorder", "business")
+STRATEGIES = (*BUDGETED, "popular")
 
 
 @dataclass
@@ -46,7 +46,8 @@ class Selector:
         return self._tallies.where(F.col("customer_id").isNotNull())
 
     @shared_result
-    def _items(self) -> DataFrame:
+    def items(self) -> DataFrame:
+        """Every item that can be offered, with the ``place`` by which lists name it."""
         return place_items(self._tallies, self.catalog)
 
     @shared_result
@@ -56,7 +57,7 @@ class Selector:
     @shared_result
     def _related(self) -> DataFrame:
         successors, items = side_by_side(
-            self.catalog.sparkSession, lambda: materialize(self._successors), lambda: self._items
+            self.catalog.sparkSession, lambda: materialize(self._successors), lambda: self.items
         )
         return materialize(strategies.related_places(successors, items))
 
@@ -64,12 +65,12 @@ class Selector:
         """Per customer, ranked items that follow or resemble their latest ones."""
         related = self._related
         lists = strategies.collaborative_lists(self._history, related, limit)
-        return ranked_rows(lists, self._items, "item_id")
+        return ranked_rows(lists, self.items, "item_id")
 
     def content(self, limit: int = settings.CONTENT_CANDIDATES) -> DataFrame:
         """Per customer, ranked items that suit their taste and price band."""
-        lists = strategies.content_lists(self._history, self._items, limit)
-        return ranked_rows(lists, self._items, "item_id", "popularity_score")
+        lists = strategies.content_lists(self._history, self.items, limit)
+        return ranked_rows(lists, self.items, "item_id", "popularity_score")
 
     def reorder(self, limit: int = settings.REORDER_CANDIDATES) -> DataFrame:
         """Per customer, ranked items to buy again."""
@@ -81,7 +82,7 @@ class Selector:
 
     def popular(self) -> DataFrame:
         """The ranked items that fill up everyone's candidates."""
-        return most_popular(self._items.where(F.col("popularity_score") > 0))
+        return most_popular(self.items.where(F.col("popularity_score") > 0))
 
     def lookups(self) -> dict[str, DataFrame]:
         """The seven tables, by name, that are enough to select for one customer at a time."""
@@ -90,24 +91,27 @@ class Selector:
             "successors": self._successors,
             "popularity": popularity_table(self._history, self.catalog),
             "top_popular": self.popular(),
-            "similar": similar_rows(self._items),
+            "similar": similar_rows(self.items),
             "business": self.business(),
             "reorder": strategies.repeat_items(self._history),
         }
 
-    def candidates(
-        self, customers: DataFrame, budget: CandidateBudget = CandidateBudget()
-    ) -> DataFrame:
-        """Each customer's distinct ``item_id`` values, with the first ``strategy`` to offer it."""
-        return self.candidates_by_budget(customers, [budget]).drop("budget")
+    def candidates(self, offers: DataFrame) -> DataFrame:
+        """Offers as one row per ``budget``, customer and ``item_id``, with its ``strategy``."""
+        lists = {name: F.col(name) for name in STRATEGIES}
+        return (
+            offers.select("budget", "customer_id", stacked("strategy", "places", lists))
+            .withColumn("place", F.explode("places"))
+            .join(self.items, "place")
+            .select("budget", "customer_id", "item_id", "strategy")
+        )
 
-    def candidates_by_budget(
-        self, customers: DataFrame, budgets: Sequence[CandidateBudget]
-    ) -> DataFrame:
-        """The candidates under each of several budgets, whose total is in column ``budget``.
+    def offers(self, customers: DataFrame, *budgets: CandidateBudget) -> DataFrame:
+        """One row per customer and ``budget``, with a list of places for each strategy.
 
-        What the four budgeted strategies leave of the total goes to the first popular items.
-        Those that the customer has been offered already are not made up for.
+        An item stays with the first strategy to offer it. What the four budgeted strategies
+        leave of the total goes to the first popular items; those among them that have been
+        offered already are not made up for.
         """
         limits = [
             F.struct(
@@ -125,14 +129,8 @@ class Selector:
             lists = lists.withColumn(name, F.array_except(offered, taken))
             taken = F.concat(taken, name)
         filler = F.slice("popular", 1, F.col("budget") - F.size(taken))
-        offers = {name: F.col(name) for name in BUDGETED}
-        offers["popular"] = F.array_except(filler, taken)
-        return (
-            lists.select("budget", "customer_id", stacked("strategy", "places", offers))
-            .withColumn("place", F.explode("places"))
-            .join(self._items, "place")
-            .select("budget", "customer_id", "item_id", "strategy")
-        )
+        filled = lists.withColumn("popular", F.array_except(filler, taken))
+        return filled.select("budget", "customer_id", *STRATEGIES)
 
     def _strategy_lists(self, customers: DataFrame, budget: CandidateBudget) -> DataFrame:
         """One row per customer with each strategy's places, best first."""
@@ -141,21 +139,21 @@ class Selector:
             self.catalog.sparkSession,
             lambda: self._related,
             lambda: materialize(ids.join(self._history, "customer_id", "left")),
-            lambda: materialize(self.business(budget.business).join(self._items, "item_id")),
+            lambda: materialize(self.business(budget.business).join(self.items, "item_id")),
         )
         history = served.where(F.col("item_id").isNotNull())
         again = strategies.reorder_items(spread(history, "customer_id"), budget.reorder)
         personal = {
             "collaborative": strategies.collaborative_lists(history, related, budget.collaborative),
-            "content": strategies.content_lists(history, self._items, budget.content),
-            "reorder": again.join(self._items, "item_id")
+            "content": strategies.content_lists(history, self.items, budget.content),
+            "reorder": again.join(self.items, "item_id")
             .groupBy("customer_id")
             .agg(in_rank_order("place").alias("places")),
         }
         lists = spread(served.select("customer_id"), "customer_id").distinct()
         for name, offered in personal.items():
             lists = lists.join(offered.withColumnRenamed("places", name), "customer_id", "left")
-        scored = self._items.where(F.col("popularity_score") > 0)
+        scored = self.items.where(F.col("popularity_score") > 0)
         popular = top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)
         return lists.withColumns(
             {"business": shared_list(business, "place"), "popular": shared_list(popular, "place")}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise import settings
-from basketwise.functions.lists import or_empty
+from basketwise.functions.lists import computed_now, or_empty
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.operators.catalog import attribute_values, similar_places
@@ -54,9 +54,12 @@ def collaborative_lists(
 
 def price_bands(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each customer's mean list price, give or take one sample standard deviation."""
-    prices = catalog.select("item_id", "price").where(F.col("price").isNotNull())
+    return _bands(spread(history, "customer_id").join(catalog.select("item_id", "price"), "item_id"))
+
+
+def _bands(owned: DataFrame, *more: Column) -> DataFrame:
     lowest = F.min("price").over(Window.partitionBy("customer_id"))
-    priced = spread(history, "customer_id").join(prices, "item_id").withColumn("lowest", lowest)
+    priced = owned.where(F.col("price").isNotNull()).withColumn("lowest", lowest)
     # Sums taken above the customer's lowest price stay accurate, and are 0 for equal prices.
     above = F.col("price") - F.col("lowest")
     rows = F.sum("purchase_count")
@@ -70,13 +73,18 @@ def price_bands(history: DataFrame, catalog: DataFrame) -> DataFrame:
         deviation.alias("spread"),
         (mean - deviation).alias("price_min"),
         (mean + deviation).alias("price_max"),
+        *more,
     )
 
 
 def _count_below(ascending: str, bound: Column) -> Column:
-    """How many entries of a sorted list lie below the bound. Unlike a filter, this compiles."""
-    inserted = F.sort_array(F.array_append(ascending, bound))
-    return F.array_position(inserted, bound).cast("int") - 1
+    """How many entries of a sorted list lie below the bound, which is never null.
+
+    A filter would interpret a lambda per entry. This compiles, and with no room for nulls it
+    runs on an unboxed array.
+    """
+    bound = F.coalesce(bound, F.lit(0.0))
+    return F.array_position(F.sort_array(F.concat(ascending, F.array(bound))), bound).cast("int") - 1
 
 
 def content_lists(
@@ -98,17 +106,16 @@ def content_lists(
         .dropna()
         .groupBy("attribute", "attr_value", F.floor(F.col("place") / places_per_shelf))
         .agg(
-            stock["place"].alias("shelf"),
-            stock["price"].alias("prices"),
+            F.array_compact(stock["place"]).alias("shelf"),
+            F.array_compact(stock["price"]).alias("prices"),
             F.sort_array(F.collect_list(-F.col("price"))).alias("negated_prices"),
         )
     )
+    owned = spread(history, "customer_id").join(items.where("catalogued"), "item_id")
     tastes = (
-        spread(history, "customer_id")
-        .join(items.where("catalogued"), "item_id")
-        .select("customer_id", "purchase_count", "place", attribute_values())
+        owned.select("customer_id", "purchase_count", attribute_values())
         .groupBy("customer_id", "attribute", "attr_value")
-        .agg(F.sum("purchase_count").alias("liking"), F.collect_list("place").alias("owned"))
+        .agg(F.sum("purchase_count").alias("liking"), F.count("*").alias("owned"))
     )
     favourites = top_per_group(
         tastes,
@@ -123,15 +130,16 @@ def content_lists(
     within = F.greatest(F.size("shelf") - F.col("cheaper") - F.col("dearer"), F.lit(0))
     fitting = F.sort_array(F.slice("shelf", F.col("cheaper") + 1, within))
     # Each owned item removes one offer at most, so no later offer can be needed.
-    offered = F.array_except(F.slice(fitting, 1, F.size("owned") + limit), "owned")
-    merged = F.array_distinct(F.flatten(F.collect_list("offered")))
+    offered = F.slice(fitting, 1, F.col("owned") + limit)
+    unbought = F.array_except(F.flatten(F.collect_list("offered")), F.first("bought"))
+    bands = _bands(owned, F.collect_list("place").alias("bought"))
     return (
-        favourites.join(price_bands(history, items), "customer_id")
+        favourites.join(bands, "customer_id")
         .join(shelves, ["attribute", "attr_value"])
         .withColumns(outside)
-        .select("customer_id", F.explode(F.array(offered)).alias("offered"))
+        .select("customer_id", "bought", computed_now(offered).alias("offered"))
         .groupBy("customer_id")
-        .agg(F.slice(F.sort_array(merged), 1, limit).alias("places"))
+        .agg(F.slice(F.sort_array(unbought), 1, limit).alias("places"))
     )
 
 

@@ -77,15 +77,17 @@ def unified_candidates(
     budget: CandidateBudget = CandidateBudget(),
 ) -> DataFrame:
     """Share a budget of candidates out among the five strategies, for each active target."""
-    return Shop(spark, data_dir, cutoffs, as_of, budget).candidates
+    shop = Shop(spark, data_dir, cutoffs, as_of, budget)
+    return shop.selector.candidates(shop.offers).drop("budget")
 
 
 def candidate_features(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Give each of the selector's candidates its three counts from the serving period."""
-    shop = Shop(spark, data_dir, cutoffs, as_of).prepare("candidates", "target_history")
-    return with_features(shop.candidates.drop("strategy"), shop.target_history, shop.catalog)
+    shop = Shop(spark, data_dir, cutoffs, as_of).prepare("offers", "target_history")
+    pairs = shop.selector.candidates(shop.offers).select("customer_id", "item_id")
+    return with_features(pairs, shop.target_history, shop.catalog)
 
 
 def selector_lookup_build(

@@ -116,10 +116,9 @@ def candidate_budget_recall(
 ) -> DataFrame:
     """Measure how much of the targets' later purchases each candidate budget can reach."""
     shop = Shop(spark, data_dir, cutoffs, as_of)
-    budgets = [CandidateBudget(total) for total in totals]
-    candidates = shop.selector.candidates_by_budget(shop.active_targets, budgets)
-    served = _targets(spark, data_dir, cutoffs).where("has_history")
-    return diagnostics.recall_by_budget(served, candidates, totals)
+    offers = shop.selector.offers(shop.active_targets, *map(CandidateBudget, totals))
+    targets = evaluation.target_truth(shop.ground_truth)
+    return diagnostics.recall_by_budget(targets, offers, shop.selector.items, totals)
 
 
 def cold_list_period_comparison(

@@ -24,8 +24,6 @@ from basketwise.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-_LIST_SCHEMA = "customer_id bigint, rank int, item_id string, source string, score double"
-
 
 def link_boosted_full_run(
     spark: SparkSession,
@@ -45,7 +43,7 @@ def link_boosted_full_run(
         spark,
         lambda: _train(shop, output, boosting),
         lambda: _report_splits(shop, output),
-        lambda: shop.prepare("links", "best_sellers", "target_history"),
+        lambda: shop.prepare("links", "best_sellers"),
     )
     return _submit(shop, link_boosted_final(shop), output)
 
@@ -73,7 +71,7 @@ def selector_full_run(
             spark,
             lambda: _resume_or_train(shop, output, boosting, run),
             lambda: _report_splits(shop, output),
-            lambda: shop.prepare("candidates", "best_sellers", "target_history"),
+            lambda: shop.prepare("offers", "best_sellers", "history"),
         )
         with new_version(spark, f"{output}/warm_lists", run) as saved:
             selector_warm(shop).write.parquet(f"{saved}/scored")
@@ -158,7 +156,7 @@ def _resume_or_train(shop: Shop, output: str, boosting: Boosting, run: str) -> N
 
 
 def _scored_lists(spark: SparkSession, saved: str) -> DataFrame:
-    return spark.read.schema(_LIST_SCHEMA).parquet(f"{saved}/scored")
+    return spark.read.schema(ranker.LIST_SCHEMA).parquet(f"{saved}/scored")
 
 
 def _submit(shop: Shop, lists: DataFrame, output: str) -> DataFrame:

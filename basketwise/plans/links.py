@@ -14,7 +14,7 @@ from basketwise.periods import CUTOFFS, Cutoffs, Period
 from basketwise.plans.shop import Shop
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
 from basketwise.sources.tables import read_table
-from basketwise.sources.workspace import output_folder
+from basketwise.sources.workspace import materialize, output_folder
 
 
 def copurchase_pairs(
@@ -22,7 +22,7 @@ def copurchase_pairs(
 ) -> DataFrame:
     """Find the item pairs that at least ``min_support`` customers both bought in the period."""
     history = customer_items(read_table(spark, data_dir, "purchases"), period)
-    return pair_supports(history, min_support)
+    return pair_supports(materialize(history.select("customer_id", "item_id")), min_support)
 
 
 def item_links(

@@ -39,8 +39,9 @@ def popular_pool_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -
 
 def selector_lists(shop: Shop, k: int = TOP_K) -> DataFrame:
     """The saved model's pick of the selector's candidates for each active target."""
-    shop.prepare("candidates", "target_history", "ranker")
-    return shop.ranker.best(with_features(shop.candidates, shop.target_history, shop.catalog), k)
+    shop.prepare("offers", "history", "ranker")
+    items = shop.selector.items
+    return recommend.recommend_selected(shop.offers, shop.history, items, shop.ranker, k)
 
 
 def saved_model_scoring(

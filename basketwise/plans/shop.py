@@ -102,9 +102,9 @@ class Shop:
         return Selector(self.purchases, self.catalog, self.cutoffs.since_hist, self.as_of)
 
     @shared_result
-    def candidates(self) -> DataFrame:
-        """The selector's candidates for the active targets."""
-        return self.selector.candidates(self.active_targets, self.budget)
+    def offers(self) -> DataFrame:
+        """The selector's lists for the active targets."""
+        return self.selector.offers(self.active_targets, self.budget)
 
     @shared_result
     def examples(self) -> Examples:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to spark-submit."""
@@ -10,6 +12,9 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column costs more than planning small jobs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Stream state grows with the customers, so it belongs on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.appName("basketwise").config(map=defaults | (conf or {}))
     if master is not None:
