@@ -9,7 +9,7 @@ from basketwise.periods import Period
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
 from basketwise.sources.schemas import schema_of
 from basketwise.sources.stored_tables import KeyedTable
-from basketwise.sources.versions import current_path, new_version, versions
+from basketwise.sources.versions import current_path, label_for, new_version, versions
 from basketwise.sources.workspace import materialize
 
 
@@ -96,10 +96,10 @@ class LinkStore:
 
     def fold_in(self, purchases: DataFrame) -> None:
         """Add purchases, which may overlap with those added before, and replace the links."""
-        label = f"support{self._min_support}"
+        label = label_for(self._period, self._min_support)
         stored = versions(self._spark, self._folder)
         if any(version.label != label for version in stored):
-            raise ValueError(f"{self._folder} was built for another minimum support")
+            raise ValueError(f"{self._folder} was built with other settings")
         earlier = [version.path for version in stored]
         arrived = customer_items(purchases, self._period).select("customer_id", "item_id")
         with new_version(self._spark, self._folder, label) as path:

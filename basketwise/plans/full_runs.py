@@ -1,6 +1,5 @@
 """The two complete recommenders, from raw purchases to an evaluated submission."""
 
-import hashlib
 import logging
 from datetime import datetime
 
@@ -19,7 +18,7 @@ from basketwise.plans.shop import Shop
 from basketwise.settings import AS_OF, SUBMISSION_ITEMS, Boosting
 from basketwise.sources import submission, warm_lists
 from basketwise.sources.tables import file_stamp, find_table, read_table
-from basketwise.sources.versions import new_version, publish, resumable_path
+from basketwise.sources.versions import label_for, new_version, publish, resumable_path
 from basketwise.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -64,7 +63,7 @@ def selector_full_run(
     """
     output = output_folder(spark, output_dir)
     shop = _open_shop(spark, data_dir, output, cutoffs, as_of)
-    run = _run_label(shop, boosting)
+    run = label_for(file_stamp(*shop.tables.values()), cutoffs, as_of, boosting)
     saved = resumable_path(spark, f"{output}/warm_lists", run)
     if saved is None:
         side_by_side(
@@ -127,12 +126,6 @@ def _open_shop(
     return Shop(spark, data_dir, cutoffs, as_of, model_dir=f"{output}/model", tables=tables)
 
 
-def _run_label(shop: Shop, boosting: Boosting) -> str:
-    """A digest of what decides the run's results, so that it never resumes from another's."""
-    identity = (file_stamp(*shop.tables.values()), shop.cutoffs, shop.as_of, shop.budget, boosting)
-    return hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
-
-
 def _report_splits(shop: Shop, output: str) -> None:
     keep_report(split_overlap(shop.purchases, shop.cutoffs), output, "splits")
 

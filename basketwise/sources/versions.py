@@ -5,6 +5,7 @@ once its marker file exists, so readers see the old result or the new one and ne
 on stores without atomic renames. Nothing is deleted; retention is left to the store.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,11 @@ class Version(NamedTuple):
     path: str
 
 
+def label_for(*settings: object) -> str:
+    """A short label that tells versions made with these settings from all others."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
+
 def versions(spark: SparkSession, output: str) -> list[Version]:
     """The complete versions of an output, oldest first."""
     marked = map(_MARKED_VERSION.fullmatch, Folder(spark, output).find(f"v*/{_MARKER}"))
