@@ -12,6 +12,9 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column costs more than planning small jobs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A full run compiles far more than the hundred code fragments that Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.codegen.useIdInClassName": "false",
         # Stream state grows with the customers, so it belongs on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

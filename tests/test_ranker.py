@@ -69,15 +69,53 @@ def test_one_stump_has_the_textbook_leaves_and_gain():
     assert tree["split_gain"][0] == pytest.approx(2 * 8**2 / 6)
 
 
-def test_boosting_finds_the_true_shares_within_its_limits():
+@pytest.fixture
+def known_shares():
+    """A histogram of a billion examples per cell, and the shares of label 1 behind it."""
     cells = np.array(list(product(range(4), repeat=3)), dtype=float)
     shares = 1 / (1 + np.exp((cells[:, 0] > 1) * cells[:, 1] - cells[:, 2]))
     ones = np.rint(shares * 1e9).astype(int)
-    trees = list(boost(cells, ones, 10**9 - ones, Boosting(max_depth=3)))
+    return (cells, ones, 10**9 - ones), shares
+
+
+def test_boosting_finds_the_true_shares(known_shares):
+    histogram, shares = known_shares
+    forest = Forest(pa.Table.from_pylist(list(boost(*histogram, Boosting()))), 3)
+    assert forest.probabilities(histogram[0].T) == pytest.approx(shares, abs=0.005)
+
+
+def test_trees_keep_to_their_depth_and_feature_sample(known_shares):
+    trees = list(boost(*known_shares[0], Boosting(max_depth=3)))
     assert len(trees) == 500 and max(map(depth, trees)) == 3
     assert max(len(set(tree["split_feature"]) - {0}) for tree in trees) == 2
-    fitted = Forest(pa.Table.from_pylist(trees), 3).probabilities(cells.T)
-    assert fitted == pytest.approx(shares, abs=0.005)
+
+
+def test_boosting_on_the_histogram_equals_boosting_on_the_examples():
+    rng = np.random.default_rng(11)
+    examples = rng.integers(0, 5, (900, 3)).astype(float)
+    labels = rng.random(900) < 0.1 + 0.05 * examples[:, 0] * examples[:, 2]
+
+    def steps(members, slope, curvature, levels):
+        def fit(part):
+            return slope[part].sum() ** 2 / (curvature[part].sum() + 1)
+
+        halves = [(members & (x < cut), members & (x >= cut)) for x in examples.T for cut in range(5)]
+        halves = [pair for pair in halves if min(curvature[half].sum() for half in pair) >= 1]
+        best = max(halves, key=lambda pair: sum(map(fit, pair)), default=())
+        if levels and sum(map(fit, best)) > fit(members):
+            return sum(steps(half, slope, curvature, levels - 1) for half in best)
+        return members * -slope[members].sum() / (curvature[members].sum() + 1)
+
+    margin = np.full(900, np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-margin))
+        margin += 0.05 * steps(np.full(900, True), chance - labels, chance * (1 - chance), 4)
+
+    cells, cell = np.unique(examples, axis=0, return_inverse=True)
+    counts = [np.bincount(cell[side], minlength=len(cells)) for side in (labels, ~labels)]
+    unsampled = Boosting(trees=20, max_depth=4, row_sampling=1.0, feature_sampling=1.0)
+    forest = Forest(pa.Table.from_pylist(list(boost(cells, *counts, unsampled))), 3)
+    assert forest.probabilities(examples.T) == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
 def test_model_ignores_partitioning_and_constant_features(spark):
