@@ -89,7 +89,7 @@ def _arguments(job: Callable, options: dict) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, store its result as ``results/<job>`` if there is an output folder, and show it."""
+    """Run one job and show its result, which an output folder receives as ``results/<job>``."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketwise").setLevel(logging.INFO)

@@ -38,7 +38,7 @@ def stacked(name: str, value: str, columns: dict[str, Column]) -> Column:
 def computed_now(column: Column) -> Column:
     """The same value, but computed once, at this point of the plan.
 
-    The optimizer would otherwise fold it into the next aggregation, which may then have to sort
-    the long lists that it is cut from.
+    The optimizer would otherwise copy it into later filters, or fold it into an aggregation
+    that then has to carry all that the value is computed from.
     """
     return F.explode(F.array(column))

@@ -4,20 +4,32 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from threading import Lock
+from types import ModuleType
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """The shuffle partitions that the session asks for, or else one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash-partition on ``keys`` ahead of steps that multiply rows or all group by those keys.
 
     The partition count is spelled out because adaptive execution sizes partitions by the bytes
     going in, and would merge ones that are about to grow a hundredfold.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send the modules' code along with tasks, so executors need not have this package."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:

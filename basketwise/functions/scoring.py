@@ -91,9 +91,8 @@ class ItemCodes:
 
     def __init__(self, items: pa.Table, key: str, attributes: Sequence[str]):
         self.ids = items["item_id"].combine_chunks()
-        self.rows = {
-            value: row for name in {"item_id", key} for row, value in enumerate(items[name].to_pylist())
-        }
+        names = [items[column].to_pylist() for column in {"item_id", key}]
+        self.rows = {name: row for column in names for row, name in enumerate(column)}
         coded = [items[name].combine_chunks().dictionary_encode() for name in attributes]
         # Null is -1. So is the added last entry, which unknown items read.
         self.codes = [np.append(column.indices.fill_null(-1).to_numpy(), -1) for column in coded]

@@ -183,8 +183,8 @@ def compare_recommenders(
         targets = with_list(targets, ranked.where(F.col("rank") <= k), name)
     relevant = {True: "new_truth", False: "truth"}
     cases = list(product(recommenders, relevant))
-    counted = targets.select(
-        *[hit_count(name, relevant[only_new]).alias(f"{name}_{only_new}") for name, only_new in cases]
+    counted = targets.withColumns(
+        {f"{name}_{only_new}": hit_count(name, relevant[only_new]) for name, only_new in cases}
     )
 
     def row(name: str, only_new: bool) -> dict:

@@ -1,20 +1,23 @@
 """Collaborative filtering with latent factors, learnt from purchase counts by MLlib's ALS."""
 
 import math
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.functions import products
+from basketwise.functions.parallel import ship_with_tasks, side_by_side, task_count
 from basketwise.functions.ranking import top_per_group
 from basketwise.operators.history import baskets
 from basketwise.settings import COLLABORATIVE_CANDIDATES
 from basketwise.sources.workspace import materialize
 
+ship_with_tasks(products)
+
 CUSTOMERS_PER_BLOCK = 50_000
 ITEMS_PER_BLOCK = 50_000
 
@@ -49,9 +52,9 @@ def learn_vectors(
     if history.isEmpty():
         vector = F.array().cast("array<float>").alias("vector")
         return Vectors(history.select("customer_id", vector), history.select("item_id", vector))
-    blocks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    customers, items = (_numbered(history, key, blocks) for key in ("customer_id", "item_id"))
-    als_blocks = min(blocks, history.sparkSession.sparkContext.defaultParallelism)
+    blocks = task_count(history.sparkSession)
+    numberings = [partial(_numbered, history, key, blocks) for key in ("customer_id", "item_id")]
+    customers, items = side_by_side(history.sparkSession, *numberings)
     model = ALS(
         userCol="customer_id_no",
         itemCol="item_id_no",
@@ -61,8 +64,8 @@ def learn_vectors(
         maxIter=iterations,
         alpha=confidence,
         regParam=penalty,
-        numUserBlocks=als_blocks,
-        numItemBlocks=als_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     ).fit(history.join(customers, "customer_id").join(items, "item_id"))
 
@@ -88,38 +91,8 @@ def best_unbought(
     even a customer who bought thousands gets a full list.
     """
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        return pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1)
-
     def best_of_block(customers: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by("item_id")
-        rows, columns, values = ([np.empty(0, kind)] for kind in (int, int, float))
-        if len(customers) and len(items):
-            tastes, traits = matrix(customers), matrix(items).T
-            owner = pc.list_parent_indices(customers["bought"]).to_numpy()
-            owned = pc.index_in(pc.list_flatten(customers["bought"]), items["item_id"])
-            owner, owned = owner[owned.is_valid().to_numpy()], owned.drop_null().to_numpy()
-            cut = max(len(items) - limit, 0)
-            for start in range(0, len(customers), 128):
-                scores = tastes[start : start + 128] @ traits
-                mine = slice(*np.searchsorted(owner, [start, start + 128]))
-                scores[owner[mine] - start, owned[mine]] = -np.inf
-                bar = np.partition(scores, cut, axis=1)[:, [cut]]
-                row, column = np.divmod(np.flatnonzero(scores >= bar), len(items))
-                order = np.lexsort((column, -scores[row, column], row))
-                row, column = row[order], column[order]
-                keep = np.arange(len(row)) - np.searchsorted(row, row) < limit
-                keep &= np.isfinite(scores[row, column])
-                rows.append(row[keep] + start)
-                columns.append(column[keep])
-                values.append(scores[row, column][keep])
-        return pa.table(
-            {
-                "customer_id": customers["customer_id"].take(np.concatenate(rows)),
-                "item_id": items["item_id"].take(np.concatenate(columns)),
-                "score": np.concatenate(values),
-            }
-        )
+        return products.best_products(customers, items, limit)
 
     cores = history.sparkSession.sparkContext.defaultParallelism
     customer_blocks = max(cores, math.ceil(vectors.customers.count() / CUSTOMERS_PER_BLOCK))

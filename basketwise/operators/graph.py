@@ -83,11 +83,9 @@ def reachable_items(links: DataFrame, max_hops: int = 3) -> DataFrame:
         known = F.col("position") == 0
         reached = (
             reached.join(onward, "item_id_rec", "left")
-            .select(
-                "item_id_source", "hops", "paths", F.posexplode(stops).alias("position", "item_id_rec")
-            )
-            .where(F.col("item_id_rec") != F.col("item_id_source"))
-            .groupBy("item_id_source", "item_id_rec")
+            .select("*", F.posexplode(stops).alias("position", "stop"))
+            .where(F.col("stop") != F.col("item_id_source"))
+            .groupBy("item_id_source", F.col("stop").alias("item_id_rec"))
             .agg(
                 F.coalesce(F.max(F.when(known, F.col("hops"))), F.lit(hop)).alias("hops"),
                 F.coalesce(F.max(F.when(known, F.col("paths"))), F.sum("paths")).alias("paths"),

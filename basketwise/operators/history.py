@@ -20,7 +20,9 @@ def bought(purchases: DataFrame, period: Period) -> DataFrame:
     return purchases.where(period.contains() & identified)
 
 
-def item_tallies(purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()) -> DataFrame:
+def item_tallies(
+    purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Like :func:`customer_items`, but anonymous purchases stay, under a null customer."""
     return (
         purchases.where(period.contains() & F.col("item_id").isNotNull())

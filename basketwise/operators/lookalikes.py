@@ -1,42 +1,70 @@
 """Customers who bought nearly the same items, found without comparing everyone with everyone.
 
-Each customer's items are shuffled in many hash orders, and the first few items of each order
-form a *signature*, as in an LSH forest (Bawa, Condie and Ganesan, 2005). Among the customers who
-share a signature, those with the fewest items dilute it least and so make the best neighbours.
-Everyone is compared with those few *leaders* only. The work is thus linear in the number of
-customers, even if a third of them share a signature.
+A *signature* is a set of two to four of a customer's items. Among the customers who share one,
+those with the fewest items dilute it least and so make the best neighbours. Everyone is compared
+with those few *leaders* only, and has a bounded number of signatures. The work is thus linear in
+the number of customers, even if a third of them share a signature.
+
+A short basket uses all of its signatures. A longer one is put in many hash orders and uses the
+first items of each, as in an LSH forest (Bawa, Condie and Ganesan, 2005), so that similar
+baskets tend to pick the same ones.
 """
 
+import json
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.lists import computed_now
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.sources.workspace import materialize
 
-_SIGNATURE_LENGTHS = (2, 3, 4)
+# Per signature length, the largest basket that uses all its signatures (120 at most).
+_SHORT_BASKET = {2: 16, 3: 10, 4: 8}
 _LOW_HALF = (1 << 32) - 1
 
 
-def _signatures(members: DataFrame, orders: int) -> DataFrame:
-    """Each member's distinct signatures. The same items give the same one in any hash order."""
+def _signature(items: str, positions: list[Column | int]) -> Column:
+    """A hash of the items at the positions, whatever their order. A null position adds nothing."""
+    codes = [F.get(items, position).bitwiseAND(_LOW_HALF) for position in positions]
+    hashes = [F.when(code.isNotNull(), F.xxhash64(code)).otherwise(0) for code in codes]
+    return reduce(lambda left, right: left.bitwiseXOR(right), hashes)
+
+
+def _all_signatures(members: DataFrame) -> DataFrame:
+    by_size = [
+        [
+            positions
+            for length, largest in _SHORT_BASKET.items()
+            if size <= largest
+            for positions in combinations(range(size), length)
+        ]
+        for size in range(max(_SHORT_BASKET.values()) + 1)
+    ]
+    choices = F.from_json(F.lit(json.dumps(by_size)), "array<array<array<int>>>")
+    positions = [F.get("positions", index) for index in range(max(_SHORT_BASKET))]
+    return members.withColumn("positions", F.explode(F.get(choices, "size"))).select(
+        "customer_id", "size", _signature("items", positions).alias("signature")
+    )
+
 
+def _sampled_signatures(members: DataFrame, orders: int) -> DataFrame:
     def shuffled(item: Column) -> Column:
-        position = F.shiftleft(F.xxhash64(item, "order"), 32)
-        return position.bitwiseOR(item.bitwiseAND(_LOW_HALF))
+        return F.shiftleft(F.xxhash64(item, "order"), 32).bitwiseOR(item.bitwiseAND(_LOW_HALF))
 
-    codes = [
-        F.xxhash64(F.get("shuffled", place).bitwiseAND(_LOW_HALF))
-        for place in range(max(_SIGNATURE_LENGTHS))
+    leading = [
+        F.when(F.col("size") > largest, _signature("shuffled", list(range(length))))
+        for length, largest in _SHORT_BASKET.items()
     ]
-    prefixes = [reduce(lambda a, b: a.bitwiseXOR(b), codes[:n]) for n in _SIGNATURE_LENGTHS]
     return (
-        spread(members, "customer_id")
+        members.where(F.col("size") > min(_SHORT_BASKET.values()))
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumn("shuffled", F.sort_array(F.transform("items", shuffled)))
-        .select("customer_id", "size", F.explode(F.array(*prefixes)).alias("signature"))
+        .withColumn("shuffled", computed_now(F.sort_array(F.transform("items", shuffled))))
+        .select("customer_id", "size", F.explode(F.array(*leading)).alias("signature"))
+        .dropna()
         .distinct()
     )
 
@@ -50,7 +78,8 @@ def similar_customers(
 ) -> DataFrame:
     """Up to ``neighbours`` look-alikes per customer, with their true Jaccard ``similarity``.
 
-    A neighbour can be missed; more hash ``orders`` miss fewer.
+    A neighbour can be missed; more hash ``orders`` miss fewer. Neighbours share two items or
+    more, as the default limits imply anyway.
     """
     members = materialize(
         history.groupBy("customer_id")
@@ -58,12 +87,17 @@ def similar_customers(
         .withColumn("size", F.size("items"))
         .where(F.col("size") >= min_items)
     )
-    signatures = materialize(_signatures(members, orders))
+    scattered = spread(members, "customer_id")
+    signatures = materialize(
+        _all_signatures(scattered).unionByName(_sampled_signatures(scattered, orders))
+    )
     # Ties are drawn per signature, so that no customer leads everywhere.
     fewest_first = ["size", F.xxhash64("signature", "customer_id")]
-    leaders = top_per_group(signatures, ["signature"], fewest_first, neighbours + 1)
+    leaders = top_per_group(signatures, ["signature"], fewest_first, neighbours + 1).select(
+        "signature", F.col("customer_id").alias("leader")
+    )
     pairs = (
-        signatures.join(leaders.select("signature", F.col("customer_id").alias("leader")), "signature")
+        signatures.join(leaders, "signature")
         .where(F.col("customer_id") != F.col("leader"))
         .select(
             F.least("customer_id", "leader").alias("customer_id_a"),
@@ -81,12 +115,13 @@ def similar_customers(
         F.struct(
             F.col(f"customer_id_{own}").alias("customer_id"),
             F.col(f"customer_id_{other}").alias("neighbour_id"),
-            similarity.alias("similarity"),
         )
         for own, other in ("ab", "ba")
     ]
-    close = pairs.withColumn("shared", shared).select(
-        F.inline(F.when(similarity >= min_similarity, F.array(*both_ways)))
+    close = (
+        pairs.withColumn("shared", computed_now(shared))
+        .where(similarity >= min_similarity)
+        .select(F.inline(F.array(*both_ways)), similarity.alias("similarity"))
     )
     closest_first = [F.desc("similarity"), "neighbour_id"]
     return top_per_group(close, ["customer_id"], closest_first, neighbours).drop("rank")

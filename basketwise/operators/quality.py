@@ -45,6 +45,7 @@ def input_defects(purchases: DataFrame, catalog: DataFrame, accounts: DataFrame)
         "null_gp": F.count_if(F.isnull("gp")),
         "repeated_item": F.count("*") - F.count_distinct(F.struct("item_id")),
     }
+    account_failures = {"repeated_customer": surplus}
     checked = total("copies")
     return union_all(
         [
@@ -52,7 +53,7 @@ def input_defects(purchases: DataFrame, catalog: DataFrame, accounts: DataFrame)
             _id_checks(purchases, catalog, "item_id", "item"),
             _checks(_tally(purchases, *purchases.columns), purchase_failures, checked=checked),
             _checks(catalog, item_failures, checked=F.count("*")),
-            _checks(_tally(accounts, "customer_id"), {"repeated_customer": surplus}, checked=checked),
+            _checks(_tally(accounts, "customer_id"), account_failures, checked=checked),
         ]
     )
 

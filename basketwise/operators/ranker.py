@@ -14,21 +14,19 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions import boosting, scoring
 from basketwise.functions.lists import stacked
+from basketwise.functions.parallel import ship_with_tasks
 from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.operators.features import with_features
 from basketwise.settings import ATTRIBUTES, FEATURES, Boosting
 from basketwise.sources.schemas import COLUMNS, schema_of
 
-# The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(boosting)
-cloudpickle.register_pickle_by_value(scoring)
+ship_with_tasks(boosting, scoring)
 
 MODEL_SCHEMA = f"{schema_of('prior_ranker')}, split_gain array<double>"
 LIST_SCHEMA = "customer_id bigint, rank int, item_id string, source string, score double"
@@ -54,7 +52,7 @@ def tally_examples(examples: DataFrame) -> DataFrame:
 
 
 def label_histogram(training: DataFrame) -> DataFrame:
-    """The labels' ``ones`` and ``zeros`` per combination of bins, from plain or tallied examples."""
+    """The labels' ``ones`` and ``zeros`` per combination of bins; examples may be tallied."""
     weight = F.col("weight") if "weight" in training.columns else F.lit(1)
     bins = [_bin_start(F.greatest(F.col(name), F.lit(0))).alias(name) for name in FEATURES]
     return training.groupBy(*bins).agg(
@@ -153,14 +151,16 @@ class Ranker:
         unbought_only: bool,
     ) -> DataFrame:
         history = offers.select("customer_id", F.inline("basket"))
-        lists = offers.select("customer_id", stacked("source", "keys", {s: F.col(s) for s in bonuses}))
+        sources = {source: F.col(source) for source in bonuses}
+        lists = offers.select("customer_id", stacked("source", "keys", sources))
         pairs = lists.select("customer_id", "source", F.explode("keys").alias(key))
         if key != "item_id":
             pairs = pairs.join(items.select(key, "item_id"), key)
         if unbought_only:
             pairs = pairs.join(history, ["customer_id", "item_id"], "left_anti")
         bonus = F.coalesce(*[F.when(F.col("source") == s, value) for s, value in bonuses.items()])
-        scored = with_features(pairs, history, items).withColumn("score", self.probability() + bonus)
+        score = self.probability() + bonus
+        scored = with_features(pairs, history, items).withColumn("score", score)
         best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item_id"], k)
         return best.select("customer_id", "rank", "item_id", "source", "score")
 

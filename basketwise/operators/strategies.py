@@ -21,7 +21,7 @@ PLACES_PER_SHELF = 16_384
 def related_places(successors: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's own ``place``, and those of the ``related`` items that follow or resemble it."""
     following = (
-        successors.join(items.select(F.col("item_id").alias("next_item_id"), "place"), "next_item_id")
+        successors.join(items.withColumnRenamed("item_id", "next_item_id"), "next_item_id")
         .groupBy("item_id")
         .agg(F.collect_list("place").alias("following"))
     )
@@ -54,10 +54,12 @@ def collaborative_lists(
 
 def price_bands(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each customer's mean list price, give or take one sample standard deviation."""
-    return _bands(spread(history, "customer_id").join(catalog.select("item_id", "price"), "item_id"))
+    prices = catalog.select("item_id", "price")
+    return _bands(spread(history, "customer_id").join(prices, "item_id"))
 
 
 def _bands(owned: DataFrame, *more: Column) -> DataFrame:
+    """The price bands of a history with prices, and ``more`` aggregates of its priced items."""
     lowest = F.min("price").over(Window.partitionBy("customer_id"))
     priced = owned.where(F.col("price").isNotNull()).withColumn("lowest", lowest)
     # Sums taken above the customer's lowest price stay accurate, and are 0 for equal prices.
@@ -84,7 +86,8 @@ def _count_below(ascending: str, bound: Column) -> Column:
     runs on an unboxed array.
     """
     bound = F.coalesce(bound, F.lit(0.0))
-    return F.array_position(F.sort_array(F.concat(ascending, F.array(bound))), bound).cast("int") - 1
+    merged = F.sort_array(F.concat(ascending, F.array(bound)))
+    return F.array_position(merged, bound).cast("int") - 1
 
 
 def content_lists(

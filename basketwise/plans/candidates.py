@@ -135,7 +135,8 @@ def latent_factor_candidates(
     history = materialize(customer_items(shop.purchases, period))
     learnt = factors.learn_vectors(history)
     vectors = factors.Vectors(**publish_together(learnt._asdict(), f"{output}/vectors"))
-    proposed = publish(factors.best_unbought(vectors, history, limit), f"{output}/factor_candidates")
+    best = factors.best_unbought(vectors, history, limit)
+    proposed = publish(best, f"{output}/factor_candidates")
     targets = with_list(target_truth(shop.ground_truth), proposed, "proposed")
     log_rows("latent factors", targets.agg(total(hit_count("proposed", "truth")).alias("hits")))
     return proposed

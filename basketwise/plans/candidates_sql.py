@@ -122,7 +122,9 @@ FROM (FROM taken UNION ALL FROM filler) GROUP BY budget, customer_id, item_id
 
 UNIFIED_CANDIDATES = f"SELECT * EXCLUDE (budget) FROM ({CANDIDATES_BY_BUDGET}) WHERE budget = 200"
 
-CANDIDATE_FEATURES = with_features(f"SELECT customer_id, item_id FROM ({UNIFIED_CANDIDATES})", IN_VAL)
+CANDIDATE_FEATURES = with_features(
+    f"SELECT customer_id, item_id FROM ({UNIFIED_CANDIDATES})", IN_VAL
+)
 
 LOOKUP_SIZES = f"""
 SELECT 'history' AS lookup_name, count(*) AS row_count, count(DISTINCT customer_id) AS key_count

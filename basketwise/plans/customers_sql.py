@@ -36,7 +36,8 @@ def top_values(attribute: str, period: str) -> str:
     return f"""
     SELECT * FROM (
         SELECT customer_id, row_number() OVER (
-                   PARTITION BY customer_id ORDER BY count(*) DESC, {attribute} NULLS LAST)::INT AS rank,
+                   PARTITION BY customer_id ORDER BY count(*) DESC, {attribute} NULLS LAST
+               )::INT AS rank,
                {attribute}, count(*) AS purchase_count
         FROM {described(period)} GROUP BY customer_id, {attribute}
     ) WHERE rank <= 3
@@ -57,7 +58,9 @@ FROM (
 REPEAT_PURCHASE_ITEMS = f"""
 SELECT * FROM (
     SELECT customer_id,
-           row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, item_id)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY customer_id ORDER BY count(*) DESC, item_id
+           )::INT AS rank,
            item_id, count(*) AS purchase_count
     FROM {bought(AFTER_HIST)}
     GROUP BY customer_id, item_id HAVING count(*) >= 2

@@ -56,13 +56,14 @@ def customer_precision(
         _targets(spark, data_dir, cutoffs), _submitted(spark, data_dir), k
     )
     precision = (F.col("hits") / k).alias(f"p_at_{k}")
-    return scored.select("customer_id", "repurchase_only", "relevant", "predicted", "hits", precision)
+    counts = ("relevant", "predicted", "hits")
+    return scored.select("customer_id", "repurchase_only", *counts, precision)
 
 
 def submission_precision_by_segment(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
 ) -> DataFrame:
-    """Measure the submission's precision at ``k`` per segment, with and without mere repurchasers."""
+    """Measure the submission's precision at ``k`` per segment, with and without repurchasers."""
     targets = _segmented_targets(spark, data_dir, cutoffs)
     return evaluation.precision_by_segment(targets, _submitted(spark, data_dir), k)
 

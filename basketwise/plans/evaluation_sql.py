@@ -177,7 +177,8 @@ edges AS (
         PARTITION BY month_start, a.item_id ORDER BY count(*) DESC, b.item_id) <= 12
 ),
 loyal AS (
-    SELECT month_start, customer_id FROM monthly INTERSECT SELECT month_start, customer_id FROM later
+    SELECT month_start, customer_id FROM monthly
+    INTERSECT SELECT month_start, customer_id FROM later
 ),
 offers AS (
     SELECT month_start, customer_id, partner AS item_id, max(support) AS support

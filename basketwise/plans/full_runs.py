@@ -91,8 +91,8 @@ def selector_full_run(
 def link_boosted_final(shop: Shop) -> DataFrame:
     """Every target's list: link-boosted where that yields anything, else the cold fallback."""
     lists = link_boosted_lists(shop, targets_only=True)
-    source = F.when(F.col("linked"), "warm_linked").otherwise("warm_pool")
-    warm = materialize(lists.select("customer_id", "rank", "item_id", source.alias("source"), "score"))
+    source = F.when(F.col("linked"), "warm_linked").otherwise("warm_pool").alias("source")
+    warm = materialize(lists.select("customer_id", "rank", "item_id", source, "score"))
     others = shop.ground_truth.join(warm.where(F.col("rank") == 1), "customer_id", "left_anti")
     cold = cold_start(others, shop.history, shop.links, shop.best_sellers, SUBMISSION_ITEMS)
     return union_all([warm, cold])

@@ -20,7 +20,7 @@ def unreadable_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn submission lines into ranked rows; a customer's last record wins, bad lines are logged."""
+    """Turn submission lines into ranked rows by each customer's last record; log bad lines."""
     parsed = submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
     submission.report_rejected(parsed)
     return submission.submission_rows(submission.last_records(parsed))

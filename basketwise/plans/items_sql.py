@@ -21,9 +21,11 @@ GROUP BY item_id, category
 
 POPULAR_CANDIDATES = f"""
 SELECT * FROM (
-    SELECT row_number() OVER (ORDER BY popularity_score DESC, item_id)::INT AS rank, item_id, category,
+    SELECT row_number() OVER (ORDER BY popularity_score DESC, item_id)::INT AS rank,
+           item_id, category,
            CASE WHEN category IS NOT NULL THEN row_number() OVER (
-               PARTITION BY category ORDER BY popularity_score DESC, item_id)::INT END AS category_rank,
+               PARTITION BY category ORDER BY popularity_score DESC, item_id
+           )::INT END AS category_rank,
            popularity_score
     FROM ({ITEM_POPULARITY})
 ) WHERE rank <= 200
@@ -35,7 +37,9 @@ def trending(period: str) -> str:
     return f"""
     SELECT * FROM (
         SELECT category,
-               row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, item_id)::INT AS rank,
+               row_number() OVER (
+                   PARTITION BY category ORDER BY count(*) DESC, item_id
+               )::INT AS rank,
                item_id, count(*) AS purchase_count
         FROM (SELECT item_id FROM purchases WHERE {period}) JOIN item_catalog USING (item_id)
         WHERE category IS NOT NULL
@@ -55,8 +59,9 @@ SELECT * FROM (
         SELECT a.item_id, b.item_id FROM item_catalog a JOIN item_catalog b USING (brand)
     )
     SELECT a.item_id,
-           row_number() OVER (PARTITION BY a.item_id
-                              ORDER BY coalesce(popularity_score, 0) DESC, similar_item_id)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY a.item_id ORDER BY coalesce(popularity_score, 0) DESC, similar_item_id
+           )::INT AS rank,
            similar_item_id
     FROM alike a LEFT JOIN ({ITEM_POPULARITY}) p ON p.item_id = similar_item_id
     WHERE a.item_id <> similar_item_id
@@ -91,7 +96,8 @@ BUSINESS_CANDIDATES = f"""
 SELECT * FROM (
     WITH turns AS (
         SELECT item_id, rule_name, row_number() OVER (
-            ORDER BY rank, list_position(['promoted', 'new_arrival', 'high_margin'], rule_name)) AS turn
+            ORDER BY rank, list_position(['promoted', 'new_arrival', 'high_margin'], rule_name)
+        ) AS turn
         FROM ({BUSINESS_RULE_LISTS})
     )
     SELECT row_number() OVER (ORDER BY min(turn))::INT AS rank, item_id,

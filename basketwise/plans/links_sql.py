@@ -9,7 +9,9 @@ def links(period: str, min_support: int = 3, links_per_item: int = 12) -> str:
     SELECT * FROM (
         WITH history AS {pairs(period)}
         SELECT a.item_id AS item_id_source,
-               row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id)::INT AS rank,
+               row_number() OVER (
+                   PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id
+               )::INT AS rank,
                b.item_id AS item_id_rec, count(*) AS support
         FROM history a JOIN history b ON a.customer_id = b.customer_id AND a.item_id <> b.item_id
         GROUP BY a.item_id, b.item_id HAVING count(*) >= {min_support}
@@ -74,7 +76,9 @@ WHERE next_item_id IS NOT NULL GROUP BY ALL
 TOP_SUCCESSORS = f"""
 SELECT * FROM (
     SELECT item_id,
-           row_number() OVER (PARTITION BY item_id ORDER BY transitions DESC, next_item_id)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY item_id ORDER BY transitions DESC, next_item_id
+           )::INT AS rank,
            next_item_id, transitions
     FROM ({NEXT_ITEM_TRANSITIONS})
 ) WHERE rank <= 50

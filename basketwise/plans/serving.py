@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.functions.parallel import side_by_side
 from basketwise.operators import recommend
 from basketwise.operators.features import with_features
 from basketwise.operators.history import customer_items
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def link_boosted_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -> DataFrame:
-    """The saved model's link-boosted lists for all active customers, or the targets among them."""
+    """The saved model's link-boosted lists for all active customers, or only for targets."""
     shop.prepare("links", "best_sellers", "ranker")
     history = shop.target_history if targets_only else shop.history
     pool = shop.catalog, shop.best_sellers, shop.links
@@ -31,7 +32,7 @@ def link_boosted_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -
 
 
 def popular_pool_lists(shop: Shop, k: int = TOP_K, targets_only: bool = False) -> DataFrame:
-    """The saved model's pick of best sellers for all active customers, or the targets among them."""
+    """The saved model's pick of best sellers for all active customers, or only for targets."""
     shop.prepare("history", "best_sellers", "ranker")
     history = shop.target_history if targets_only else shop.history
     return recommend.recommend_from_pool(history, shop.catalog, shop.best_sellers, shop.ranker, k)
@@ -108,18 +109,29 @@ def _targets_with_stored_lists(shop: Shop) -> DataFrame:
         .join(parse_lists(shop.table("prior_rec_files")), "customer_id", "left")
         .withColumn("warm", F.coalesce(F.array_size("items") > 0, F.lit(False)))
     )
-    warm = F.col("warm")
-    log_rows("targets", targets.agg(F.count_if(warm).alias("warm"), F.count_if(~warm).alias("cold")))
+    groups = F.count_if("warm").alias("warm"), F.count_if(~F.col("warm")).alias("cold")
+    log_rows("targets", targets.agg(*groups))
     return targets
 
 
+def _stored_and_cold_lists(shop: Shop, limit: int | None) -> tuple[DataFrame, DataFrame]:
+    """The warm targets with their stored ``items``, and the cold targets' ranked fallback."""
+    targets, _ = side_by_side(
+        shop.spark,
+        lambda: _targets_with_stored_lists(shop),
+        lambda: shop.prepare("links", "best_sellers"),
+    )
+    cold = targets.where(~F.col("warm"))
+    fallback = recommend.cold_start(cold, shop.history, shop.links, shop.best_sellers, limit)
+    return targets.where("warm"), fallback
+
+
 def cold_start_recommendations(
     spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Give targets without a stored list their own items and those linked, or else best sellers."""
-    shop = Shop(spark, data_dir, cutoffs)
-    cold = _targets_with_stored_lists(shop).where(~F.col("warm"))
-    return recommend.cold_start(cold, shop.history, shop.links, shop.best_sellers)
+    _, cold = _stored_and_cold_lists(Shop(spark, data_dir, cutoffs), limit=None)
+    return cold
 
 
 def submission_export(
@@ -130,12 +142,8 @@ def submission_export(
     limit: int = SUBMISSION_ITEMS,
 ) -> DataFrame:
     """Write the submission from the stored warm lists and the cold fallback, and read it back."""
-    shop = Shop(spark, data_dir, cutoffs)
-    targets = _targets_with_stored_lists(shop)
-    warm = targets.withColumn("items", F.slice(F.array_distinct("items"), 1, limit))
-    cold = recommend.cold_start(
-        targets.where(~F.col("warm")), shop.history, shop.links, shop.best_sellers, limit
-    )
+    stored, cold = _stored_and_cold_lists(Shop(spark, data_dir, cutoffs), limit)
+    warm = stored.withColumn("items", F.slice(F.array_distinct("items"), 1, limit))
     records = to_submission(list_rows(warm).unionByName(cold.drop("source")))
     return publish_submission(records, f"{output_folder(spark, output_dir)}/submission")
 

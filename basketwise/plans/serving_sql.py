@@ -41,7 +41,9 @@ def _best_ten(rows: str, score: str, columns: str = "item_id") -> str:
     return f"""
     SELECT * FROM (
         SELECT customer_id,
-               row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, item_id)::INT AS rank,
+               row_number() OVER (
+                   PARTITION BY customer_id ORDER BY score DESC, item_id
+               )::INT AS rank,
                {columns}, score
         FROM (SELECT *, {score} AS score FROM ({_scored(rows)}))
     ) WHERE rank <= 10
@@ -61,7 +63,9 @@ POPULAR_POOL_RECOMMENDATIONS = _best_ten(f"{_UNBOUGHT_POOL} WHERE popular", "pro
 SELECTOR_RECOMMENDATIONS = _best_ten(UNIFIED_CANDIDATES, "probability", "item_id, strategy")
 
 COLD_START_RECOMMENDATIONS = f"""
-WITH cold AS (SELECT customer_id FROM ground_truth EXCEPT SELECT customer_id FROM ({WARM_LIST_ROWS})),
+WITH cold AS (
+    SELECT customer_id FROM ground_truth EXCEPT SELECT customer_id FROM ({WARM_LIST_ROWS})
+),
 personal AS (
     SELECT customer_id, item_id, 'repurchase' AS source, epoch_us(max(created_date)) AS strength
     FROM {bought(IN_VAL)} GROUP BY customer_id, item_id

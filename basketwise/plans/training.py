@@ -39,7 +39,7 @@ def hard_negatives(
     cutoffs: Cutoffs = CUTOFFS,
     negatives_per_customer: int = NEGATIVES_PER_CUSTOMER,
 ) -> DataFrame:
-    """Give label 0 to best sellers of each customer's favourite categories that they passed over."""
+    """Give label 0 to unbought best sellers of each customer's favourite categories."""
     return Shop(spark, data_dir, cutoffs).examples.negatives(negatives_per_customer)
 
 

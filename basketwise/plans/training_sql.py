@@ -16,7 +16,8 @@ def _negatives(earlier: str, labelled: str) -> str:
 
 
 def _examples(earlier: str, labelled: str) -> str:
-    labels = f"SELECT *, 1 AS label FROM {pairs(labelled)} UNION ALL {_negatives(earlier, labelled)}"
+    positives = f"SELECT *, 1 AS label FROM {pairs(labelled)}"
+    labels = f"{positives} UNION ALL {_negatives(earlier, labelled)}"
     return f"SELECT * EXCLUDE (label), label FROM ({with_features(labels, earlier)})"
 
 

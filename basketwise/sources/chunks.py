@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from basketwise.functions.parallel import task_count
 from basketwise.sources.folders import Folder
 from basketwise.sources.schemas import check_columns, schema_of
 
@@ -68,7 +69,7 @@ def write_chunks(rows: DataFrame, folder: str, table: str, tasks: int | None = N
     target = Folder(spark, folder)
     if target.count(f"{prefix}*.parquet"):
         raise FileExistsError(f"{folder} already holds {prefix} files")
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or max(2, task_count(spark))
     staging = Folder(spark, f"{folder}/_staging-{uuid4().hex}")
     row_hash = F.xxhash64(*rows.columns)
     if "chunk_date" in rows.columns:

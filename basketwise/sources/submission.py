@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import in_rank_order, spaced
+from basketwise.functions.lists import computed_now, in_rank_order, spaced
 from basketwise.functions.ranking import top_per_group
 from basketwise.sources.versions import new_version
 
@@ -59,11 +59,12 @@ def publish_submission(records: DataFrame, output: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``customer_id`` and ``prediction`` to lines of unknown quality; null if rejected."""
     text = F.col("csv_text")
-    customer_id = F.btrim(F.substring_index(text, ",", 1), F.lit('"')).try_cast("bigint")
+    digits = F.replace(F.substring_index(text, ",", 1), F.lit('"'))
+    customer_id = F.when(text.rlike(_RECORD), digits.try_cast("bigint"))
     field = F.substr(text, F.instr(text, ",") + 1)
     unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     prediction = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return lines.withColumn("customer_id", F.when(text.rlike(_RECORD), customer_id)).withColumn(
+    return lines.withColumn("customer_id", computed_now(customer_id)).withColumn(
         "prediction", F.when(F.col("customer_id").isNotNull(), prediction)
     )
 

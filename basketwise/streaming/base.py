@@ -36,7 +36,7 @@ class PurchaseStream(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, chunks: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Follow the Parquet files at ``chunks``, a folder or glob, from where the last run stopped."""
+        """Follow the Parquet files at ``chunks``, a folder or glob, from the checkpoint on."""
         reader = self.spark.readStream.schema(schema_of("purchases"))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

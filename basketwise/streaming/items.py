@@ -1,6 +1,6 @@
 """Streams that keep per-item tables current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,6 @@ from basketwise.operators.popularity import item_sales, with_popularity_score
 from basketwise.periods import Period
 from basketwise.settings import COLD_POOL_SIZE
 from basketwise.sources.stored_tables import KeyedTable
-from basketwise.sources.workspace import materialize
 from basketwise.streaming.base import PurchaseStream, upserting
 
 
@@ -80,14 +79,15 @@ class WeeklyBestSellerStream(PurchaseStream):
 
     def _refreshed_lists(self, changed: DataFrame) -> DataFrame:
         """Counts only rise, so a week's new list lies within its old one and the changed items."""
-        contenders = materialize(self._best(changed))
-        listed = self.table.read().join(contenders, "week_start", "left_semi")
-        latest = union_all([contenders, listed]).groupBy("week_start", "item_id")
-        return self._best(latest.agg(F.max("purchase_count").alias("purchase_count")))
-
-    def _best(self, sales: DataFrame) -> DataFrame:
+        contenders = (
+            union_all([changed.withColumn("changed", F.lit(True)), self.table.read()])
+            .groupBy("week_start", "item_id")
+            .agg(F.max("purchase_count").alias("purchase_count"), F.max("changed").alias("changed"))
+        )
         order = [F.desc("purchase_count"), "item_id"]
-        return top_per_group(sales, ["week_start"], order, self.limit)
+        lists = top_per_group(contenders, ["week_start"], order, self.limit)
+        refreshed = F.max("changed").over(Window.partitionBy("week_start"))
+        return lists.withColumn("refreshed", refreshed).where("refreshed")
 
     def result(self) -> DataFrame:
         return self.table.read()

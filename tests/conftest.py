@@ -11,7 +11,8 @@ from tests.shops import awkward_tables, write_shop
 @pytest.fixture(scope="session")
 def spark():
     # Tests plan much and compute little, which the JVM's quick compiler alone does sooner.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

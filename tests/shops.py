@@ -3,10 +3,12 @@
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from basketwise.settings import HIST_END, RECENT_END
 from basketwise.sources.schemas import COLUMNS, schema_of
 
 _ARROW_TYPES = {
@@ -112,10 +114,10 @@ def _some(rng, values, most):
 
 def _time(rng):
     if rng.random() < 0.06:
-        cutoff = rng.choice([datetime(2024, 10, 31, 23, 59, 59), datetime(2024, 11, 30, 23, 59, 59)])
+        cutoff = rng.choice([HIST_END, RECENT_END])
         return cutoff + timedelta(microseconds=rng.choice([0, 1, 500_000, 1_000_000]))
-    day = rng.choice([date(2024, 7, 9), *[date(2024, m, d) for m in (9, 10, 11, 12, 12) for d in (2, 23, 30)]])
-    return datetime(day.year, day.month, day.day, rng.choice([0, 23]), rng.choice([0, 9, 10, 59]))
+    month, day = rng.choice([(7, 9), *product((9, 10, 11, 12, 12), (2, 23, 30))])
+    return datetime(2024, month, day, rng.choice([0, 23]), rng.choice([0, 9, 10, 59]))
 
 
 def _item(rng, item):
@@ -154,7 +156,8 @@ def _fed(rng, row):
     texts = [None, "", "2024-02-30", "2024-11", " 2024-11-02", "2024-11-02 24:00:00", "0000-01-01"]
     if time is not None:
         texts += [time.isoformat(), time.isoformat(" "), time.date().isoformat()] * 8
-    return row | {"created_date": rng.choice(texts), "delivery_no": rng.choice([1] * 12 + [0, 2, 5])}
+    deliveries = [1] * 12 + [0, 2, 5]
+    return row | {"created_date": rng.choice(texts), "delivery_no": rng.choice(deliveries)}
 
 
 def _list_files(rng, ids, targets):

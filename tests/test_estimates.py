@@ -56,7 +56,10 @@ def test_sketches_of_few_customers_are_exact(spark, awkward_shop):
            len(b.ids) AS customers_b, len(list_intersect(a.ids, b.ids)) AS shared_customers
     FROM months a JOIN months b ON a.start < b.start
     """
-    checks = {jobs.approx_item_popularity: popularity, jobs.approx_monthly_customer_overlap: overlap}
+    checks = {
+        jobs.approx_item_popularity: popularity,
+        jobs.approx_monthly_customer_overlap: overlap,
+    }
     for job, sql in checks.items():
         assert_same_table(job(spark, awkward_shop).toArrow(), run_sql(sql, awkward_shop))
 
@@ -111,7 +114,8 @@ def test_lookalikes_among_copies_and_long_baskets(spark):
     rng = random.Random(8)
     items = [str(number) for number in range(3000)]
     baskets = {n: set(items[:6]) for n in range(150)}
-    baskets |= {n: {*items[:2], *rng.sample(items[:40], rng.randint(1, 9))} for n in range(150, 440)}
+    for n in range(150, 440):
+        baskets[n] = {*items[:2], *rng.sample(items[:40], rng.randint(1, 9))}
     baskets |= {n: set(rng.sample(items, 1500)) for n in range(440, 446)}
     found = rows(similar_customers(history_of(spark, baskets)))
     check_lookalikes(found, baskets)
@@ -143,9 +147,10 @@ def test_latent_factors_beat_chance_on_later_purchases(spark, medium_shop, tmp_p
     proposed = lists(candidates.latent_factor_candidates(spark, medium_shop, tmp_path))
     history, truth = item_sets(pairs(AFTER_HIST), medium_shop), item_sets(TRUTH_PAIRS, medium_shop)
     sold = set().union(*history.values())
-    assert all(len(set(proposed[c]) & (sold - history[c])) == 50 for c in history)
+    unbought = {customer: sold - items for customer, items in history.items()}
+    assert all(len(set(proposed[c]) & unbought[c]) == 50 for c in history)
     hits = sum(len(truth[c] & set(proposed[c])) for c in history)
-    by_chance = sum(50 * len(truth[c] & sold - history[c]) / len(sold - history[c]) for c in history)
+    by_chance = sum(50 * len(truth[c] & unbought[c]) / len(unbought[c]) for c in history)
     assert hits >= 5 * by_chance
     assert f"hits={hits}" in caplog.text
     assert read_published(spark, f"{tmp_path}/vectors", "items").count() == len(sold)

@@ -1,7 +1,7 @@
 """Text times, JSON lists, submissions and chunk files. The damaged inputs are made up."""
 
 import json
-from datetime import date, datetime
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,8 +71,9 @@ def test_text_times_in_any_session_zone(session_with, zone):
     spark = session_with({"spark.sql.session.timeZone": zone})
     texts = [(text, text) for text in [*READABLE_TIMES, *UNREADABLE_TIMES]]
     found = split_by_time(spark.createDataFrame(texts, "text string, created_date string"))
-    expected = [(text, datetime.fromisoformat(text), split) for text, split in READABLE_TIMES.items()]
-    assert rows(found) == sorted(expected)
+    assert rows(found) == sorted(
+        (text, datetime.fromisoformat(text), split) for text, split in READABLE_TIMES.items()
+    )
 
 
 @pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
@@ -114,11 +115,12 @@ def test_the_last_list_of_a_customer_wins(spark):
 
 def test_long_list_files_are_read_whole(spark):
     text = json.dumps({n: ["a\\"] * (100_000 if n == 0 else 2) for n in range(50_000)})
-    assert warm_lists.list_rows(warm_lists.parse_lists(list_files(spark, [text]))).count() == 199_998
+    parsed = warm_lists.parse_lists(list_files(spark, [text]))
+    assert warm_lists.list_rows(parsed).count() == 199_998
 
 
 def test_lists_survive_json_files(spark, tmp_path):
-    entries = [(c, rank, item) for c in range(30) for rank, item in enumerate(["007", 'a"\n', ""], 1)]
+    entries = [(c, *entry) for c in range(30) for entry in enumerate(["007", 'a"\n', ""], 1)]
     ranked = spark.createDataFrame(entries, RANKED_SCHEMA)
     warm_lists.write_list_files(ranked, f"{tmp_path}/lists", customers_per_file=3)
     documents = [json.loads(path.read_text()) for path in tmp_path.glob("lists/part-*")]
@@ -146,7 +148,7 @@ def test_submission_lines(spark, caplog):
 
 
 def test_odd_item_ids_survive_a_submission(spark, tmp_path):
-    ids = ["007", "1e5", "a,b", 'q"t', '"', "back\\", "\ttab\t", "line\nend", "c\r\nr\r", "#", "null"]
+    ids = ["007", "1e5", "a,b", 'q"t', '"', "back\\", "\ttab\t", "l\nf", "c\r\nr\r", "#", "null"]
     written = {n: [item] for n, item in enumerate(ids)} | {5_000_000_000_001: ids}
     entries = [(c, rank, item) for c in written for rank, item in enumerate(written[c], 1)]
     records = submission.to_submission(spark.createDataFrame(entries, RANKED_SCHEMA))

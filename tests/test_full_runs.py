@@ -27,7 +27,8 @@ def stored_files(spark, output, pattern):
 def expected_lists(spark, data_dir, output, warm_sql):
     """The warm lists by SQL with the run's own model, and the cold fallback for other targets."""
     copy = shutil.copytree(data_dir, output / "with_model")
-    pq.write_table(read_published(spark, f"{output}/model").toArrow(), copy / "prior_ranker.parquet")
+    model = read_published(spark, f"{output}/model")
+    pq.write_table(model.toArrow(), copy / "prior_ranker.parquet")
     pq.write_table(arrow_table("prior_rec_files", []), copy / "prior_rec_files.parquet")
     sql = f"""
     WITH warm AS (FROM ({warm_sql}) SEMI JOIN ground_truth USING (customer_id))
@@ -60,7 +61,9 @@ def test_link_boosted_run(spark, awkward_shop, tmp_path):
     sizes = {"splits": 1, "feature_density": 1, "feature_importance": 3, "precision_by_segment": 8}
     reports = {name: read_published(spark, f"{tmp_path}/reports/{name}") for name in sizes}
     assert {name: report.count() for name, report in reports.items()} == sizes
-    everyone = reports["precision_by_segment"].where("eval_mode = 'with_repurchase' and segment = 'all'")
+    everyone = reports["precision_by_segment"].where(
+        "eval_mode = 'with_repurchase' and segment = 'all'"
+    )
     assert everyone.first().customers == len(awkward_tables()["ground_truth"])
 
 
@@ -83,7 +86,7 @@ def test_selector_run_resumes_after_each_stop(spark, awkward_shop, tmp_path, mon
     assert_same_table(final.toArrow(), expected_lists(spark, awkward_shop, tmp_path, warm_sql))
     assert submitted(spark, tmp_path) == lists(final)
     files = stored_files(spark, tmp_path / "warm_lists", "json/part-*")
-    saved = {int(key): items for path in files for key, items in json.loads(path.read_text()).items()}
+    saved = {int(c): items for path in files for c, items in json.loads(path.read_text()).items()}
     assert saved == lists(final.where("source = 'warm'"))
     assert read_published(spark, f"{tmp_path}/reports/warm_precision").count() == 2
 
@@ -111,7 +114,8 @@ def test_backtest_sees_only_the_past(spark, tmp_path):
     """Three regulars buy milk every month and a newcomer joins in December. An item that first
     sells in a test month is in its truth, but no list made before then can hold it."""
     lines = [purchase(c, "milk", f"2024-{m:02d}-05") for c in (1, 2, 3) for m in (9, 10, 11, 12)]
-    lines += [purchase(c, "tinsel", "2024-12-01") for c in (1, 4)] + [purchase(9, "old", "1999-01-01")]
+    lines += [purchase(c, "tinsel", "2024-12-01") for c in (1, 4)]
+    lines += [purchase(9, "stray", "1999-01-01")]
     data_dir = write_shop(
         tmp_path,
         purchases=lines,

@@ -110,12 +110,10 @@ def results(request, spark):
     def run(job, data_dir):
         return job(spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["job"], test.callspec.params["shop"]) for test in tests]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["job"], case["shop"]): pool.submit(run, case["job"], request.getfixturevalue(case["shop"]))
-        for case in selected
-    }
+    yield {(job, shop): pool.submit(run, job, request.getfixturevalue(shop)) for job, shop in cases}
     pool.shutdown(cancel_futures=True)
 
 

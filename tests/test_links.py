@@ -62,8 +62,9 @@ def test_link_store_equals_a_rebuild_despite_overlaps_and_a_stop(spark, tmp_path
     store.fold_in(frame(spark, "purchases", lines[100:]))
     one_way = store.links().where("item_id_source < item_id_rec").drop("rank")
     assert rows(one_way) == true_supports(baskets.values(), 3)
+    looser = LinkStore(spark, str(tmp_path), ALL_TIME, min_support=2)
     with pytest.raises(ValueError, match="other settings"):
-        LinkStore(spark, str(tmp_path), ALL_TIME, min_support=2).fold_in(frame(spark, "purchases", []))
+        looser.fold_in(frame(spark, "purchases", []))
 
 
 def test_clusters_follow_long_chains_of_mutual_links_only(spark):
@@ -95,10 +96,11 @@ def solved_page_rank(edges):
 
 
 def test_page_rank_with_traps_cycles_and_dead_ends(spark):
-    edges = [("a", "b", 9), ("b", "a", 1), ("c", "c", 4), ("d", "a", 1), ("d", "d", 50), ("", "c", 2)]
-    edges += [("hub", f"end{number}", number + 1) for number in range(40)]
-    transitions = spark.createDataFrame(edges, "item_id string, next_item_id string, transitions bigint")
-    assert dict(rows(graph.page_rank(transitions))) == pytest.approx(solved_page_rank(edges), rel=1e-4)
+    edges = [("a", "b", 9), ("b", "a", 1), ("c", "c", 4), ("d", "a", 1), ("d", "d", 50)]
+    edges += [("", "c", 2)] + [("hub", f"end{number}", number + 1) for number in range(40)]
+    transitions = spark.createDataFrame(edges, ["item_id", "next_item_id", "transitions"])
+    scores = dict(rows(graph.page_rank(transitions)))
+    assert scores == pytest.approx(solved_page_rank(edges), rel=1e-4)
 
 
 def test_page_rank_of_a_shop(spark, awkward_shop, empty_shop):

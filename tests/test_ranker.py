@@ -99,7 +99,7 @@ def test_boosting_on_the_histogram_equals_boosting_on_the_examples():
         def fit(part):
             return slope[part].sum() ** 2 / (curvature[part].sum() + 1)
 
-        halves = [(members & (x < cut), members & (x >= cut)) for x in examples.T for cut in range(5)]
+        halves = [(members & (x < t), members & (x >= t)) for x in examples.T for t in range(5)]
         halves = [pair for pair in halves if min(curvature[half].sum() for half in pair) >= 1]
         best = max(halves, key=lambda pair: sum(map(fit, pair)), default=())
         if levels and sum(map(fit, best)) > fit(members):
@@ -127,7 +127,8 @@ def test_model_ignores_partitioning_and_constant_features(spark):
     )
     model = fit_ranker(examples, Boosting(trees=30))
     assert rows(model) == rows(fit_ranker(examples.repartition(3), Boosting(trees=30)))
-    assert rows(feature_importance(model)) == [("age_cnt", 0, 2), ("brand_cnt", 1, 1), ("cat_cnt", 0, 3)]
+    importance = rows(feature_importance(model))
+    assert importance == [("age_cnt", 0, 2), ("brand_cnt", 1, 1), ("cat_cnt", 0, 3)]
 
 
 @pytest.mark.parametrize("shop", ["small_shop", "awkward_shop"])
@@ -199,7 +200,9 @@ def test_sparse_examples_raise_a_warning(spark, tmp_path, caplog):
     ],
     ids=["link_boosted", "popular_pool", "selector"],
 )
-def test_a_catalog_too_large_to_share_gives_the_same_lists(session_with, awkward_shop, recommender, sql):
+def test_a_catalog_too_large_to_share_gives_the_same_lists(
+    session_with, awkward_shop, recommender, sql
+):
     shop = Shop(session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}), awkward_shop)
     shop.ranker = Ranker(shop.table("prior_ranker"), max_shared_items=10)
     assert_same_table(recommender(shop).toArrow(), run_sql(sql, awkward_shop))

@@ -5,7 +5,6 @@ from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketwise.operators.stores import DeliveryStore, ListStore
 from basketwise.periods import Cutoffs
@@ -56,7 +55,7 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, batch int", ["key"], compact_after=2)
     expected = {}
     for batch in range(6):
-        keys = spark.range(batch, batch + 3).select(F.col("id").alias("key"), F.lit(batch).alias("batch"))
+        keys = spark.range(batch, batch + 3).selectExpr("id AS key", f"{batch} AS batch")
         table.upsert(keys.union(keys), batch)
         table.upsert(keys.limit(0), batch)
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
@@ -68,7 +67,8 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
 
 def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
     def delivery(day, number, items):
-        return [{"chunk_date": date(2024, 12, day), "delivery_no": number, "item_id": i} for i in items]
+        chunk = {"chunk_date": date(2024, 12, day), "delivery_no": number}
+        return [chunk | {"item_id": item} for item in items]
 
     first = delivery(1, 1, ["gone", "kept"]) + delivery(2, 1, ["same", "same", None])
     resent = delivery(1, 3, ["kept", "added"]) + delivery(1, 2, ["outranked"])
@@ -81,14 +81,19 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
 
 
 def test_a_shorter_list_replaces_a_longer_one_whole(spark, tmp_path):
-    def ranked(**by_customer):
-        entries = [(int(c[1:]), *entry) for c, items in by_customer.items() for entry in enumerate(items, 1)]
+    def ranked(lists):
+        entries = [(c, *entry) for c, items in lists.items() for entry in enumerate(items, 1)]
         return spark.createDataFrame(entries, "customer_id bigint, rank int, item_id string")
 
     store = ListStore(spark, str(tmp_path))
-    store.merge(ranked(c1="abc", c2="dd"))
-    store.merge(ranked(c1="x", c3="y"))
-    merged = [(1, 1, "x", "replaced"), (2, 1, "d", "kept"), (2, 2, "d", "kept"), (3, 1, "y", "added")]
+    store.merge(ranked({1: "abc", 2: "dd"}))
+    store.merge(ranked({1: "x", 3: "y"}))
+    merged = [
+        (1, 1, "x", "replaced"),
+        (2, 1, "d", "kept"),
+        (2, 2, "d", "kept"),
+        (3, 1, "y", "added"),
+    ]
     assert rows(store.read()) == merged
-    store.merge(ranked(c1="x", c3="y"))
+    store.merge(ranked({1: "x", 3: "y"}))
     assert rows(store.read().drop("status")) == [row[:3] for row in merged]

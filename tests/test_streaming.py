@@ -1,4 +1,4 @@
-"""Streams fed in random order and interrupted at the worst moment must end with the batch result."""
+"""Streams fed in random order and stopped at the worst moment must end with the batch result."""
 
 import random
 from datetime import date
@@ -75,10 +75,11 @@ def test_an_item_outside_the_weekly_list_keeps_its_count(spark, tmp_path):
     first = [*[purchase(None, item, sunday) for item in "aaabb"], purchase(1, "c", monday)]
     deliver(stream, tmp_path / "inbox", first)
     deliver(stream, tmp_path / "inbox", [purchase(2, "b", sunday)] * 2)
-    assert lists(stream.result(), "week_start") == {date(2024, 11, 25): ["b"], date(2024, 12, 2): ["c"]}
+    by_week = lists(stream.result(), "week_start")
+    assert by_week == {date(2024, 11, 25): ["b"], date(2024, 12, 2): ["c"]}
 
 
-def test_a_stopped_replay_goes_on_with_the_remaining_batches(spark, awkward_shop, tmp_path, monkeypatch):
+def test_a_stopped_replay_goes_on_with_the_rest(spark, awkward_shop, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(HistoryStream, "writer", lambda *_: 1 / 0)
         streams.stream_customer_history(spark, awkward_shop, tmp_path)
