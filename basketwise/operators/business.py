@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketwise import settings
 from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.functions.reports import union_all
-from basketwise.operators.popularity import top_sellers
+from basketwise.operators.popularity import item_sales, top_sellers
 from basketwise.periods import Period
 
 RULES = ("promoted", "new_arrival", "high_margin")
@@ -21,8 +21,9 @@ def rule_lists(
     launches that are still new at ``as_of``, and the items with the highest gross profit."""
     still_new = Period(after=as_of - timedelta(days=settings.NEW_ARRIVAL_DAYS))
     launches = catalog.where(still_new.contains())
+    discounted = item_sales(purchases.where(F.col("discount") > 0), period)
     lists = (
-        top_sellers(purchases.where(F.col("discount") > 0), period, settings.PROMOTED_ITEMS),
+        top_sellers(discounted, settings.PROMOTED_ITEMS),
         top_overall(launches, [F.desc("created_date")], settings.NEW_ARRIVALS),
         top_overall(catalog, [F.desc_nulls_last("gp")], settings.HIGH_MARGIN_ITEMS),
     )

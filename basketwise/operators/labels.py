@@ -10,8 +10,8 @@ from basketwise.functions.lists import in_rank_order, or_empty
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.operators.features import with_features
-from basketwise.operators.history import baskets, customer_items
-from basketwise.operators.popularity import trending_by_category
+from basketwise.operators.history import baskets, item_tallies
+from basketwise.operators.popularity import summed_sales, trending_by_category
 from basketwise.periods import Period
 from basketwise.settings import FAVOURITES, FEATURES, MAX_ALL_ZERO_SHARE, NEGATIVES_PER_CUSTOMER
 from basketwise.sources.workspace import materialize
@@ -43,7 +43,7 @@ def negatives(
 ) -> DataFrame:
     """With label 0, the first trending items of each customer's favourite categories, in the
     order of those categories, that are not among the ``excluded`` pairs."""
-    shelves = trending.groupBy("category").agg(in_rank_order().alias("shelf"))
+    shelves = materialize(trending.groupBy("category").agg(in_rank_order().alias("shelf")))
     offers = (
         favourites.join(shelves, "category")
         .groupBy("customer_id")
@@ -68,15 +68,17 @@ class Examples:
         if label_period.after is None:
             raise ValueError("the label period needs a start, as features come from before it")
         labelled = label_period.contains().alias("labelled")
-        known = customer_items(purchases, Period(until=label_period.until), by=[labelled])
-        self._known = materialize(known.drop("total_quantity", "last_date"))
+        tallies = item_tallies(purchases, Period(until=label_period.until), by=[labelled])
+        tallies = materialize(tallies.drop("total_quantity", "last_date"))
+        self._known = tallies.where(F.col("customer_id").isNotNull())
         self._earlier = self._known.where(~F.col("labelled"))
-        self._trending = trending_by_category(purchases, catalog, Period(until=label_period.after))
+        self._earlier_sales = summed_sales(tallies.where(~F.col("labelled")))
         self._catalog = catalog
 
     def negatives(self, limit: int = NEGATIVES_PER_CUSTOMER) -> DataFrame:
         favourites = top_categories(self._earlier, self._catalog)
-        return negatives(favourites, self._trending, self._known, limit)
+        trending = trending_by_category(self._earlier_sales, self._catalog)
+        return negatives(favourites, trending, self._known, limit)
 
     def with_features(self, negatives_per_customer: int = NEGATIVES_PER_CUSTOMER) -> DataFrame:
         """Positives and negatives: ``customer_id``, ``item_id``, the features and ``label``."""

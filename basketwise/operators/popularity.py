@@ -16,19 +16,23 @@ def item_sales(purchases: DataFrame, period: Period, by: Sequence[Column | str]
     return sold.groupBy(*by, "item_id").agg(F.count("*").alias("purchase_count"))
 
 
-def top_sellers(purchases: DataFrame, period: Period, limit: int = WARM_POOL_SIZE) -> DataFrame:
-    """The period's most purchased items, catalogued or not."""
-    best = top_overall(item_sales(purchases, period), [F.desc("purchase_count")], limit)
+def summed_sales(tallies: DataFrame) -> DataFrame:
+    """:func:`item_sales` from tallies per customer and item, which saves a scan of purchases."""
+    return tallies.groupBy("item_id").agg(F.sum("purchase_count").alias("purchase_count"))
+
+
+def top_sellers(sales: DataFrame, limit: int = WARM_POOL_SIZE) -> DataFrame:
+    """The most purchased items, catalogued or not."""
+    best = top_overall(sales, [F.desc("purchase_count")], limit)
     return best.select("rank", "item_id", "purchase_count")
 
 
 def trending_by_category(
-    purchases: DataFrame, catalog: DataFrame, period: Period, limit: int = TRENDING_PER_CATEGORY
+    sales: DataFrame, catalog: DataFrame, limit: int = TRENDING_PER_CATEGORY
 ) -> DataFrame:
-    """The period's most purchased items within each category."""
-    categorised = catalog.select("item_id", "category").where(F.col("category").isNotNull())
-    sales = item_sales(purchases, period).join(categorised, "item_id")
-    best = top_per_group(sales, ["category"], [F.desc("purchase_count"), "item_id"], limit)
+    """The most purchased items within each category."""
+    categorised = sales.join(catalog.select("item_id", "category").dropna(), "item_id")
+    best = top_per_group(categorised, ["category"], [F.desc("purchase_count"), "item_id"], limit)
     return best.select("category", "rank", "item_id", "purchase_count")
 
 

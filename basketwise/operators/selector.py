@@ -61,6 +61,14 @@ class Selector:
         )
         return materialize(strategies.related_places(successors, items))
 
+    @shared_result
+    def _rule_lists(self) -> DataFrame:
+        return materialize(rule_lists(self.purchases, self.catalog, self.period, self.as_of))
+
+    def prepare(self) -> None:
+        """Compute the shared tables now, side by side."""
+        side_by_side(self.catalog.sparkSession, lambda: self._related, lambda: self._rule_lists)
+
     def collaborative(self, limit: int = settings.COLLABORATIVE_CANDIDATES) -> DataFrame:
         """Per customer, ranked items that follow or resemble their latest ones."""
         related = self._related
@@ -78,7 +86,7 @@ class Selector:
 
     def business(self, limit: int = settings.BUSINESS_CANDIDATES) -> DataFrame:
         """The ranked items that the shop pushes to everyone."""
-        return blend_rules(rule_lists(self.purchases, self.catalog, self.period, self.as_of), limit)
+        return blend_rules(self._rule_lists, limit)
 
     def popular(self) -> DataFrame:
         """The ranked items that fill up everyone's candidates."""
@@ -134,14 +142,16 @@ class Selector:
 
     def _strategy_lists(self, customers: DataFrame, budget: CandidateBudget) -> DataFrame:
         """One row per customer with each strategy's places, best first."""
+        self.prepare()
         ids = customers.select("customer_id")
-        related, served, business = side_by_side(
+        scored = self.items.where(F.col("popularity_score") > 0)
+        business, popular, served = side_by_side(
             self.catalog.sparkSession,
-            lambda: self._related,
-            lambda: materialize(ids.join(self._history, "customer_id", "left")),
             lambda: materialize(self.business(budget.business).join(self.items, "item_id")),
+            lambda: materialize(top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)),
+            lambda: materialize(ids.join(self._history, "customer_id", "left")),
         )
-        history = served.where(F.col("item_id").isNotNull())
+        history, related = served.where(F.col("item_id").isNotNull()), self._related
         again = strategies.reorder_items(spread(history, "customer_id"), budget.reorder)
         personal = {
             "collaborative": strategies.collaborative_lists(history, related, budget.collaborative),
@@ -153,8 +163,6 @@ class Selector:
         lists = spread(served.select("customer_id"), "customer_id").distinct()
         for name, offered in personal.items():
             lists = lists.join(offered.withColumnRenamed("places", name), "customer_id", "left")
-        scored = self.items.where(F.col("popularity_score") > 0)
-        popular = top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)
         return lists.withColumns(
             {"business": shared_list(business, "place"), "popular": shared_list(popular, "place")}
         )

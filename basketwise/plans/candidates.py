@@ -77,7 +77,7 @@ def unified_candidates(
     budget: CandidateBudget = CandidateBudget(),
 ) -> DataFrame:
     """Share a budget of candidates out among the five strategies, for each active target."""
-    shop = Shop(spark, data_dir, cutoffs, as_of, budget)
+    shop = Shop(spark, data_dir, cutoffs, as_of, [budget])
     return shop.selector.candidates(shop.offers).drop("budget")
 
 

@@ -116,10 +116,9 @@ def candidate_budget_recall(
     totals: Sequence[int] = (50, 100, 200),
 ) -> DataFrame:
     """Measure how much of the targets' later purchases each candidate budget can reach."""
-    shop = Shop(spark, data_dir, cutoffs, as_of)
-    offers = shop.selector.offers(shop.active_targets, *map(CandidateBudget, totals))
+    shop = Shop(spark, data_dir, cutoffs, as_of, [CandidateBudget(total) for total in totals])
     targets = evaluation.target_truth(shop.ground_truth)
-    return diagnostics.recall_by_budget(targets, offers, shop.selector.items, totals)
+    return diagnostics.recall_by_budget(targets, shop.offers, shop.selector.items, totals)
 
 
 def cold_list_period_comparison(

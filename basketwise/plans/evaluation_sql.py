@@ -100,7 +100,7 @@ offers AS (
     UNION ALL SELECT 'popular', customer_id, item_id
         FROM served, ({POPULAR_CANDIDATES}) WHERE rank <= 30
 ),
-judged AS (
+marked AS (
     SELECT source, customer_id, hit, is_new,
            count(*) OVER (PARTITION BY customer_id, item_id) AS sources
     FROM offers SEMI JOIN served USING (customer_id)
@@ -114,7 +114,7 @@ FROM (
            count(hit) FILTER (sources = 1) AS sole_hits
     FROM (VALUES ('bought_together'), ('collaborative'), ('content'), ('reorder'), ('business'),
                  ('popular')) s(source)
-    LEFT JOIN judged USING (source) GROUP BY source
+    LEFT JOIN marked USING (source) GROUP BY source
 )
 """
 
@@ -182,7 +182,8 @@ loyal AS (
 ),
 offers AS (
     SELECT month_start, customer_id, partner AS item_id, max(support) AS support
-    FROM loyal JOIN monthly USING (month_start, customer_id) JOIN edges USING (month_start, item_id)
+    FROM monthly SEMI JOIN loyal USING (month_start, customer_id)
+    JOIN edges USING (month_start, item_id)
     GROUP BY month_start, customer_id, partner
 ),
 lists AS (

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def link_boosted_full_run(
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     boosting: Boosting = Boosting(),
+    chunk_namespace: str = "",
 ) -> DataFrame:
     """Train the ranker, recommend with the bought-together boost, and write the submission.
 
@@ -37,7 +39,8 @@ def link_boosted_full_run(
     ``model``, ``final_lists``, ``submission`` and ``reports``.
     """
     output = output_folder(spark, output_dir)
-    shop = _open_shop(spark, data_dir, output, cutoffs, AS_OF)
+    tables = _load_inputs(spark, data_dir, chunk_namespace)
+    shop = Shop(spark, data_dir, cutoffs, model_dir=f"{output}/model", tables=tables)
     side_by_side(
         spark,
         lambda: _train(shop, output, boosting),
@@ -54,6 +57,7 @@ def selector_full_run(
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     boosting: Boosting = Boosting(),
+    chunk_namespace: str = "",
 ) -> DataFrame:
     """Train the ranker, score the candidates of five strategies, and write the submission.
 
@@ -62,8 +66,9 @@ def selector_full_run(
     saved warm lists or, failing those, from the saved model.
     """
     output = output_folder(spark, output_dir)
-    shop = _open_shop(spark, data_dir, output, cutoffs, as_of)
-    run = label_for(file_stamp(*shop.tables.values()), cutoffs, as_of, boosting)
+    tables = _load_inputs(spark, data_dir, chunk_namespace)
+    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=f"{output}/model", tables=tables)
+    run = label_for(file_stamp(*tables.values()), cutoffs, as_of, boosting)
     saved = resumable_path(spark, f"{output}/warm_lists", run)
     if saved is None:
         side_by_side(
@@ -116,14 +121,12 @@ def segment_precision(shop: Shop, final: DataFrame, ranked: DataFrame) -> DataFr
     return evaluation.precision_by_segment(evaluation.with_segment(shop.targets, warm), ranked)
 
 
-def _open_shop(
-    spark: SparkSession, data_dir: str, output: str, cutoffs: Cutoffs, as_of: datetime
-) -> Shop:
+def _load_inputs(spark: SparkSession, data_dir: str, namespace: str) -> dict[str, DataFrame]:
     """Load and check the inputs. No step reads the accounts, so their absence only warns."""
-    find_table(spark, data_dir, "user_accounts")
+    find_table(spark, data_dir, "user_accounts", namespace=namespace)
     needed = ("purchases", "item_catalog", "ground_truth")
-    tables = {name: read_table(spark, data_dir, name, verify=True) for name in needed}
-    return Shop(spark, data_dir, cutoffs, as_of, model_dir=f"{output}/model", tables=tables)
+    read = partial(read_table, spark, data_dir, verify=True, namespace=namespace)
+    return {name: read(name) for name in needed}
 
 
 def _report_splits(shop: Shop, output: str) -> None:

@@ -15,7 +15,8 @@ from basketwise.sources.tables import read_table
 
 def best_sellers(spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val) -> DataFrame:
     """Rank the 200 most purchased items: the warm pool, whose first half serves cold customers."""
-    return popularity.top_sellers(read_table(spark, data_dir, "purchases"), period)
+    sales = popularity.item_sales(read_table(spark, data_dir, "purchases"), period)
+    return popularity.top_sellers(sales)
 
 
 def item_popularity(
@@ -43,7 +44,8 @@ def category_trending_items(
 ) -> DataFrame:
     """Rank each category's fifty best sellers, from which negative examples are drawn."""
     shop = Shop(spark, data_dir)
-    return popularity.trending_by_category(shop.purchases, shop.catalog, period)
+    sales = popularity.item_sales(shop.purchases, period)
+    return popularity.trending_by_category(sales, shop.catalog)
 
 
 def similar_items(

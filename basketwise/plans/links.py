@@ -46,9 +46,10 @@ def incremental_item_links(
     """Store the links of the chunks up to ``built_until``, fold in the rest, and compare."""
     purchases = read_table(spark, data_dir, "purchases")
     store = LinkStore(spark, f"{output_folder(spark, output_dir)}/link_store", period)
-    store.fold_in(purchases.where(F.col("chunk_date") <= built_until))
+    arrival = F.col("chunk_date")
+    store.fold_in(purchases.where(arrival.isNull() | (arrival <= built_until)))
     old = store.links()
-    store.fold_in(purchases.where(F.col("chunk_date") > built_until))
+    store.fold_in(purchases.where(arrival > built_until))
     return link_changes(old, store.links())
 
 

@@ -25,7 +25,7 @@ def load_chunked_tables(
     Returns each loaded table's rows, distinct ids and time span, to reconcile with the source.
     """
 
-    def round_trip(folder: str, table: str) -> DataFrame:
+    def export_and_load(folder: str, table: str) -> DataFrame:
         write_chunks(read_table(spark, data_dir, table), folder, table)
         loaded = read_chunks(spark, folder, table)
         return loaded.agg(
@@ -37,7 +37,7 @@ def load_chunked_tables(
         )
 
     with new_version(spark, f"{output_folder(spark, output_dir)}/chunks") as folder:
-        steps = [partial(round_trip, folder, table) for table in CHUNK_PREFIXES]
+        steps = [partial(export_and_load, folder, table) for table in CHUNK_PREFIXES]
         return union_all(side_by_side(spark, *steps))
 
 

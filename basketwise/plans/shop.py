@@ -1,18 +1,19 @@
 """One run's input tables and the intermediate results that its steps share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwise.functions.parallel import shared_result, side_by_side
 from basketwise.operators.copurchase import pair_supports, strongest_links
 from basketwise.operators.evaluation import describe_targets
-from basketwise.operators.history import bought, customer_items
+from basketwise.operators.history import item_tallies
 from basketwise.operators.labels import Examples
-from basketwise.operators.popularity import top_sellers
+from basketwise.operators.popularity import summed_sales, top_sellers
 from basketwise.operators.ranker import Ranker
 from basketwise.operators.selector import Selector
 from basketwise.periods import CUTOFFS, Cutoffs
@@ -34,7 +35,7 @@ class Shop:
     data_dir: str
     cutoffs: Cutoffs = CUTOFFS
     as_of: datetime = AS_OF
-    budget: CandidateBudget = CandidateBudget()
+    budgets: Sequence[CandidateBudget] = (CandidateBudget(),)
     model_dir: str | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -60,10 +61,14 @@ class Shop:
     def ground_truth(self) -> DataFrame:
         return self.table("ground_truth")
 
+    @shared_result
+    def _tallies(self) -> DataFrame:
+        return materialize(item_tallies(self.purchases, self.cutoffs.val).drop("total_quantity"))
+
     @shared_result
     def history(self) -> DataFrame:
         """What customers bought in the serving period."""
-        return materialize(customer_items(self.purchases, self.cutoffs.val).drop("total_quantity"))
+        return self._tallies.where(F.col("customer_id").isNotNull())
 
     @shared_result
     def links(self) -> DataFrame:
@@ -72,7 +77,7 @@ class Shop:
 
     @shared_result
     def best_sellers(self) -> DataFrame:
-        return materialize(top_sellers(self.purchases, self.cutoffs.val))
+        return materialize(top_sellers(summed_sales(self._tallies)))
 
     @shared_result
     def targets(self) -> DataFrame:
@@ -87,7 +92,7 @@ class Shop:
     @shared_result
     def active_targets(self) -> DataFrame:
         """The ids of the targets who bought something in the serving period."""
-        buyers = bought(self.purchases, self.cutoffs.val).select("customer_id").distinct()
+        buyers = self.history.select("customer_id").distinct()
         return buyers.join(self.ground_truth.select("customer_id"), "customer_id")
 
     @shared_result
@@ -103,8 +108,9 @@ class Shop:
 
     @shared_result
     def offers(self) -> DataFrame:
-        """The selector's lists for the active targets."""
-        return self.selector.offers(self.active_targets, self.budget)
+        """The selector's lists for the active targets, under each of the budgets."""
+        targets, _ = side_by_side(self.spark, lambda: self.active_targets, self.selector.prepare)
+        return self.selector.offers(targets, *self.budgets)
 
     @shared_result
     def examples(self) -> Examples:

@@ -5,6 +5,7 @@ import re
 from uuid import uuid4
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketwise.functions.parallel import task_count
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import check_columns, schema_of
+from basketwise.sources.schemas import COLUMNS, SchemaMismatch, check_columns, read_declared
 
 log = logging.getLogger(__name__)
 
@@ -25,41 +26,50 @@ CHUNK_PREFIXES = {
 
 
 def read_chunks(
-    spark: SparkSession, folder: str, table: str, prefix: str | None = None
+    spark: SparkSession, folder: str, table: str, namespace: str = ""
 ) -> DataFrame | None:
     """Read all of a table's chunks with its declared schema; warn and return None without any.
 
-    Raises ``SchemaMismatch`` for a chunk with other columns, which Spark would silently fill
-    with nulls.
+    Raises ``SchemaMismatch`` for a chunk that differs from the declaration or from the other
+    chunks, where Spark would silently read nulls. ``namespace`` precedes the table's prefix.
     """
-    prefix = prefix or CHUNK_PREFIXES[table]
+    prefix = namespace + CHUNK_PREFIXES[table]
     pattern = f"{prefix}*.parquet"
     if not Folder(spark, folder).count(pattern):
         log.warning("no file with prefix %r in %s", prefix, folder)
         return None
-    for layout in _layouts(spark, f"{folder}/{pattern}").toLocalIterator():
-        check_columns(table, zip(layout.names, layout.types), layout.example, allow_extra=False)
-    return spark.read.schema(schema_of(table)).parquet(f"{folder}/{pattern}")
+    rows = read_declared(spark, f"{folder}/{pattern}", table)
+    usual, *others = _layouts(spark, rows.inputFiles()).orderBy(F.desc("files")).take(2)
+    stored = dict(zip(usual.names, usual.types))
+    check_columns(table, stored, usual.example)
+    if others:
+        (odd,) = others
+        differing = {name for name, _ in stored.items() ^ zip(odd.names, odd.types)}
+        raise SchemaMismatch(f"{odd.example} differs from the other chunks in {sorted(differing)}")
+    if stored == COLUMNS[table]:
+        return rows
+    return read_declared(spark, f"{folder}/{pattern}", table, stored)
 
 
-def _layouts(spark: SparkSession, pattern: str) -> DataFrame:
-    """The distinct schemas among the files, with an example of each. Only footers are read."""
+def _layouts(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The distinct schemas among the files, each with an example. Tasks read only the footers."""
 
     @F.pandas_udf("names array<string>, types array<string>")
-    def layout_of(uris: pd.Series) -> pd.DataFrame:
+    def layout_of(files: pd.Series) -> pd.DataFrame:
         layouts = []
-        for uri in uris:
+        for uri in files:
             store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
             footer = parquet.read_metadata(path, filesystem=store).schema.to_arrow_schema()
-            fields = from_arrow_schema(footer, prefer_timestamp_ntz=True)
-            layouts.append((fields.names, [field.dataType.simpleString() for field in fields]))
+            schema = from_arrow_schema(footer, prefer_timestamp_ntz=True)
+            names = sorted(schema.names)
+            layouts.append((names, [schema[name].dataType.simpleString() for name in names]))
         return pd.DataFrame(layouts, columns=["names", "types"])
 
-    files = spark.read.format("binaryFile").load(pattern).select("_metadata.file_path")
     return (
-        files.withColumn("layout", layout_of("file_path"))
+        spark.createDataFrame(pa.table({"uri": uris}))
+        .withColumn("layout", layout_of("uri"))
         .groupBy("layout.names", "layout.types")
-        .agg(F.min("file_path").alias("example"))
+        .agg(F.count("*").alias("files"), F.min("uri").alias("example"))
     )
 
 
@@ -71,10 +81,9 @@ def write_chunks(rows: DataFrame, folder: str, table: str, tasks: int | None = N
         raise FileExistsError(f"{folder} already holds {prefix} files")
     tasks = tasks or max(2, task_count(spark))
     staging = Folder(spark, f"{folder}/_staging-{uuid4().hex}")
-    row_hash = F.xxhash64(*rows.columns)
     if "chunk_date" in rows.columns:
         # Ranges keep a quiet day in one file and cut a busy one into many.
-        by_day = rows.repartitionByRange(tasks, "chunk_date", row_hash)
+        by_day = rows.repartitionByRange(tasks, "chunk_date", F.xxhash64(*rows.columns))
         by_day.withColumn("day", F.col("chunk_date")).write.partitionBy("day").parquet(staging.path)
         parts = staging.find("day=*/part-*")
     else:

@@ -1,6 +1,10 @@
 """The declared columns of the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from basketwise.functions.times import parse_time
 
 COLUMNS = {
     "purchases": {
@@ -48,27 +52,52 @@ COLUMNS = {
     },
 }
 
+# Columns that no recommendation depends on. An export may lack them, and they are then null.
+OPTIONAL_COLUMNS = {
+    "purchases": ["chunk_date"],
+    "item_catalog": ["description"],
+    "user_accounts": ["home_area"],
+}
+
+# For a declared type, the other stored types that can be read as it.
+_ALSO_READABLE = {
+    "bigint": ["int"],
+    "double": ["float", "int"],
+    "timestamp_ntz": ["date", "string"],
+}
+
 
 class SchemaMismatch(ValueError):
     """Stored data does not have the declared columns."""
 
 
-def schema_of(table: str) -> str:
-    """A table's declared schema in DDL form."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+def schema_of(table: str, **retyped: str) -> str:
+    """A table's declared schema in DDL form, with the given columns retyped."""
+    return ", ".join(f"{name} {kind}" for name, kind in (COLUMNS[table] | retyped).items())
 
 
-def check_columns(
-    table: str, found: Iterable[tuple[str, str]], source: str, allow_extra: bool = True
-) -> None:
-    """Raise unless the (name, type) pairs ``found`` in ``source`` match the declaration."""
-    declared, actual = COLUMNS[table], dict(found)
+def check_columns(table: str, stored: Mapping[str, str], source: str) -> None:
+    """Raise unless the columns and types ``stored`` in ``source`` can be read as declared."""
+    absent = set(OPTIONAL_COLUMNS.get(table, [])) - set(stored)
     problems = [
-        f"{name} should be {kind} but is {actual.get(name, 'missing')}"
-        for name, kind in declared.items()
-        if actual.get(name) != kind
+        f"{name} should be {kind} but is {stored.get(name, 'missing')}"
+        for name, kind in COLUMNS[table].items()
+        if name not in absent and stored.get(name) not in [kind, *_ALSO_READABLE.get(kind, [])]
     ]
-    if not allow_extra:
-        problems += [f"{name} is not declared" for name in actual if name not in declared]
     if problems:
         raise SchemaMismatch(f"{source} does not match {table}: {'; '.join(problems)}")
+
+
+def read_declared(
+    spark: SparkSession, path: str, table: str, stored: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read Parquet files with a table's declared schema, parsing times ``stored`` as text."""
+    texts = {
+        name: "string"
+        for name, kind in (stored or {}).items()
+        if kind == "string" and COLUMNS[table].get(name) == "timestamp_ntz"
+    }
+    rows = spark.read.schema(schema_of(table, **texts)).parquet(path)
+    for name in texts:
+        rows = rows.withColumn(name, parse_time(rows[name]))
+    return rows

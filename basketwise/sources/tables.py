@@ -8,32 +8,37 @@ from pyspark.sql import functions as F
 
 from basketwise.sources.chunks import CHUNK_PREFIXES, read_chunks
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import check_columns, schema_of
+from basketwise.sources.schemas import check_columns, read_declared
 
 log = logging.getLogger(__name__)
 
 
 def find_table(
-    spark: SparkSession, data_dir: str, table: str, verify: bool = False
+    spark: SparkSession, data_dir: str, table: str, verify: bool = False, namespace: str = ""
 ) -> DataFrame | None:
     """Read ``<table>.parquet``, or else the table's chunk files; warn and return None if absent.
 
-    With ``verify``, the stored columns and types are first compared with the declared ones.
+    With ``verify``, the stored columns and types are first compared with the declared ones, as
+    those of chunk files always are. ``namespace`` is text that precedes the chunks' prefix.
     """
     if Folder(spark, data_dir).has(f"{table}.parquet"):
         path = f"{data_dir}/{table}.parquet"
-        if verify:
-            check_columns(table, spark.read.parquet(path).dtypes, path)
-        return spark.read.schema(schema_of(table)).parquet(path)
-    chunks = read_chunks(spark, data_dir, table) if table in CHUNK_PREFIXES else None
+        if not verify:
+            return read_declared(spark, path, table)
+        stored = dict(spark.read.parquet(path).dtypes)
+        check_columns(table, stored, path)
+        return read_declared(spark, path, table, stored)
+    chunks = read_chunks(spark, data_dir, table, namespace) if table in CHUNK_PREFIXES else None
     if chunks is None:
         log.warning("input table %s is missing from %s", table, data_dir)
     return chunks
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, verify: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, verify: bool = False, namespace: str = ""
+) -> DataFrame:
     """Like :func:`find_table`, for a table that the job cannot do without."""
-    rows = find_table(spark, data_dir, table, verify)
+    rows = find_table(spark, data_dir, table, verify, namespace)
     if rows is None:
         raise FileNotFoundError(f"{data_dir} holds no {table} table")
     return rows
@@ -48,4 +53,4 @@ def file_stamp(*tables: DataFrame) -> int:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(f"inline(array(cast(null as struct<{schema}>)))").limit(0)
+    return spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")

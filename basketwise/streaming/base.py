@@ -11,7 +11,8 @@ from basketwise.periods import ALL_TIME, Period
 from basketwise.sources.folders import Folder
 from basketwise.sources.schemas import schema_of
 from basketwise.sources.stored_tables import KeyedTable
-from basketwise.sources.versions import current_path, new_version, versions
+from basketwise.sources.tables import read_table
+from basketwise.sources.versions import current_path, publish, versions
 
 REPLAY_BATCHES = 3
 
@@ -48,32 +49,31 @@ class PurchaseStream(ABC):
         """Process the chunks that have arrived since the last run, then stop."""
         self.start(chunks, files_per_batch, availableNow=True).awaitTermination()
 
-    def replay(self, purchases: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill the job from stored purchases and return its result.
+    def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Backfill the job from a data folder's purchases, in ``batches`` batches or a few more,
+        and return its result. A replay that was stopped goes on with the rest.
 
-        The chunks are handed over unchanged and in order of arrival, in batches that hold about
-        equal parts of the job's period. A replay that was stopped goes on with the rest.
+        A table of many files is followed where it lies. Any other is first copied, unchanged,
+        into files by span of chunk dates.
         """
-        waiting = f"{self.folder}/replay"
-        if not versions(self.spark, waiting):
-            with new_version(self.spark, waiting) as path:
-                self._in_batches(purchases, batches).write.partitionBy("batch").parquet(path)
-        inbox = Folder(self.spark, f"{self.folder}/inbox")
-        pending = Folder(self.spark, current_path(self.spark, waiting)).find("batch=*")
-        if inbox.has(""):
-            self.catch_up(f"{inbox.path}/*")
-        for batch in pending:
-            inbox.take(batch, batch.rpartition("=")[2])
-            self.catch_up(f"{inbox.path}/*")
+        folder, files = Folder(self.spark, f"{data_dir}/purchases.parquet"), "*.parquet"
+        if folder.count(files) < batches:
+            folder, files = Folder(self.spark, self._copy(data_dir, batches)), "span=*/*.parquet"
+        if count := folder.count(files):
+            self.catch_up(f"{folder.path}/{files}", files_per_batch=max(1, count // batches))
         return self.result()
 
-    def _in_batches(self, purchases: DataFrame, batches: int) -> DataFrame:
-        day = F.unix_date("chunk_date")
-        fractions = [(number + 1) / batches for number in range(batches)]
-        relevant = purchases.where(self.period.contains())
-        last_days = relevant.agg(F.percentile(day, fractions)).first()[0] or []
-        batch = sum(((day > last).cast("int") for last in last_days[:-1]), F.lit(0))
-        return purchases.withColumn("batch", F.lpad(batch.cast("string"), 6, "0"))
+    def _copy(self, data_dir: str, spans: int) -> str:
+        """The folder of the copy, whose spans hold about equal parts of the job's period."""
+        copy = f"{self.folder}/replay"
+        if not versions(self.spark, copy):
+            purchases = read_table(self.spark, data_dir, "purchases")
+            day = F.unix_date("chunk_date")
+            ends = F.percentile(day, [(number + 1) / spans for number in range(spans)])
+            last_days = purchases.where(self.period.contains()).agg(ends).first()[0] or []
+            span = sum(((day > last).cast("int") for last in last_days[:-1]), F.lit(0))
+            publish(purchases.withColumn("span", span), copy, partition_by=["span"])
+        return current_path(self.spark, copy)
 
 
 def upserting(

@@ -169,21 +169,43 @@ def test_chunks_keep_every_row_and_never_mix_days(spark, awkward_shop, tmp_path)
 
 
 @pytest.mark.parametrize(
-    ("damage", "complaint"),
+    ("damage", "column"),
     [
-        (lambda chunk: chunk.drop("discount"), "discount should be double but is missing"),
-        (lambda chunk: chunk.set_column(1, "item_id", pa.array([7])), "string but is bigint"),
-        (lambda chunk: chunk.append_column("till", pa.array([3])), "till is not declared"),
+        (lambda chunk: chunk.drop("discount"), "discount"),
+        (lambda chunk: chunk.set_column(1, "item_id", pa.array([7])), "item_id"),
+        (lambda chunk: chunk.append_column("till", pa.array([3])), "till"),
     ],
 )
-def test_one_chunk_with_other_columns_fails_the_load(spark, tmp_path, damage, complaint):
+def test_one_chunk_with_other_columns_fails_the_load(spark, tmp_path, damage, column):
     chunk = arrow_table("purchases", [purchase(1, "A", "2024-11-05")])
     for number, content in enumerate([chunk, damage(chunk), chunk]):
         pq.write_table(content, tmp_path / f"purchase_history_daily_chunk_{number}.parquet")
-    with pytest.raises(SchemaMismatch, match=f"chunk_1.parquet.*{complaint}"):
+    with pytest.raises(SchemaMismatch, match=f"chunk_1.parquet.*{column}"):
         read_chunks(spark, str(tmp_path), "purchases")
 
 
+def test_an_export_with_narrower_types_text_times_and_more_columns(spark, tmp_path):
+    chunk = {
+        "till": [3, 4],
+        "customer_id": pa.array([1, 2], pa.int32()),
+        "item_id": ["007", "A"],
+        "created_date": ["2024-11-05 10:00:00", "soon"],
+        "quantity": pa.array([2, 1], pa.int32()),
+        "discount": pa.array([0.5, 0], pa.float32()),
+    }
+    pq.write_table(pa.table(chunk), tmp_path / "north.purchase_history_daily_chunk_0.parquet")
+    assert rows(read_table(spark, str(tmp_path), "purchases", namespace="north.")) == [
+        (1, "007", datetime(2024, 11, 5, 10), 2.0, 0.5, None),
+        (2, "A", None, 1.0, 0.0, None),
+    ]
+
+
+def test_chunks_that_all_lack_a_needed_column_fail_the_load(spark, tmp_path):
+    pq.write_table(pa.table({"customer_id": [1]}), tmp_path / "user_chunk_0.parquet")
+    with pytest.raises(SchemaMismatch, match="created_date should be timestamp_ntz but is missing"):
+        read_chunks(spark, str(tmp_path), "user_accounts")
+
+
 def test_missing_chunks_raise_a_warning(spark, tmp_path, caplog):
     assert read_chunks(spark, str(tmp_path), "user_accounts") is None
     assert f"no file with prefix 'user_chunk_' in {tmp_path}" in caplog.text

@@ -170,7 +170,8 @@ def test_search_saves_the_model_with_the_least_holdout_loss(spark, small_shop, t
     report = training.ranker_parameter_search(spark, small_shop, tmp_path).toArrow().to_pandas()
     train = run_sql(training_sql.TRAINING_SET, small_shop).to_pandas()
     holdout = run_sql(training_sql.HOLDOUT_SET, small_shop).to_pandas()
-    assert sorted(zip(report.max_depth, report.learning_rate)) == list(product([8, 10], [0.03, 0.05]))
+    tried = sorted(zip(report.max_depth, report.learning_rate))
+    assert tried == list(product([8, 10], [0.03, 0.05]))
     assert set(zip(report.train_rows, report.holdout_rows)) == {(len(train), len(holdout))}
     assert report.train_log_loss.between(least_loss(train), halfway_loss(train)).all()
 

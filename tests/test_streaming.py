@@ -5,9 +5,11 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from basketwise.periods import ALL_TIME, CUTOFFS
 from basketwise.plans import customers_sql, links, links_sql, streams, streams_sql
+from basketwise.sources.stored_tables import KeyedTable
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize
 from basketwise.streaming.customers import HistoryStream, ProfileStream, SuggestionStream
@@ -80,10 +82,25 @@ def test_an_item_outside_the_weekly_list_keeps_its_count(spark, tmp_path):
 
 
 def test_a_stopped_replay_goes_on_with_the_rest(spark, awkward_shop, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(HistoryStream, "writer", lambda *_: 1 / 0)
-        streams.stream_customer_history(spark, awkward_shop, tmp_path)
+    """The stop comes between a batch's two writes: its events are stored, its counts are not."""
+    upsert = KeyedTable.upsert
+
+    def stop_at_second_batch(table, changes, batch_id):
+        assert batch_id == 0, "stopped"
+        upsert(table, changes, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", stop_at_second_batch)
+        streams.stream_next_item_transitions(spark, awkward_shop, tmp_path)
     for _ in range(2):
-        result = streams.stream_customer_history(spark, awkward_shop, tmp_path)
-        assert_same_table(result.toArrow(), run_sql(SQL[HistoryStream], awkward_shop))
-    assert HistoryStream(spark, f"{tmp_path}/streams/history").table.last_batch() == 2
+        result = streams.stream_next_item_transitions(spark, awkward_shop, tmp_path)
+        assert_same_table(result.toArrow(), run_sql(SQL[TransitionStream], awkward_shop))
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_shop, tmp_path):
+    purchases = read_table(spark, awkward_shop, "purchases")
+    purchases.repartition(6).write.parquet(f"{tmp_path}/purchases.parquet")
+    stream = HistoryStream(spark, f"{tmp_path}/stream")
+    result = stream.replay(str(tmp_path))
+    assert_same_table(result.toArrow(), run_sql(SQL[HistoryStream], awkward_shop))
+    assert stream.table.last_batch() == 2 and not (tmp_path / "stream" / "replay").exists()
