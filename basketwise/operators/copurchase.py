@@ -21,6 +21,7 @@ from basketwise.functions.lists import or_empty
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
+from basketwise.sources.workspace import materialize
 
 TILE_ITEMS = 128
 _MASK_BITS = 63
@@ -133,16 +134,23 @@ def strongest_links(
     return links.select(*by, "item_id_source", "rank", "item_id_rec", "support")
 
 
-def follow_links(history: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def outgoing_links(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per source ``item_id`` with the list of its ``links``.
+
+    The table is stored, because Spark splits a best seller's side of a shuffle join only if no
+    aggregation sits on the other side.
+    """
+    link = F.struct(F.col("item_id_rec").alias("item_id"), "rank", "support")
+    sources = links.groupBy(*by, F.col("item_id_source").alias("item_id"))
+    return materialize(sources.agg(F.collect_list(link).alias("links")))
+
+
+def follow_links(history: DataFrame, outgoing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row per link out of each bought item, naming its partner as ``item_id``, and a row for
     the bought item itself, which has a null ``rank`` and ``support``.
 
     The rows stay partitioned by customer, so grouping them per customer needs no shuffle.
     """
-    link = F.struct(F.col("item_id_rec").alias("item_id"), "rank", "support")
-    outgoing = links.groupBy(*by, F.col("item_id_source").alias("item_id")).agg(
-        F.collect_list(link).alias("links")
-    )
     itself = F.struct("item_id", F.lit(None).alias("rank"), F.lit(None).alias("support"))
     return (
         spread(history.select(*by, "customer_id", "item_id"), *by, "customer_id")
@@ -151,11 +159,11 @@ def follow_links(history: DataFrame, links: DataFrame, by: Sequence[str] = ()) -
     )
 
 
-def bought_together(history: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def bought_together(history: DataFrame, outgoing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The items linked to anything a customer bought, with the best link's ``support`` and
     whether the customer has ``already_bought`` them."""
     return (
-        follow_links(history, links, by)
+        follow_links(history, outgoing, by)
         .groupBy(*by, "customer_id", "item_id")
         .agg(
             F.max("support").alias("support"),

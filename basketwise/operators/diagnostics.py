@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from basketwise.functions.lists import or_empty, shared_list
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import report_rows, total, union_all, with_precision
-from basketwise.operators.copurchase import follow_links, pair_supports, strongest_links
+from basketwise.operators.copurchase import (
+    follow_links,
+    outgoing_links,
+    pair_supports,
+    strongest_links,
+)
 from basketwise.operators.evaluation import hit_count, with_list
 from basketwise.operators.popularity import item_sales
 from basketwise.operators.selector import STRATEGIES
@@ -121,13 +126,14 @@ def sweep_link_settings(
     same ranks. That one is built and followed once.
     """
     supports = pair_supports(history, min(min_supports))
-    links = materialize(strongest_links(supports, max(link_counts)))
+    outgoing = outgoing_links(strongest_links(supports, max(link_counts)))
+    links = outgoing.select(F.inline("links"))
     grid = list(product(min_supports, link_counts))
     best_ranks = {
         least: F.min(F.when(F.col("support") >= least, F.col("rank"))) for least in min_supports
     }
     proposals = (
-        follow_links(history.join(targets, "customer_id", "left_semi"), links)
+        follow_links(history.join(targets, "customer_id", "left_semi"), outgoing)
         .groupBy("customer_id", "item_id")
         .agg(
             F.bool_and(F.isnotnull("rank")).alias("unbought"),

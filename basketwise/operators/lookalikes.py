@@ -14,7 +14,7 @@ import json
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.functions.lists import computed_now
@@ -93,8 +93,12 @@ def similar_customers(
     )
     # Ties are drawn per signature, so that no customer leads everywhere.
     fewest_first = ["size", F.xxhash64("signature", "customer_id")]
-    leaders = top_per_group(signatures, ["signature"], fewest_first, neighbours + 1).select(
-        "signature", F.col("customer_id").alias("leader")
+    # Stored, so that Spark can split a crowded signature's side of the join.
+    leaders = materialize(
+        top_per_group(signatures, ["signature"], fewest_first, neighbours + 1)
+        .withColumn("company", F.count("*").over(Window.partitionBy("signature")))
+        .where(F.col("company") > 1)
+        .select("signature", F.col("customer_id").alias("leader"))
     )
     pairs = (
         signatures.join(leaders, "signature")

@@ -6,10 +6,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwise.functions.parallel import spread
+from basketwise.functions.parallel import side_by_side, spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import total, union_all, with_precision
-from basketwise.operators.copurchase import bought_together, pair_supports, strongest_links
+from basketwise.operators import copurchase
 from basketwise.settings import TOP_K
 from basketwise.sources.workspace import materialize
 
@@ -46,30 +46,21 @@ def backtest_links(monthly: DataFrame, k: int = TOP_K) -> DataFrame:
     months = materialize(monthly.select(*_MONTH).distinct())
     testable = months.select(F.add_months("month_start", -1).alias("month_start"))
     current = monthly.join(testable, _MONTH, "left_semi")
-    links = materialize(strongest_links(pair_supports(current, by=_MONTH), by=_MONTH))
-
-    outcomes = following.groupBy(*_CUSTOMER_MONTH).agg(F.collect_list("item_id").alias("next"))
-    returning = monthly.join(outcomes, _CUSTOMER_MONTH, "left_semi")
-    unbought = bought_together(returning, links, _MONTH).where(~F.col("already_bought"))
-    lists = (
-        top_per_group(unbought, _CUSTOMER_MONTH, [F.desc("support"), "item_id"], k)
-        .groupBy(*_CUSTOMER_MONTH)
-        .agg(F.collect_list("item_id").alias("items"))
-    )
-    results = (
-        outcomes.join(monthly, _CUSTOMER_MONTH, "left_semi")
-        .join(lists, _CUSTOMER_MONTH, "left")
-        .select(
-            *_MONTH,
-            F.lit(1).alias("customers"),
-            F.array_size("items").alias("recommended"),
-            F.array_size(F.array_intersect("items", "next")).alias("hits"),
-        )
+    links = copurchase.strongest_links(copurchase.pair_supports(current, by=_MONTH), by=_MONTH)
+    outgoing, returning = side_by_side(
+        monthly.sparkSession,
+        lambda: copurchase.outgoing_links(links, _MONTH),
+        lambda: materialize(monthly.join(following, _CUSTOMER_MONTH, "left_semi")),
     )
+    suggested = copurchase.bought_together(returning, outgoing, _MONTH)
+    unbought = suggested.where(~F.col("already_bought"))
+    lists = top_per_group(unbought, _CUSTOMER_MONTH, [F.desc("support"), "item_id"], k)
+    marked = lists.join(following.withColumn("hits", F.lit(1)), monthly.columns, "left")
     tallies = [
         months.join(testable, _MONTH, "left_semi"),
-        links.select(*_MONTH, F.lit(1).alias("links")),
-        results,
+        outgoing.select(*_MONTH, F.size("links").alias("links")),
+        returning.groupBy(*_CUSTOMER_MONTH).agg(F.lit(1).alias("customers")),
+        marked.select(*_MONTH, F.lit(1).alias("recommended"), "hits"),
     ]
     totals = [total(name).alias(name) for name in ("links", "customers", "recommended", "hits")]
     return with_precision(union_all(tallies).groupBy(*_MONTH).agg(*totals), k)

@@ -1,4 +1,7 @@
-"""From candidates to final lists: pools, scoring, and the fallback for cold customers."""
+"""From candidates to final lists: pools, scoring, and the fallback for cold customers.
+
+``outgoing`` is always a bought-together table as made by ``copurchase.outgoing_links``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +18,22 @@ from basketwise.settings import COLD_POOL_SIZE, LINK_BONUS, TOP_K
 
 
 def _pools(
-    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, links: DataFrame | None
+    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, outgoing: DataFrame | None
 ) -> DataFrame:
     """Per buyer of a catalogued item: ``basket``, best ``sellers`` and linked ``partners``."""
     known = catalog.select("item_id", F.lit(True).alias("catalogued"))
     rows = spread(history, "customer_id").join(known, "item_id", "left")
     lists = [counted_basket()]
-    if links is not None:
-        outgoing = links.groupBy(F.col("item_id_source").alias("item_id")).agg(
-            F.collect_list("item_id_rec").alias("partners")
-        )
-        rows = rows.join(outgoing, "item_id", "left")
+    if outgoing is not None:
+        partners = outgoing.select("item_id", F.col("links.item_id").alias("partners"))
+        rows = rows.join(partners, "item_id", "left")
         lists.append(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
     customers = rows.groupBy("customer_id").agg(F.bool_or("catalogued").alias("served"), *lists)
     return customers.where("served").withColumn("sellers", shared_list(best_sellers))
 
 
 def link_pool(
-    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, links: DataFrame
+    history: DataFrame, catalog: DataFrame, best_sellers: DataFrame, outgoing: DataFrame
 ) -> DataFrame:
     """All best sellers (``popular``) and bought-together items (``linked``) per active customer."""
     parts = {
@@ -41,7 +42,7 @@ def link_pool(
         "seller": F.array_except("sellers", "partners"),
     }
     return (
-        _pools(history, catalog, best_sellers, links)
+        _pools(history, catalog, best_sellers, outgoing)
         .select("customer_id", stacked("origin", "items", parts))
         .select(
             "customer_id",
@@ -64,7 +65,7 @@ def recommend_with_links(
     history: DataFrame,
     catalog: DataFrame,
     best_sellers: DataFrame,
-    links: DataFrame,
+    outgoing: DataFrame,
     ranker: Ranker,
     k: int = TOP_K,
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def recommend_with_links(
     """
     unlinked = F.when(F.size("linked") < k, F.array_except("sellers", "partners"))
     offers = (
-        _pools(history, catalog, best_sellers, links)
+        _pools(history, catalog, best_sellers, outgoing)
         .withColumn("linked", F.array_except("partners", "basket.item_id"))
         .withColumn("unlinked", unlinked)
     )
@@ -98,7 +99,7 @@ def recommend_selected(
 def cold_start(
     customers: DataFrame,
     history: DataFrame,
-    links: DataFrame,
+    outgoing: DataFrame,
     best_sellers: DataFrame,
     limit: int | None = None,
 ) -> DataFrame:
@@ -109,7 +110,7 @@ def cold_start(
     """
     customers = customers.select("customer_id")
     own = history.join(customers, "customer_id", "left_semi")
-    linked = bought_together(own, links).where(~F.col("already_bought"))
+    linked = bought_together(own, outgoing).where(~F.col("already_bought"))
     personal = top_per_group(
         union_all(
             [

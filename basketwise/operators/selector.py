@@ -69,20 +69,32 @@ class Selector:
         """Compute the shared tables now, side by side."""
         side_by_side(self.catalog.sparkSession, lambda: self._related, lambda: self._rule_lists)
 
-    def collaborative(self, limit: int = settings.COLLABORATIVE_CANDIDATES) -> DataFrame:
+    def history_of(self, customers: DataFrame | None) -> DataFrame:
+        """The period's history of the given customers, or of all."""
+        if customers is None:
+            return self._history
+        return self._history.join(customers, "customer_id", "left_semi")
+
+    def collaborative(
+        self, limit: int = settings.COLLABORATIVE_CANDIDATES, customers: DataFrame | None = None
+    ) -> DataFrame:
         """Per customer, ranked items that follow or resemble their latest ones."""
         related = self._related
-        lists = strategies.collaborative_lists(self._history, related, limit)
+        lists = strategies.collaborative_lists(self.history_of(customers), related, limit)
         return ranked_rows(lists, self.items, "item_id")
 
-    def content(self, limit: int = settings.CONTENT_CANDIDATES) -> DataFrame:
+    def content(
+        self, limit: int = settings.CONTENT_CANDIDATES, customers: DataFrame | None = None
+    ) -> DataFrame:
         """Per customer, ranked items that suit their taste and price band."""
-        lists = strategies.content_lists(self._history, self.items, limit)
+        lists = strategies.content_lists(self.history_of(customers), self.items, limit)
         return ranked_rows(lists, self.items, "item_id", "popularity_score")
 
-    def reorder(self, limit: int = settings.REORDER_CANDIDATES) -> DataFrame:
+    def reorder(
+        self, limit: int = settings.REORDER_CANDIDATES, customers: DataFrame | None = None
+    ) -> DataFrame:
         """Per customer, ranked items to buy again."""
-        return strategies.reorder_items(self._history, limit)
+        return strategies.reorder_items(self.history_of(customers), limit)
 
     def business(self, limit: int = settings.BUSINESS_CANDIDATES) -> DataFrame:
         """The ranked items that the shop pushes to everyone."""

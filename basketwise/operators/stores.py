@@ -9,26 +9,48 @@ from basketwise.periods import Period
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
 from basketwise.sources.schemas import schema_of
 from basketwise.sources.stored_tables import KeyedTable
-from basketwise.sources.versions import current_path, label_for, new_version, versions
+from basketwise.sources.versions import (
+    Version,
+    current_path,
+    label_for,
+    new_version,
+    publish_together,
+    read_versions,
+    versions,
+)
 from basketwise.sources.workspace import materialize
 
 
 class DeliveryStore:
-    """The purchase feed with only the highest delivery of each daily chunk."""
+    """The purchase feed with only the highest delivery of each daily chunk.
+
+    Each version holds the rows that it added and a short list of every chunk's current delivery.
+    A merge thus neither reads nor rewrites stored rows, and switches chunks all at once.
+    """
+
+    _DELIVERY = ["chunk_date", "delivery_no"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, schema_of("purchase_feed"), ["chunk_date"])
+        self._spark = spark
+        self._folder = folder
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Take in the chunks that are new or outrank the stored ones; write nothing else."""
-        offered = deliveries.groupBy("chunk_date").agg(F.max("delivery_no").alias("delivery_no"))
-        stored = self.read().groupBy("chunk_date").agg(F.max("delivery_no").alias("stored_no"))
-        newer = F.isnull("stored_no") | (F.col("delivery_no") > F.col("stored_no"))
-        winners = materialize(offered.join(stored, "chunk_date", "left").where(newer))
-        self._table.upsert(deliveries.join(winners, ["chunk_date", "delivery_no"], "left_semi"))
+        """Take in the chunks that are new or outrank the stored ones."""
+        before = self._current(versions(self._spark, self._folder))
+        chunks = deliveries.select(self._DELIVERY).unionByName(before).groupBy("chunk_date")
+        after = materialize(chunks.agg(F.max("delivery_no").alias("delivery_no")))
+        winners = after.join(before, self._DELIVERY, "left_anti")
+        added = deliveries.join(winners, self._DELIVERY, "left_semi")
+        publish_together({"rows": added, "current": after}, self._folder)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        stored = versions(self._spark, self._folder)
+        rows = read_versions(self._spark, stored, schema_of("purchase_feed"), "rows")
+        return rows.join(self._current(stored), self._DELIVERY, "left_semi").select(rows.columns)
+
+    def _current(self, stored: list[Version]) -> DataFrame:
+        schema = "chunk_date date, delivery_no int"
+        return read_versions(self._spark, stored[-1:], schema, "current")
 
 
 class ListStore:

@@ -92,20 +92,23 @@ def candidate_source_precision(
     """Compare the six candidate sources by how many proposals active targets really bought."""
     shop = Shop(spark, data_dir, cutoffs, as_of)
     selector = shop.selector
-    linked, collaborative = side_by_side(
-        spark, lambda: bought_together(shop.history, shop.links), selector.collaborative
+    served, linked, _ = side_by_side(
+        spark,
+        lambda: materialize(shop.targets.where("has_history")),
+        lambda: bought_together(shop.target_history, shop.links),
+        selector.prepare,
     )
     personal = {
         "bought_together": linked,
-        "collaborative": collaborative,
-        "content": selector.content(),
-        "reorder": selector.reorder(),
+        "collaborative": selector.collaborative(customers=served),
+        "content": selector.content(customers=served),
+        "reorder": selector.reorder(customers=served),
     }
     shared = {
         "business": selector.business(),
         "popular": first_popular(selector.popular(), POPULAR_CANDIDATES),
     }
-    return diagnostics.compare_sources(shop.targets.where("has_history"), personal, shared)
+    return diagnostics.compare_sources(served, personal, shared)
 
 
 def candidate_budget_recall(

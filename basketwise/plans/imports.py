@@ -26,6 +26,12 @@ def submission_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.submission_rows(submission.last_records(parsed))
 
 
+def rejected_submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each submission line that the import passes over, so that it can be mended."""
+    parsed = submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
+    return submission.rejected_lines(parsed)
+
+
 def submission_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a submission against the format, the targets and the catalog before handing it in."""
     return submission_defects(

@@ -60,11 +60,14 @@ SELECT * FROM (
 ) WHERE item_id <> ''
 """
 
+REJECTED_SUBMISSION_LINES = f"""
+SELECT line_no, csv_text FROM prior_submission ANTI JOIN ({_ACCEPTED_LINES}) USING (line_no)
+WHERE csv_text IS DISTINCT FROM 'customer_id,prediction'
+"""
+
 SUBMISSION_VALIDATION_REPORT = f"""
 WITH accepted AS ({_ACCEPTED_LINES}), entries AS ({SUBMISSION_ROWS})
-SELECT 'rejected_line' AS check_name, count(*) AS failed
-FROM prior_submission ANTI JOIN accepted USING (line_no)
-WHERE csv_text IS DISTINCT FROM 'customer_id,prediction'
+SELECT 'rejected_line' AS check_name, count(*) AS failed FROM ({REJECTED_SUBMISSION_LINES})
 UNION ALL SELECT 'repeated_customer', count(*)
     FROM (SELECT 1 FROM accepted GROUP BY customer_id HAVING count(*) > 1)
 UNION ALL SELECT 'missing_target', count(*) FROM ground_truth ANTI JOIN entries USING (customer_id)

@@ -10,8 +10,7 @@ from basketwise.operators.copurchase import pair_supports, strongest_links
 from basketwise.operators.history import customer_items
 from basketwise.operators.stores import LinkStore, link_changes
 from basketwise.operators.transitions import best_successors, count_transitions, purchase_events
-from basketwise.periods import CUTOFFS, Cutoffs, Period
-from basketwise.plans.shop import Shop
+from basketwise.periods import CUTOFFS, Period
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize, output_folder
@@ -53,16 +52,18 @@ def incremental_item_links(
     return link_changes(old, store.links())
 
 
-def item_link_clusters(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+def item_link_clusters(
+    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val
+) -> DataFrame:
     """Group items into families held together by links that go both ways."""
-    return graph.link_clusters(Shop(spark, data_dir, cutoffs).links)
+    return graph.link_clusters(materialize(item_links(spark, data_dir, period)))
 
 
 def multi_hop_item_links(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, max_hops: int = 3
+    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val, max_hops: int = 3
 ) -> DataFrame:
     """Widen the bought-together table with the items that a few links in a row lead to."""
-    return graph.reachable_items(Shop(spark, data_dir, cutoffs).links, max_hops)
+    return graph.reachable_items(materialize(item_links(spark, data_dir, period)), max_hops)
 
 
 def next_item_transitions(

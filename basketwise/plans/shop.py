@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.functions.parallel import shared_result, side_by_side
-from basketwise.operators.copurchase import pair_supports, strongest_links
+from basketwise.operators.copurchase import outgoing_links, pair_supports, strongest_links
 from basketwise.operators.evaluation import describe_targets
 from basketwise.operators.history import item_tallies
 from basketwise.operators.labels import Examples
@@ -72,8 +72,8 @@ class Shop:
 
     @shared_result
     def links(self) -> DataFrame:
-        """The serving period's bought-together table."""
-        return materialize(strongest_links(pair_supports(self.history)))
+        """The serving period's bought-together table, one row per source item."""
+        return outgoing_links(strongest_links(pair_supports(self.history)))
 
     @shared_result
     def best_sellers(self) -> DataFrame:

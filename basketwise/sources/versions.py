@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.functions.parallel import side_by_side
 from basketwise.sources.folders import Folder
+from basketwise.sources.tables import empty_table
 
 _MARKER = "_PUBLISHED"
 _MARKED_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<label>\w+)-\w+)/{_MARKER}")
@@ -90,3 +91,12 @@ def publish_together(tables: Mapping[str, DataFrame], output: str) -> dict[str,
 def read_published(spark: SparkSession, output: str, table: str = "") -> DataFrame:
     """The table last published at ``output``, or the named one of a set."""
     return spark.read.parquet(f"{current_path(spark, output)}/{table}")
+
+
+def read_versions(
+    spark: SparkSession, chosen: Sequence[Version], schema: str, table: str = ""
+) -> DataFrame:
+    """The rows of all the chosen versions together; there may be none."""
+    if not chosen:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*[f"{version.path}/{table}" for version in chosen])

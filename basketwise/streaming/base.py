@@ -1,5 +1,6 @@
 """What the streaming jobs share: the source, the checkpoint, and the replay of stored purchases."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -50,17 +51,19 @@ class PurchaseStream(ABC):
         self.start(chunks, files_per_batch, availableNow=True).awaitTermination()
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill the job from a data folder's purchases, in ``batches`` batches or a few more,
-        and return its result. A replay that was stopped goes on with the rest.
+        """Backfill the job from a data folder's purchases, in about ``batches`` batches, and
+        return its result. A replay that was stopped goes on with the rest.
 
         A table of many files is followed where it lies. Any other is first copied, unchanged,
         into files by span of chunk dates.
         """
-        folder, files = Folder(self.spark, f"{data_dir}/purchases.parquet"), "*.parquet"
-        if folder.count(files) < batches:
-            folder, files = Folder(self.spark, self._copy(data_dir, batches)), "span=*/*.parquet"
-        if count := folder.count(files):
-            self.catch_up(f"{folder.path}/{files}", files_per_batch=max(1, count // batches))
+        chunks = f"{data_dir}/purchases.parquet"
+        files = Folder(self.spark, chunks).count("*.parquet")
+        if files < batches:
+            copy = Folder(self.spark, self._copy(data_dir, batches))
+            chunks, files = f"{copy.path}/span=*", copy.count("span=*/*.parquet")
+        if files:
+            self.catch_up(chunks, files_per_batch=math.ceil(files / batches))
         return self.result()
 
     def _copy(self, data_dir: str, spans: int) -> str:

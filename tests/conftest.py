@@ -13,7 +13,12 @@ def spark():
     # Tests plan much and compute little, which the JVM's quick compiler alone does sooner.
     jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session

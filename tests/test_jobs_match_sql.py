@@ -39,6 +39,7 @@ SQL = {
     imports.warm_lists_import: imports_sql.WARM_LIST_ROWS,
     imports.unreadable_list_files: imports_sql.UNREADABLE_LIST_FILES,
     imports.submission_import: imports_sql.SUBMISSION_ROWS,
+    imports.rejected_submission_lines: imports_sql.REJECTED_SUBMISSION_LINES,
     imports.submission_validation_report: imports_sql.SUBMISSION_VALIDATION_REPORT,
     customers.enriched_purchases: customers_sql.ENRICHED_PURCHASES,
     customers.customer_item_history: customers_sql.CUSTOMER_ITEM_HISTORY,
