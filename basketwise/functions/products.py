@@ -28,6 +28,7 @@ def best_products(customers: pa.Table, items: pa.Table, limit: int) -> pa.Table:
     return pa.table(
         {
             "customer_id": customers["customer_id"].take(customer),
+            "rank": _ranks(customer).astype(np.int32),
             "item_id": items["item_id"].take(item),
             "score": score,
         }
@@ -38,6 +39,11 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1)
 
 
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """Each entry's position, from 1, within its run of the sorted group numbers."""
+    return np.arange(1, len(groups) + 1) - groups.searchsorted(groups)
+
+
 def _highest(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of each row's ``limit`` highest finite scores; earlier columns win ties."""
     cut = max(scores.shape[1] - limit, 0)
@@ -45,5 +51,5 @@ def _highest(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     row, column = np.divmod(np.flatnonzero(scores >= bar), scores.shape[1])
     order = np.lexsort((column, -scores[row, column], row))
     row, column = row[order], column[order]
-    keep = (np.arange(len(row)) - row.searchsorted(row) < limit) & np.isfinite(scores[row, column])
+    keep = (_ranks(row) <= limit) & np.isfinite(scores[row, column])
     return row[keep], column[keep]

@@ -22,8 +22,8 @@ def top_per_group(
 def top_overall(
     rows: DataFrame, order: Sequence[Column | str], limit: int, key: str = "item_id"
 ) -> DataFrame:
-    """The first ``limit`` rows with their ``rank``; ties go by ``key``, which is never null."""
+    """The first ``limit`` rows with their ``rank``; ties go by ``key``."""
     order = [*order, key]
     # The few rows that the limit leaves form this window's only group.
-    shortlist = Window.partitionBy(F.isnull(key)).orderBy(*order)
+    shortlist = Window.partitionBy(F.hash(key) * 0).orderBy(*order)
     return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(shortlist))

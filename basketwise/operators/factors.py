@@ -106,10 +106,11 @@ def best_unbought(
     customers = vectors.customers.join(baskets(history), "customer_id", "left")
     left = tiled(customers, _block("customer_id", customer_blocks) * item_blocks, item_blocks, 1)
     right = tiled(vectors.items, _block("item_id", item_blocks), customer_blocks, item_blocks)
-    shortlisted = (
+    best = (
         left.groupBy("tile")
         .cogroup(right.groupBy("tile"))
-        .applyInArrow(best_of_block, "customer_id bigint, item_id string, score double")
+        .applyInArrow(best_of_block, "customer_id bigint, rank int, item_id string, score double")
     )
-    best = top_per_group(shortlisted, ["customer_id"], [F.desc("score"), "item_id"], limit)
-    return best.select("customer_id", "rank", "item_id", "score")
+    if item_blocks == 1:
+        return best
+    return top_per_group(best, ["customer_id"], [F.desc("score"), "item_id"], limit)

@@ -103,35 +103,40 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    transitions = materialize(transitions)
-    leaving = transitions.groupBy("item_id").agg(F.sum("transitions").alias("leaving"))
-    items = transitions.select(F.explode(F.array("item_id", "next_item_id")).alias("item_id"))
-    items = items.distinct()
-    share = damping * F.col("transitions") / F.col("leaving")
-    # A weightless loop keeps each item, and its previous score, in every step.
-    edges = materialize(
-        union_all(
-            [
-                transitions.join(leaving, "item_id").withColumn("share", share),
-                items.withColumns({"next_item_id": F.col("item_id"), "share": F.lit(0.0)}),
-            ]
-        ).select("item_id", "next_item_id", "share")
-    )
-    loop = F.col("item_id") == F.col("next_item_id")
+    nodes, edges = _walk_graph(materialize(transitions), damping)
+    loop = F.col("node") == F.col("target")
     inflow = F.sum(F.when(~loop, F.col("share") * F.col("score")).otherwise(0.0))
     passed_on = 1 - F.sum(F.when(loop, F.col("share")))
     excess = F.max(F.when(loop, F.col("score"))) * passed_on - inflow
     step = [((1 - damping + inflow) / passed_on).alias("score"), excess.alias("excess")]
     summary = [F.min("excess"), F.max("excess"), F.avg("excess"), F.sum("score")]
+    arrival = F.col("target").alias("node")
 
-    scores = items.withColumn("score", F.lit(1.0))
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            arrivals = edges.join(scores.hint("shuffle_hash"), "item_id").groupBy("next_item_id")
-            scores = arrivals.agg(*step).withColumnRenamed("next_item_id", "item_id")
+            scores = edges.join(scores.hint("shuffle_hash"), "node").groupBy(arrival).agg(*step)
         scores = materialize(scores)
         least, most, mean, mass = scores.agg(*summary).first()
         if mass is None or most <= least * (1 + tolerance):
-            return scores.select("item_id", (F.col("score") / (mass or 1.0)).alias("score"))
+            share = F.col("score") / (mass or 1.0)
+            return nodes.join(scores, "node").select("item_id", share.alias("score"))
         # Rescaling to the right mean excess removes the error that steps are slowest to shed.
         scores = scores.withColumn("score", F.col("score") * ((1 - damping) / mean))
+
+
+def _walk_graph(transitions: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` number per item, and the ``share`` of its score that goes to each ``target``."""
+    ends = [transitions, transitions.select(F.col("next_item_id").alias("item_id"))]
+    items = union_all(ends).groupBy("item_id").agg(F.sum("transitions").alias("leaving"))
+    nodes = materialize(
+        items.sortWithinPartitions("item_id").withColumn("node", F.monotonically_increasing_id())
+    )
+    steps = (
+        transitions.join(nodes, "item_id")
+        .join(nodes.selectExpr("item_id AS next_item_id", "node AS target"), "next_item_id")
+        .withColumn("share", damping * F.col("transitions") / F.col("leaving"))
+    )
+    # A weightless loop keeps each item, and its previous score, in every step.
+    loops = nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0)})
+    return nodes, materialize(union_all([steps, loops]).select("node", "target", "share"))

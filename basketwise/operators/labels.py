@@ -82,7 +82,7 @@ class Examples:
 
     def with_features(self, negatives_per_customer: int = NEGATIVES_PER_CUSTOMER) -> DataFrame:
         """Positives and negatives: ``customer_id``, ``item_id``, the features and ``label``."""
-        bought = positives(self._known.where("labelled"))
+        bought = spread(positives(self._known.where("labelled")), "customer_id")
         pairs = bought.unionByName(self.negatives(negatives_per_customer))
         described = with_features(pairs, self._earlier, self._catalog)
         return described.select("customer_id", "item_id", *FEATURES, "label")

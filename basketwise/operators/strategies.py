@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise import settings
-from basketwise.functions.lists import computed_now, or_empty
+from basketwise.functions.lists import computed_now
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
+from basketwise.functions.reports import union_all
 from basketwise.operators.catalog import attribute_values, similar_places
 
 PRICE_TOLERANCE = 1e-6
@@ -20,17 +21,15 @@ PLACES_PER_SHELF = 16_384
 
 def related_places(successors: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's own ``place``, and those of the ``related`` items that follow or resemble it."""
-    following = (
-        successors.join(items.withColumnRenamed("item_id", "next_item_id"), "next_item_id")
-        .groupBy("item_id")
-        .agg(F.collect_list("place").alias("following"))
-    )
-    related = F.array_union(or_empty("following"), or_empty("places"))
-    return (
-        items.join(following, "item_id", "left")
-        .join(similar_places(items), "item_id", "left")
-        .select("item_id", "place", related.alias("related"))
-    )
+    following = successors.join(items.withColumnRenamed("item_id", "next_item_id"), "next_item_id")
+    parts = [
+        items.select("item_id", "place"),
+        following.select("item_id", F.array("place").alias("places")),
+        similar_places(items),
+    ]
+    related = F.array_distinct(F.flatten(F.collect_list("places")))
+    per_item = union_all(parts).groupBy("item_id")
+    return per_item.agg(F.max("place").alias("place"), related.alias("related"))
 
 
 def collaborative_lists(

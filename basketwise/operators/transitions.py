@@ -28,8 +28,9 @@ def _step(target: str, times: Column) -> Column:
     return F.struct(F.col(target).alias("next_item_id"), times.cast("bigint").alias("transitions"))
 
 
-def count_transitions(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many ``transitions`` lead from each ``item_id`` to each ``next_item_id``.
+def sequence_steps(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``transitions`` from each event's ``item_id`` to a ``next_item_id``: one to the event
+    after it, and one to itself for every further copy.
 
     No task sorts a whole customer. Neighbours are first found within short time slices; then
     each slice's last event alone is tied to the opening event of the customer's next slice.
@@ -48,11 +49,15 @@ def count_transitions(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         inner.unionByName(closing)
         .select(*by, "item_id", F.inline(steps))
         .where(F.col("next_item_id").isNotNull() & (F.col("transitions") > 0))
-        .groupBy(*by, "item_id", "next_item_id")
-        .agg(F.sum("transitions").alias("transitions"))
     )
 
 
+def count_transitions(events: DataFrame) -> DataFrame:
+    """How many ``transitions`` lead from each ``item_id`` to each ``next_item_id``."""
+    pairs = sequence_steps(events).groupBy("item_id", "next_item_id")
+    return pairs.agg(F.sum("transitions").alias("transitions"))
+
+
 def best_successors(transitions: DataFrame, limit: int = SUCCESSORS_PER_ITEM) -> DataFrame:
     """For each item, the items most often bought next."""
     best = top_per_group(transitions, ["item_id"], [F.desc("transitions"), "next_item_id"], limit)

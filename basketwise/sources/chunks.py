@@ -2,6 +2,7 @@
 
 import logging
 import re
+from urllib.parse import quote
 from uuid import uuid4
 
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketwise.functions.parallel import task_count
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import COLUMNS, SchemaMismatch, check_columns, read_declared
+from basketwise.sources.schemas import SchemaMismatch, check_columns, read_declared
 
 log = logging.getLogger(__name__)
 
@@ -34,63 +35,60 @@ def read_chunks(
     chunks, where Spark would silently read nulls. ``namespace`` precedes the table's prefix.
     """
     prefix = namespace + CHUNK_PREFIXES[table]
-    pattern = f"{prefix}*.parquet"
-    if not Folder(spark, folder).count(pattern):
+    files = Folder(spark, folder).find(f"{prefix}*.parquet")
+    if not files:
         log.warning("no file with prefix %r in %s", prefix, folder)
         return None
-    rows = read_declared(spark, f"{folder}/{pattern}", table)
-    usual, *others = _layouts(spark, rows.inputFiles()).orderBy(F.desc("files")).take(2)
+    usual, *others = _layouts(spark, files).orderBy(F.desc("files")).take(2)
     stored = dict(zip(usual.names, usual.types))
     check_columns(table, stored, usual.example)
     if others:
         (odd,) = others
         differing = {name for name, _ in stored.items() ^ zip(odd.names, odd.types)}
         raise SchemaMismatch(f"{odd.example} differs from the other chunks in {sorted(differing)}")
-    if stored == COLUMNS[table]:
-        return rows
-    return read_declared(spark, f"{folder}/{pattern}", table, stored)
+    return read_declared(spark, files, table, stored)
 
 
-def _layouts(spark: SparkSession, uris: list[str]) -> DataFrame:
+def _layouts(spark: SparkSession, files: list[str]) -> DataFrame:
     """The distinct schemas among the files, each with an example. Tasks read only the footers."""
 
     @F.pandas_udf("names array<string>, types array<string>")
-    def layout_of(files: pd.Series) -> pd.DataFrame:
+    def layout_of(paths: pd.Series) -> pd.DataFrame:
         layouts = []
-        for uri in files:
-            store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-            footer = parquet.read_metadata(path, filesystem=store).schema.to_arrow_schema()
+        for path in paths:
+            store, name = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), "/:@"))
+            footer = parquet.read_metadata(name, filesystem=store).schema.to_arrow_schema()
             schema = from_arrow_schema(footer, prefer_timestamp_ntz=True)
             names = sorted(schema.names)
             layouts.append((names, [schema[name].dataType.simpleString() for name in names]))
         return pd.DataFrame(layouts, columns=["names", "types"])
 
     return (
-        spark.createDataFrame(pa.table({"uri": uris}))
-        .withColumn("layout", layout_of("uri"))
+        spark.createDataFrame(pa.table({"path": files}))
+        .withColumn("layout", layout_of("path"))
         .groupBy("layout.names", "layout.types")
-        .agg(F.count("*").alias("files"), F.min("uri").alias("example"))
+        .agg(F.count("*").alias("files"), F.min("path").alias("example"))
     )
 
 
-def write_chunks(rows: DataFrame, folder: str, table: str, tasks: int | None = None) -> None:
-    """Store a table as chunk files. If it has a ``chunk_date``, no file mixes dates."""
+def write_chunks(rows: DataFrame, folder: str, table: str) -> None:
+    """Store a table as several chunk files. If it has a ``chunk_date``, no file mixes dates."""
     spark, prefix = rows.sparkSession, CHUNK_PREFIXES[table]
     target = Folder(spark, folder)
-    if target.count(f"{prefix}*.parquet"):
+    if target.find(f"{prefix}*.parquet"):
         raise FileExistsError(f"{folder} already holds {prefix} files")
-    tasks = tasks or max(2, task_count(spark))
-    staging = Folder(spark, f"{folder}/_staging-{uuid4().hex}")
-    if "chunk_date" in rows.columns:
+    tasks = max(2, task_count(spark))
+    if "chunk_date" in rows.columns and not rows.isEmpty():
         # Ranges keep a quiet day in one file and cut a busy one into many.
         by_day = rows.repartitionByRange(tasks, "chunk_date", F.xxhash64(*rows.columns))
-        by_day.withColumn("day", F.col("chunk_date")).write.partitionBy("day").parquet(staging.path)
-        parts = staging.find("day=*/part-*")
+        writer = by_day.withColumn("day", F.col("chunk_date")).write.partitionBy("day")
     else:
-        rows.repartition(tasks).write.parquet(staging.path)
-        parts = staging.find("part-*")
-    if not parts:
-        rows.limit(0).write.parquet(f"{staging.path}/empty")
-        parts = staging.find("empty/part-*")
+        writer = rows.repartition(tasks).write
+
+    # Spark chooses its own file names, so the files are written aside and then renamed.
+    staging = Folder(spark, f"{folder}/_staging-{uuid4().hex}")
+    staging.create_temporary()
+    writer.parquet(f"{staging.path}/parts")
+    parts = staging.find("parts/part-*") + staging.find("parts/day=*/part-*")
     for number, part in enumerate(parts):
         target.take(part, f"{prefix}{number:06d}.parquet")

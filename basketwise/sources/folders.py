@@ -18,10 +18,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """How many paths below this folder match a glob pattern."""
-        return len(self._fs.globStatus(self._at(pattern)) or [])
-
     def find(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern, sorted."""
         matches = self._fs.globStatus(self._at(pattern)) or []

@@ -1,6 +1,6 @@
 """The declared columns of the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,7 +89,7 @@ def check_columns(table: str, stored: Mapping[str, str], source: str) -> None:
 
 
 def read_declared(
-    spark: SparkSession, path: str, table: str, stored: Mapping[str, str] | None = None
+    spark: SparkSession, paths: Sequence[str], table: str, stored: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read Parquet files with a table's declared schema, parsing times ``stored`` as text."""
     texts = {
@@ -97,7 +97,7 @@ def read_declared(
         for name, kind in (stored or {}).items()
         if kind == "string" and COLUMNS[table].get(name) == "timestamp_ntz"
     }
-    rows = spark.read.schema(schema_of(table, **texts)).parquet(path)
+    rows = spark.read.schema(schema_of(table, **texts)).parquet(*paths)
     for name in texts:
         rows = rows.withColumn(name, parse_time(rows[name]))
     return rows

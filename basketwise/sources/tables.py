@@ -24,10 +24,10 @@ def find_table(
     if Folder(spark, data_dir).has(f"{table}.parquet"):
         path = f"{data_dir}/{table}.parquet"
         if not verify:
-            return read_declared(spark, path, table)
+            return read_declared(spark, [path], table)
         stored = dict(spark.read.parquet(path).dtypes)
         check_columns(table, stored, path)
-        return read_declared(spark, path, table, stored)
+        return read_declared(spark, [path], table, stored)
     chunks = read_chunks(spark, data_dir, table, namespace) if table in CHUNK_PREFIXES else None
     if chunks is None:
         log.warning("input table %s is missing from %s", table, data_dir)

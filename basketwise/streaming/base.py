@@ -1,6 +1,5 @@
 """What the streaming jobs share: the source, the checkpoint, and the replay of stored purchases."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -54,29 +53,35 @@ class PurchaseStream(ABC):
         """Backfill the job from a data folder's purchases, in about ``batches`` batches, and
         return its result. A replay that was stopped goes on with the rest.
 
-        A table of many files is followed where it lies. Any other is first copied, unchanged,
-        into files by span of chunk dates.
+        A table of many files is followed where it lies. Any other is copied, unchanged, into
+        spans of chunk dates that are then delivered to the job one by one, oldest first.
         """
-        chunks = f"{data_dir}/purchases.parquet"
-        files = Folder(self.spark, chunks).count("*.parquet")
-        if files < batches:
-            copy = Folder(self.spark, self._copy(data_dir, batches))
-            chunks, files = f"{copy.path}/span=*", copy.count("span=*/*.parquet")
-        if files:
-            self.catch_up(chunks, files_per_batch=math.ceil(files / batches))
+        table = Folder(self.spark, f"{data_dir}/purchases.parquet")
+        files = len(table.find("*.parquet"))
+        if files >= batches:
+            self.catch_up(table.path, files_per_batch=files // batches)
+            return self.result()
+
+        inbox = Folder(self.spark, f"{self.folder}/inbox")
+        if inbox.find("*"):
+            self.catch_up(f"{inbox.path}/*")
+        for span in self._undelivered_spans(data_dir, batches):
+            inbox.take(span, span.rpartition("=")[2])
+            self.catch_up(f"{inbox.path}/*")
         return self.result()
 
-    def _copy(self, data_dir: str, spans: int) -> str:
-        """The folder of the copy, whose spans hold about equal parts of the job's period."""
+    def _undelivered_spans(self, data_dir: str, spans: int) -> list[str]:
+        """The folders left of the copy. Each holds about an equal part of the job's period."""
         copy = f"{self.folder}/replay"
         if not versions(self.spark, copy):
             purchases = read_table(self.spark, data_dir, "purchases")
             day = F.unix_date("chunk_date")
             ends = F.percentile(day, [(number + 1) / spans for number in range(spans)])
             last_days = purchases.where(self.period.contains()).agg(ends).first()[0] or []
-            span = sum(((day > last).cast("int") for last in last_days[:-1]), F.lit(0))
+            span = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
             publish(purchases.withColumn("span", span), copy, partition_by=["span"])
-        return current_path(self.spark, copy)
+        waiting = Folder(self.spark, current_path(self.spark, copy)).find("span=*")
+        return sorted(waiting, key=lambda path: int(path.rpartition("=")[2]))
 
 
 def upserting(
