@@ -17,7 +17,7 @@ from basketwise.periods import ALL_TIME, Period
 def bought(purchases: DataFrame, period: Period) -> DataFrame:
     """The period's purchases that name both a customer and an item."""
     identified = F.col("customer_id").isNotNull() & F.col("item_id").isNotNull()
-    return purchases.where(period.contains() & identified)
+    return period.select(purchases).where(identified)
 
 
 def item_tallies(
@@ -25,7 +25,7 @@ def item_tallies(
 ) -> DataFrame:
     """Like :func:`customer_items`, but anonymous purchases stay, under a null customer."""
     return (
-        purchases.where(period.contains() & F.col("item_id").isNotNull())
+        period.select(purchases).where(F.col("item_id").isNotNull())
         .groupBy(*by, "customer_id", "item_id")
         .agg(
             F.count("*").alias("purchase_count"),

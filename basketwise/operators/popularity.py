@@ -12,7 +12,7 @@ from basketwise.settings import POPULAR_POOL_SIZE, TRENDING_PER_CATEGORY, WARM_P
 
 def item_sales(purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()) -> DataFrame:
     """Each item's ``purchase_count`` in the period, anonymous purchases included."""
-    sold = purchases.where(period.contains() & F.col("item_id").isNotNull())
+    sold = period.select(purchases).where(F.col("item_id").isNotNull())
     return sold.groupBy(*by, "item_id").agg(F.count("*").alias("purchase_count"))
 
 

@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.times import shop_time
 from basketwise.settings import HIST_END, RECENT_END
 
+# The partition column of a purchase table that is stored by month.
+MONTH_COLUMN = "created_month"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -27,6 +30,16 @@ class Period:
             inside &= time <= shop_time(self.until)
         return inside
 
+    def select(self, purchases: DataFrame) -> DataFrame:
+        """The period's purchases. Of a table stored by month, only its months are read."""
+        if MONTH_COLUMN in purchases.columns:
+            month = F.col(MONTH_COLUMN)
+            if self.after is not None:
+                purchases = purchases.where(month >= self.after.date().replace(day=1))
+            if self.until is not None:
+                purchases = purchases.where(month <= self.until.date())
+        return purchases.where(self.contains())
+
 
 ALL_TIME = Period()
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.parallel import side_by_side
 from basketwise.functions.reports import union_all
+from basketwise.functions.times import month_start
 from basketwise.operators.quality import input_defects
 from basketwise.operators.splits import split_by_time, split_overlap
 from basketwise.operators.stores import DeliveryStore
-from basketwise.periods import CUTOFFS, Cutoffs
+from basketwise.periods import CUTOFFS, MONTH_COLUMN, Cutoffs
 from basketwise.sources.chunks import CHUNK_PREFIXES, read_chunks, write_chunks
 from basketwise.sources.tables import read_table
 from basketwise.sources.versions import new_version, publish
@@ -54,11 +55,28 @@ def purchase_time_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Store the dated purchases in one folder per split, so that each can be read alone."""
-    purchases = read_table(spark, data_dir, "purchases").drop("chunk_date")
+    purchases = read_table(spark, data_dir, "purchases").drop("chunk_date", MONTH_COLUMN)
     output = f"{output_folder(spark, output_dir)}/splits"
     return publish(split_by_time(purchases, cutoffs), output, partition_by=["split"])
 
 
+def purchase_month_layout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all purchases in one folder per month of purchase, and count each month's rows.
+
+    Spark cannot skip Parquet row groups by a time without a zone. Used as a data folder's
+    ``purchases.parquet``, this copy lets every job read only the months of its period.
+    """
+    purchases = read_table(spark, data_dir, "purchases")
+    by_month = purchases.withColumn(MONTH_COLUMN, month_start("created_date"))
+    path = f"{output_folder(spark, output_dir)}/purchases.parquet"
+    # Rebalancing gathers late rows into their month's files and splits the large months.
+    by_month.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(path)
+    stored = spark.read.schema(by_month.schema).parquet(path)
+    return stored.groupBy(MONTH_COLUMN).agg(F.count("*").alias("row_count"))
+
+
 def text_date_split(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
     """Split the feed whose times are text, leaving out the rows whose time cannot be read."""
     feed = read_table(spark, data_dir, "purchase_feed")

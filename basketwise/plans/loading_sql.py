@@ -42,6 +42,11 @@ SELECT customer_id, item_id, created_date, quantity, discount, {SPLIT} AS split
 FROM purchases WHERE {DATED}
 """
 
+MONTHLY_ROW_COUNTS = """
+SELECT date_trunc('month', created_date)::DATE AS created_month, count(*) AS row_count
+FROM purchases GROUP BY ALL
+"""
+
 TEXT_DATE_SPLIT = rf"""
 WITH parsed AS (
     SELECT customer_id, item_id, try_cast(created_date AS TIMESTAMP) AS created_date

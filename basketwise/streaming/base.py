@@ -57,7 +57,7 @@ class PurchaseStream(ABC):
         spans of chunk dates that are then delivered to the job one by one, oldest first.
         """
         table = Folder(self.spark, f"{data_dir}/purchases.parquet")
-        files = len(table.find("*.parquet"))
+        files = len(table.find("*.parquet") or table.find("*=*/*.parquet"))
         if files >= batches:
             self.catch_up(table.path, files_per_batch=files // batches)
             return self.result()
@@ -77,7 +77,7 @@ class PurchaseStream(ABC):
             purchases = read_table(self.spark, data_dir, "purchases")
             day = F.unix_date("chunk_date")
             ends = F.percentile(day, [(number + 1) / spans for number in range(spans)])
-            last_days = purchases.where(self.period.contains()).agg(ends).first()[0] or []
+            last_days = self.period.select(purchases).agg(ends).first()[0] or []
             span = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
             publish(purchases.withColumn("span", span), copy, partition_by=["span"])
         waiting = Folder(self.spark, current_path(self.spark, copy)).find("span=*")

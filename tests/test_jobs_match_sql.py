@@ -33,6 +33,7 @@ SQL = {
     loading.load_chunked_tables: loading_sql.TABLE_SUMMARIES,
     loading.input_validation_report: loading_sql.INPUT_VALIDATION_REPORT,
     loading.purchase_time_split: loading_sql.PURCHASE_TIME_SPLIT,
+    loading.purchase_month_layout: loading_sql.MONTHLY_ROW_COUNTS,
     loading.text_date_split: loading_sql.TEXT_DATE_SPLIT,
     loading.daily_chunk_merge: loading_sql.LATEST_DELIVERIES,
     loading.split_overlap_report: loading_sql.SPLIT_OVERLAP_REPORT,

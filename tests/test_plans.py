@@ -2,7 +2,20 @@
 
 import pytest
 
-from basketwise.plans import candidates, customers, evaluation, items, links, serving
+from basketwise.plans import (
+    candidates,
+    customers,
+    evaluation,
+    items,
+    links,
+    loading,
+    serving,
+    streams,
+    streams_sql,
+    training,
+    training_sql,
+)
+from tests.compare import assert_same_table, run_sql
 
 # With broadcasts off, Spark plans as it would if every table were large.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,3 +64,15 @@ def test_both_halves_of_the_transitions_share_one_shuffle(spark, awkward_shop, c
 def test_per_customer_steps_share_one_partitioning(spark, awkward_shop, capsys):
     plan = plan_of(customers.frequency_features(spark, awkward_shop), capsys)
     assert plan.count("Exchange hashpartitioning") == 2 and "description" not in plan
+
+
+def test_purchases_stored_by_month_are_read_by_month(spark, awkward_shop, tmp_path):
+    loading.purchase_month_layout(spark, awkward_shop, tmp_path)
+    streamed = streams.stream_purchase_split(spark, str(tmp_path))
+    assert_same_table(streamed.toArrow(), run_sql(streams_sql.SPLIT_CHUNK_COUNTS, awkward_shop))
+
+    # Made-up damage, which fails any job that opens September.
+    (september,) = tmp_path.glob("purchases.parquet/created_month=2024-09-01/part-*")
+    september.write_text("not Parquet")
+    labels = training.positive_labels(spark, str(tmp_path))
+    assert_same_table(labels.toArrow(), run_sql(training_sql.POSITIVE_LABELS, awkward_shop))
