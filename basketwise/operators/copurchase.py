@@ -14,7 +14,7 @@ avoid that without losing a count:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.functions.lists import or_empty
@@ -43,17 +43,19 @@ def largest_baskets(history: DataFrame, min_support: int, by: Sequence[str] = ()
 def count_pairs(
     history: DataFrame, set_aside: DataFrame, by: Sequence[str] = (), tile: int = TILE_ITEMS
 ) -> DataFrame:
-    """``item_a``, ``item_b`` and their shared ``buyers`` among the customers not set aside.
+    """The shared ``buyers`` of each two items among the customers not set aside. Items go by
+    the hashes of their ids, ``code_a`` and ``code_b``, which are far cheaper to count.
 
     If the history has a ``counted`` column, a customer adds nothing to a pair of two counted
     items. That gives the increase which their other items bring.
     """
     keys = [*by, "customer_id"]
     counted = F.col("counted") if "counted" in history.columns else F.lit(False)
-    fresh = F.collect_list(F.when(~counted, F.col("item_id")))
-    known = F.collect_list(F.when(counted, F.col("item_id")))
+    fresh = F.collect_list(F.when(~counted, F.xxhash64("item_id")))
+    known = F.collect_list(F.when(counted, F.xxhash64("item_id")))
     baskets = (
-        history.join(F.broadcast(set_aside.select(*keys)), keys, "left_anti")
+        history.join(F.broadcast(set_aside), keys, "left")
+        .where(F.col("bit").isNull())
         .groupBy(*keys)
         .agg(F.concat(fresh, known).alias("items"), F.size(fresh).alias("fresh"))
         .where((F.col("fresh") > 0) & (F.size("items") > 1))
@@ -77,8 +79,8 @@ def count_pairs(
         .select(*by, "item", F.explode(partners).alias("partner"))
         .groupBy(
             *by,
-            F.least("item", "partner").alias("item_a"),
-            F.greatest("item", "partner").alias("item_b"),
+            F.least("item", "partner").alias("code_a"),
+            F.greatest("item", "partner").alias("code_b"),
         )
         .agg(F.count("*").alias("buyers"))
     )
@@ -91,19 +93,26 @@ def complete_supports(
     min_support: int,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the customers set aside to ``counts``, and keep the pairs that reach ``min_support``."""
-    masks = (
-        history.join(F.broadcast(set_aside), [*by, "customer_id"])
+    """Add the customers set aside to ``counts``, and name the pairs that reach ``min_support``."""
+    unique = F.count("*").over(Window.partitionBy(*by, "code")) == 1
+    clash = F.raise_error(F.concat("item_id", F.lit(" has the same hash as another item id")))
+    items = (
+        history.join(F.broadcast(set_aside), [*by, "customer_id"], "left")
         .groupBy(*by, "item_id")
-        .agg(F.bit_or("bit").alias("mask"))
+        .agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+        .withColumn("code", F.xxhash64("item_id"))
+        .withColumn("mask", F.when(unique, F.col("mask")).otherwise(clash))
+    )
+    for side in "ab":
+        names = {"code": f"code_{side}", "item_id": f"item_{side}", "mask": f"mask_{side}"}
+        counts = counts.join(items.withColumnsRenamed(names), [*by, f"code_{side}"])
+    support = F.col("buyers") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    return counts.where(support >= min_support).select(
+        *by,
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        support.alias("support"),
     )
-    for side in ("item_a", "item_b"):
-        side_masks = masks.withColumnsRenamed({"item_id": side, "mask": f"{side}_mask"})
-        counts = counts.join(side_masks, [*by, side], "left")
-    shared = F.bit_count(F.col("item_a_mask").bitwiseAND(F.col("item_b_mask")))
-    support = F.col("buyers") + F.coalesce(shared, F.lit(0))
-    supports = counts.select(*by, "item_a", "item_b", support.alias("support"))
-    return supports.where(F.col("support") >= min_support)
 
 
 def pair_supports(

@@ -94,7 +94,7 @@ class LinkStore:
     _SCHEMAS = {
         "history": "customer_id bigint, item_id string",
         "set_aside": "customer_id bigint, bit bigint",
-        "counts": "item_a string, item_b string, buyers bigint",
+        "counts": "code_a bigint, code_b bigint, buyers bigint",
         "links": "item_id_source string, rank int, item_id_rec string, support bigint",
     }
 
@@ -152,7 +152,7 @@ class LinkStore:
         )
         increase = copurchase.count_pairs(baskets, self._read("set_aside", earlier[0]))
         counts = self._read("counts", earlier[-1]).unionByName(increase)
-        summed = counts.groupBy("item_a", "item_b").agg(F.sum("buyers").alias("buyers"))
+        summed = counts.groupBy("code_a", "code_b").agg(F.sum("buyers").alias("buyers"))
         self._write("counts", path, summed)
 
     def _read(self, table: str, *paths: str) -> DataFrame:

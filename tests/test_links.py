@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketwise.operators import copurchase, graph
 from basketwise.operators.stores import LinkStore
@@ -41,10 +42,16 @@ def test_the_largest_baskets_are_never_expanded(spark):
     everything = [str(number) for number in range(3000)]
     history = history_of(spark, {1: everything, 2: everything, 3: ["5", "6"]})
     set_aside = copurchase.largest_baskets(history, 3)
-    assert rows(copurchase.count_pairs(history, set_aside)) == [("5", "6", 1)]
+    assert rows(copurchase.count_pairs(history, set_aside), "buyers") == [(1,)]
     assert rows(copurchase.pair_supports(history, 3)) == [("5", "6", 3)]
 
 
+def test_items_are_never_merged_by_their_hash(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    with pytest.raises(Exception, match="same hash as another item id"):
+        rows(copurchase.pair_supports(history_of(spark, {1: ["a", "b"]}), min_support=1))
+
+
 def test_link_store_equals_a_rebuild_despite_overlaps_and_a_stop(spark, tmp_path, monkeypatch):
     baskets = random_baskets(30)
     lines = [purchase(c, item, "2024-12-01") for c in baskets for item in sorted(baskets[c])]
