@@ -38,7 +38,8 @@ class PurchaseStream(ABC):
 
     def start(self, chunks: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Follow the Parquet files at ``chunks``, a folder or glob, from the checkpoint on."""
-        reader = self.spark.readStream.schema(schema_of("purchases"))
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(schema_of("purchases")).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(chunks))
