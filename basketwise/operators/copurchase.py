@@ -40,29 +40,25 @@ def largest_baskets(history: DataFrame, min_support: int, by: Sequence[str] = ()
     return largest.select(*by, "customer_id", F.expr("shiftleft(1L, rank - 1)").alias("bit"))
 
 
-def count_pairs(
-    history: DataFrame, set_aside: DataFrame, by: Sequence[str] = (), tile: int = TILE_ITEMS
-) -> DataFrame:
-    """The shared ``buyers`` of each two items among the customers not set aside. Items go by
-    the hashes of their ids, ``code_a`` and ``code_b``, which are far cheaper to count.
+def basket_tiles(history: DataFrame, by: Sequence[str] = (), tile: int = TILE_ITEMS) -> DataFrame:
+    """Cut each customer's item pairs into tiles, with items given as hashes of their ids.
 
-    If the history has a ``counted`` column, a customer adds nothing to a pair of two counted
-    items. That gives the increase which their other items bring.
+    A tile pairs each item of ``left`` with all of ``right`` or, where it lies on the diagonal,
+    with the items after it in ``diagonal``. If the history has a ``counted`` column, pairs of two
+    counted items are left out, which gives the increase that the other items bring.
     """
-    keys = [*by, "customer_id"]
     counted = F.col("counted") if "counted" in history.columns else F.lit(False)
-    fresh = F.collect_list(F.when(~counted, F.xxhash64("item_id")))
-    known = F.collect_list(F.when(counted, F.xxhash64("item_id")))
-    baskets = (
-        history.join(F.broadcast(set_aside), keys, "left")
-        .where(F.col("bit").isNull())
-        .groupBy(*keys)
-        .agg(F.concat(fresh, known).alias("items"), F.size(fresh).alias("fresh"))
-        .where((F.col("fresh") > 0) & (F.size("items") > 1))
+    # Sorted, so that a retried task cuts the same tiles as the attempt it replaces.
+    fresh, known = (
+        F.sort_array(F.collect_list(F.when(part, F.xxhash64("item_id"))))
+        for part in (~counted, counted)
     )
     row, column = F.col("row"), F.col("column")
-    tiles = (
-        baskets.withColumn("row", F.explode(F.sequence(F.lit(1), "fresh", F.lit(tile))))
+    return (
+        history.groupBy(*by, "customer_id")
+        .agg(F.concat(fresh, known).alias("items"), F.size(fresh).alias("fresh"))
+        .where((F.col("fresh") > 0) & (F.size("items") > 1))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "fresh", F.lit(tile))))
         .withColumn("column", F.explode(F.sequence(row, F.size("items"), F.lit(tile))))
         .select(
             *by,
@@ -72,6 +68,15 @@ def count_pairs(
             F.when(row == column, F.slice("items", column, tile)).alias("diagonal"),
         )
     )
+
+
+def count_pairs(
+    history: DataFrame, set_aside: DataFrame, by: Sequence[str] = (), tile: int = TILE_ITEMS
+) -> DataFrame:
+    """The shared ``buyers`` of each two items among the customers not set aside. Items go by
+    the hashes of their ids, ``code_a`` and ``code_b``, which are far cheaper to count."""
+    marked = history.join(F.broadcast(set_aside), [*by, "customer_id"], "left")
+    tiles = basket_tiles(marked.where(F.col("bit").isNull()), by, tile)
     partners = F.coalesce("right", F.slice("diagonal", F.col("position") + 2, tile))
     return (
         spread(tiles, "tile_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.lists import computed_now, in_rank_order, spaced
 from basketwise.functions.ranking import top_per_group
 from basketwise.sources.versions import new_version
+from basketwise.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,15 @@ def publish_submission(records: DataFrame, output: str) -> DataFrame:
     return written
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of submission files as ``csv_text``, with a ``line_no`` that rises through
+    the files in name order. It may skip numbers."""
+    position = ["_metadata.file_path", "_metadata.file_block_start", "in_block"]
+    lines = spark.read.text(path).withColumn("in_block", F.monotonically_increasing_id())
+    line_no = (F.monotonically_increasing_id() + 1).alias("line_no")
+    return materialize(lines.orderBy(position).select(line_no, F.col("value").alias("csv_text")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``customer_id`` and ``prediction`` to lines of unknown quality; null if rejected."""
     text = F.col("csv_text")

@@ -9,25 +9,38 @@ from pyspark.sql import functions as F
 from basketwise.sources.chunks import CHUNK_PREFIXES, read_chunks
 from basketwise.sources.folders import Folder
 from basketwise.sources.schemas import check_columns, read_declared
+from basketwise.sources.submission import read_lines
+from basketwise.sources.warm_lists import read_list_files
 
 log = logging.getLogger(__name__)
 
+# Tables that may also be given as the text files they describe: the extension and the reader.
+_TEXT_FORMS = {
+    "prior_rec_files": ("json", read_list_files),
+    "prior_submission": ("csv", read_lines),
+}
+
 
 def find_table(
     spark: SparkSession, data_dir: str, table: str, verify: bool = False, namespace: str = ""
 ) -> DataFrame | None:
-    """Read ``<table>.parquet``, or else the table's chunk files; warn and return None if absent.
+    """Read ``<table>.parquet``, or else its text or chunk files; warn and return None if absent.
 
     With ``verify``, the stored columns and types are first compared with the declared ones, as
     those of chunk files always are. ``namespace`` is text that precedes the chunks' prefix.
     """
-    if Folder(spark, data_dir).has(f"{table}.parquet"):
+    folder = Folder(spark, data_dir)
+    if folder.has(f"{table}.parquet"):
         path = f"{data_dir}/{table}.parquet"
         if not verify:
             return read_declared(spark, [path], table)
         stored = dict(spark.read.parquet(path).dtypes)
         check_columns(table, stored, path)
         return read_declared(spark, [path], table, stored)
+    if table in _TEXT_FORMS:
+        extension, read = _TEXT_FORMS[table]
+        if folder.has(f"{table}.{extension}"):
+            return read(spark, f"{data_dir}/{table}.{extension}")
     chunks = read_chunks(spark, data_dir, table, namespace) if table in CHUNK_PREFIXES else None
     if chunks is None:
         log.warning("input table %s is missing from %s", table, data_dir)
@@ -49,8 +62,3 @@ def file_stamp(*tables: DataFrame) -> int:
     paths = [unquote(uri) for table in tables for uri in table.inputFiles()]
     files = tables[0].sparkSession.read.format("binaryFile").load(paths)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")

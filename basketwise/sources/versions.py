@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.functions.parallel import side_by_side
 from basketwise.sources.folders import Folder
-from basketwise.sources.tables import empty_table
+from basketwise.sources.schemas import empty_table
 
 _MARKER = "_PUBLISHED"
 _MARKED_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<label>\w+)-\w+)/{_MARKER}")

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketwise.operators.splits import split_name
 from basketwise.periods import CUTOFFS, Cutoffs
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import schema_of
-from basketwise.sources.tables import empty_table
+from basketwise.sources.schemas import empty_table, schema_of
 from basketwise.streaming.base import PurchaseStream
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketwise.operators.splits import split_by_time
+from basketwise.plans import imports
 from basketwise.sources import submission, warm_lists
 from basketwise.sources.chunks import read_chunks, write_chunks
 from basketwise.sources.schemas import SchemaMismatch
@@ -147,6 +148,20 @@ def test_submission_lines(spark, caplog):
     assert "skipping 10 rejected submission lines, the first at line 7" in caplog.text
 
 
+def test_lists_and_submissions_may_be_plain_files(session_with, tmp_path):
+    spark = session_with({"spark.sql.files.maxPartitionBytes": "300"})
+    (tmp_path / "prior_rec_files.json").write_text('{"1": [\n"007"]}')
+    assert rows(imports.warm_lists_import(spark, str(tmp_path))) == [(1, 1, "007")]
+
+    lines = [f"{number % 2},item{number}" for number in range(150)]
+    (tmp_path / "prior_submission.csv").mkdir()
+    for name, part in (("a.csv", lines[:10]), ("b.csv", lines[10:])):
+        (tmp_path / "prior_submission.csv" / name).write_text("\n".join(part))
+    assert [text for _, text in rows(read_table(spark, str(tmp_path), "prior_submission"))] == lines
+    imported = imports.submission_import(spark, str(tmp_path))
+    assert lists(imported) == {0: ["item148"], 1: ["item149"]}
+
+
 def test_odd_item_ids_survive_a_submission(spark, tmp_path):
     ids = ["007", "1e5", "a,b", 'q"t', '"', "back\\", "\ttab\t", "l\nf", "c\r\nr\r", "#", "null"]
     written = {n: [item] for n, item in enumerate(ids)} | {5_000_000_000_001: ids}

@@ -46,6 +46,15 @@ def test_the_largest_baskets_are_never_expanded(spark):
     assert rows(copurchase.pair_supports(history, 3)) == [("5", "6", 3)]
 
 
+def test_tiles_do_not_depend_on_the_order_of_rows(spark):
+    items = [str(number) for number in range(10)]
+    forwards, backwards = (
+        rows(copurchase.basket_tiles(history_of(spark, {1: order}), tile=3))
+        for order in (items, items[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 10
+
+
 def test_items_are_never_merged_by_their_hash(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", F.length)
     with pytest.raises(Exception, match="same hash as another item id"):
