@@ -33,12 +33,12 @@ def boost(cells: np.ndarray, ones: np.ndarray, zeros: np.ndarray, settings) -> I
         chance = 1 / (1 + np.exp(-margin))
         slope = np.bincount(member, drawn * chance - drawn_ones)
         curvature = np.bincount(member, drawn * chance * (1 - chance))
-        reached, (column, cut, left, step, gain) = _grow(merged, slope, curvature, settings)
+        reached, (row, cut, left, step, gain) = _grow(merged.T.copy(), slope, curvature, settings)
         margin += step[reached][member]
         leaf = left < 0
         yield {
             "tree_id": tree_id,
-            "split_feature": np.where(leaf, 0, chosen[column] + 1),
+            "split_feature": np.where(leaf, 0, chosen[row] + 1),
             "split_value": np.where(leaf, 0.0, values.take(cut + 1, mode="clip")),
             "left_child": left,
             "right_child": np.where(leaf, -1, left + 1),
@@ -48,34 +48,41 @@ def boost(cells: np.ndarray, ones: np.ndarray, zeros: np.ndarray, settings) -> I
 
 
 def _grow(codes: np.ndarray, slope: np.ndarray, curvature: np.ndarray, settings):
-    """Grow one tree level by level. Return the leaf that each cell reaches, and for each node
-    the column and last code that go left, its left child or -1, its step and its gain."""
-    reached = np.zeros(len(codes), dtype=np.intp)
-    cell = np.arange(len(codes))
-    columns, bins = codes.shape[1], codes.max() + 1
-    slots = codes + bins * np.arange(columns)
+    """Grow one tree level by level from ``codes``, one row per feature. Return the leaf that each
+    cell reaches, and each node's split row, last code to go left, left child, step and gain."""
+    reached = np.zeros(len(slope), dtype=np.intp)
+    cell, node = np.arange(len(slope)), reached.copy()
     levels, first, width = [], 0, 1
     while width:
-        node = reached[cell] - first
-        index = (slots[cell] + (node * columns * bins)[:, None]).ravel()
-        g, h = (
-            np.bincount(index, weights[cell].repeat(columns), width * columns * bins)
-            .reshape(width, columns, bins)
-            .cumsum(axis=2)
-            for weights in (slope, curvature)
-        )
-        rest_g, rest_h = g[..., -1:] - g, h[..., -1:] - h
-        fit = g * g / (h + settings.l2_penalty) + rest_g * rest_g / (rest_h + settings.l2_penalty)
-        allowed = np.minimum(h, rest_h) >= settings.min_child_weight
-        gains = ((fit - fit[..., -1:]) * allowed).reshape(width, -1)
-        gain, (column, cut) = gains.max(axis=1), np.divmod(gains.argmax(axis=1), bins)
-        splits = (gain > 1e-6) & (len(levels) < settings.max_depth)
+        g, h = slope[cell], curvature[cell]
+        row, cut, gain = np.zeros(width, np.intp), np.zeros(width, np.intp), np.zeros(width)
+        if len(levels) < settings.max_depth:
+            row, cut, gain = _best_splits(codes.take(cell, axis=1), node, width, g, h, settings)
+        splits = gain > 1e-6
         left = np.where(splits, first + width + 2 * (splits.cumsum() - 1), -1)
-        step = -settings.learning_rate * g[:, 0, -1] / (h[:, 0, -1] + settings.l2_penalty)
-        levels.append((column, cut, left, step, gain))
+        step = -np.bincount(node, g, width) / (np.bincount(node, h, width) + settings.l2_penalty)
+        levels.append((row, cut, left, settings.learning_rate * step, gain))
 
         moving = splits[node]
         cell, node = cell[moving], node[moving]
-        reached[cell] = left[node] + (codes[cell, column[node]] > cut[node])
+        reached[cell] = left[node] + (codes[row[node], cell] > cut[node])
         first, width = first + width, 2 * np.count_nonzero(splits)
+        node = reached[cell] - first
     return reached, [np.concatenate(part) for part in zip(*levels, strict=True)]
+
+
+def _best_splits(codes, node, width, slope, curvature, settings):
+    """For each of a level's nodes, the best row of ``codes``, last code to go left, and gain."""
+    rows, bins = len(codes), codes.max() + 1
+    slots = (codes + bins * (rows * node + np.arange(rows)[:, None])).ravel()
+    g, h = (
+        np.bincount(slots, np.concatenate([weights] * rows), width * rows * bins)
+        .reshape(width, rows, bins)
+        .cumsum(axis=2)
+        for weights in (slope, curvature)
+    )
+    rest_g, rest_h = g[..., -1:] - g, h[..., -1:] - h
+    fit = g * g / (h + settings.l2_penalty) + rest_g * rest_g / (rest_h + settings.l2_penalty)
+    allowed = np.minimum(h, rest_h) >= settings.min_child_weight
+    gains = ((fit - fit[..., -1:]) * allowed).reshape(width, -1)
+    return *np.divmod(gains.argmax(axis=1), bins), gains.max(axis=1)
