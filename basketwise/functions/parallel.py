@@ -10,11 +10,16 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from basketwise.session import is_local
+
 
 def task_count(spark: SparkSession) -> int:
-    """The shuffle partitions that the session asks for, or else one per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """The shuffle partitions that the session asks for. If it leaves them open: one per core,
+    but on a cluster, whose executors may be yet to come, no fewer than Spark's default."""
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(key, None):
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(key)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and adapting to one that the caller started."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULTS_LOCK = Lock()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -15,11 +19,27 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         # A full run compiles far more than the hundred code fragments that Spark keeps by default.
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.codegen.useIdInClassName": "false",
-        # Stream state grows with the customers, so it belongs on disk and not on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.appName("basketwise").config(map=defaults | (conf or {}))
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open."""
+    with _DEFAULTS_LOCK:
+        open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

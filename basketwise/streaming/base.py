@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketwise.functions.parallel import task_count
 from basketwise.periods import ALL_TIME, Period
+from basketwise.session import is_local, unless_set
 from basketwise.sources.folders import Folder
 from basketwise.sources.schemas import schema_of
 from basketwise.sources.stored_tables import KeyedTable
@@ -16,6 +18,14 @@ from basketwise.sources.versions import current_path, publish, versions
 
 REPLAY_BATCHES = 3
 
+# State grows with the customers, so on a cluster it belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class PurchaseStream(ABC):
     """A job that consumes purchase chunks and keeps its tables and checkpoint in ``folder``.
@@ -44,7 +54,9 @@ class PurchaseStream(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(chunks))
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        defaults = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with unless_set(self.spark, defaults if is_local(self.spark) else defaults | STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, chunks: str, files_per_batch: int | None = None) -> None:
         """Process the chunks that have arrived since the last run, then stop."""

@@ -12,6 +12,7 @@ from basketwise.plans import customers_sql, links, links_sql, streams, streams_s
 from basketwise.sources.stored_tables import KeyedTable
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize
+from basketwise.streaming.base import STATE_ON_DISK
 from basketwise.streaming.customers import HistoryStream, ProfileStream, SuggestionStream
 from basketwise.streaming.ingest import SplitStream
 from basketwise.streaming.items import PopularityStream, WeeklyBestSellerStream
@@ -50,7 +51,8 @@ def deliver(stream, inbox, lines):
 
 
 @pytest.mark.parametrize("kind", SQL)
-def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_shop, tmp_path, kind):
+def test_a_stored_but_uncommitted_batch_counts_once(session_with, awkward_shop, tmp_path, kind):
+    spark = session_with(STATE_ON_DISK)
     lines = awkward_tables()["purchases"]
     random.Random(10).shuffle(lines)
     stream = open_stream(kind, spark, awkward_shop, str(tmp_path))
@@ -62,6 +64,13 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_sh
     assert_same_table(stream.result().toArrow(), run_sql(SQL[kind], awkward_shop))
 
 
+def test_a_cluster_keeps_state_on_disk_and_its_session_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketwise.streaming.base.is_local", lambda _: False)
+    deliver(HistoryStream(spark, str(tmp_path)), tmp_path / "in", [purchase(1, "a", "2024-12-02")])
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
 def test_late_rows_withdraw_the_transitions_that_they_break(spark, tmp_path):
     stream = TransitionStream(spark, str(tmp_path), ALL_TIME)
     early = {"a": "01 10:00", "c": "01 10:02", "d": "01 10:04", "f": "09 10:00"}
