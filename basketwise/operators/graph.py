@@ -31,21 +31,14 @@ def _is_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def link_clusters(links: DataFrame) -> DataFrame:
-    """Each source item's ``cluster_id`` and ``cluster_size`` under chains of mutual links.
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that can reach a lower id, with the least such id as its ``neighbour``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until every item
-    points at its cluster's least id. Passes grow with the logarithm of a chain's length.
+    ``edges`` are distinct and point from the higher ``node`` to the lower ``neighbour``. The
+    large-star and small-star steps of Kiveris et al. (2014) alternate until nothing but stars is
+    left. Passes grow with the logarithm of a chain's length.
     """
-    edges = materialize(
-        links.groupBy(
-            F.greatest("item_id_source", "item_id_rec").alias("node"),
-            F.least("item_id_source", "item_id_rec").alias("neighbour"),
-        )
-        .count()
-        .where(F.col("count") == 2)
-        .drop("count")
-    )
+    edges = materialize(edges)
     both_ways = F.array(_edge("node", "neighbour"), _edge("neighbour", "node"))
     onto_least = F.array(_edge("node", "least"), _edge("neighbour", "least"))
     while not _is_stars(edges):
@@ -55,8 +48,22 @@ def link_clusters(links: DataFrame) -> DataFrame:
             .select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour"))
         )
         small_star = _with_least(large_star).select(F.inline(onto_least))
-        edges = materialize(small_star.where(F.col("node") != F.col("neighbour")).distinct())
+        proper = small_star.where(F.col("node") != F.col("neighbour"))
+        edges = materialize(proper.distinct(), replacing=[edges])
+    return edges
+
 
+def link_clusters(links: DataFrame) -> DataFrame:
+    """Each source item's ``cluster_id`` and ``cluster_size`` under chains of mutual links."""
+    edges = least_reachable(
+        links.groupBy(
+            F.greatest("item_id_source", "item_id_rec").alias("node"),
+            F.least("item_id_source", "item_id_rec").alias("neighbour"),
+        )
+        .count()
+        .where(F.col("count") == 2)
+        .drop("count")
+    )
     members = (
         links.select(F.col("item_id_source").alias("node"))
         .distinct()
@@ -112,11 +119,11 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     summary = [F.min("excess"), F.max("excess"), F.avg("excess"), F.sum("score")]
     arrival = F.col("target").alias("node")
 
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    scores = stored = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(_STEPS_PER_PASS):
             scores = edges.join(scores.hint("shuffle_hash"), "node").groupBy(arrival).agg(*step)
-        scores = materialize(scores)
+        scores = stored = materialize(scores, replacing=[stored])
         least, most, mean, mass = scores.agg(*summary).first()
         if mass is None or most <= least * (1 + tolerance):
             share = F.col("score") / (mass or 1.0)

@@ -15,6 +15,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, with its file system."""
+        return self._fs.makeQualified(self._at()).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -35,9 +40,17 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(source), self._at(name)):
             raise OSError(f"could not move {source} to {self.path}/{name}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and drop it when the application ends."""
+    def create(self) -> None:
+        """Create this folder, which must be new."""
         if self.has(""):
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._at())
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and drop it when the application ends."""
+        self.create()
         self._fs.deleteOnExit(self._at())
+
+    def discard_scratch(self) -> None:
+        """Drop this folder, which must be a scratch table that this run wrote."""
+        self._fs.delete(self._at(), True)

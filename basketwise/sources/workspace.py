@@ -1,14 +1,19 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.session import is_local
 from basketwise.sources.folders import Folder
 
+# Where the tables are that this run wrote as scratch. Only these can be released.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -18,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketwise-"))
+    own = Folder(spark, f"{tempfile.gettempdir()}/basketwise-{uuid4().hex}")
+    own.create_temporary()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -41,13 +48,27 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table and continue from there.
 
     A written table survives the loss of any executor, holds no memory, and tells Spark its
     real size, so it is broadcast only if it is under the session's broadcast threshold.
+    The scratch tables that it is ``replacing`` are released once it is complete.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    release(*replacing)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing reads any more.
+
+    Any other DataFrame, also one derived from such a table, is left alone.
+    """
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            Folder(table.sparkSession, path).discard_scratch()
