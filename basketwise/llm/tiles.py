@@ -1,0 +1,58 @@
+"""Comparing the rows of a bucket in pieces of bounded size, however crowded the bucket is."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from basketwise.functions.parallel import spread
+from basketwise.sources.workspace import materialize
+
+_TILE = ("bucket", "left_strip", "right_strip")
+
+
+def compare_in_tiles(
+    rows: DataFrame,
+    compare: Callable[[pa.RecordBatch, pa.RecordBatch], dict],
+    schema: pa.Schema,
+    strip_rows: int,
+) -> DataFrame:
+    """Show every left row of a ``bucket`` every right row of it exactly once.
+
+    ``rows`` have a ``bucket``, an ``id`` and the flag ``is_left``, and are read twice. Each side
+    of a bucket is hashed into strips of about ``strip_rows``, and each pair of strips is one call
+    of ``compare``, which returns the columns of ``schema``. No row is made per pair compared.
+    """
+    is_left = F.col("is_left")
+    crowded = materialize(
+        rows.groupBy("bucket")
+        .agg(
+            F.ceil(F.count_if(is_left) / strip_rows).alias("left_strips"),
+            F.ceil(F.count_if(~is_left) / strip_rows).alias("right_strips"),
+        )
+        .where(F.col("left_strips") * F.col("right_strips") > 1)
+    )
+    lefts, rights = (F.coalesce(name, F.lit(1)) for name in ("left_strips", "right_strips"))
+    own = F.pmod(F.xxhash64("id"), F.when(is_left, lefts).otherwise(rights))
+    others = F.sequence(F.lit(0), F.when(is_left, rights).otherwise(lefts) - 1)
+    tiled = (
+        rows.join(crowded, "bucket", "left")
+        .withColumn("other_strip", F.explode(others))
+        .select(
+            *rows.columns,
+            F.when(is_left, own).otherwise(F.col("other_strip")).alias("left_strip"),
+            F.when(is_left, F.col("other_strip")).otherwise(own).alias("right_strip"),
+        )
+    )
+
+    def run(tile: pa.Table) -> pa.Table:
+        (batch,) = tile.combine_chunks().to_batches()
+        left, right = batch.filter(batch["is_left"]), batch.filter(pc.invert(batch["is_left"]))
+        if not left.num_rows or not right.num_rows:
+            return schema.empty_table()
+        return pa.table(compare(left, right), schema)
+
+    return spread(tiled, *_TILE).groupBy(*_TILE).applyInArrow(run, from_arrow_schema(schema))
