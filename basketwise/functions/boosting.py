@@ -1,4 +1,4 @@
-"""Growing boosted trees on a histogram of label counts. Runs inside a task.
+"""Growing boosted trees on the label counts of distinct feature values. Runs inside a task.
 
 A tree is a dict of equally long node lists with the root at position 0. ``split_feature`` counts
 from 1 and is 0 at a leaf; a value strictly below ``split_value`` goes to ``left_child``.
@@ -13,7 +13,7 @@ import numpy as np
 def boost(cells: np.ndarray, ones: np.ndarray, zeros: np.ndarray, settings) -> Iterator[dict]:
     """Newton boosting under logistic loss (Friedman, Hastie and Tibshirani, 2000).
 
-    ``cells`` holds one row of feature values per histogram cell, ``ones`` and ``zeros`` its
+    ``cells`` holds the distinct rows of feature values, ``ones`` and ``zeros`` their
     label counts. A binomial draw from those counts is the same as sampling the examples.
     """
     random = np.random.default_rng(settings.seed)
@@ -72,17 +72,26 @@ def _grow(codes: np.ndarray, slope: np.ndarray, curvature: np.ndarray, settings)
 
 
 def _best_splits(codes, node, width, slope, curvature, settings):
-    """For each of a level's nodes, the best row of ``codes``, last code to go left, and gain."""
-    rows, bins = len(codes), codes.max() + 1
-    slots = (codes + bins * (rows * node + np.arange(rows)[:, None])).ravel()
-    g, h = (
-        np.bincount(slots, np.concatenate([weights] * rows), width * rows * bins)
-        .reshape(width, rows, bins)
-        .cumsum(axis=2)
-        for weights in (slope, curvature)
-    )
-    rest_g, rest_h = g[..., -1:] - g, h[..., -1:] - h
+    """For each of a level's nodes, the best row of ``codes``, last code to go left, and gain.
+
+    Every value that occurs in a node is tried. A *lane* is one node's values of one feature.
+    """
+    rows, values = len(codes), codes.max() + 1
+    slots = codes + values * (rows * node + np.arange(rows)[:, None])
+    slots, slot_of = np.unique(slots.ravel(), return_inverse=True)
+    lane = slots // values
+    first = lane.searchsorted(np.arange(width * rows + 1))
+
+    def either_side(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.append(0.0, np.bincount(slot_of, np.tile(weights, rows)).cumsum())
+        before = running[first]
+        return running[1:] - before[lane], before[lane + 1] - running[1:]
+
+    (g, rest_g), (h, rest_h) = either_side(slope), either_side(curvature)
     fit = g * g / (h + settings.l2_penalty) + rest_g * rest_g / (rest_h + settings.l2_penalty)
-    allowed = np.minimum(h, rest_h) >= settings.min_child_weight
-    gains = ((fit - fit[..., -1:]) * allowed).reshape(width, -1)
-    return *np.divmod(gains.argmax(axis=1), bins), gains.max(axis=1)
+    gains = (fit - fit[first[1:] - 1][lane]) * (np.minimum(h, rest_h) >= settings.min_child_weight)
+    node_starts = first[::rows]
+    best_gain = np.maximum.reduceat(gains, node_starts[:-1])
+    winners = np.flatnonzero(gains == best_gain.repeat(np.diff(node_starts)))
+    best = slots[winners[winners.searchsorted(node_starts[:-1])]]
+    return best // values % rows, best % values, best_gain

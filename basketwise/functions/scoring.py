@@ -15,7 +15,8 @@ class Forest:
     """A model's trees in flat arrays.
 
     The thresholds cut the feature space into a grid, and the model is constant on each of its
-    cells. If there are at most ``max_cells``, scoring is one lookup; otherwise rows walk the trees.
+    cells. Trees that use the same features share a grid over just those. If no grid has more than
+    ``max_cells``, scoring is one lookup in each; otherwise rows walk the trees.
     """
 
     def __init__(self, trees: pa.Table, features: int, max_cells: int = MAX_GRID_CELLS):
@@ -29,15 +30,29 @@ class Forest:
         self.left = nodes("left_child") + self.roots.repeat(sizes)
         self.right = nodes("right_child") + self.roots.repeat(sizes)
         self.value = nodes("leaf_value")
-        self.cuts = [np.unique(self.threshold[self.feature == f]) for f in range(features)]
-        fits = math.prod(len(cuts) + 1 for cuts in self.cuts) <= max_cells
-        self.grid = _chance(self._margin_grid()) if fits else None
+        self.unit = 2.0 ** (math.frexp(np.abs(self.value[self.feature < 0]).sum() + 1)[1] - 62)
+        used = np.zeros(len(sizes), np.int64)
+        np.bitwise_or.at(used, np.arange(len(sizes)).repeat(sizes), 1 << self.feature + 1)
+
+        def cuts_of(trees: np.ndarray) -> list[np.ndarray]:
+            own = trees.repeat(sizes)
+            return [np.unique(self.threshold[own & (self.feature == f)]) for f in range(features)]
+
+        self.grids = None
+        for groups in ([used > 0], [used == mask for mask in np.unique(used)]):
+            layouts = [(self.roots[trees], cuts_of(trees)) for trees in groups]
+            if all(math.prod(len(c) + 1 for c in cuts) <= max_cells for _, cuts in layouts):
+                self.grids = [(cuts, self._margin_grid(roots, cuts)) for roots, cuts in layouts]
+                break
 
     def probabilities(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """The model's probability for each row, given one array of values per feature."""
-        if self.grid is not None:
-            cells = zip(self.cuts, values, strict=True)
-            return self.grid[tuple(cuts.searchsorted(v, side="right") for cuts, v in cells)]
+        if self.grids:
+            margins = sum(
+                grid[tuple(c.searchsorted(v, side="right") for c, v in zip(cuts, values))]
+                for cuts, grid in self.grids
+            )
+            return _chance(margins * self.unit)
         rows, position = np.unique(np.column_stack(values), axis=0, return_inverse=True)
         return _chance(self._walk(rows))[position]
 
@@ -52,24 +67,22 @@ class Forest:
             margins += self.value[node]
         return margins
 
-    def _margin_grid(self) -> np.ndarray:
+    def _margin_grid(self, node: np.ndarray, all_cuts: list[np.ndarray]) -> np.ndarray:
         """Each leaf covers a box of cells. Marking its corners and summing along the axes fills
         it; in fixed point that is exact, so cells with the same leaves tie."""
-        shape = np.array([len(cuts) + 1 for cuts in self.cuts])
-        unit = 2.0 ** (math.frexp(np.abs(self.value[self.feature < 0]).sum() + 1)[1] - 62)
+        shape = np.array([len(cuts) + 1 for cuts in all_cuts])
         corners = np.zeros(shape + 1, dtype=np.int64)
-        node = self.roots
         low = np.zeros((len(node), len(shape)), dtype=np.intp)
         high = low + shape
         while len(node):
             leaf = self.feature[node] < 0
-            units = np.rint(self.value[node[leaf]] / unit).astype(np.int64)
+            units = np.rint(self.value[node[leaf]] / self.unit).astype(np.int64)
             for corner in product((0, 1), repeat=len(shape)):
                 at = np.where(corner, high[leaf], low[leaf])
                 np.add.at(corners, tuple(at.T), (-1) ** sum(corner) * units)
             node, low, high = node[~leaf], low[~leaf], high[~leaf]
             on_axis = self.feature[node, None] == np.arange(len(shape))
-            edges = [cuts.searchsorted(self.threshold[node]) + 1 for cuts in self.cuts]
+            edges = [cuts.searchsorted(self.threshold[node]) + 1 for cuts in all_cuts]
             edge = np.column_stack(edges).clip(low, high)
             low, high = (
                 np.concatenate([low, np.where(on_axis, edge, low)]),
@@ -78,7 +91,7 @@ class Forest:
             node = np.concatenate([self.left[node], self.right[node]])
         for axis in range(len(shape)):
             corners = corners.cumsum(axis=axis)
-        return corners * unit
+        return corners
 
 
 def _chance(margin: np.ndarray) -> np.ndarray:

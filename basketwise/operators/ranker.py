@@ -3,11 +3,12 @@
 A model is a table with one row per tree, so it is saved and loaded like any other table and
 models fitted elsewhere can be used as they are.
 
-Trees on three binned counts see the examples only through the label counts of each bin
-combination. Spark builds that histogram in one pass over the examples; it has at most 64 ** 3
-cells however many there are, and all boosting works on it instead of rereading them.
+Trees see the examples only through the label counts of each distinct triple of feature values.
+Spark tallies those exactly, in one pass, and all boosting works on the tally. It cannot have more
+rows than ``Boosting.max_examples``, and in practice has far fewer.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict
 from types import SimpleNamespace
@@ -25,6 +26,9 @@ from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.operators.features import with_features
 from basketwise.settings import ATTRIBUTES, FEATURES, Boosting
 from basketwise.sources.schemas import COLUMNS, schema_of
+from basketwise.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 ship_with_tasks(boosting, scoring)
 
@@ -34,47 +38,49 @@ MAX_TREES = 20_000
 MAX_SHARED_ITEMS = 500_000
 
 _CUSTOMERS_PER_STEP = 500
-_EXACT_BINS = 32
-_WIDE_BINS = 32
-_BIN_GROWTH = 1.25
-
-
-def _bin_start(count: Column) -> Column:
-    """The least count in this count's bin. Small counts have a bin each; later bins widen."""
-    wide_bin = F.least(F.floor(F.log(_BIN_GROWTH, count / _EXACT_BINS)), F.lit(_WIDE_BINS - 1))
-    start = F.ceil(_EXACT_BINS * F.pow(F.lit(_BIN_GROWTH), wide_bin))
-    return F.when(count < _EXACT_BINS, F.floor(count)).otherwise(start).cast("double")
 
 
 def tally_examples(examples: DataFrame) -> DataFrame:
-    """Examples with equal features and label as one row, with their number as ``weight``."""
-    return examples.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
+    """Examples with equal features and label as one stored row, with their number as ``weight``."""
+    return materialize(examples.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")))
 
 
-def label_histogram(training: DataFrame) -> DataFrame:
-    """The labels' ``ones`` and ``zeros`` per combination of bins; examples may be tallied."""
-    weight = F.col("weight") if "weight" in training.columns else F.lit(1)
-    bins = [_bin_start(F.greatest(F.col(name), F.lit(0))).alias(name) for name in FEATURES]
-    return training.groupBy(*bins).agg(
-        total(weight, F.col("label") == 1).alias("ones"),
-        total(weight, F.col("label") == 0).alias("zeros"),
+def _label_counts(tally: DataFrame, max_examples: int) -> DataFrame:
+    """The labels' ``ones`` and ``zeros`` per triple, thinned evenly to about ``max_examples``."""
+    weight, examples = F.col("weight"), tally.agg(total("weight")).first()[0]
+    if examples > max_examples:
+        log.warning("fitting on a sample of %d of the %d examples", max_examples, examples)
+        chance = F.shiftrightunsigned(F.xxhash64(*FEATURES, "label"), 11) / 2.0**53
+        weight = F.floor(weight * (max_examples / examples) + chance)
+    return (
+        tally.fillna(0.0, list(FEATURES))
+        .where(weight > 0)
+        .groupBy(*FEATURES)
+        .agg(
+            total(weight, F.col("label") == 1).alias("ones"),
+            total(weight, F.col("label") == 0).alias("zeros"),
+        )
     )
 
 
 def fit_rankers(training: DataFrame, choices: Sequence[Boosting]) -> DataFrame:
-    """Fit one model per choice of settings, each in its own task, numbered by ``model_no``."""
+    """Fit one model per choice of settings, each in its own task, numbered by ``model_no``.
+
+    The examples may be tallied already. All models see the same ones, up to the least bound.
+    """
+    tally = training if "weight" in training.columns else tally_examples(training)
     settings = [SimpleNamespace(**asdict(choice)) for choice in choices]
     features = list(FEATURES)
 
-    def fit(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, label_counts: pd.DataFrame) -> pd.DataFrame:
         # A fixed cell order and seed give a retried task the same model.
-        cells = histogram.sort_values(features)
+        cells = label_counts.sort_values(features)
         counts = cells["ones"].to_numpy(), cells["zeros"].to_numpy()
         grown = boosting.boost(cells[features].to_numpy(), *counts, settings[key[0]])
         return pd.DataFrame(grown).assign(model_no=key[0])
 
     return (
-        label_histogram(training)
+        _label_counts(tally, min(choice.max_examples for choice in choices))
         .withColumn("model_no", F.explode(F.lit(list(range(len(choices))))))
         .repartitionById(len(choices), "model_no")
         .groupBy("model_no")

@@ -11,6 +11,8 @@ AS_OF = datetime(2025, 1, 1)
 # Item-to-item tables.
 MIN_SUPPORT = 3
 LINKS_PER_ITEM = 12
+TRIED_SUPPORTS = (2, 3, 5, 10)
+TRIED_LINK_COUNTS = (6, 12, 24)
 SUCCESSORS_PER_ITEM = 50
 SIMILAR_PER_ITEM = 30
 
@@ -53,7 +55,10 @@ ATTRIBUTES = tuple(FEATURE_ATTRIBUTES.values())
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the ranker's trees are grown."""
+    """How the ranker's trees are grown.
+
+    The fit uses all examples up to ``max_examples``, and beyond that a sample of that many.
+    """
 
     trees: int = 500
     learning_rate: float = 0.05
@@ -63,6 +68,17 @@ class Boosting:
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
     seed: int = 0
+    max_examples: int = 10_000_000
+
+
+@dataclass(frozen=True)
+class ListSettings:
+    """For a full run: the length of warm lists, the negative examples, and which links count."""
+
+    k: int = TOP_K
+    negatives_per_customer: int = NEGATIVES_PER_CUSTOMER
+    min_support: int = MIN_SUPPORT
+    links_per_item: int = LINKS_PER_ITEM
 
 
 @dataclass(frozen=True)

@@ -60,6 +60,30 @@ def test_forest_agrees_with_walking_each_tree(max_cells):
     assert forest.probabilities(np.array(triples).T) == pytest.approx(expected, rel=1e-12)
 
 
+def test_trees_on_two_features_each_get_grids_of_their_own(known_shares):
+    trees = list(boost(*known_shares[0], Boosting(trees=20)))
+    forest, triples = Forest(pa.Table.from_pylist(trees), 3, max_cells=16), known_shares[0][0]
+    assert len(forest.grids) > 1
+    expected = [walked_probability(trees, triple) for triple in triples]
+    assert forest.probabilities(triples.T) == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize(("bought", "passed_over"), [(33, 38), (40_000, 40_001)])
+def test_close_counts_of_any_size_are_told_apart(spark, bought, passed_over):
+    lines = [(*[float(bought)] * 3, 1), (*[float(passed_over)] * 3, 0)] * 200
+    examples = spark.createDataFrame(lines, EXAMPLE_SCHEMA)
+    scored = examples.withColumn("chance", Ranker(fit_ranker(examples)).probability()).toPandas()
+    assert log_loss(scored, scored.chance) <= halfway_loss(scored)
+
+
+def test_the_bound_on_examples_thins_them_evenly_and_says_so(spark, caplog):
+    tally = [(0.0, 0.0, 0.0, 1, 10**11), (0.0, 0.0, 0.0, 0, 3 * 10**11), (1.0, 1.0, 1.0, 1, 10**11)]
+    examples = spark.createDataFrame(tally, f"{EXAMPLE_SCHEMA}, weight bigint")
+    forest = Forest(fit_ranker(examples, Boosting(max_examples=50_000)).toArrow(), 3)
+    assert forest.probabilities(np.array([[0, 1]] * 3)) == pytest.approx([0.25, 1], abs=0.01)
+    assert "sample of 50000 of the 500000000000 examples" in caplog.text
+
+
 def test_one_stump_has_the_textbook_leaves_and_gain():
     cells, ones, zeros = np.array([[0.0, 1, 1], [3.0, 1, 1]]), np.array([2, 18]), np.array([18, 2])
     whole = Boosting(trees=1, learning_rate=0.5, row_sampling=1.0, feature_sampling=1.0)
