@@ -1,9 +1,9 @@
 """Collaborative filtering with latent factors, learnt from purchase counts by MLlib's ALS."""
 
 import math
-from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ ship_with_tasks(products)
 
 CUSTOMERS_PER_BLOCK = 50_000
 ITEMS_PER_BLOCK = 50_000
+BUYERS_PER_PART = 1_000_000
 
 
 class Vectors(NamedTuple):
@@ -33,11 +34,55 @@ def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
-def _numbered(history: DataFrame, key: str, blocks: int) -> DataFrame:
+def _numbered(history: DataFrame, blocks: int, key: str, *parts: str) -> DataFrame:
     """Give each id the 32-bit number that ALS needs. Blocks count independently and interleave."""
-    ids = history.select(key).distinct().withColumn("block", _block(key, blocks))
-    position = F.row_number().over(Window.partitionBy("block").orderBy(key)).cast("bigint")
-    return materialize(ids.select(key, (position * blocks + F.col("block")).alias(f"{key}_no")))
+    ids = history.select(key, *parts).distinct()
+    # The parts of one item go to successive blocks.
+    ids = ids.withColumn("block", sum(map(F.col, parts), _block(key, blocks)) % blocks)
+    position = F.row_number().over(Window.partitionBy("block").orderBy(key, *parts)).cast("bigint")
+    number = position * blocks + F.col("block")
+    return materialize(ids.select(key, *parts, number.alias(f"{key}_no")))
+
+
+def split_best_sellers(history: DataFrame, buyers_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The history with each item's buyers dealt into numbered ``part``s, and the items that have
+    several. ALS keeps all ratings of one id in one task, so each part gets an id of its own."""
+    parts = F.ceil(F.count("*") / buyers_per_part).alias("parts")
+    split = materialize(history.groupBy("item_id").agg(parts).where(F.col("parts") > 1))
+    part = F.coalesce(F.pmod(F.hash("customer_id"), F.col("parts")), F.lit(0)).alias("part")
+    return history.join(split, "item_id", "left").select(*history.columns, part), split
+
+
+def _solved_items(
+    ratings: DataFrame, customers: DataFrame, confidence: float, penalty: float
+) -> DataFrame:
+    """The item step of implicit ALS, with each item's normal equations summed before the shuffle."""
+    vector, extra = F.col("vector").cast("array<double>"), confidence * F.col("purchase_count")
+
+    def scaled(factor: Column) -> Column:
+        return F.transform(vector, lambda value: value * factor)
+
+    def outer(factor: Column) -> Column:
+        return F.flatten(F.transform(vector, lambda value: scaled(value * factor)))
+
+    def summed(rows: DataFrame, terms: Column, *keys: str) -> DataFrame:
+        sums = rows.select(*keys, F.posexplode(terms)).groupBy(*keys, "pos").sum("col")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("sum"))))
+        return sums.groupBy(*keys).agg(in_order["sum"].alias("sums"))
+
+    (gram,) = summed(customers, outer(F.lit(1.0))).first()
+    rank = math.isqrt(len(gram))
+
+    @F.arrow_udf("array<float>")
+    def solve(sums: pa.Array) -> pa.Array:
+        buyers, right, left = np.hsplit(np.array(sums.to_pylist()), [1, 1 + rank])
+        matrices = (left + gram).reshape(-1, rank, rank) + penalty * buyers[:, None] * np.eye(rank)
+        solved = np.linalg.solve(matrices, right[:, :, None])[:, :, 0]
+        return pa.array(solved.tolist(), pa.list_(pa.float32()))
+
+    terms = F.concat(F.lit([1.0]), scaled(1 + extra), outer(extra))
+    equations = summed(ratings.join(customers, "customer_id"), terms, "item_id")
+    return equations.select("item_id", solve("sums").alias("vector"))
 
 
 def learn_vectors(
@@ -47,14 +92,23 @@ def learn_vectors(
     confidence: float = 4.0,
     penalty: float = 0.1,
     seed: int = 0,
+    buyers_per_part: int = BUYERS_PER_PART,
 ) -> Vectors:
-    """Factorise the history with ``purchase_count`` as implicit feedback."""
+    """Factorise the history with ``purchase_count`` as implicit feedback.
+
+    An item with more than ``buyers_per_part`` buyers takes part as several, and its one vector is
+    solved from all its ratings at the end.
+    """
     if history.isEmpty():
         vector = F.array().cast("array<float>").alias("vector")
         return Vectors(history.select("customer_id", vector), history.select("item_id", vector))
     blocks = task_count(history.sparkSession)
-    numberings = [partial(_numbered, history, key, blocks) for key in ("customer_id", "item_id")]
-    customers, items = side_by_side(history.sparkSession, *numberings)
+    ratings, split = split_best_sellers(history, buyers_per_part)
+    customers, items = side_by_side(
+        history.sparkSession,
+        lambda: _numbered(history, blocks, "customer_id"),
+        lambda: _numbered(ratings, blocks, "item_id", "part"),
+    )
     model = ALS(
         userCol="customer_id_no",
         itemCol="item_id_no",
@@ -67,15 +121,17 @@ def learn_vectors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(history.join(customers, "customer_id").join(items, "item_id"))
+    ).fit(ratings.join(customers, "customer_id").join(items, ["item_id", "part"]))
 
     def named(factors: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
         return numbers.join(factors.toDF(f"{key}_no", "vector"), f"{key}_no").select(key, "vector")
 
-    return Vectors(
-        named(model.userFactors, customers, "customer_id"),
-        named(model.itemFactors, items, "item_id"),
-    )
+    tastes = named(model.userFactors, customers, "customer_id")
+    traits = named(model.itemFactors, items, "item_id")
+    if split.isEmpty():
+        return Vectors(tastes, traits)
+    solved = _solved_items(history.join(split, "item_id", "left_semi"), tastes, confidence, penalty)
+    return Vectors(tastes, traits.join(split, "item_id", "left_anti").unionByName(solved))
 
 
 def best_unbought(

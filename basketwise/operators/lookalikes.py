@@ -1,70 +1,71 @@
 """Customers who bought nearly the same items, found without comparing everyone with everyone.
 
-A *signature* is a set of two to four of a customer's items. Among the customers who share one,
-those with the fewest items dilute it least and so make the best neighbours. Everyone is compared
-with those few *leaders* only, and has a bounded number of signatures. The work is thus linear in
-the number of customers, even if a third of them share a signature.
-
-A short basket uses all of its signatures. A longer one is put in many hash orders and uses the
-first items of each, as in an LSH forest (Bawa, Condie and Ganesan, 2005), so that similar
-baskets tend to pick the same ones.
+A *signature* is a set of a customer's items, and customers are compared where they share one.
+Signatures start as single items. One that too many customers share is not compared but split:
+each of them moves on to the signatures with one further item of theirs. That leaves behind only
+the neighbours who share nothing more, and the best of those are the *leaders*, the members with
+the fewest items, whom every member therefore meets first.
+
+A long basket moves on with only some of its items, the first in a hash order that the signature
+chooses (as in Chosen Path; Christiani and Pagh, 2017), so that similar baskets pick the same ones.
 """
 
-import json
-from functools import reduce
-from itertools import combinations
+import sys
+from functools import partial
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import computed_now
-from basketwise.functions.parallel import spread
+from basketwise.functions.parallel import ship_with_tasks, spread
 from basketwise.functions.ranking import top_per_group
+from basketwise.functions.reports import union_all
+from basketwise.functions.tiles import compare_in_tiles
 from basketwise.sources.workspace import materialize
 
-# Per signature length, the largest basket that uses all its signatures (120 at most).
-_SHORT_BASKET = {2: 16, 3: 10, 4: 8}
-_LOW_HALF = (1 << 32) - 1
-
-
-def _signature(items: str, positions: list[Column | int]) -> Column:
-    """A hash of the items at the positions, whatever their order. A null position adds nothing."""
-    codes = [F.get(items, position).bitwiseAND(_LOW_HALF) for position in positions]
-    hashes = [F.when(code.isNotNull(), F.xxhash64(code)).otherwise(0) for code in codes]
-    return reduce(lambda left, right: left.bitwiseXOR(right), hashes)
-
-
-def _all_signatures(members: DataFrame) -> DataFrame:
-    by_size = [
-        [
-            positions
-            for length, largest in _SHORT_BASKET.items()
-            if size <= largest
-            for positions in combinations(range(size), length)
-        ]
-        for size in range(max(_SHORT_BASKET.values()) + 1)
-    ]
-    choices = F.from_json(F.lit(json.dumps(by_size)), "array<array<array<int>>>")
-    positions = [F.get("positions", index) for index in range(max(_SHORT_BASKET))]
-    return members.withColumn("positions", F.explode(F.get(choices, "size"))).select(
-        "customer_id", "size", _signature("items", positions).alias("signature")
-    )
+ship_with_tasks(sys.modules[__name__])
+
+CROWD = 2048
+
+# Crowds that still share this many items are compared tile by tile, so that nobody is left out.
+_LONGEST_SIGNATURE = 3
+_NEIGHBOURS = pa.schema(
+    {"customer_id": pa.int64(), "neighbour_id": pa.int64(), "similarity": pa.float64()}
+)
+
+
+def _closest(limit: int, least: float, left: pa.RecordBatch, right: pa.RecordBatch) -> dict:
+    """For each left basket, up to ``limit`` right ones whose similarity is at least ``least``."""
+    theirs = right["items"].flatten().dictionary_encode()
+    holders = np.zeros((len(theirs.dictionary) + 1, len(right)), np.uint8)
+    holders[theirs.indices, pc.list_parent_indices(right["items"])] = 1
+    ours = pc.index_in(left["items"].flatten(), theirs.dictionary).fill_null(-1).to_numpy()
+    baskets = np.split(ours, left["size"].to_numpy().cumsum()[:-1])
+    ids, sizes, found = right["id"].to_numpy(), right["size"].to_numpy(), []
+    for customer, basket in zip(left["id"].to_pylist(), baskets):
+        shared = holders[basket].sum(axis=0, dtype=np.int32)
+        similarity = shared / (sizes + len(basket) - shared)
+        close = np.flatnonzero((similarity >= least) & (ids != customer))
+        best = close[np.lexsort((ids[close], -similarity[close]))[:limit]]
+        found.append((np.full(len(best), customer), ids[best], similarity[best]))
+    return dict(zip(_NEIGHBOURS.names, map(np.concatenate, zip(*found))))
+
 
+def _extended(members: DataFrame, branches: int) -> DataFrame:
+    """The members under each signature that is one item longer, hashed into its ``bucket``."""
 
-def _sampled_signatures(members: DataFrame, orders: int) -> DataFrame:
-    def shuffled(item: Column) -> Column:
-        return F.shiftleft(F.xxhash64(item, "order"), 32).bitwiseOR(item.bitwiseAND(_LOW_HALF))
+    def turn(item: Column) -> Column:
+        return F.struct(F.xxhash64("signature", item).alias("turn"), item.alias("item"))
 
-    leading = [
-        F.when(F.col("size") > largest, _signature("shuffled", list(range(length))))
-        for length, largest in _SHORT_BASKET.items()
-    ]
+    further = F.sort_array(F.transform(F.array_except("items", "signature"), turn))["item"]
     return (
-        members.where(F.col("size") > min(_SHORT_BASKET.values()))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumn("shuffled", computed_now(F.sort_array(F.transform("items", shuffled))))
-        .select("customer_id", "size", F.explode(F.array(*leading)).alias("signature"))
-        .dropna()
+        spread(members, "id")
+        .withColumn("added", F.explode(F.slice(further, 1, branches)))
+        .withColumn("signature", F.sort_array(F.array_append("signature", F.col("added"))))
+        .select("id", "items", "size", "signature", F.xxhash64("signature").alias("bucket"))
         .distinct()
     )
 
@@ -74,58 +75,41 @@ def similar_customers(
     neighbours: int = 5,
     min_items: int = 5,
     min_similarity: float = 0.2,
-    orders: int = 64,
+    recall: float = 0.95,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Up to ``neighbours`` look-alikes per customer, with their true Jaccard ``similarity``.
 
-    A neighbour can be missed; more hash ``orders`` miss fewer. Neighbours share two items or
-    more, as the default limits imply anyway.
+    However many customers there are, a neighbour at ``min_similarity``, or one as good, is found
+    with at least the chance ``recall``. A signature is split beyond ``crowd`` members.
     """
-    members = materialize(
-        history.groupBy("customer_id")
-        .agg(F.collect_list(F.xxhash64("item_id")).alias("items"))
+    # At each split a pair parts only if none of its first items in hash order is a shared one.
+    branches = ceil(log((1 - recall) / _LONGEST_SIGNATURE) / log(1 - min(min_similarity, 0.5)))
+    everyone = materialize(
+        history.groupBy(F.col("customer_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(F.xxhash64("item_id"))).alias("items"))
         .withColumn("size", F.size("items"))
         .where(F.col("size") >= min_items)
     )
-    scattered = spread(members, "customer_id")
-    signatures = materialize(
-        _all_signatures(scattered).unionByName(_sampled_signatures(scattered, orders))
-    )
-    # Ties are drawn per signature, so that no customer leads everywhere.
-    fewest_first = ["size", F.xxhash64("signature", "customer_id")]
-    # Stored, so that Spark can split a crowded signature's side of the join.
-    leaders = materialize(
-        top_per_group(signatures, ["signature"], fewest_first, neighbours + 1)
-        .withColumn("company", F.count("*").over(Window.partitionBy("signature")))
-        .where(F.col("company") > 1)
-        .select("signature", F.col("customer_id").alias("leader"))
-    )
-    pairs = (
-        signatures.join(leaders, "signature")
-        .where(F.col("customer_id") != F.col("leader"))
-        .select(
-            F.least("customer_id", "leader").alias("customer_id_a"),
-            F.greatest("customer_id", "leader").alias("customer_id_b"),
-        )
-        .distinct()
-    )
-    for side in "ab":
-        described = members.toDF(*[f"{column}_{side}" for column in members.columns])
-        pairs = pairs.join(described, f"customer_id_{side}")
-
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    both_ways = [
-        F.struct(
-            F.col(f"customer_id_{own}").alias("customer_id"),
-            F.col(f"customer_id_{other}").alias("neighbour_id"),
-        )
-        for own, other in ("ab", "ba")
-    ]
-    close = (
-        pairs.withColumn("shared", computed_now(shared))
-        .where(similarity >= min_similarity)
-        .select(F.inline(F.array(*both_ways)), similarity.alias("similarity"))
-    )
+    # Of customers with the very same basket, a few are neighbours enough for anyone.
+    members = materialize(top_per_group(everyone, ["items"], ["id"], neighbours + 1))
+    twins = everyone.join(members.select("items", F.col("id").alias("twin")), "items")
+    found = [twins.where("id <> twin").select("id", "twin", F.lit(1.0)).toDF(*_NEIGHBOURS.names)]
+
+    members = members.withColumn("signature", F.array().cast("array<bigint>"))
+    for length in range(1, _LONGEST_SIGNATURE + 1):
+        signed = materialize(_extended(members, branches))
+        splits = (F.col("count") > crowd) & F.lit(length < _LONGEST_SIGNATURE)
+        crowded = materialize(signed.groupBy("bucket").count().where(splits))
+        members = signed.join(crowded, "bucket", "left_semi")
+        leaders = top_per_group(members, ["bucket"], ["size", "id"], neighbours + 1).drop("rank")
+        right = signed.join(crowded, "bucket", "left_anti").unionByName(leaders)
+        sides = [rows.withColumn("is_left", F.lit(rows is signed)) for rows in (signed, right)]
+        compare = partial(_closest, neighbours, min_similarity)
+        found.append(compare_in_tiles(union_all(sides).drop("signature"), compare, _NEIGHBOURS, crowd))
+        if crowded.isEmpty():
+            break
+
+    pairs = spread(union_all(found), "customer_id").distinct()
     closest_first = [F.desc("similarity"), "neighbour_id"]
-    return top_per_group(close, ["customer_id"], closest_first, neighbours).drop("rank")
+    return top_per_group(pairs, ["customer_id"], closest_first, neighbours).drop("rank")

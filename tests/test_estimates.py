@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketwise.operators import estimates, factors
@@ -110,18 +111,45 @@ def test_lookalikes_of_a_shop(spark, medium_shop):
     check_lookalikes(found, item_sets(pairs(AFTER_HIST), medium_shop))
 
 
-def test_lookalikes_among_copies_and_long_baskets(spark):
+@pytest.mark.parametrize("crowd", [20, 2048])
+def test_lookalikes_among_copies_and_long_baskets(spark, crowd):
     rng = random.Random(8)
     items = [str(number) for number in range(3000)]
     baskets = {n: set(items[:6]) for n in range(150)}
     for n in range(150, 440):
         baskets[n] = {*items[:2], *rng.sample(items[:40], rng.randint(1, 9))}
     baskets |= {n: set(rng.sample(items, 1500)) for n in range(440, 446)}
-    found = rows(similar_customers(history_of(spark, baskets)))
+    found = rows(similar_customers(history_of(spark, baskets), crowd=crowd))
     check_lookalikes(found, baskets)
     assert {customer for customer, *_ in found} >= {*range(150), *range(440, 446)}
 
 
+@pytest.mark.parametrize(("customers", "crowd"), [(20_000, 2048), (4000, 100)])
+def test_lookalikes_keep_their_recall_in_a_crowd_of_random_baskets(spark, customers, crowd):
+    rng = random.Random(1)
+    baskets = np.array([rng.sample(range(400), 20) for _ in range(customers)])
+    owners = np.arange(customers).repeat(20)
+    history = pa.table({"customer_id": owners, "item_id": baskets.ravel().astype(str)})
+    found = rows(similar_customers(spark.createDataFrame(history), crowd=crowd), "similarity")
+    holders = np.zeros((400, customers), np.uint8)
+    holders[baskets.ravel(), owners] = 1
+    overlaps = (holders[basket].sum(axis=0, dtype=np.uint8) for basket in baskets)
+    best = np.concatenate([np.sort(shared[shared >= 7])[-6:-1] for shared in overlaps])
+    assert sum(similarity for (similarity,) in found) >= 0.95 * (best / (40 - best)).sum() > 0
+
+
+def test_a_best_seller_is_dealt_into_parts_and_solved_from_all_its_ratings(spark):
+    history = history_of(spark, {n: ["hot", f"a{n % 20}", f"b{n % 30}"] for n in range(600)})
+    ratings, split = factors.split_best_sellers(history, buyers_per_part=50)
+    assert rows(split) == [("hot", 12)]
+    assert max(count for *_, count in rows(ratings.groupBy("item_id", "part").count())) < 100
+
+    vectors = factors.learn_vectors(history, rank=4, iterations=2, buyers_per_part=50)
+    tastes, traits = np.array([v for _, v in rows(vectors.customers)]), rows(vectors.items)
+    exact = np.linalg.solve(5 * tastes.T @ tastes + 0.1 * 600 * np.eye(4), 5 * tastes.sum(axis=0))
+    assert len(traits) == 51 and dict(traits)["hot"] == pytest.approx(exact, abs=1e-5)
+
+
 @pytest.mark.parametrize("items_per_block", [7, 1000])
 def test_blocked_product_equals_the_full_one(spark, items_per_block):
     rng = np.random.default_rng(9)
