@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from types import ModuleType
@@ -41,7 +42,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
     """Submit independent steps at once and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
 
 

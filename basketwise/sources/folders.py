@@ -1,7 +1,11 @@
 """The few folder operations the library needs, on any file system that Spark can reach."""
 
+from pyarrow import BufferReader, parquet
 from pyspark.sql import SparkSession
 
+# A Parquet file ends in its footer, the footer's length and a mark of four bytes each.
+_PARQUET_TAIL = 8
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -15,6 +19,9 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._at(pattern)) or []
+
     @property
     def uri(self) -> str:
         """The folder's absolute address, with its file system."""
@@ -25,8 +32,31 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern, sorted."""
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return sorted(match.getPath().toString() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many paths match, without fetching them."""
+        return len(self._matches(pattern))
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._at())
+
+    def parquet_footer(self) -> parquet.FileMetaData | None:
+        """The footer of this file, or of the first data file below this folder if there is one."""
+        entry = self._fs.getFileStatus(self._at())
+        while entry.isDirectory():
+            inner = self._fs.globStatus(self._hadoop_path(entry.getPath(), "[!_.]*"))
+            if not inner:
+                return None
+            entry = inner[0]
+        stream = self._fs.open(entry.getPath())
+        try:
+            stream.seek(entry.getLen() - _PARQUET_TAIL)
+            length = int.from_bytes(stream.readNBytes(4), "little") + _PARQUET_TAIL
+            stream.seek(max(entry.getLen() - length, 0))
+            return parquet.read_metadata(BufferReader(stream.readAllBytes()))
+        finally:
+            stream.close()
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -52,5 +82,5 @@ class Folder:
         self._fs.deleteOnExit(self._at())
 
     def discard_scratch(self) -> None:
-        """Drop this folder, which must be a scratch table that this run wrote."""
+        """Drop this folder, which must be working space that this run made."""
         self._fs.delete(self._at(), True)

@@ -1,7 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -13,6 +15,7 @@ from basketwise.sources.folders import Folder
 
 # Where the tables are that this run wrote as scratch. Only these can be released.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +47,35 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused shared path whose content lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused shared path whose content lasts until its scope, or the application, ends."""
+    return f"{_SCOPE.get() or _scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop all scratch tables that are written within the block when it ends."""
+    own = Folder(spark, scratch_path(spark))
+    own.create()
+    outer = _SCOPE.set(own.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        own.discard_scratch()
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and drop the scratch tables that it took to get there."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
 
 
 def materialize(rows: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
@@ -55,12 +85,8 @@ def materialize(rows: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFra
     real size, so it is broadcast only if it is under the session's broadcast threshold.
     The scratch tables that it is ``replacing`` are released once it is complete.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
+    stored = _written(rows, scratch_path(rows.sparkSession))
     release(*replacing)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _SCRATCH_TABLES[stored] = path
     return stored
 
 

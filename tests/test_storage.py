@@ -2,16 +2,18 @@
 
 from datetime import date, datetime
 from itertools import permutations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from basketwise.functions.parallel import side_by_side
 from basketwise.operators.stores import DeliveryStore, ListStore
 from basketwise.periods import Cutoffs
 from basketwise.plans.loading import purchase_time_split
 from basketwise.sources.stored_tables import KeyedTable
 from basketwise.sources.versions import current_path, new_version, publish, read_published
-from basketwise.sources.workspace import materialize, shared_folder
+from basketwise.sources.workspace import keep_only_result, materialize, release, shared_folder
 from tests.compare import rows
 from tests.shops import frame, purchase, write_shop
 
@@ -45,6 +47,23 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_only_scratch_tables_of_this_run_are_ever_released(spark, tmp_path):
+    def exists(table):
+        return all(Path(uri.removeprefix("file:")).exists() for uri in table.inputFiles())
+
+    outer, published, inner = materialize(spark.range(1)), publish(spark.range(1), str(tmp_path)), []
+
+    def steps():
+        inner.extend(side_by_side(spark, lambda: materialize(outer)))
+        return inner[0]
+
+    result = keep_only_result(spark, steps)
+    release(published, outer.select("id"))
+    assert list(map(exists, (outer, published, result, *inner))) == [True, True, True, False]
+    release(outer)
+    assert not exists(outer) and result.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
