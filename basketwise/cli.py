@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from basketwise import plans
 from basketwise.session import build_session
+from basketwise.sources.tables import DataFolder
 from basketwise.sources.versions import publish
 
 _PARSERS = {
@@ -23,6 +24,7 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
+_FOLDER_OPTIONS = dataclasses.fields(DataFolder)[1:]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,6 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", help="folder for the result and all that the job stores")
+        for field in _FOLDER_OPTIONS:
+            _add_option(command, field.name, field.type, field.default)
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.default):
                 for field in dataclasses.fields(setting.default):
@@ -94,7 +98,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketwise").setLevel(logging.INFO)
     job = jobs()[options.job]
-    result = job(build_session(), options.data, **_arguments(job, vars(options)))
+    data = DataFolder(options.data, *(getattr(options, field.name) for field in _FOLDER_OPTIONS))
+    result = job(build_session(), data, **_arguments(job, vars(options)))
     if options.output is not None:
         result = publish(result, f"{options.output}/results/{options.job}")
     result.show(truncate=60)

@@ -24,6 +24,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
 
 
+def from_nanoseconds(count: Column) -> Column:
+    """The time that many nanoseconds after 1970 began, cut down to microseconds."""
+    microseconds = F.floor(count.cast("decimal(19, 0)") / 1000).cast("bigint")
+    return F.timestamp_add("MICROSECOND", microseconds, shop_time(datetime(1970, 1, 1)))
+
+
 def month_start(column: str) -> Column:
     """The first day of the time's calendar month."""
     return F.trunc(F.col(column).cast("date"), "month")

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from basketwise import settings
 from basketwise.functions.ranking import top_overall, top_per_group
 from basketwise.functions.reports import union_all
-from basketwise.operators.popularity import item_sales, top_sellers
+from basketwise.operators.popularity import summed_sales, top_sellers
 from basketwise.periods import Period
 
 RULES = ("promoted", "new_arrival", "high_margin")
 
 
-def rule_lists(
-    purchases: DataFrame, catalog: DataFrame, period: Period, as_of: datetime = settings.AS_OF
-) -> DataFrame:
-    """A ranked list per ``rule_name``: the items most often discounted in the period, the latest
-    launches that are still new at ``as_of``, and the items with the highest gross profit."""
+def rule_lists(tallies: DataFrame, catalog: DataFrame, as_of: datetime = settings.AS_OF) -> DataFrame:
+    """A ranked list per ``rule_name``: the items most often ``discounted`` in the tallies, the
+    latest launches that are still new at ``as_of``, and those with the highest gross profit."""
     still_new = Period(after=as_of - timedelta(days=settings.NEW_ARRIVAL_DAYS))
     launches = catalog.where(still_new.contains())
-    discounted = item_sales(purchases.where(F.col("discount") > 0), period)
+    promoted = tallies.where(F.col("discounted") > 0)
+    discounted = summed_sales(promoted.withColumn("purchase_count", F.col("discounted")))
     lists = (
         top_sellers(discounted, settings.PROMOTED_ITEMS),
         top_overall(launches, [F.desc("created_date")], settings.NEW_ARRIVALS),

@@ -6,10 +6,10 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwise.functions.lists import or_empty, shared_list
+from basketwise.functions.lists import or_empty, shared_list, stacked
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import report_rows, total, union_all, with_precision
 from basketwise.operators.copurchase import (
@@ -23,9 +23,15 @@ from basketwise.operators.popularity import item_sales
 from basketwise.operators.selector import STRATEGIES
 from basketwise.operators.splits import split_name
 from basketwise.periods import ALL_TIME, Cutoffs
-from basketwise.settings import TOP_K
+from basketwise.settings import FEATURES, TOP_K
 from basketwise.sources.workspace import materialize
 
+_PAIR = ["customer_id", "item_id"]
+
+
+def _truth_pairs(targets: DataFrame, *columns: str) -> DataFrame:
+    return targets.select("customer_id", F.explode("truth").alias("item_id"), *columns)
+
 
 def compare_sources(
     targets: DataFrame, personal: Mapping[str, DataFrame], shared: Mapping[str, DataFrame]
@@ -63,7 +69,7 @@ def recall_by_budget(
 ) -> DataFrame:
     """Per ``budget`` of the selector's offers, how much of the targets' truth they contain."""
     wanted = (
-        targets.select("customer_id", F.explode("truth").alias("item_id"))
+        _truth_pairs(targets)
         .join(items, "item_id", "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("truth_pairs"), F.collect_list("place").alias("wanted"))
@@ -140,8 +146,7 @@ def sweep_link_settings(
             *[rank.alias(f"rank_at_{least}") for least, rank in best_ranks.items()],
         )
         .where("unbought")
-        .join(targets.select("customer_id", "truth"), "customer_id")
-        .withColumn("hit", F.array_contains("truth", F.col("item_id")))
+        .join(_truth_pairs(targets).withColumn("hit", F.lit(True)), _PAIR, "left")
     )
 
     def row(least: int, count: int) -> dict:
@@ -159,6 +164,101 @@ def sweep_link_settings(
     return report_rows(union_all([proposals, links]), [row(*setting) for setting in grid])
 
 
+def backtest_link_settings(
+    earlier: DataFrame,
+    later: DataFrame,
+    min_supports: Sequence[int],
+    link_counts: Sequence[int],
+    k: int = TOP_K,
+) -> DataFrame:
+    """For every combination of the two settings, the precision that the ``k`` strongest unbought
+    suggestions from the ``earlier`` history reach among its customers in the ``later`` one.
+
+    The loosest links are followed once. A higher minimum support only cuts off the end of a list,
+    so suggestions are ranked once per number of links.
+    """
+    supports = pair_supports(earlier, min(min_supports))
+    outgoing = outgoing_links(strongest_links(supports, max(link_counts)))
+    returning = earlier.join(later, "customer_id", "left_semi")
+    strengths = [F.max(F.when(F.col("rank") <= n, F.col("support"))) for n in link_counts]
+    per_customer = Window.partitionBy("customer_id")
+    places = [
+        F.row_number().over(per_customer.orderBy(F.col("strengths")[at].desc(), "item_id"))
+        for at in range(len(link_counts))
+    ]
+    suggestions = (
+        follow_links(returning, outgoing)
+        .groupBy(_PAIR)
+        .agg(F.bool_and(F.isnotnull("rank")).alias("unbought"), F.array(strengths).alias("strengths"))
+        .where("unbought")
+        .withColumn("places", F.array(places))
+    )
+    visits = returning.groupBy("customer_id").agg(F.lit(True).alias("returned"))
+    rows = [
+        {
+            "min_support": least,
+            "links_per_item": count,
+            "customers": F.count_if("returned"),
+            "hits": F.count_if((F.col("strengths")[at] >= least) & (F.col("places")[at] <= k)),
+        }
+        for least, (at, count) in product(min_supports, enumerate(link_counts))
+    ]
+    bought_later = suggestions.join(later, _PAIR, "left_semi")
+    return with_precision(report_rows(union_all([bought_later, visits]), rows), k)
+
+
+def trace_truth(targets: DataFrame, ranked: DataFrame, sold: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``outcome`` of each truth pair, given all ``ranked`` candidates and the history that
+    they were chosen from, with the ``strategy`` and ``place`` of a pair that was a candidate."""
+    outcome = (
+        F.when(F.col("rank") <= k, "hit")
+        .when(F.col("rank") > k, "outranked")
+        .when(~F.col("has_history"), "cold_customer")
+        .when(F.isnull("sold"), "unsold_item")
+        .otherwise("not_proposed")
+    )
+    # Stored, so that Spark can split a best seller's side of the join.
+    items = materialize(sold.select("item_id", F.lit(True).alias("sold")).distinct())
+    return (
+        _truth_pairs(targets, "has_history")
+        .join(items, "item_id", "left")
+        .join(ranked, _PAIR, "left")
+        .select(*_PAIR, outcome.alias("outcome"), "strategy", F.col("rank").alias("place"))
+    )
+
+
+def feature_drift(train: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per feature, each side's rows, mean and share of zeros, and the exact Kolmogorov-Smirnov
+    ``distance`` between them. Only the counts of distinct values are sorted, never the rows."""
+    sides, value = {"train": train, "serving": serving}, F.col("value")
+    by_feature = stacked("feature", "value", {name: F.col(name) for name in FEATURES})
+    counts = (
+        union_all(rows.select(by_feature, F.lit(1).alias(side)) for side, rows in sides.items())
+        .groupBy("feature", "value")
+        .agg(*[F.count(side).alias(side) for side in sides])
+    )
+    whole = Window.partitionBy("feature")
+    ours, theirs = (
+        F.try_divide(F.sum(side).over(whole.orderBy(value)), F.sum(side).over(whole)) for side in sides
+    )
+
+    def row(feature: str) -> dict:
+        own = F.col("feature") == feature
+        sizes = {side: total(side, own) for side in sides}
+        return {
+            "feature": feature,
+            **{f"{side}_rows": size for side, size in sizes.items()},
+            **{f"{s}_mean": F.try_divide(total(value * F.col(s), own), n) for s, n in sizes.items()},
+            **{
+                f"{side}_zero_share": F.try_divide(total(side, own & (value == 0)), size)
+                for side, size in sizes.items()
+            },
+            "distance": F.max(F.when(own, F.col("gap"))),
+        }
+
+    return report_rows(counts.withColumn("gap", F.abs(ours - theirs)), map(row, FEATURES))
+
+
 def catalog_coverage(recommended: DataFrame, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category, how much of it is recommended, and its share of list slots and of sales."""
     slots = recommended.groupBy("item_id").agg(F.count("*").alias("slots"))

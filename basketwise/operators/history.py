@@ -20,26 +20,40 @@ def bought(purchases: DataFrame, period: Period) -> DataFrame:
     return period.select(purchases).where(identified)
 
 
+def tally_measures() -> list[Column]:
+    """Aggregates of a group of purchases; ``discounted`` counts the promoted ones."""
+    return [
+        F.count("*").alias("purchase_count"),
+        F.sum(F.coalesce("quantity", F.lit(0.0))).alias("total_quantity"),
+        F.count_if(F.col("discount") > 0).alias("discounted"),
+        F.max("created_date").alias("last_date"),
+    ]
+
+
 def item_tallies(
     purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Like :func:`customer_items`, but anonymous purchases stay, under a null customer."""
     return (
-        period.select(purchases).where(F.col("item_id").isNotNull())
+        period.select(purchases)
+        .where(F.col("item_id").isNotNull())
         .groupBy(*by, "customer_id", "item_id")
-        .agg(
-            F.count("*").alias("purchase_count"),
-            F.sum(F.coalesce("quantity", F.lit(0.0))).alias("total_quantity"),
-            F.max("created_date").alias("last_date"),
-        )
+        .agg(*tally_measures())
     )
 
 
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of several periods as those of one."""
+    sums = [F.sum(name).alias(name) for name in ("purchase_count", "total_quantity", "discounted")]
+    return tallies.groupBy("customer_id", "item_id").agg(*sums, F.max("last_date").alias("last_date"))
+
+
 def customer_items(
     purchases: DataFrame, period: Period, by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The period's history, with ``purchase_count``, ``total_quantity`` and ``last_date``."""
-    return item_tallies(purchases.where(F.col("customer_id").isNotNull()), period, by)
+    identified = purchases.where(F.col("customer_id").isNotNull())
+    return item_tallies(identified, period, by).drop("discounted")
 
 
 def monthly_items(purchases: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from basketwise.functions.lists import in_rank_order, or_empty
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
+from basketwise.functions.reports import total
 from basketwise.operators.features import with_features
-from basketwise.operators.history import baskets, item_tallies
+from basketwise.operators.history import baskets
 from basketwise.operators.popularity import summed_sales, trending_by_category
-from basketwise.periods import Period
 from basketwise.settings import FAVOURITES, FEATURES, MAX_ALL_ZERO_SHARE, NEGATIVES_PER_CUSTOMER
 from basketwise.sources.workspace import materialize
 
@@ -62,14 +62,9 @@ def negatives(
 
 
 class Examples:
-    """Labels from the purchases of ``label_period``, and features from before it only."""
-
-    def __init__(self, purchases: DataFrame, catalog: DataFrame, label_period: Period):
-        if label_period.after is None:
-            raise ValueError("the label period needs a start, as features come from before it")
-        labelled = label_period.contains().alias("labelled")
-        tallies = item_tallies(purchases, Period(until=label_period.until), by=[labelled])
-        tallies = materialize(tallies.drop("total_quantity", "last_date"))
+    """Labels from the stored ``tallies`` that are ``labelled``, and features from the earlier only."""
+
+    def __init__(self, tallies: DataFrame, catalog: DataFrame):
         self._known = tallies.where(F.col("customer_id").isNotNull())
         self._earlier = self._known.where(~F.col("labelled"))
         self._earlier_sales = summed_sales(tallies.where(~F.col("labelled")))
@@ -92,9 +87,10 @@ def feature_density(training: DataFrame, max_share: float = MAX_ALL_ZERO_SHARE)
     """One row: how many examples have zero features, and whether too many have nothing else."""
     zero = {feature.replace("_cnt", "_zero"): F.col(feature) == 0 for feature in FEATURES}
     conditions = {"all_zero": reduce(and_, zero.values()), **zero}
+    weight = F.col("weight") if "weight" in training.columns else F.lit(1)
     counts = training.agg(
-        F.count("*").alias("total_rows"),
-        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
+        total(weight).alias("total_rows"),
+        *[total(weight, condition).alias(name) for name, condition in conditions.items()],
     )
     shares = {f"{name}_share": F.try_divide(name, "total_rows") for name in conditions}
     too_sparse = F.coalesce(F.col("all_zero_share") > max_share, F.lit(False))

@@ -1,9 +1,9 @@
 """The candidate selector, which merges five strategies into one candidate set per customer."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise import settings
@@ -12,62 +12,51 @@ from basketwise.functions.parallel import shared_result, side_by_side, spread
 from basketwise.functions.ranking import top_overall
 from basketwise.operators import strategies
 from basketwise.operators.business import blend_rules, rule_lists
-from basketwise.operators.catalog import place_items, ranked_rows, similar_rows
-from basketwise.operators.history import item_tallies
+from basketwise.operators.catalog import place_items, ranked_rows, similar_places, similar_rows
 from basketwise.operators.popularity import most_popular, popularity_table
-from basketwise.operators.transitions import best_successors, count_transitions, purchase_events
-from basketwise.periods import Period
+from basketwise.operators.transitions import best_successors, count_transitions
 from basketwise.settings import CandidateBudget
 from basketwise.sources.workspace import materialize
 
 # The strategies that have a share of the budget, in order of precedence.
 BUDGETED = ("collaborative", "content", "reorder", "business")
 STRATEGIES = (*BUDGETED, "popular")
+# The tables that are enough to select for one customer at a time.
+LOOKUPS = ("history", "successors", "popularity", "top_popular", "similar", "business", "reorder")
 
 
-@dataclass
-class Selector:
-    """Learns from a period's purchases and proposes candidates to all customers at once.
+class Selector(ABC):
+    """Proposes candidates to all customers at once.
 
     Each table that several strategies share is computed when first needed, and only once.
     """
 
-    purchases: DataFrame
-    catalog: DataFrame
-    period: Period
-    as_of: datetime = settings.AS_OF
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
 
-    @shared_result
-    def _tallies(self) -> DataFrame:
-        return materialize(item_tallies(self.purchases, self.period))
-
-    @shared_result
-    def _history(self) -> DataFrame:
-        return self._tallies.where(F.col("customer_id").isNotNull())
-
-    @shared_result
+    @property
+    @abstractmethod
     def items(self) -> DataFrame:
         """Every item that can be offered, with the ``place`` by which lists name it."""
-        return place_items(self._tallies, self.catalog)
 
-    @shared_result
-    def _successors(self) -> DataFrame:
-        return best_successors(count_transitions(purchase_events(self.purchases, self.period)))
+    @property
+    @abstractmethod
+    def _history(self) -> DataFrame:
+        """What each customer bought in the period that the selector learns from."""
 
-    @shared_result
+    @property
+    @abstractmethod
     def _related(self) -> DataFrame:
-        successors, items = side_by_side(
-            self.catalog.sparkSession, lambda: materialize(self._successors), lambda: self.items
-        )
-        return materialize(strategies.related_places(successors, items))
+        """The table of ``strategies.related_places``."""
 
-    @shared_result
+    @property
+    @abstractmethod
     def _rule_lists(self) -> DataFrame:
-        return materialize(rule_lists(self.purchases, self.catalog, self.period, self.as_of))
+        """The table of ``business.rule_lists``."""
 
     def prepare(self) -> None:
         """Compute the shared tables now, side by side."""
-        side_by_side(self.catalog.sparkSession, lambda: self._related, lambda: self._rule_lists)
+        side_by_side(self.spark, lambda: self._related, lambda: self._rule_lists)
 
     def history_of(self, customers: DataFrame | None) -> DataFrame:
         """The period's history of the given customers, or of all."""
@@ -104,18 +93,6 @@ class Selector:
         """The ranked items that fill up everyone's candidates."""
         return most_popular(self.items.where(F.col("popularity_score") > 0))
 
-    def lookups(self) -> dict[str, DataFrame]:
-        """The seven tables, by name, that are enough to select for one customer at a time."""
-        return {
-            "history": self._history,
-            "successors": self._successors,
-            "popularity": popularity_table(self._history, self.catalog),
-            "top_popular": self.popular(),
-            "similar": similar_rows(self.items),
-            "business": self.business(),
-            "reorder": strategies.repeat_items(self._history),
-        }
-
     def candidates(self, offers: DataFrame) -> DataFrame:
         """Offers as one row per ``budget``, customer and ``item_id``, with its ``strategy``."""
         lists = {name: F.col(name) for name in STRATEGIES}
@@ -157,12 +134,10 @@ class Selector:
         self.prepare()
         ids = customers.select("customer_id")
         scored = self.items.where(F.col("popularity_score") > 0)
-        business, popular, served = side_by_side(
-            self.catalog.sparkSession,
-            lambda: materialize(self.business(budget.business).join(self.items, "item_id")),
-            lambda: materialize(top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)),
-            lambda: materialize(ids.join(self._history, "customer_id", "left")),
-        )
+        business = self.business(budget.business).join(self.items, "item_id")
+        business = business.orderBy("rank").limit(budget.business)
+        popular = top_overall(scored, ["place"], settings.POPULAR_POOL_SIZE)
+        served = materialize(ids.join(self._history, "customer_id", "left"))
         history, related = served.where(F.col("item_id").isNotNull()), self._related
         again = strategies.reorder_items(spread(history, "customer_id"), budget.reorder)
         personal = {
@@ -178,3 +153,80 @@ class Selector:
         return lists.withColumns(
             {"business": shared_list(business, "place"), "popular": shared_list(popular, "place")}
         )
+
+
+class LearningSelector(Selector):
+    """Learns from one period's ``tallies`` per customer and item and its purchase ``events``."""
+
+    def __init__(self, tallies: DataFrame, events: DataFrame, catalog: DataFrame, as_of: datetime):
+        super().__init__(catalog.sparkSession)
+        self._unstored, self._catalog, self._as_of = tallies, catalog, as_of
+        self._successors = best_successors(count_transitions(events))
+
+    @shared_result
+    def _tallies(self) -> DataFrame:
+        return materialize(self._unstored)
+
+    @shared_result
+    def items(self) -> DataFrame:
+        return place_items(self._tallies, self._catalog)
+
+    @shared_result
+    def _history(self) -> DataFrame:
+        return self._tallies.where(F.col("customer_id").isNotNull()).drop("discounted")
+
+    @shared_result
+    def _related(self) -> DataFrame:
+        successors, items = side_by_side(
+            self.spark, lambda: materialize(self._successors), lambda: self.items
+        )
+        related = strategies.related_places(successors, similar_places(items), items)
+        return materialize(related, replacing=[successors])
+
+    @shared_result
+    def _rule_lists(self) -> DataFrame:
+        return materialize(rule_lists(self._tallies, self._catalog, self._as_of))
+
+    def lookups(self) -> dict[str, DataFrame]:
+        """The ``LOOKUPS`` by name, and the two further tables that a stored selector needs."""
+        side_by_side(self.spark, lambda: self.items, lambda: self._rule_lists)
+        return {
+            "history": self._history,
+            "successors": self._successors,
+            "popularity": popularity_table(self._history, self._catalog),
+            "top_popular": self.popular(),
+            "similar": similar_rows(self.items),
+            "business": self.business(),
+            "reorder": strategies.repeat_items(self._history),
+            "items": self.items,
+            "rule_lists": self._rule_lists,
+        }
+
+
+class StoredSelector(Selector):
+    """Works from the tables of ``LearningSelector.lookups`` at ``path``, without any purchases."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark)
+        self._path = path
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._path}/{name}")
+
+    @shared_result
+    def items(self) -> DataFrame:
+        return self.table("items")
+
+    @shared_result
+    def _history(self) -> DataFrame:
+        return self.table("history")
+
+    @shared_result
+    def _related(self) -> DataFrame:
+        places = self.items.selectExpr("item_id AS similar_item_id", "array(place) AS places")
+        similar = self.table("similar").join(places, "similar_item_id").select("item_id", "places")
+        return materialize(strategies.related_places(self.table("successors"), similar, self.items))
+
+    @shared_result
+    def _rule_lists(self) -> DataFrame:
+        return self.table("rule_lists")

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from basketwise.functions.reports import total
 from basketwise.functions.times import parse_time
+from basketwise.operators.history import tally_measures
 from basketwise.periods import CUTOFFS, Cutoffs
 
 
@@ -36,16 +37,21 @@ def split_by_time(
     return dated.withColumn("split", split_name(cutoffs, column))
 
 
-def split_overlap(purchases: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+def split_tallies(purchases: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+    """All purchases, whatever they lack, tallied by ``split``, customer and item."""
+    groups = purchases.groupBy(split_name(cutoffs).alias("split"), "customer_id", "item_id")
+    return groups.agg(*tally_measures())
+
+
+def split_overlap(tallies: DataFrame) -> DataFrame:
     """One row: each split's size, and the customers of history, the label month and both.
 
-    Only customers in both give the ranker positive examples with non-zero features.
+    ``tallies`` have a ``split`` and a ``purchase_count``. Only customers in both periods give the
+    ranker positive examples with non-zero features.
     """
-    names = [*cutoffs.splits, "undated"]
-    per_customer = (
-        purchases.withColumn("split", split_name(cutoffs))
-        .groupBy("customer_id")
-        .agg(*[F.count_if(F.col("split") == name).alias(name) for name in names])
+    names = [*CUTOFFS.splits, "undated"]
+    per_customer = tallies.groupBy("customer_id").agg(
+        *[total("purchase_count", F.col("split") == name).alias(name) for name in names]
     )
     in_hist = F.col("customer_id").isNotNull() & (F.col("hist") > 0)
     in_recent = F.col("customer_id").isNotNull() & (F.col("recent") > 0)

@@ -1,8 +1,11 @@
 """Stored results that are refreshed instead of rebuilt. Every refresh is safe to repeat."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.functions.reports import union_all
 from basketwise.operators import copurchase
 from basketwise.operators.history import customer_items
 from basketwise.periods import Period
@@ -18,7 +21,7 @@ from basketwise.sources.versions import (
     read_versions,
     versions,
 )
-from basketwise.sources.workspace import materialize
+from basketwise.sources.workspace import materialize, scratch_scope
 
 
 class DeliveryStore:
@@ -86,9 +89,10 @@ class ListStore:
 class LinkStore:
     """The bought-together table, with what it takes to fold in further purchases.
 
-    Each version holds the customer and item pairs that it added, and the pair counts and links
-    after it. They are published together, so a stop cannot leave counts that disagree with the
-    pairs, and a pair that is stored already is never counted again.
+    Each version holds the customer and item pairs that it added, the changes that they make to
+    the pair counts, the baskets now set aside, and the links after it. These are published
+    together, so a stop cannot leave counts that disagree with the pairs, and a pair that is
+    stored already is never counted again. A version's label ends in the last chunk date it covers.
     """
 
     _SCHEMAS = {
@@ -111,49 +115,87 @@ class LinkStore:
         self._period = period
         self._min_support = min_support
         self._links_per_item = links_per_item
+        self._label = label_for(period, min_support, links_per_item)
 
     def links(self) -> DataFrame:
         """The links as of now; later refreshes leave this DataFrame as it is."""
         return self._read("links", current_path(self._spark, self._folder))
 
-    def fold_in(self, purchases: DataFrame) -> None:
-        """Add purchases, which may overlap with those added before, and replace the links."""
-        label = label_for(self._period, self._min_support)
-        stored = versions(self._spark, self._folder)
-        if any(version.label != label for version in stored):
-            raise ValueError(f"{self._folder} was built with other settings")
+    def links_until(self, day: date) -> DataFrame | None:
+        """The links as they stood with the chunks up to ``day``; None if that is yet to come."""
+        by_day = {self._last_day(version): version.path for version in self._versions()}
+        if day in by_day:
+            return self._read("links", by_day[day])
+        if max(by_day, default=day) > day:
+            raise ValueError(f"{self._folder} went past {day} without a version for that day")
+        return None
+
+    def fold_in(self, purchases: DataFrame, until: date | None = None) -> None:
+        """Add the purchases of chunks up to ``until``, by default the last among them, and replace
+        the links. They may overlap with those added before; a mere repeat stores nothing."""
+        stored = self._versions()
         earlier = [version.path for version in stored]
-        arrived = customer_items(purchases, self._period).select("customer_id", "item_id")
-        with new_version(self._spark, self._folder, label) as path:
+        covered = self._last_day(stored[-1]) if stored else date.min
+        until = max(until or purchases.agg(F.max("chunk_date")).first()[0] or covered, covered)
+        added = customer_items(purchases, self._period).select("customer_id", "item_id")
+        with scratch_scope(self._spark):
             if earlier:
-                self._extend(arrived, earlier, path)
-            else:
-                self._start(arrived, path)
-            supports = copurchase.complete_supports(
-                self._read("counts", path),
-                self._read("history", *earlier, path),
-                self._read("set_aside", [*earlier, path][0]),
-                self._min_support,
-            )
-            self._write("links", path, copurchase.strongest_links(supports, self._links_per_item))
-
-    def _start(self, arrived: DataFrame, path: str) -> None:
-        history = self._write("history", path, arrived)
-        largest = copurchase.largest_baskets(history, self._min_support)
-        set_aside = self._write("set_aside", path, largest)
-        self._write("counts", path, copurchase.count_pairs(history, set_aside))
-
-    def _extend(self, arrived: DataFrame, earlier: list[str], path: str) -> None:
-        known = self._read("history", *earlier)
-        added = self._write("history", path, arrived.join(known, known.columns, "left_anti"))
-        touched = known.join(added.select("customer_id").distinct(), "customer_id", "left_semi")
-        baskets = added.withColumn("counted", F.lit(False)).unionByName(
-            touched.withColumn("counted", F.lit(True))
+                known = self._read("history", *earlier)
+                added = materialize(added.join(known, known.columns, "left_anti"))
+                if until == covered and added.isEmpty():
+                    return
+            with new_version(self._spark, self._folder, f"{self._label}_{until.toordinal()}") as path:
+                added = self._write("history", path, added)
+                history = self._read("history", *earlier, path)
+                largest = copurchase.largest_baskets(history, self._min_support)
+                set_aside = self._write("set_aside", path, largest)
+                if earlier:
+                    self._extend(added, set_aside, earlier, path)
+                else:
+                    counts = self._write("counts", path, copurchase.count_pairs(added, set_aside))
+                    self._write("links", path, self._ranked(counts, history, set_aside))
+
+    def _extend(self, added: DataFrame, set_aside: DataFrame, earlier: list[str], path: str) -> None:
+        known, before = self._read("history", *earlier), self._read("set_aside", earlier[-1])
+        formerly_aside = before.select("customer_id", F.lit(True).alias("was_aside"))
+        concerned = union_all([added, before]).select("customer_id").distinct()
+        # Whoever is no longer set aside is counted whole, and whoever newly is, is taken out.
+        baskets = (
+            known.join(concerned, "customer_id", "left_semi")
+            .join(formerly_aside, "customer_id", "left")
+            .select(*known.columns, F.isnull("was_aside").alias("counted"))
+            .unionByName(added.withColumn("counted", F.lit(False)))
         )
-        increase = copurchase.count_pairs(baskets, self._read("set_aside", earlier[0]))
-        counts = self._read("counts", earlier[-1]).unionByName(increase)
-        summed = counts.groupBy("code_a", "code_b").agg(F.sum("buyers").alias("buyers"))
-        self._write("counts", path, summed)
+        withdrawn = copurchase.count_pairs(known.join(set_aside, "customer_id", "left_semi"), before)
+        changes = copurchase.count_pairs(baskets, set_aside)
+        self._write("counts", path, changes.union(withdrawn.withColumn("buyers", -F.col("buyers"))))
+
+        # A support changes only if both its items are in a basket that grew.
+        history = known.unionByName(added)
+        grown = history.join(added.select("customer_id").distinct(), "customer_id", "left_semi")
+        touched = materialize(grown.select(F.col("item_id").alias("item_id_source")).distinct())
+        counts = self._read("counts", *earlier, path)
+        for side in "ab":
+            code = F.xxhash64("item_id_source").alias(f"code_{side}")
+            counts = counts.join(touched.select(code, F.lit(True).alias(side)), f"code_{side}", "left")
+        summed = counts.where("a OR b").groupBy("code_a", "code_b").agg(F.sum("buyers").alias("buyers"))
+        fresh = self._ranked(summed, history, set_aside).join(touched, "item_id_source", "left_semi")
+        kept = self._read("links", earlier[-1]).join(touched, "item_id_source", "left_anti")
+        self._write("links", path, kept.unionByName(fresh))
+
+    def _ranked(self, counts: DataFrame, history: DataFrame, set_aside: DataFrame) -> DataFrame:
+        supports = copurchase.complete_supports(counts, history, set_aside, self._min_support)
+        return copurchase.strongest_links(supports, self._links_per_item)
+
+    def _versions(self) -> list[Version]:
+        stored = versions(self._spark, self._folder)
+        if any(not version.label.startswith(f"{self._label}_") for version in stored):
+            raise ValueError(f"{self._folder} was built with other settings")
+        return stored
+
+    @staticmethod
+    def _last_day(version: Version) -> date:
+        return date.fromordinal(int(version.label.partition("_")[2]))
 
     def _read(self, table: str, *paths: str) -> DataFrame:
         reader = self._spark.read.schema(self._SCHEMAS[table])

@@ -13,19 +13,22 @@ from basketwise.functions.lists import computed_now
 from basketwise.functions.parallel import spread
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.reports import union_all
-from basketwise.operators.catalog import attribute_values, similar_places
+from basketwise.operators.catalog import attribute_values
 
 PRICE_TOLERANCE = 1e-6
 PLACES_PER_SHELF = 16_384
 
 
-def related_places(successors: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item's own ``place``, and those of the ``related`` items that follow or resemble it."""
+def related_places(successors: DataFrame, similar: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item's own ``place``, and those of the ``related`` items that follow or resemble it.
+
+    ``similar`` holds the latter as lists of ``places``, in any number of rows per item.
+    """
     following = successors.join(items.withColumnRenamed("item_id", "next_item_id"), "next_item_id")
     parts = [
         items.select("item_id", "place"),
         following.select("item_id", F.array("place").alias("places")),
-        similar_places(items),
+        similar,
     ]
     related = F.array_distinct(F.flatten(F.collect_list("places")))
     per_item = union_all(parts).groupBy("item_id")

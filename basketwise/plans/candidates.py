@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise import settings
+from basketwise.functions.parallel import side_by_side
 from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.operators import factors, strategies
 from basketwise.operators.copurchase import bought_together
@@ -13,17 +14,18 @@ from basketwise.operators.evaluation import hit_count, target_truth, with_list
 from basketwise.operators.features import with_features
 from basketwise.operators.history import customer_items
 from basketwise.operators.recommend import link_pool
+from basketwise.operators.selector import LOOKUPS
 from basketwise.periods import CUTOFFS, Cutoffs, Period
 from basketwise.plans.reporting import log_rows
-from basketwise.plans.shop import Shop
+from basketwise.plans.shop import SERVING_HISTORY, Shop
 from basketwise.settings import AS_OF, CandidateBudget
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.versions import publish, publish_together
-from basketwise.sources.workspace import materialize, output_folder
+from basketwise.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def bought_together_candidates(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Propose to each customer every item linked to something they bought."""
     shop = Shop(spark, data_dir, cutoffs)
@@ -31,7 +33,7 @@ def bought_together_candidates(
 
 
 def link_candidate_pool(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Pool the best sellers with each active customer's bought-together items."""
     shop = Shop(spark, data_dir, cutoffs).prepare("links", "best_sellers")
@@ -40,7 +42,7 @@ def link_candidate_pool(
 
 def collaborative_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     limit: int = settings.COLLABORATIVE_CANDIDATES,
 ) -> DataFrame:
@@ -50,7 +52,7 @@ def collaborative_candidates(
 
 def content_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     limit: int = settings.CONTENT_CANDIDATES,
 ) -> DataFrame:
@@ -60,7 +62,7 @@ def content_candidates(
 
 def reorder_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     period: Period = CUTOFFS.since_hist,
     limit: int = settings.REORDER_CANDIDATES,
 ) -> DataFrame:
@@ -71,7 +73,7 @@ def reorder_candidates(
 
 def unified_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     budget: CandidateBudget = CandidateBudget(),
@@ -82,7 +84,7 @@ def unified_candidates(
 
 
 def candidate_features(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Give each of the selector's candidates its three counts from the serving period."""
     shop = Shop(spark, data_dir, cutoffs, as_of).prepare("offers", "target_history")
@@ -92,14 +94,21 @@ def candidate_features(
 
 def selector_lookup_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Replace the selector's seven lookup tables in one step, and count their rows and keys."""
-    lookups = Shop(spark, data_dir, cutoffs, as_of).selector.lookups()
-    stored = publish_together(lookups, f"{output_folder(spark, output_dir)}/lookups")
+    """Replace the selector's seven lookup tables in one step, and count their rows and keys.
+
+    Beside them goes all else that ``selector_recommendations`` needs to do without purchases.
+    """
+    shop = Shop(spark, data_dir, cutoffs, as_of)
+    with scratch_scope(spark):
+        lookups, history = side_by_side(spark, shop.selector.lookups, lambda: shop.history)
+        output = f"{output_folder(spark, output_dir)}/lookups"
+        published = publish_together(lookups | {SERVING_HISTORY: history}, output)
+    stored = {name: published[name] for name in LOOKUPS}
     keys = union_all(
         table.select(
             F.lit(name).alias("lookup"),
@@ -122,7 +131,7 @@ def selector_lookup_build(
 
 def latent_factor_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     period: Period = CUTOFFS.since_hist,
     limit: int = settings.COLLABORATIVE_CANDIDATES,

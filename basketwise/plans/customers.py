@@ -10,13 +10,13 @@ from basketwise.operators.labels import top_categories
 from basketwise.periods import CUTOFFS, Period
 from basketwise.plans.shop import Shop
 from basketwise.settings import ATTRIBUTES
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.versions import publish
 from basketwise.sources.workspace import output_folder
 
 
 def enriched_purchases(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Attach brand, age group, category and list price to each purchase of a catalogued item."""
     shop = Shop(spark, data_dir)
@@ -28,7 +28,7 @@ def enriched_purchases(
 
 
 def customer_item_history(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val
 ) -> DataFrame:
     """Count and list, in sorted order, the distinct items that each customer bought."""
     history = customer_items(read_table(spark, data_dir, "purchases"), period)
@@ -40,7 +40,7 @@ def customer_item_history(
 
 
 def frequency_features(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val
 ) -> DataFrame:
     """Count, per item bought, the customer's purchases of its brand, age group and category."""
     shop = Shop(spark, data_dir)
@@ -48,7 +48,7 @@ def frequency_features(
 
 
 def customer_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = CUTOFFS.val
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, period: Period = CUTOFFS.val
 ) -> DataFrame:
     """Count each customer's purchases per brand, age group and category.
 
@@ -62,7 +62,7 @@ def customer_profiles(
 
 
 def customer_top_categories(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.hist
 ) -> DataFrame:
     """Rank the three categories that each customer bought most."""
     shop = Shop(spark, data_dir)
@@ -70,7 +70,7 @@ def customer_top_categories(
 
 
 def customer_price_bands(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Work out the range of list prices that each customer usually buys in."""
     shop = Shop(spark, data_dir)
@@ -78,7 +78,7 @@ def customer_price_bands(
 
 
 def repeat_purchase_items(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Rank up to thirty items that each customer bought at least twice."""
     return strategies.repeat_items(customer_items(read_table(spark, data_dir, "purchases"), period))

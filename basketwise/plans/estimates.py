@@ -7,22 +7,22 @@ from basketwise.operators.history import customer_items
 from basketwise.operators.lookalikes import similar_customers
 from basketwise.periods import ALL_TIME, CUTOFFS, Cutoffs, Period
 from basketwise.plans.shop import Shop
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 
 
-def approx_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_popularity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate each catalogued item's distinct buyers and popularity score over all time."""
     shop = Shop(spark, data_dir)
     return estimates.estimate_popularity(shop.purchases, shop.catalog)
 
 
-def approx_monthly_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_customer_overlap(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate the customers that any two months share, to help choose the cut-offs."""
     return estimates.estimate_month_overlap(read_table(spark, data_dir, "purchases"))
 
 
 def approx_frequent_pairs(
-    spark: SparkSession, data_dir: str, min_share: float = 0.005
+    spark: SparkSession, data_dir: Data, min_share: float = 0.005
 ) -> DataFrame:
     """Find the item pairs that ``min_share`` of all customers ever bought, skipping rare items."""
     history = customer_items(read_table(spark, data_dir, "purchases"), ALL_TIME)
@@ -30,14 +30,14 @@ def approx_frequent_pairs(
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Estimate the percentiles of the training features, to see their long tails."""
     return estimates.feature_percentiles(Shop(spark, data_dir, cutoffs).examples.with_features())
 
 
 def approx_similar_customers(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Find up to five look-alikes, by items bought, for each customer with five items or more."""
     return similar_customers(customer_items(read_table(spark, data_dir, "purchases"), period))

@@ -9,35 +9,47 @@ from pyspark.sql import functions as F
 from basketwise.functions.parallel import side_by_side
 from basketwise.operators import diagnostics, evaluation, monthly
 from basketwise.operators.copurchase import bought_together
+from basketwise.operators.features import with_features
 from basketwise.operators.history import customer_items, monthly_items
 from basketwise.operators.popularity import first_popular, item_sales
 from basketwise.periods import CUTOFFS, Cutoffs
+from basketwise.plans.reporting import keep_report
 from basketwise.plans.serving import link_boosted_lists, popular_pool_lists, selector_lists
 from basketwise.plans.shop import Shop
-from basketwise.settings import AS_OF, POPULAR_CANDIDATES, TOP_K, CandidateBudget
+from basketwise.settings import (
+    AS_OF,
+    POPULAR_CANDIDATES,
+    TOP_K,
+    TRIED_LINK_COUNTS,
+    TRIED_SUPPORTS,
+    CandidateBudget,
+)
 from basketwise.sources import submission
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.versions import publish
 from basketwise.sources.warm_lists import parse_lists
 from basketwise.sources.workspace import materialize, output_folder
 
 
-def _targets(spark: SparkSession, data_dir: str, cutoffs: Cutoffs) -> DataFrame:
+def _targets(spark: SparkSession, data_dir: Data, cutoffs: Cutoffs) -> DataFrame:
     history = customer_items(read_table(spark, data_dir, "purchases"), cutoffs.val)
     return evaluation.describe_targets(read_table(spark, data_dir, "ground_truth"), history)
 
 
-def _segmented_targets(spark: SparkSession, data_dir: str, cutoffs: Cutoffs) -> DataFrame:
+def _segmented_targets(spark: SparkSession, data_dir: Data, cutoffs: Cutoffs) -> DataFrame:
     warm = parse_lists(read_table(spark, data_dir, "prior_rec_files")).where(F.size("items") > 0)
     return evaluation.with_segment(_targets(spark, data_dir, cutoffs), warm)
 
 
-def _submitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
-    return submission.submission_rows(submission.last_records(parsed))
+def _parsed_submission(spark: SparkSession, data_dir: Data) -> DataFrame:
+    return submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
 
 
-def target_segments(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+def _submitted(spark: SparkSession, data_dir: Data) -> DataFrame:
+    return submission.submission_rows(submission.last_records(_parsed_submission(spark, data_dir)))
+
+
+def target_segments(spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
     """Sort targets into warm (has a stored list), semi-cold (has only a history) and pure-cold."""
     return _segmented_targets(spark, data_dir, cutoffs).select(
         "customer_id",
@@ -49,7 +61,7 @@ def target_segments(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOF
 
 
 def customer_precision(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
 ) -> DataFrame:
     """Show each target's own precision at ``k`` for the submission, to find where it fails."""
     scored = evaluation.score_targets(
@@ -61,16 +73,35 @@ def customer_precision(
 
 
 def submission_precision_by_segment(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
 ) -> DataFrame:
     """Measure the submission's precision at ``k`` per segment, with and without repurchasers."""
     targets = _segmented_targets(spark, data_dir, cutoffs)
     return evaluation.precision_by_segment(targets, _submitted(spark, data_dir), k)
 
 
+def target_outcomes(
+    spark: SparkSession,
+    data_dir: Data,
+    output_dir: str | None = None,
+    cutoffs: Cutoffs = CUTOFFS,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Show each target's segment, submitted list and precision, and keep the report per segment."""
+    records = submission.last_records(_parsed_submission(spark, data_dir))
+    targets = _segmented_targets(spark, data_dir, cutoffs)
+    targets = materialize(targets.join(records, "customer_id", "left"))
+    ranked = submission.submission_rows(targets)
+    report = evaluation.precision_by_segment(targets, ranked, k)
+    keep_report(report, output_folder(spark, output_dir), "precision_by_segment")
+    shown = ("customer_id", "segment", "prediction", "repurchase_only", "relevant", "hits")
+    precision = (F.col("hits") / k).alias(f"p_at_{k}")
+    return evaluation.score_targets(targets, ranked, k).select(*shown, precision)
+
+
 def warm_list_precision(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     k: int = TOP_K,
@@ -87,7 +118,7 @@ def warm_list_precision(
 
 
 def candidate_source_precision(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Compare the six candidate sources by how many proposals active targets really bought."""
     shop = Shop(spark, data_dir, cutoffs, as_of)
@@ -113,7 +144,7 @@ def candidate_source_precision(
 
 def candidate_budget_recall(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     totals: Sequence[int] = (50, 100, 200),
@@ -125,29 +156,29 @@ def candidate_budget_recall(
 
 
 def cold_list_period_comparison(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, k: int = TOP_K
 ) -> DataFrame:
     """Find out which split's best sellers serve the targets without a history best."""
     purchases = read_table(spark, data_dir, "purchases")
     return diagnostics.compare_cold_lists(_targets(spark, data_dir, cutoffs), purchases, cutoffs, k)
 
 
-def monthly_repurchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_repurchase_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Track by month how much buying repeats the month before, and who buys nothing new."""
     return monthly.repurchase_by_month(monthly_items(read_table(spark, data_dir, "purchases")))
 
 
-def monthly_link_backtest(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def monthly_link_backtest(spark: SparkSession, data_dir: Data, k: int = TOP_K) -> DataFrame:
     """Build links from each month alone and measure their precision on the month after."""
     return monthly.backtest_links(monthly_items(read_table(spark, data_dir, "purchases")), k)
 
 
 def link_setting_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
-    min_supports: Sequence[int] = (2, 3, 5, 10),
-    link_counts: Sequence[int] = (6, 12, 24),
+    min_supports: Sequence[int] = TRIED_SUPPORTS,
+    link_counts: Sequence[int] = TRIED_LINK_COUNTS,
 ) -> DataFrame:
     """Compare minimum supports and links per item by the later purchases that they reach."""
     shop = Shop(spark, data_dir, cutoffs)
@@ -156,7 +187,7 @@ def link_setting_sweep(
 
 
 def recommendation_coverage(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
 ) -> DataFrame:
     """Show per category how much of it the link-boosted lists recommend, beside what it sells."""
     shop = Shop(spark, data_dir, cutoffs, model_dir=model_dir)
@@ -166,7 +197,7 @@ def recommendation_coverage(
 
 def recommender_head_to_head(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     model_dir: str | None = None,
@@ -183,3 +214,30 @@ def recommender_head_to_head(
     catalogued = shop.history.join(shop.catalog, "item_id", "left_semi")
     served = shop.targets.join(catalogued, "customer_id", "left_semi")
     return diagnostics.compare_recommenders(served, recommenders)
+
+
+def missed_purchase_causes(
+    spark: SparkSession,
+    data_dir: Data,
+    cutoffs: Cutoffs = CUTOFFS,
+    as_of: datetime = AS_OF,
+    model_dir: str | None = None,
+    budget: CandidateBudget = CandidateBudget(),
+    k: int = TOP_K,
+) -> DataFrame:
+    """Trace each later purchase of a target through the selector, to see at which step it is lost."""
+    shop = Shop(spark, data_dir, cutoffs, as_of, [budget], model_dir)
+    every_candidate = selector_lists(shop, budget.total)
+    return diagnostics.trace_truth(shop.targets, every_candidate, shop.selector.history_of(None), k)
+
+
+def feature_drift_report(
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Measure how far the features of the selector's candidates lie from those of the examples."""
+    shop = Shop(spark, data_dir, cutoffs, as_of, one_scan=True)
+    training, _ = side_by_side(
+        spark, lambda: shop.examples.with_features(), lambda: shop.prepare("offers", "target_history")
+    )
+    pairs = shop.selector.candidates(shop.offers).select("customer_id", "item_id")
+    return diagnostics.feature_drift(training, with_features(pairs, shop.target_history, shop.catalog))

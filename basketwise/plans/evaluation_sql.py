@@ -1,12 +1,14 @@
 """The results of the evaluation jobs in DuckDB SQL."""
 
-from basketwise.plans import candidates_sql, serving_sql
-from basketwise.plans.imports_sql import SUBMISSION_ROWS, WARM_LIST_ROWS, WARM_LISTS
+from basketwise.plans import candidates_sql, serving_sql, training_sql
+from basketwise.plans.imports_sql import LAST_RECORDS, SUBMISSION_ROWS, WARM_LIST_ROWS, WARM_LISTS
 from basketwise.plans.items_sql import BUSINESS_CANDIDATES, POPULAR_CANDIDATES
 from basketwise.plans.links_sql import links
 from basketwise.plans.shop_sql import (
     ACTIVE_TARGETS,
+    AFTER_HIST,
     DATED,
+    IN_RECENT,
     IN_VAL,
     NEW_TRUTH_PAIRS,
     SPLIT,
@@ -14,6 +16,7 @@ from basketwise.plans.shop_sql import (
     VAL_PAIRS,
     bought,
     described,
+    pairs,
 )
 
 _P_AT_10 = "hits / nullif(10 * customers, 0) AS p_at_10"
@@ -224,6 +227,26 @@ LINK_SETTING_SWEEP = " UNION ALL ".join(
     _link_setting(support, count) for support in (2, 3, 5, 10) for count in (6, 12, 24)
 )
 
+
+def _link_setting_hits(min_support: int, links_per_item: int) -> str:
+    return f"""
+    SELECT {min_support} AS min_support, {links_per_item} AS links_per_item, count(*) AS hits
+    FROM (
+        FROM (
+            SELECT customer_id, item_id_rec AS item_id, max(support) AS support
+            FROM {pairs(IN_RECENT)} h
+            JOIN ({links(IN_RECENT, min_support, links_per_item)}) ON item_id_source = h.item_id
+            GROUP BY customer_id, item_id_rec
+        ) ANTI JOIN {pairs(IN_RECENT)} USING (customer_id, item_id)
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY support DESC, item_id) <= 10
+    ) SEMI JOIN {VAL_PAIRS} USING (customer_id, item_id)
+    """
+
+
+LINK_SETTING_HITS = " UNION ALL ".join(
+    _link_setting_hits(min_support, count) for min_support in (2, 3, 5, 10) for count in (6, 12, 24)
+)
+
 RECOMMENDATION_COVERAGE = f"""
 WITH shown AS (
     SELECT item_id, count(*) AS n FROM ({serving_sql.LINK_BOOSTED_RECOMMENDATIONS}) GROUP BY ALL
@@ -273,3 +296,38 @@ FROM (
     FROM cases LEFT JOIN duels USING (recommender, filter_bought) GROUP BY ALL
 )
 """
+
+TARGET_OUTCOMES = f"""
+SELECT customer_id, segment, prediction, repurchase_only, relevant, hits, p_at_10
+FROM ({CUSTOMER_PRECISION}) JOIN ({TARGET_SEGMENTS}) USING (customer_id)
+LEFT JOIN ({LAST_RECORDS}) USING (customer_id)
+"""
+
+MISSED_PURCHASE_CAUSES = f"""
+SELECT customer_id, item_id,
+       CASE WHEN rank <= 10 THEN 'hit' WHEN rank > 10 THEN 'outranked'
+            WHEN customer_id NOT IN {ACTIVE_TARGETS} THEN 'cold_customer'
+            WHEN item_id NOT IN (SELECT item_id FROM {bought(AFTER_HIST)}) THEN 'unsold_item'
+            ELSE 'not_proposed' END AS outcome,
+       strategy, rank AS place
+FROM {TRUTH_PAIRS} LEFT JOIN ({serving_sql.RANKED_CANDIDATES}) USING (customer_id, item_id)
+"""
+
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT true AS train, brand_cnt, age_cnt, cat_cnt FROM ({training_sql.TRAINING_SET})
+    UNION ALL SELECT false, brand_cnt, age_cnt, cat_cnt FROM ({candidates_sql.CANDIDATE_FEATURES})
+),
+gaps AS (
+    SELECT *, abs(sum(train::INT) OVER up_to / nullif(sum(train::INT) OVER whole, 0)
+        - sum(1 - train::INT) OVER up_to / nullif(sum(1 - train::INT) OVER whole, 0)) AS gap
+    FROM (UNPIVOT sides ON brand_cnt, age_cnt, cat_cnt INTO NAME feature VALUE v)
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY v)
+)
+SELECT feature, count(*) FILTER (train) AS train_rows, count(*) FILTER (NOT train) AS serving_rows,
+       avg(v) FILTER (train) AS train_mean, avg(v) FILTER (NOT train) AS serving_mean,
+       avg((v = 0)::INT) FILTER (train) AS train_zero_share,
+       avg((v = 0)::INT) FILTER (NOT train) AS serving_zero_share, max(gap) AS distance
+FROM (VALUES ('brand_cnt'), ('age_cnt'), ('cat_cnt')) names(feature) LEFT JOIN gaps USING (feature)
+GROUP BY feature
+"""

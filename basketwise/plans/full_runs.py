@@ -1,8 +1,9 @@
 """The two complete recommenders, from raw purchases to an evaluated submission."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,46 @@ from pyspark.sql import functions as F
 from basketwise.functions.parallel import side_by_side
 from basketwise.functions.reports import union_all
 from basketwise.operators import evaluation, ranker
+from basketwise.operators.diagnostics import backtest_link_settings
 from basketwise.operators.recommend import cold_start, popular_fallback
 from basketwise.operators.splits import split_overlap
 from basketwise.periods import CUTOFFS, Cutoffs
 from basketwise.plans.reporting import check_density, keep_report
 from basketwise.plans.serving import link_boosted_lists, selector_lists
 from basketwise.plans.shop import Shop
-from basketwise.settings import AS_OF, SUBMISSION_ITEMS, Boosting
+from basketwise.settings import (
+    AS_OF,
+    NEGATIVES_PER_CUSTOMER,
+    SUBMISSION_ITEMS,
+    TOP_K,
+    TRIED_LINK_COUNTS,
+    TRIED_SUPPORTS,
+    Boosting,
+    ListSettings,
+)
 from basketwise.sources import submission, warm_lists
-from basketwise.sources.tables import file_stamp, find_table, read_table
-from basketwise.sources.versions import label_for, new_version, publish, resumable_path
-from basketwise.sources.workspace import materialize, output_folder
+from basketwise.sources.tables import Data, file_stamp, locate, read_table, require
+from basketwise.sources.versions import (
+    label_for,
+    new_version,
+    publish,
+    read_published,
+    resumable_path,
+)
+from basketwise.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_INPUTS = ("purchases", "item_catalog", "ground_truth")
+
 
 def link_boosted_full_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     boosting: Boosting = Boosting(),
-    chunk_namespace: str = "",
+    lists: ListSettings = ListSettings(),
 ) -> DataFrame:
     """Train the ranker, recommend with the bought-together boost, and write the submission.
 
@@ -39,25 +58,47 @@ def link_boosted_full_run(
     ``model``, ``final_lists``, ``submission`` and ``reports``.
     """
     output = output_folder(spark, output_dir)
-    tables = _load_inputs(spark, data_dir, chunk_namespace)
-    shop = Shop(spark, data_dir, cutoffs, model_dir=f"{output}/model", tables=tables)
-    side_by_side(
-        spark,
-        lambda: _train(shop, output, boosting),
-        lambda: _report_splits(shop, output),
-        lambda: shop.prepare("links", "best_sellers"),
-    )
-    return _submit(shop, link_boosted_final(shop), output)
+    return _link_boosted_run(_open_shop(spark, data_dir, output, cutoffs, lists), output, boosting)
+
+
+def link_tuning_and_rollout(
+    spark: SparkSession,
+    data_dir: Data,
+    output_dir: str | None = None,
+    cutoffs: Cutoffs = CUTOFFS,
+    boosting: Boosting = Boosting(),
+    k: int = TOP_K,
+    negatives_per_customer: int = NEGATIVES_PER_CUSTOMER,
+    min_supports: Sequence[int] = TRIED_SUPPORTS,
+    link_counts: Sequence[int] = TRIED_LINK_COUNTS,
+) -> DataFrame:
+    """Choose the bought-together settings by a backtest, then do the link-boosted run with them.
+
+    Links from the label month are measured on the serving period. Most hits win; ties go to the
+    higher support and then to fewer links. The output folder also receives ``link_settings``.
+    """
+    output = output_folder(spark, output_dir)
+    shop = _open_shop(spark, data_dir, output, cutoffs, ListSettings(k, negatives_per_customer))
+    earlier = shop.split_tallies.where("split = 'recent'").dropna(subset=["customer_id", "item_id"])
+    trials = backtest_link_settings(earlier, shop.history, min_supports, link_counts)
+    order = F.desc("hits"), F.desc("min_support"), "links_per_item"
+    best = keep_report(trials, output, "link_settings").orderBy(*order).limit(1)
+    winner = publish(best, f"{output}/link_settings").first()
+    chosen = {name: winner[name] for name in ("min_support", "links_per_item")}
+    shop.lists = replace(shop.lists, **chosen)
+    final = _link_boosted_run(shop, output, boosting)
+    final = final.withColumns({name: F.lit(value) for name, value in chosen.items()})
+    return final.withColumn("tuning_hits", F.lit(winner.hits).cast("bigint"))
 
 
 def selector_full_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     boosting: Boosting = Boosting(),
-    chunk_namespace: str = "",
+    lists: ListSettings = ListSettings(),
 ) -> DataFrame:
     """Train the ranker, score the candidates of five strategies, and write the submission.
 
@@ -66,36 +107,16 @@ def selector_full_run(
     saved warm lists or, failing those, from the saved model.
     """
     output = output_folder(spark, output_dir)
-    tables = _load_inputs(spark, data_dir, chunk_namespace)
-    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=f"{output}/model", tables=tables)
-    run = label_for(file_stamp(*tables.values()), cutoffs, as_of, boosting)
-    saved = resumable_path(spark, f"{output}/warm_lists", run)
-    if saved is None:
-        side_by_side(
-            spark,
-            lambda: _resume_or_train(shop, output, boosting, run),
-            lambda: _report_splits(shop, output),
-            lambda: shop.prepare("offers", "best_sellers", "history"),
-        )
-        with new_version(spark, f"{output}/warm_lists", run) as saved:
-            selector_warm(shop).write.parquet(f"{saved}/scored")
-            warm_lists.write_list_files(_scored_lists(spark, saved), f"{saved}/json")
-    else:
-        log.info("resuming from the warm lists at %s", saved)
-
-    lists = warm_lists.parse_lists(warm_lists.read_list_files(spark, f"{saved}/json"))
-    precision = evaluation.list_precision(evaluation.match_lists(shop.targets, lists))
-    final, _ = side_by_side(
-        spark,
-        lambda: _submit(shop, selector_final(shop, _scored_lists(spark, saved)), output),
-        lambda: keep_report(precision, output, "warm_precision"),
-    )
-    return final
+    shop = replace(_open_shop(spark, data_dir, output, cutoffs, lists), as_of=as_of)
+    stamp = file_stamp(spark, *(require(spark, data_dir, name) for name in _INPUTS))
+    run = label_for(stamp, cutoffs, as_of, boosting, lists)
+    with scratch_scope(spark):
+        return _selector_run(shop, output, boosting, run)
 
 
 def link_boosted_final(shop: Shop) -> DataFrame:
     """Every target's list: link-boosted where that yields anything, else the cold fallback."""
-    lists = link_boosted_lists(shop, targets_only=True)
+    lists = link_boosted_lists(shop, shop.lists.k, targets_only=True)
     source = F.when(F.col("linked"), "warm_linked").otherwise("warm_pool").alias("source")
     warm = materialize(lists.select("customer_id", "rank", "item_id", source, "score"))
     others = shop.ground_truth.join(warm.where(F.col("rank") == 1), "customer_id", "left_anti")
@@ -105,7 +126,7 @@ def link_boosted_final(shop: Shop) -> DataFrame:
 
 def selector_warm(shop: Shop) -> DataFrame:
     """The selector's lists for the active targets."""
-    lists = selector_lists(shop)
+    lists = selector_lists(shop, shop.lists.k)
     return lists.select("customer_id", "rank", "item_id", F.lit("warm").alias("source"), "score")
 
 
@@ -121,34 +142,71 @@ def segment_precision(shop: Shop, final: DataFrame, ranked: DataFrame) -> DataFr
     return evaluation.precision_by_segment(evaluation.with_segment(shop.targets, warm), ranked)
 
 
-def _load_inputs(spark: SparkSession, data_dir: str, namespace: str) -> dict[str, DataFrame]:
+def _open_shop(
+    spark: SparkSession, data_dir: Data, output: str, cutoffs: Cutoffs, lists: ListSettings
+) -> Shop:
     """Load and check the inputs. No step reads the accounts, so their absence only warns."""
-    find_table(spark, data_dir, "user_accounts", namespace=namespace)
-    needed = ("purchases", "item_catalog", "ground_truth")
-    read = partial(read_table, spark, data_dir, verify=True, namespace=namespace)
-    return {name: read(name) for name in needed}
+    locate(spark, data_dir, "user_accounts")
+    tables = {name: read_table(spark, data_dir, name) for name in _INPUTS}
+    model_dir = f"{output}/model"
+    return Shop(
+        spark, data_dir, cutoffs, model_dir=model_dir, tables=tables, lists=lists, one_scan=True
+    )
 
 
-def _report_splits(shop: Shop, output: str) -> None:
-    keep_report(split_overlap(shop.purchases, shop.cutoffs), output, "splits")
+def _link_boosted_run(shop: Shop, output: str, boosting: Boosting) -> DataFrame:
+    with scratch_scope(shop.spark):
+        side_by_side(
+            shop.spark,
+            lambda: _train(shop, output, boosting),
+            lambda: _report_splits(shop, output),
+            lambda: shop.prepare("links", "best_sellers", "target_history"),
+        )
+        return _submit(shop, link_boosted_final(shop), output)
 
 
-def _train(shop: Shop, output: str, boosting: Boosting, run: str = "full") -> None:
-    training = materialize(shop.examples.with_features())
-    model, _ = side_by_side(
-        shop.spark,
-        lambda: publish(ranker.fit_ranker(training, boosting), f"{output}/model", label=run),
-        lambda: check_density(training, output),
+def _selector_run(shop: Shop, output: str, boosting: Boosting, run: str) -> DataFrame:
+    spark = shop.spark
+    saved = resumable_path(spark, f"{output}/warm_lists", run)
+    if saved is None:
+        side_by_side(
+            spark,
+            lambda: _train(shop, output, boosting, run),
+            lambda: _report_splits(shop, output),
+            lambda: shop.prepare("offers", "best_sellers", "history"),
+        )
+        with new_version(spark, f"{output}/warm_lists", run) as saved:
+            selector_warm(shop).write.parquet(f"{saved}/scored")
+            warm_lists.write_list_files(_scored_lists(spark, saved), f"{saved}/json")
+    else:
+        log.info("resuming from the warm lists at %s", saved)
+
+    lists = warm_lists.parse_lists(warm_lists.read_list_files(spark, f"{saved}/json"))
+    precision = evaluation.list_precision(evaluation.match_lists(shop.targets, lists))
+    final, _ = side_by_side(
+        spark,
+        lambda: _submit(shop, selector_final(shop, _scored_lists(spark, saved)), output),
+        lambda: keep_report(precision, output, "warm_precision"),
     )
-    keep_report(ranker.feature_importance(model), output, "feature_importance")
+    return final
 
 
-def _resume_or_train(shop: Shop, output: str, boosting: Boosting, run: str) -> None:
-    saved = resumable_path(shop.spark, f"{output}/model", run)
-    if saved is None:
-        _train(shop, output, boosting, run)
-    else:
+def _report_splits(shop: Shop, output: str) -> None:
+    keep_report(split_overlap(shop.split_tallies), output, "splits")
+
+
+def _train(shop: Shop, output: str, boosting: Boosting, run: str | None = None) -> None:
+    """Save the model and its two reports. A labelled ``run`` that saved it before goes on from it;
+    the density report is written before the model, and the importance report every time."""
+    saved = run and resumable_path(shop.spark, shop.model_dir, run)
+    if saved:
         log.info("resuming from the model at %s", saved)
+    else:
+        tally = ranker.tally_examples(shop.examples.with_features(shop.lists.negatives_per_customer))
+        check_density(tally, output)
+        publish(ranker.fit_ranker(tally, boosting), shop.model_dir, label=run or "full")
+    model = read_published(shop.spark, shop.model_dir)
+    keep_report(ranker.feature_importance(model), output, "feature_importance")
 
 
 def _scored_lists(spark: SparkSession, saved: str) -> DataFrame:

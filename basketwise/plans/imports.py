@@ -4,35 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.operators.quality import submission_defects
 from basketwise.sources import submission, warm_lists
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 
 
-def warm_lists_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_lists_import(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn JSON files of lists by customer into ranked rows; log the files that are unreadable."""
     files = read_table(spark, data_dir, "prior_rec_files")
     warm_lists.report_unreadable(files)
     return warm_lists.list_rows(warm_lists.parse_lists(files))
 
 
-def unreadable_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_list_files(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Name each list file that the import passes over, and why, so that it can be sent again."""
     return warm_lists.unreadable_files(read_table(spark, data_dir, "prior_rec_files"))
 
 
-def submission_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_import(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn submission lines into ranked rows by each customer's last record; log bad lines."""
     parsed = submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
     submission.report_rejected(parsed)
     return submission.submission_rows(submission.last_records(parsed))
 
 
-def rejected_submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_submission_lines(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List each submission line that the import passes over, so that it can be mended."""
     parsed = submission.parse_lines(read_table(spark, data_dir, "prior_submission"))
     return submission.rejected_lines(parsed)
 
 
-def submission_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_validation_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check a submission against the format, the targets and the catalog before handing it in."""
     return submission_defects(
         submission.parse_lines(read_table(spark, data_dir, "prior_submission")),

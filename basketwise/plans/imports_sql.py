@@ -47,13 +47,14 @@ FROM prior_submission
 WHERE regexp_full_match(csv_text, '([0-9]{1,18}|"[0-9]{1,18}"),([^",]*|"([^"]|"")*")')
 """
 
+LAST_RECORDS = f"""
+SELECT customer_id, if(field[1] = '"', replace(field[2:-2], '""', '"'), field) AS prediction
+FROM ({_ACCEPTED_LINES})
+QUALIFY line_no = max(line_no) OVER (PARTITION BY customer_id)
+"""
+
 SUBMISSION_ROWS = f"""
-WITH records AS (
-    SELECT customer_id,
-           string_split(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), ' ') AS pieces
-    FROM ({_ACCEPTED_LINES})
-    QUALIFY line_no = max(line_no) OVER (PARTITION BY customer_id)
-)
+WITH records AS (SELECT customer_id, string_split(prediction, ' ') AS pieces FROM ({LAST_RECORDS}))
 SELECT * FROM (
     SELECT customer_id, generate_subscripts(pieces, 1)::INT AS rank, unnest(pieces) AS item_id
     FROM records

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.operators import business, popularity
 from basketwise.operators.catalog import attribute_index, place_items, similar_rows
-from basketwise.operators.history import customer_items
+from basketwise.operators.history import customer_items, item_tallies
 from basketwise.periods import CUTOFFS, Period
 from basketwise.plans.shop import Shop
 from basketwise.settings import AS_OF, POPULAR_POOL_SIZE
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 
 
-def best_sellers(spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val) -> DataFrame:
+def best_sellers(spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val) -> DataFrame:
     """Rank the 200 most purchased items: the warm pool, whose first half serves cold customers."""
     sales = popularity.item_sales(read_table(spark, data_dir, "purchases"), period)
     return popularity.top_sellers(sales)
 
 
 def item_popularity(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Measure each catalogued item's purchases, quantity, distinct buyers and popularity score."""
     shop = Shop(spark, data_dir)
@@ -29,7 +29,7 @@ def item_popularity(
 
 def popular_candidates(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     period: Period = CUTOFFS.since_hist,
     limit: int = POPULAR_POOL_SIZE,
     category: str | None = None,
@@ -40,7 +40,7 @@ def popular_candidates(
 
 
 def category_trending_items(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.hist
 ) -> DataFrame:
     """Rank each category's fifty best sellers, from which negative examples are drawn."""
     shop = Shop(spark, data_dir)
@@ -49,28 +49,29 @@ def category_trending_items(
 
 
 def similar_items(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Give every catalog item the thirty most popular others of its category or brand."""
     shop = Shop(spark, data_dir)
     return similar_rows(place_items(customer_items(shop.purchases, period), shop.catalog))
 
 
-def item_attribute_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_attribute_index(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the items of each brand and of each category."""
     return attribute_index(read_table(spark, data_dir, "item_catalog"))
 
 
 def business_rule_lists(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rank the promoted items, the arrivals that are new at ``as_of``, and the most profitable."""
     shop = Shop(spark, data_dir)
-    return business.rule_lists(shop.purchases, shop.catalog, period, as_of)
+    promoted = shop.purchases.where("discount > 0")
+    return business.rule_lists(item_tallies(promoted, period), shop.catalog, as_of)
 
 
 def business_candidates(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Let the three business lists take turns to pick the twenty items offered to everyone."""
     return business.blend_rules(business_rule_lists(spark, data_dir, period, as_of))

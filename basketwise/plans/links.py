@@ -12,12 +12,12 @@ from basketwise.operators.stores import LinkStore, link_changes
 from basketwise.operators.transitions import best_successors, count_transitions, purchase_events
 from basketwise.periods import CUTOFFS, Period
 from basketwise.settings import LINKS_PER_ITEM, MIN_SUPPORT
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.workspace import materialize, output_folder
 
 
 def copurchase_pairs(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val, min_support: int = MIN_SUPPORT
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """Find the item pairs that at least ``min_support`` customers both bought in the period."""
     history = customer_items(read_table(spark, data_dir, "purchases"), period)
@@ -26,7 +26,7 @@ def copurchase_pairs(
 
 def item_links(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     period: Period = CUTOFFS.val,
     min_support: int = MIN_SUPPORT,
     links_per_item: int = LINKS_PER_ITEM,
@@ -37,51 +37,55 @@ def item_links(
 
 def incremental_item_links(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     period: Period = CUTOFFS.val,
     built_until: date = date(2024, 12, 24),
 ) -> DataFrame:
-    """Store the links of the chunks up to ``built_until``, fold in the rest, and compare."""
+    """Store the links of the chunks up to ``built_until``, fold in the rest, and compare.
+
+    If the store has those earlier links already, their purchases are not read again.
+    """
     purchases = read_table(spark, data_dir, "purchases")
     store = LinkStore(spark, f"{output_folder(spark, output_dir)}/link_store", period)
     arrival = F.col("chunk_date")
-    store.fold_in(purchases.where(arrival.isNull() | (arrival <= built_until)))
-    old = store.links()
+    if store.links_until(built_until) is None:
+        store.fold_in(purchases.where(arrival.isNull() | (arrival <= built_until)), built_until)
+    old = store.links_until(built_until)
     store.fold_in(purchases.where(arrival > built_until))
     return link_changes(old, store.links())
 
 
 def item_link_clusters(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val
 ) -> DataFrame:
     """Group items into families held together by links that go both ways."""
     return graph.link_clusters(materialize(item_links(spark, data_dir, period)))
 
 
 def multi_hop_item_links(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.val, max_hops: int = 3
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val, max_hops: int = 3
 ) -> DataFrame:
     """Widen the bought-together table with the items that a few links in a row lead to."""
     return graph.reachable_items(materialize(item_links(spark, data_dir, period)), max_hops)
 
 
 def next_item_transitions(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Count how often a customer's purchase of one item is directly followed by another."""
     return count_transitions(purchase_events(read_table(spark, data_dir, "purchases"), period))
 
 
 def top_successors(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Keep the fifty items that most often follow each item."""
     return best_successors(next_item_transitions(spark, data_dir, period))
 
 
 def transition_pagerank(
-    spark: SparkSession, data_dir: str, period: Period = CUTOFFS.since_hist
+    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist
 ) -> DataFrame:
     """Score items by how often a walk along the next-item transitions comes by them."""
     return graph.page_rank(next_item_transitions(spark, data_dir, period))

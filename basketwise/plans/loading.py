@@ -9,17 +9,20 @@ from basketwise.functions.parallel import side_by_side
 from basketwise.functions.reports import union_all
 from basketwise.functions.times import month_start
 from basketwise.operators.quality import input_defects
-from basketwise.operators.splits import split_by_time, split_overlap
+from basketwise.operators.splits import split_by_time, split_name, split_overlap, with_shop_time
 from basketwise.operators.stores import DeliveryStore
 from basketwise.periods import CUTOFFS, MONTH_COLUMN, Cutoffs
-from basketwise.sources.chunks import CHUNK_PREFIXES, read_chunks, write_chunks
-from basketwise.sources.tables import read_table
+from basketwise.sources.chunks import write_chunks
+from basketwise.sources.schemas import COLUMNS
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.versions import new_version, publish
-from basketwise.sources.workspace import output_folder
+from basketwise.sources.workspace import materialize, output_folder
+
+_CHUNKED = ("purchases", "item_catalog", "user_accounts")
 
 
 def load_chunked_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Export catalog, accounts and purchases as chunks in one folder and load them by prefix.
 
@@ -28,7 +31,7 @@ def load_chunked_tables(
 
     def export_and_load(folder: str, table: str) -> DataFrame:
         write_chunks(read_table(spark, data_dir, table), folder, table)
-        loaded = read_chunks(spark, folder, table)
+        loaded = read_table(spark, folder, table)
         return loaded.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -38,21 +41,20 @@ def load_chunked_tables(
         )
 
     with new_version(spark, f"{output_folder(spark, output_dir)}/chunks") as folder:
-        steps = [partial(export_and_load, folder, table) for table in CHUNK_PREFIXES]
+        steps = [partial(export_and_load, folder, table) for table in _CHUNKED]
         return union_all(side_by_side(spark, *steps))
 
 
-def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_validation_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the nulls, unknown ids, late rows and repeats that would distort later jobs.
 
     Fails first if a table lacks a declared column or stores it with another type.
     """
-    tables = ("purchases", "item_catalog", "user_accounts")
-    return input_defects(*[read_table(spark, data_dir, table, verify=True) for table in tables])
+    return input_defects(*[read_table(spark, data_dir, table) for table in _CHUNKED])
 
 
 def purchase_time_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Store the dated purchases in one folder per split, so that each can be read alone."""
     purchases = read_table(spark, data_dir, "purchases").drop("chunk_date", MONTH_COLUMN)
@@ -61,30 +63,50 @@ def purchase_time_split(
 
 
 def purchase_month_layout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store all purchases in one folder per month of purchase, and count each month's rows.
 
     Spark cannot skip Parquet row groups by a time without a zone. Used as a data folder's
     ``purchases.parquet``, this copy lets every job read only the months of its period.
     """
-    purchases = read_table(spark, data_dir, "purchases")
+    stored = _publish_by_month(read_table(spark, data_dir, "purchases"), output_dir)
+    return stored.groupBy(MONTH_COLUMN).agg(F.count("*").alias("row_count"))
+
+
+def purchase_consolidation(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
+) -> DataFrame:
+    """Store the main exporter's purchases and the feed's latest deliveries as one typed table.
+
+    A row whose time cannot be read stays, without a time. The table is laid out as by
+    ``purchase_month_layout``, so the output folder can serve other jobs as their data folder.
+    """
+    feed, columns = read_table(spark, data_dir, "purchase_feed"), list(COLUMNS["purchases"])
+    latest = materialize(feed.groupBy("chunk_date").agg(F.max("delivery_no").alias("delivery_no")))
+    exporters = {
+        "main": read_table(spark, data_dir, "purchases"),
+        "feed": with_shop_time(feed.join(latest, latest.columns, "left_semi")),
+    }
+    both = union_all(rows.select(*columns, F.lit(name).alias("exporter")) for name, rows in exporters.items())
+    return _publish_by_month(both, output_dir).drop(MONTH_COLUMN)
+
+
+def _publish_by_month(purchases: DataFrame, output_dir: str | None) -> DataFrame:
+    output = f"{output_folder(purchases.sparkSession, output_dir)}/purchases.parquet"
     by_month = purchases.withColumn(MONTH_COLUMN, month_start("created_date"))
-    path = f"{output_folder(spark, output_dir)}/purchases.parquet"
     # Rebalancing gathers late rows into their month's files and splits the large months.
-    by_month.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(path)
-    stored = spark.read.schema(by_month.schema).parquet(path)
-    return stored.groupBy(MONTH_COLUMN).agg(F.count("*").alias("row_count"))
+    return publish(by_month.hint("rebalance", MONTH_COLUMN), output, partition_by=[MONTH_COLUMN])
 
 
-def text_date_split(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
-    """Split the feed whose times are text, leaving out the rows whose time cannot be read."""
+def text_date_split(spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+    """Split the feed, whose times may be text, leaving out the rows whose time cannot be read."""
     feed = read_table(spark, data_dir, "purchase_feed")
     return split_by_time(feed.select("customer_id", "item_id", "created_date"), cutoffs)
 
 
 def daily_chunk_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store the feed's first deliveries, then let chunks that were sent again replace them."""
     feed = read_table(spark, data_dir, "purchase_feed")
@@ -95,7 +117,8 @@ def daily_chunk_merge(
 
 
 def split_overlap_report(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Count each split's rows and the customers that history and the label month share."""
-    return split_overlap(read_table(spark, data_dir, "purchases"), cutoffs)
+    one_each = {"split": split_name(cutoffs), "purchase_count": F.lit(1)}
+    return split_overlap(read_table(spark, data_dir, "purchases").withColumns(one_each))

@@ -47,13 +47,16 @@ SELECT date_trunc('month', created_date)::DATE AS created_month, count(*) AS row
 FROM purchases GROUP BY ALL
 """
 
-TEXT_DATE_SPLIT = rf"""
+_READABLE_TIME = r"""
+regexp_full_match(f.created_date, '\d\d\d\d-\d\d-\d\d([ T]\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
+AND f.created_date[1:4] <> '0000' AND f.created_date[12:13] < '24'
+"""
+
+TEXT_DATE_SPLIT = f"""
 WITH parsed AS (
     SELECT customer_id, item_id, try_cast(created_date AS TIMESTAMP) AS created_date
     FROM purchase_feed f
-    WHERE regexp_full_match(
-            f.created_date, '\d\d\d\d-\d\d-\d\d([ T]\d\d:[0-5]\d:[0-5]\d(\.\d{{1,6}})?)?')
-      AND f.created_date[1:4] <> '0000' AND f.created_date[12:13] < '24'
+    WHERE {_READABLE_TIME}
 )
 SELECT *, {SPLIT} AS split FROM parsed WHERE {DATED}
 """
@@ -62,6 +65,14 @@ LATEST_DELIVERIES = """
 SELECT * FROM purchase_feed QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY chunk_date)
 """
 
+CONSOLIDATED_PURCHASES = f"""
+SELECT *, 'main' AS exporter FROM purchases
+UNION ALL
+SELECT customer_id, item_id, if({_READABLE_TIME}, try_cast(created_date AS TIMESTAMP), NULL),
+       quantity, discount, chunk_date, 'feed'
+FROM ({LATEST_DELIVERIES}) f
+"""
+
 SPLIT_OVERLAP_REPORT = f"""
 SELECT count(*) FILTER ({IN_HIST}) AS hist_rows,
        count(*) FILTER ({IN_RECENT}) AS recent_rows,

@@ -16,9 +16,10 @@ from basketwise.plans.reporting import log_rows
 from basketwise.plans.shop import Shop
 from basketwise.settings import AS_OF, SUBMISSION_ITEMS, TOP_K
 from basketwise.sources.submission import publish_submission, to_submission
+from basketwise.sources.tables import Data
 from basketwise.sources.versions import new_version, publish
 from basketwise.sources.warm_lists import list_rows, parse_lists, write_list_files
-from basketwise.sources.workspace import materialize, output_folder
+from basketwise.sources.workspace import keep_only_result, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def selector_lists(shop: Shop, k: int = TOP_K) -> DataFrame:
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS, model_dir: str | None = None
 ) -> DataFrame:
     """Score every customer and item of the stored warm lists with a saved model."""
     shop = Shop(spark, data_dir, model_dir=model_dir)
@@ -59,7 +60,7 @@ def saved_model_scoring(
 
 def link_boosted_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     model_dir: str | None = None,
@@ -72,7 +73,7 @@ def link_boosted_recommendations(
 
 def popular_pool_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     model_dir: str | None = None,
@@ -87,16 +88,21 @@ def popular_pool_recommendations(
 
 def selector_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     as_of: datetime = AS_OF,
     model_dir: str | None = None,
     k: int = TOP_K,
+    lookups_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each active target's ``k`` best selector candidates, and write them as JSON lists."""
-    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=model_dir)
-    lists = materialize(selector_lists(shop, k))
+    """Keep each active target's ``k`` best selector candidates, and write them as JSON lists.
+
+    With the ``lookups_dir`` that ``selector_lookup_build`` wrote, no purchase is read, and the
+    cut-offs are those of the lookups.
+    """
+    shop = Shop(spark, data_dir, cutoffs, as_of, model_dir=model_dir, lookups_dir=lookups_dir)
+    lists = keep_only_result(spark, lambda: selector_lists(shop, k))
     with new_version(spark, f"{output_folder(spark, output_dir)}/selector_lists") as path:
         write_list_files(lists, path)
     return lists
@@ -127,7 +133,7 @@ def _stored_and_cold_lists(shop: Shop, limit: int | None) -> tuple[DataFrame, Da
 
 
 def cold_start_recommendations(
-    spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Give targets without a stored list their own items and those linked, or else best sellers."""
     _, cold = _stored_and_cold_lists(Shop(spark, data_dir, cutoffs), limit=None)
@@ -136,7 +142,7 @@ def cold_start_recommendations(
 
 def submission_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     limit: int = SUBMISSION_ITEMS,
@@ -150,7 +156,7 @@ def submission_export(
 
 def recommendation_store_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     model_dir: str | None = None,

@@ -37,7 +37,7 @@ def _scored(rows: str) -> str:
     """
 
 
-def _best_ten(rows: str, score: str, columns: str = "item_id") -> str:
+def _best(rows: str, score: str, columns: str = "item_id", limit: int = 10) -> str:
     return f"""
     SELECT * FROM (
         SELECT customer_id,
@@ -46,7 +46,7 @@ def _best_ten(rows: str, score: str, columns: str = "item_id") -> str:
                )::INT AS rank,
                {columns}, score
         FROM (SELECT *, {score} AS score FROM ({_scored(rows)}))
-    ) WHERE rank <= 10
+    ) WHERE rank <= {limit}
     """
 
 
@@ -54,13 +54,15 @@ _UNBOUGHT_POOL = f"FROM ({LINK_CANDIDATE_POOL}) ANTI JOIN {VAL_PAIRS} USING (cus
 
 SCORED_WARM_LISTS = _scored(f"SELECT DISTINCT customer_id, item_id FROM ({WARM_LIST_ROWS})")
 
-LINK_BOOSTED_RECOMMENDATIONS = _best_ten(
+LINK_BOOSTED_RECOMMENDATIONS = _best(
     _UNBOUGHT_POOL, "probability + if(linked, 100, 0)", "item_id, linked"
 )
 
-POPULAR_POOL_RECOMMENDATIONS = _best_ten(f"{_UNBOUGHT_POOL} WHERE popular", "probability")
+POPULAR_POOL_RECOMMENDATIONS = _best(f"{_UNBOUGHT_POOL} WHERE popular", "probability")
 
-SELECTOR_RECOMMENDATIONS = _best_ten(UNIFIED_CANDIDATES, "probability", "item_id, strategy")
+SELECTOR_RECOMMENDATIONS = _best(UNIFIED_CANDIDATES, "probability", "item_id, strategy")
+
+RANKED_CANDIDATES = _best(UNIFIED_CANDIDATES, "probability", "item_id, strategy", limit=200)
 
 COLD_START_RECOMMENDATIONS = f"""
 WITH cold AS (

@@ -11,33 +11,43 @@ from pyspark.sql import functions as F
 from basketwise.functions.parallel import shared_result, side_by_side
 from basketwise.operators.copurchase import outgoing_links, pair_supports, strongest_links
 from basketwise.operators.evaluation import describe_targets
-from basketwise.operators.history import item_tallies
+from basketwise.operators.history import item_tallies, merged_tallies
 from basketwise.operators.labels import Examples
 from basketwise.operators.popularity import summed_sales, top_sellers
 from basketwise.operators.ranker import Ranker
-from basketwise.operators.selector import Selector
-from basketwise.periods import CUTOFFS, Cutoffs
-from basketwise.settings import AS_OF, CandidateBudget
-from basketwise.sources.tables import read_table
-from basketwise.sources.versions import read_published
+from basketwise.operators.selector import LearningSelector, Selector, StoredSelector
+from basketwise.operators.splits import split_tallies
+from basketwise.operators.transitions import purchase_events
+from basketwise.periods import CUTOFFS, Cutoffs, Period
+from basketwise.settings import AS_OF, CandidateBudget, ListSettings
+from basketwise.sources.tables import Data, read_table
+from basketwise.sources.versions import current_path, read_published
 from basketwise.sources.workspace import materialize
 
+# The name under which the serving period's history is stored beside the selector's lookups.
+SERVING_HISTORY = "serving_history"
+
 
 @dataclass
 class Shop:
     """Each shared result is computed when first asked for, and only once.
 
-    ``tables`` stand in for the folder's tables of the same name, and the model published at
-    ``model_dir`` for the folder's saved model.
+    ``tables`` stand in for the folder's tables of the same name, the model published at
+    ``model_dir`` for the folder's saved model, and the lookups published at ``lookups_dir`` for
+    all that the selector learns from purchases. A run that needs every period sets ``one_scan``,
+    and all its histories then come from one tally of the purchases.
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: Data
     cutoffs: Cutoffs = CUTOFFS
     as_of: datetime = AS_OF
     budgets: Sequence[CandidateBudget] = (CandidateBudget(),)
     model_dir: str | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    lookups_dir: str | None = None
+    lists: ListSettings = ListSettings()
+    one_scan: bool = False
 
     def table(self, name: str) -> DataFrame:
         if name in self.tables:
@@ -61,19 +71,32 @@ class Shop:
     def ground_truth(self) -> DataFrame:
         return self.table("ground_truth")
 
+    @shared_result
+    def split_tallies(self) -> DataFrame:
+        return materialize(split_tallies(self.purchases, self.cutoffs))
+
+    def _in_splits(self, *names: str) -> DataFrame:
+        return self.split_tallies.where(F.col("split").isin(*names) & F.isnotnull("item_id"))
+
     @shared_result
     def _tallies(self) -> DataFrame:
-        return materialize(item_tallies(self.purchases, self.cutoffs.val).drop("total_quantity"))
+        kept = ["customer_id", "item_id", "purchase_count", "last_date"]
+        if self.one_scan:
+            return self._in_splits("val").select(kept)
+        return materialize(item_tallies(self.purchases, self.cutoffs.val).select(kept))
 
     @shared_result
     def history(self) -> DataFrame:
         """What customers bought in the serving period."""
+        if self.lookups_dir is not None:
+            return self.selector.table(SERVING_HISTORY)
         return self._tallies.where(F.col("customer_id").isNotNull())
 
     @shared_result
     def links(self) -> DataFrame:
         """The serving period's bought-together table, one row per source item."""
-        return outgoing_links(strongest_links(pair_supports(self.history)))
+        supports = pair_supports(self.history, self.lists.min_support)
+        return outgoing_links(strongest_links(supports, self.lists.links_per_item))
 
     @shared_result
     def best_sellers(self) -> DataFrame:
@@ -104,7 +127,15 @@ class Shop:
 
     @shared_result
     def selector(self) -> Selector:
-        return Selector(self.purchases, self.catalog, self.cutoffs.since_hist, self.as_of)
+        if self.lookups_dir is not None:
+            return StoredSelector(self.spark, current_path(self.spark, self.lookups_dir))
+        period = self.cutoffs.since_hist
+        if self.one_scan:
+            tallies = merged_tallies(self._in_splits("recent", "val"))
+        else:
+            tallies = item_tallies(self.purchases, period)
+        events = purchase_events(self.purchases, period)
+        return LearningSelector(tallies, events, self.catalog, self.as_of)
 
     @shared_result
     def offers(self) -> DataFrame:
@@ -115,9 +146,19 @@ class Shop:
     @shared_result
     def examples(self) -> Examples:
         """Training examples, labelled by the month between the cut-offs."""
-        return Examples(self.purchases, self.catalog, self.cutoffs.recent)
+        if self.one_scan:
+            labelled = F.col("split") == "recent"
+            tallies = self._in_splits("hist", "recent").withColumn("labelled", labelled)
+            return Examples(tallies, self.catalog)
+        return self._labelled_by(self.cutoffs.recent)
 
     @shared_result
     def holdout(self) -> Examples:
         """Examples one period later than those for training."""
-        return Examples(self.purchases, self.catalog, self.cutoffs.val)
+        return self._labelled_by(self.cutoffs.val)
+
+    def _labelled_by(self, period: Period) -> Examples:
+        labelled = period.contains().alias("labelled")
+        tallies = item_tallies(self.purchases, Period(until=period.until), by=[labelled])
+        counts = tallies.select("labelled", "customer_id", "item_id", "purchase_count")
+        return Examples(materialize(counts), self.catalog)

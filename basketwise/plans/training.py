@@ -15,7 +15,7 @@ from basketwise.periods import CUTOFFS, Cutoffs
 from basketwise.plans.reporting import check_density, log_rows
 from basketwise.plans.shop import Shop
 from basketwise.settings import NEGATIVES_PER_CUSTOMER, Boosting
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import Data, read_table
 from basketwise.sources.versions import publish
 from basketwise.sources.workspace import materialize, output_folder
 
@@ -28,14 +28,14 @@ SEARCH_GRID = tuple(
 )
 
 
-def positive_labels(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
+def positive_labels(spark: SparkSession, data_dir: Data, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
     """Give label 1 to every customer and item bought between the two cut-offs."""
     return positives(customer_items(read_table(spark, data_dir, "purchases"), cutoffs.recent))
 
 
 def hard_negatives(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     cutoffs: Cutoffs = CUTOFFS,
     negatives_per_customer: int = NEGATIVES_PER_CUSTOMER,
 ) -> DataFrame:
@@ -45,7 +45,7 @@ def hard_negatives(
 
 def training_set(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     negatives_per_customer: int = NEGATIVES_PER_CUSTOMER,
@@ -58,7 +58,7 @@ def training_set(
 
 
 def feature_density_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Cutoffs = CUTOFFS
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, cutoffs: Cutoffs = CUTOFFS
 ) -> DataFrame:
     """Count the training examples with zero features, and warn if there are too many."""
     training = Shop(spark, data_dir, cutoffs).examples.with_features()
@@ -73,7 +73,7 @@ def _saved_ranker(training: DataFrame, output_dir: str | None, boosting: Boostin
 
 def ranker_training(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     boosting: Boosting = Boosting(),
@@ -86,7 +86,7 @@ def ranker_training(
 
 def ranker_feature_importance(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     boosting: Boosting = Boosting(),
@@ -98,7 +98,7 @@ def ranker_feature_importance(
 
 def ranker_holdout_validation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     boosting: Boosting = Boosting(),
@@ -117,7 +117,7 @@ def ranker_holdout_validation(
 
 def ranker_parameter_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     cutoffs: Cutoffs = CUTOFFS,
     grid: Sequence[Boosting] = SEARCH_GRID,
@@ -126,8 +126,8 @@ def ranker_parameter_search(
     shop = Shop(spark, data_dir, cutoffs)
     training, holdout = side_by_side(
         spark,
-        lambda: materialize(ranker.tally_examples(shop.examples.with_features())),
-        lambda: materialize(ranker.tally_examples(shop.holdout.with_features())),
+        lambda: ranker.tally_examples(shop.examples.with_features()),
+        lambda: ranker.tally_examples(shop.holdout.with_features()),
     )
     models = materialize(ranker.fit_rankers(training, grid))
     losses = ranker.compare_rankers(models, grid, {"train": training, "holdout": holdout})

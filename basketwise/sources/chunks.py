@@ -1,81 +1,77 @@
 """Tables kept as many Parquet chunks in one folder and told apart by file name prefix."""
 
 import logging
-import re
-from urllib.parse import quote
+from collections.abc import Iterator
 from uuid import uuid4
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow import fs, parquet
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketwise.functions.parallel import task_count
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import SchemaMismatch, check_columns, read_declared
+from basketwise.sources.schemas import SchemaMismatch
+from basketwise.sources.stored_types import ParquetSource, stored_types
+from basketwise.sources.task_files import open_store
 
 log = logging.getLogger(__name__)
 
-# How the exporter's file names begin.
+# How the exporters' file names begin.
 CHUNK_PREFIXES = {
     "item_catalog": "item_chunk_",
     "user_accounts": "user_chunk_",
     "purchases": "purchase_history_daily_chunk_",
+    "purchase_feed": "purchase_history_daily_chunk_",
 }
 
 
-def read_chunks(
+def _file_uris(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select(F.col("_metadata.file_path").alias("uri"))
+
+
+def locate_chunks(
     spark: SparkSession, folder: str, table: str, namespace: str = ""
-) -> DataFrame | None:
-    """Read all of a table's chunks with its declared schema; warn and return None without any.
+) -> ParquetSource | None:
+    """All of a table's chunks; warn and return None without any.
 
     Raises ``SchemaMismatch`` for a chunk that differs from the declaration or from the other
     chunks, where Spark would silently read nulls. ``namespace`` precedes the table's prefix.
     """
+    if table not in CHUNK_PREFIXES:
+        return None
     prefix = namespace + CHUNK_PREFIXES[table]
-    files = Folder(spark, folder).find(f"{prefix}*.parquet")
-    if not files:
+    if not Folder(spark, folder).count(f"{prefix}*.parquet"):
         log.warning("no file with prefix %r in %s", prefix, folder)
         return None
-    usual, *others = _layouts(spark, files).orderBy(F.desc("files")).take(2)
-    stored = dict(zip(usual.names, usual.types))
-    check_columns(table, stored, usual.example)
-    if others:
-        (odd,) = others
-        differing = {name for name, _ in stored.items() ^ zip(odd.names, odd.types)}
+    pattern = f"{folder}/{prefix}*.parquet"
+    usual, *others = _layouts(_file_uris(spark, pattern)).orderBy(F.desc("files")).take(2)
+    source = ParquetSource(table, pattern, dict(usual.layout))
+    for odd in others:
+        differing = {name for name, _ in dict(usual.layout).items() ^ dict(odd.layout).items()}
         raise SchemaMismatch(f"{odd.example} differs from the other chunks in {sorted(differing)}")
-    return read_declared(spark, files, table, stored)
+    return source
 
 
-def _layouts(spark: SparkSession, files: list[str]) -> DataFrame:
+def _layouts(files: DataFrame) -> DataFrame:
     """The distinct schemas among the files, each with an example. Tasks read only the footers."""
 
-    @F.pandas_udf("names array<string>, types array<string>")
-    def layout_of(paths: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("array<array<string>>")
+    def layout_of(uris: pa.Array) -> pa.Array:
         layouts = []
-        for path in paths:
-            store, name = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), "/:@"))
-            footer = parquet.read_metadata(name, filesystem=store).schema.to_arrow_schema()
-            schema = from_arrow_schema(footer, prefer_timestamp_ntz=True)
-            names = sorted(schema.names)
-            layouts.append((names, [schema[name].dataType.simpleString() for name in names]))
-        return pd.DataFrame(layouts, columns=["names", "types"])
-
-    return (
-        spark.createDataFrame(pa.table({"path": files}))
-        .withColumn("layout", layout_of("path"))
-        .groupBy("layout.names", "layout.types")
-        .agg(F.count("*").alias("files"), F.min("path").alias("example"))
-    )
+        for store, path in map(open_store, uris.to_pylist()):
+            layouts.append(sorted(stored_types(parquet.read_metadata(path, filesystem=store)).items()))
+        return pa.array(layouts, pa.list_(pa.list_(pa.string())))
+
+    layouts = files.withColumn("layout", layout_of("uri")).groupBy("layout")
+    return layouts.agg(F.count("*").alias("files"), F.min("uri").alias("example"))
 
 
 def write_chunks(rows: DataFrame, folder: str, table: str) -> None:
     """Store a table as several chunk files. If it has a ``chunk_date``, no file mixes dates."""
     spark, prefix = rows.sparkSession, CHUNK_PREFIXES[table]
-    target = Folder(spark, folder)
-    if target.find(f"{prefix}*.parquet"):
+    if Folder(spark, folder).count(f"{prefix}*.parquet"):
         raise FileExistsError(f"{folder} already holds {prefix} files")
     tasks = max(2, task_count(spark))
     if "chunk_date" in rows.columns and not rows.isEmpty():
@@ -85,10 +81,23 @@ def write_chunks(rows: DataFrame, folder: str, table: str) -> None:
     else:
         writer = rows.repartition(tasks).write
 
-    # Spark chooses its own file names, so the files are written aside and then renamed.
-    staging = Folder(spark, f"{folder}/_staging-{uuid4().hex}")
+    # Spark chooses its own file names, so the files are written aside and tasks then rename them.
+    staging = Folder(spark, f"{folder}/staging-{uuid4().hex}")
     staging.create_temporary()
     writer.parquet(f"{staging.path}/parts")
-    parts = staging.find("parts/part-*") + staging.find("parts/day=*/part-*")
-    for number, part in enumerate(parts):
-        target.take(part, f"{prefix}{number:06d}.parquet")
+    target = Folder(spark, folder).uri
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, destination = open_store(target)
+        for batch in batches:
+            for uri, name in zip(batch["uri"].to_pylist(), batch["name"].to_pylist()):
+                # A lost attempt of this task may have moved the file already.
+                if not store.get_file_info(f"{destination}/{name}").is_file:
+                    store.move(open_store(uri)[1], f"{destination}/{name}")
+            yield batch
+
+    name = F.regexp_replace("uri", r".*/parts/(?:day=([^/]*)/)?part(-[0-9]+).*(-|\.)(c[0-9]+)\..*", "$1$2$4")
+    parts = _file_uris(spark, f"{staging.path}/parts")
+    named = parts.withColumn("name", F.concat(F.lit(prefix), name, F.lit(".parquet")))
+    named.mapInArrow(rename, named.schema).write.format("noop").mode("append").save()
+    staging.discard_scratch()

@@ -1,11 +1,7 @@
 """The declared columns of the input tables."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwise.functions.times import parse_time
-
 COLUMNS = {
     "purchases": {
         "customer_id": "bigint",
@@ -59,13 +55,6 @@ OPTIONAL_COLUMNS = {
     "user_accounts": ["home_area"],
 }
 
-# For a declared type, the other stored types that can be read as it.
-_ALSO_READABLE = {
-    "bigint": ["int"],
-    "double": ["float", "int"],
-    "timestamp_ntz": ["date", "string"],
-}
-
 
 class SchemaMismatch(ValueError):
     """Stored data does not have the declared columns."""
@@ -76,33 +65,6 @@ def schema_of(table: str, **retyped: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in (COLUMNS[table] | retyped).items())
 
 
-def check_columns(table: str, stored: Mapping[str, str], source: str) -> None:
-    """Raise unless the columns and types ``stored`` in ``source`` can be read as declared."""
-    absent = set(OPTIONAL_COLUMNS.get(table, [])) - set(stored)
-    problems = [
-        f"{name} should be {kind} but is {stored.get(name, 'missing')}"
-        for name, kind in COLUMNS[table].items()
-        if name not in absent and stored.get(name) not in [kind, *_ALSO_READABLE.get(kind, [])]
-    ]
-    if problems:
-        raise SchemaMismatch(f"{source} does not match {table}: {'; '.join(problems)}")
-
-
-def read_declared(
-    spark: SparkSession, paths: Sequence[str], table: str, stored: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read Parquet files with a table's declared schema, parsing times ``stored`` as text."""
-    texts = {
-        name: "string"
-        for name, kind in (stored or {}).items()
-        if kind == "string" and COLUMNS[table].get(name) == "timestamp_ntz"
-    }
-    rows = spark.read.schema(schema_of(table, **texts)).parquet(*paths)
-    for name in texts:
-        rows = rows.withColumn(name, parse_time(rows[name]))
-    return rows
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")

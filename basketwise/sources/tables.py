@@ -1,15 +1,17 @@
-"""Loading the input tables of a data folder."""
+"""Finding and loading the input tables of a job."""
 
 import logging
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.sources.chunks import CHUNK_PREFIXES, read_chunks
+from basketwise.sources.chunks import locate_chunks
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import check_columns, read_declared
+from basketwise.sources.schemas import COLUMNS
+from basketwise.sources.stored_types import ParquetSource, stored_types
 from basketwise.sources.submission import read_lines
+from basketwise.sources.versions import versions
 from basketwise.sources.warm_lists import read_list_files
 
 log = logging.getLogger(__name__)
@@ -21,44 +23,72 @@ _TEXT_FORMS = {
 }
 
 
-def find_table(
-    spark: SparkSession, data_dir: str, table: str, verify: bool = False, namespace: str = ""
-) -> DataFrame | None:
-    """Read ``<table>.parquet``, or else its text or chunk files; warn and return None if absent.
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder of input tables. Every job takes one of these in place of the plain path.
 
-    With ``verify``, the stored columns and types are first compared with the declared ones, as
-    those of chunk files always are. ``namespace`` is text that precedes the chunks' prefix.
+    The namespaces are the text before the chunk prefixes, of the main exporter and of the second
+    feed. ``warm_lists`` (JSON) and ``submission`` (CSV) name files, or another job's output, to
+    be read instead of the folder's own.
     """
-    folder = Folder(spark, data_dir)
-    if folder.has(f"{table}.parquet"):
-        path = f"{data_dir}/{table}.parquet"
-        if not verify:
-            return read_declared(spark, [path], table)
-        stored = dict(spark.read.parquet(path).dtypes)
-        check_columns(table, stored, path)
-        return read_declared(spark, [path], table, stored)
-    if table in _TEXT_FORMS:
-        extension, read = _TEXT_FORMS[table]
-        if folder.has(f"{table}.{extension}"):
-            return read(spark, f"{data_dir}/{table}.{extension}")
-    chunks = read_chunks(spark, data_dir, table, namespace) if table in CHUNK_PREFIXES else None
+
+    path: str
+    chunk_namespace: str = ""
+    feed_namespace: str = ""
+    warm_lists: str | None = None
+    submission: str | None = None
+
+    @classmethod
+    def of(cls, data_dir: "Data") -> "DataFolder":
+        return data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+
+
+Data = str | DataFolder
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    """The newest version if ``path`` is a job's output, else the path itself."""
+    published = versions(spark, path)
+    return published[-1].path if published else path
+
+
+def locate(spark: SparkSession, data_dir: Data, table: str) -> ParquetSource | None:
+    """A table's ``<table>.parquet`` or else its chunk files; warn and return None without either."""
+    data = DataFolder.of(data_dir)
+    if Folder(spark, data.path).has(f"{table}.parquet"):
+        path = _current(spark, f"{data.path}/{table}.parquet")
+        footer = Folder(spark, path).parquet_footer()
+        return ParquetSource(table, path, stored_types(footer) if footer else COLUMNS[table])
+    namespace = data.feed_namespace if table == "purchase_feed" else data.chunk_namespace
+    chunks = locate_chunks(spark, data.path, table, namespace)
     if chunks is None:
-        log.warning("input table %s is missing from %s", table, data_dir)
+        log.warning("input table %s is missing from %s", table, data.path)
     return chunks
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, table: str, verify: bool = False, namespace: str = ""
-) -> DataFrame:
-    """Like :func:`find_table`, for a table that the job cannot do without."""
-    rows = find_table(spark, data_dir, table, verify, namespace)
-    if rows is None:
-        raise FileNotFoundError(f"{data_dir} holds no {table} table")
-    return rows
+def require(spark: SparkSession, data_dir: Data, table: str) -> ParquetSource:
+    """Like :func:`locate`, for a table that the job cannot do without."""
+    source = locate(spark, data_dir, table)
+    if source is None:
+        raise FileNotFoundError(f"{DataFolder.of(data_dir).path} holds no {table} table")
+    return source
+
+
+def read_table(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
+    """A table with its declared columns, after checking them against the stored ones."""
+    data = DataFolder.of(data_dir)
+    if table in _TEXT_FORMS:
+        extension, read = _TEXT_FORMS[table]
+        if given := data.warm_lists if extension == "json" else data.submission:
+            return read(spark, _current(spark, given))
+        folder = Folder(spark, data.path)
+        if folder.has(f"{table}.{extension}") and not folder.has(f"{table}.parquet"):
+            return read(spark, f"{data.path}/{table}.{extension}")
+    return require(spark, data, table).read(spark.read)
 
 
-def file_stamp(*tables: DataFrame) -> int:
-    """A number that changes whenever a file behind the tables is added, dropped or rewritten."""
-    paths = [unquote(uri) for table in tables for uri in table.inputFiles()]
-    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+def file_stamp(spark: SparkSession, *sources: ParquetSource) -> int:
+    """A number that changes whenever a file of the sources is added, dropped or rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([source.path for source in sources])
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -2,6 +2,7 @@
 
 import re
 import sys
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
@@ -12,4 +13,4 @@ ship_with_tasks(sys.modules[__name__])
 
 def open_store(uri: str) -> tuple[FileSystem, str]:
     """The file system behind an absolute, percent-encoded Hadoop address, and the path on it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))

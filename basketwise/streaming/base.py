@@ -11,10 +11,12 @@ from basketwise.functions.parallel import task_count
 from basketwise.periods import ALL_TIME, Period
 from basketwise.session import is_local, unless_set
 from basketwise.sources.folders import Folder
-from basketwise.sources.schemas import schema_of
+from basketwise.sources.schemas import COLUMNS
 from basketwise.sources.stored_tables import KeyedTable
-from basketwise.sources.tables import read_table
-from basketwise.sources.versions import current_path, publish, versions
+from basketwise.sources.stored_types import ParquetSource
+from basketwise.sources.tables import Data, file_stamp, require
+from basketwise.sources.versions import label_for, publish, resumable_path, versions
+from basketwise.sources.workspace import scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -27,6 +29,12 @@ STATE_ON_DISK = {
 }
 
 
+def _as_source(chunks: str | ParquetSource) -> ParquetSource:
+    if isinstance(chunks, ParquetSource):
+        return chunks
+    return ParquetSource("purchases", chunks, COLUMNS["purchases"])
+
+
 class PurchaseStream(ABC):
     """A job that consumes purchase chunks and keeps its tables and checkpoint in ``folder``.
 
@@ -46,55 +54,82 @@ class PurchaseStream(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, chunks: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
-        """Follow the Parquet files at ``chunks``, a folder or glob, from the checkpoint on."""
+    def start(
+        self, chunks: str | ParquetSource, files_per_batch: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Follow the Parquet files at ``chunks``, a folder or glob, from the checkpoint on.
+
+        Files are known by their path, so a stream refuses any other place than its first.
+        """
+        source = _as_source(chunks)
+        self._keep_to(source.path)
         # By default Spark passes over files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(schema_of("purchases")).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.writer(reader.parquet(chunks))
+        writer = self.writer(source.read(reader))
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         defaults = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with unless_set(self.spark, defaults if is_local(self.spark) else defaults | STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, chunks: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, chunks: str | ParquetSource, files_per_batch: int | None = None) -> None:
         """Process the chunks that have arrived since the last run, then stop."""
         self.start(chunks, files_per_batch, availableNow=True).awaitTermination()
 
-    def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill the job from a data folder's purchases, in about ``batches`` batches, and
-        return its result. A replay that was stopped goes on with the rest.
+    def replay(self, data_dir: Data, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Bring the job up to date with a data folder's purchases, and return its result.
 
-        A table of many files is followed where it lies. Any other is copied, unchanged, into
-        spans of chunk dates that are then delivered to the job one by one, oldest first.
+        Chunk files and folders, of however many files, are followed where they lie, in about
+        ``batches`` batches. Spark cannot stream a table that is one plain file, so its rows are
+        delivered in spans of chunk dates; if the file is replaced, so are the rows that it gained.
         """
-        table = Folder(self.spark, f"{data_dir}/purchases.parquet")
-        files = len(table.find("*.parquet") or table.find("*=*/*.parquet"))
-        if files >= batches:
-            self.catch_up(table.path, files_per_batch=files // batches)
+        source = require(self.spark, data_dir, "purchases")
+        table = Folder(self.spark, source.path)
+        if not table.is_file():
+            files = table.count("*.parquet") or table.count("*=*/*.parquet") or table.count("")
+            self.catch_up(source, files_per_batch=max(files // batches, 1))
             return self.result()
 
-        inbox = Folder(self.spark, f"{self.folder}/inbox")
-        if inbox.find("*"):
-            self.catch_up(f"{inbox.path}/*")
-        for span in self._undelivered_spans(data_dir, batches):
-            inbox.take(span, span.rpartition("=")[2])
-            self.catch_up(f"{inbox.path}/*")
+        inbox, label = _as_source(f"{self.folder}/inbox/*"), label_for(file_stamp(self.spark, source))
+        self._keep_to(inbox.path)
+        self._deliver_spans(inbox)
+        if resumable_path(self.spark, f"{self.folder}/replay", label) is None:
+            purchases = source.read(self.spark.read)
+            if Folder(self.spark, inbox.path).count(""):
+                purchases = purchases.exceptAll(inbox.read(self.spark.read))
+            spans = self._with_spans(purchases, batches)
+            publish(spans, f"{self.folder}/replay", partition_by=["span"], label=label)
+            self._deliver_spans(inbox)
         return self.result()
 
-    def _undelivered_spans(self, data_dir: str, spans: int) -> list[str]:
-        """The folders left of the copy. Each holds about an equal part of the job's period."""
-        copy = f"{self.folder}/replay"
-        if not versions(self.spark, copy):
-            purchases = read_table(self.spark, data_dir, "purchases")
-            day = F.unix_date("chunk_date")
-            ends = F.percentile(day, [(number + 1) / spans for number in range(spans)])
-            last_days = self.period.select(purchases).agg(ends).first()[0] or []
-            span = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
-            publish(purchases.withColumn("span", span), copy, partition_by=["span"])
-        waiting = Folder(self.spark, current_path(self.spark, copy)).find("span=*")
-        return sorted(waiting, key=lambda path: int(path.rpartition("=")[2]))
+    def _keep_to(self, path: str) -> None:
+        own = Folder(self.spark, self.folder)
+        marker = f"source-{label_for(Folder(self.spark, path).uri)}"
+        if own.has(marker):
+            return
+        if own.count("source-*"):
+            raise ValueError(f"{self.folder} follows other files than {path}; use a new folder")
+        own.touch(marker)
+
+    def _with_spans(self, purchases: DataFrame, spans: int) -> DataFrame:
+        """Add a ``span`` of chunk dates. Each holds about an equal part of the job's period."""
+        day = F.unix_date("chunk_date")
+        ends = F.percentile(day, [(number + 1) / spans for number in range(spans)])
+        last_days = self.period.select(purchases).agg(ends).first()[0] or []
+        span = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
+        return purchases.withColumn("span", span)
+
+    def _deliver_spans(self, inbox: ParquetSource) -> None:
+        """Finish what was delivered before a stop, then deliver the waiting spans, oldest first."""
+        folder = Folder(self.spark, f"{self.folder}/inbox")
+        if folder.count("*"):
+            self.catch_up(inbox)
+        for copy in versions(self.spark, f"{self.folder}/replay")[-1:]:
+            waiting = Folder(self.spark, copy.path).find("span=*")
+            for number, span in sorted((int(path.rpartition("=")[2]), path) for path in waiting):
+                folder.take(span, f"{copy.number}-{number}")
+                self.catch_up(inbox)
 
 
 def upserting(
@@ -107,6 +142,7 @@ def upserting(
             # Spark commits its own state only for a batch that has been consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes(batch), batch_id)
+            with scratch_scope(table.spark):
+                table.upsert(changes(batch), batch_id)
 
     return apply

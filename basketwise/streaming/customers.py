@@ -9,6 +9,7 @@ from basketwise.operators.history import bought
 from basketwise.periods import ALL_TIME, Period
 from basketwise.settings import ATTRIBUTES, REPEAT_MIN_PURCHASES
 from basketwise.sources.stored_tables import AppendTable, KeyedTable
+from basketwise.sources.workspace import materialize
 from basketwise.streaming.base import PurchaseStream, upserting
 
 
@@ -62,15 +63,24 @@ class ProfileStream(PurchaseStream):
         self.table = KeyedTable(spark, f"{folder}/profiles", self._SCHEMA, self._KEYS)
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
-        profiles = (
-            bought(purchases, self.period)
-            .join(self.catalog.select("item_id", *ATTRIBUTES), "item_id")
-            .select("customer_id", "created_date", attribute_values(ATTRIBUTES))
-            .where(F.col("attr_value").isNotNull())
-            .groupBy(*self._KEYS)
-            .agg(F.count("*").alias("purchase_count"), F.max("created_date").alias("last_date"))
+        return purchases.writeStream.foreachBatch(upserting(self.table, self._changed_profiles))
+
+    def _changed_profiles(self, batch: DataFrame) -> DataFrame:
+        # Stored, so that Spark can split a best seller's side of the join.
+        pairs = materialize(_pair_totals(batch, self.period))
+        added = materialize(
+            self._summed(
+                pairs.join(self.catalog.select("item_id", *ATTRIBUTES), "item_id")
+                .select("*", attribute_values(ATTRIBUTES))
+                .where(F.col("attr_value").isNotNull())
+            )
+        )
+        return self._summed(added.unionByName(self.table.read(matching=added.select(*self._KEYS))))
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._KEYS).agg(
+            F.sum("purchase_count").alias("purchase_count"), F.max("last_date").alias("last_date")
         )
-        return profiles.writeStream.outputMode("update").foreachBatch(upserting(self.table))
 
     def result(self) -> DataFrame:
         return self.table.read()

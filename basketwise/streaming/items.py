@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketwise.functions.ranking import top_per_group
-from basketwise.functions.reports import union_all
+from basketwise.functions.reports import total, union_all
 from basketwise.functions.times import week_start
 from basketwise.operators.history import bought
 from basketwise.operators.popularity import item_sales, with_popularity_score
@@ -18,8 +18,8 @@ from basketwise.streaming.base import PurchaseStream, upserting
 class PopularityStream(PurchaseStream):
     """Each catalogued item's purchases, exact distinct buyers and popularity score.
 
-    Spark's state has a small row per item and one per item and buyer, so a best seller's buyers
-    are spread over the cluster and a batch touches only the rows that it changes.
+    Spark's state remembers each item and buyer and lets such a pair through only once, so a best
+    seller's buyers are spread over the cluster and a batch adds just the new ones.
     """
 
     _SCHEMA = "item_id string, purchase_count bigint, unique_buyers bigint, popularity_score double"
@@ -30,31 +30,23 @@ class PopularityStream(PurchaseStream):
         self.table = KeyedTable(spark, f"{folder}/popularity", self._SCHEMA, ["item_id"])
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
-        # In a stream the current time is fixed per batch and restored on a restart, so a row
-        # that has seen only one such time was made by the batch at hand.
-        totals = (
-            bought(purchases, self.period)
-            .select("item_id", F.explode(F.array("customer_id", F.lit(None))).alias("buyer"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("item_id", "buyer")
-            .agg(
-                F.count("*").alias("rows"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
+        pairs = bought(purchases, self.period).select("item_id", "customer_id")
+        increments = union_all(
+            [
+                pairs.select("item_id", F.expr("1L").alias("purchase_count")),
+                pairs.dropDuplicates().select("item_id", F.expr("1L").alias("unique_buyers")),
+            ]
         )
-        sink = upserting(self.table, self._changed_items)
-        return totals.writeStream.outputMode("update").foreachBatch(sink)
+        return increments.writeStream.foreachBatch(upserting(self.table, self._changed_items))
 
-    def _changed_items(self, totals: DataFrame) -> DataFrame:
-        touched = totals.groupBy("item_id").agg(
-            F.max(F.when(F.isnull("buyer"), F.col("rows"))).alias("purchase_count"),
-            F.count_if(F.isnotnull("buyer") & F.col("is_new")).alias("new_buyers"),
-        )
-        buyers = F.coalesce("unique_buyers", F.lit(0)) + F.col("new_buyers")
+    def _changed_items(self, increments: DataFrame) -> DataFrame:
+        counts = [total(name).alias(name) for name in ("purchase_count", "unique_buyers")]
         return with_popularity_score(
-            touched.join(self.catalog.select("item_id"), "item_id")
-            .join(self.table.read().select("item_id", "unique_buyers"), "item_id", "left")
-            .withColumn("unique_buyers", buyers)
+            union_all([increments.withColumn("changed", F.lit(True)), self.table.read()])
+            .groupBy("item_id")
+            .agg(F.max("changed").alias("changed"), *counts)
+            .where("changed")
+            .join(self.catalog.select("item_id"), "item_id")
         )
 
     def result(self) -> DataFrame:

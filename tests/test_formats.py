@@ -10,9 +10,9 @@ import pytest
 from basketwise.operators.splits import split_by_time
 from basketwise.plans import imports
 from basketwise.sources import submission, warm_lists
-from basketwise.sources.chunks import read_chunks, write_chunks
+from basketwise.sources.chunks import locate_chunks, write_chunks
 from basketwise.sources.schemas import SchemaMismatch
-from basketwise.sources.tables import read_table
+from basketwise.sources.tables import DataFolder, read_table
 from tests.compare import lists, rows
 from tests.shops import arrow_table, frame, purchase
 
@@ -196,7 +196,7 @@ def test_one_chunk_with_other_columns_fails_the_load(spark, tmp_path, damage, co
     for number, content in enumerate([chunk, damage(chunk), chunk]):
         pq.write_table(content, tmp_path / f"purchase_history_daily_chunk_{number}.parquet")
     with pytest.raises(SchemaMismatch, match=f"chunk_1.parquet.*{column}"):
-        read_chunks(spark, str(tmp_path), "purchases")
+        locate_chunks(spark, str(tmp_path), "purchases")
 
 
 def test_an_export_with_narrower_types_text_times_and_more_columns(spark, tmp_path):
@@ -209,7 +209,7 @@ def test_an_export_with_narrower_types_text_times_and_more_columns(spark, tmp_pa
         "discount": pa.array([0.5, 0], pa.float32()),
     }
     pq.write_table(pa.table(chunk), tmp_path / "north.purchase_history_daily_chunk_0.parquet")
-    assert rows(read_table(spark, str(tmp_path), "purchases", namespace="north.")) == [
+    assert rows(read_table(spark, DataFolder(str(tmp_path), "north."), "purchases")) == [
         (1, "007", datetime(2024, 11, 5, 10), 2.0, 0.5, None),
         (2, "A", None, 1.0, 0.0, None),
     ]
@@ -218,15 +218,15 @@ def test_an_export_with_narrower_types_text_times_and_more_columns(spark, tmp_pa
 def test_chunks_that_all_lack_a_needed_column_fail_the_load(spark, tmp_path):
     pq.write_table(pa.table({"customer_id": [1]}), tmp_path / "user_chunk_0.parquet")
     with pytest.raises(SchemaMismatch, match="created_date should be timestamp_ntz but is missing"):
-        read_chunks(spark, str(tmp_path), "user_accounts")
+        locate_chunks(spark, str(tmp_path), "user_accounts")
 
 
 def test_missing_chunks_raise_a_warning(spark, tmp_path, caplog):
-    assert read_chunks(spark, str(tmp_path), "user_accounts") is None
+    assert locate_chunks(spark, str(tmp_path), "user_accounts") is None
     assert f"no file with prefix 'user_chunk_' in {tmp_path}" in caplog.text
 
 
-def test_a_verified_table_must_have_its_columns(spark, tmp_path):
+def test_a_table_must_have_its_columns(spark, tmp_path):
     pq.write_table(pa.table({"customer_id": ["1"]}), tmp_path / "ground_truth.parquet")
     with pytest.raises(SchemaMismatch, match="customer_id should be bigint.*item_ids"):
-        read_table(spark, str(tmp_path), "ground_truth", verify=True)
+        read_table(spark, str(tmp_path), "ground_truth")

@@ -10,10 +10,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from basketwise.operators.diagnostics import backtest_link_settings
+from basketwise.operators.history import customer_items
 from basketwise.periods import Cutoffs
-from basketwise.plans import backtest, full_runs, serving_sql
-from basketwise.settings import Boosting
+from basketwise.plans import backtest, evaluation_sql, full_runs, serving_sql
+from basketwise.plans.shop import Shop
+from basketwise.settings import TRIED_LINK_COUNTS, TRIED_SUPPORTS, Boosting, ListSettings
+from basketwise.sources.tables import read_table
 from basketwise.sources.versions import current_path, read_published, versions
+from basketwise.sources.workspace import scratch_path
 from tests.compare import assert_same_table, lists, rows, run_sql
 from tests.shops import arrow_table, awkward_tables, purchase, write_shop
 
@@ -71,12 +76,15 @@ def test_selector_run_resumes_after_each_stop(spark, awkward_shop, tmp_path, mon
     def run(*broken_steps):
         with monkeypatch.context() as patch:
             for step in broken_steps:
-                patch.setattr(full_runs, step, lambda *_: 1 / 0)
+                patch.setattr(f"basketwise.plans.full_runs.{step}", lambda *_: 1 / 0)
             return full_runs.selector_full_run(spark, awkward_shop, tmp_path)
 
-    with pytest.raises(ZeroDivisionError):
-        run("selector_warm")
-    final = run("_train")
+    for broken in (["ranker.feature_importance"], ["ranker.fit_ranker", "selector_warm"]):
+        with pytest.raises(ZeroDivisionError):
+            run(*broken)
+    final = run("ranker.fit_ranker")
+    reports = [path.name for path in tmp_path.glob("reports/*") if versions(spark, str(path))]
+    assert len(reports) == 5 and len(versions(spark, f"{tmp_path}/model")) == 1
     assert rows(run("_train", "selector_warm")) == rows(final)
 
     warm_sql = f"""
@@ -91,6 +99,61 @@ def test_selector_run_resumes_after_each_stop(spark, awkward_shop, tmp_path, mon
     assert read_published(spark, f"{tmp_path}/reports/warm_precision").count() == 2
 
 
+def test_tuning_picks_the_setting_with_the_most_hits_and_serves_it(spark, tmp_path):
+    """Two November buyers of A and B predict customer 3's December B only at a support of 2. With
+    that, the two December buyers of C and D give customer 7 a link that the default would not."""
+    november = {1: "AB", 2: "AB", 3: "A"}
+    december = {3: "B", 4: "B", 5: "CD", 6: "CD", 7: "C"}
+    lines = [
+        purchase(customer, item, f"2024-{month}-05")
+        for month, baskets in ((11, november), (12, december))
+        for customer in baskets
+        for item in baskets[customer]
+    ]
+    data_dir = write_shop(
+        tmp_path / "data",
+        purchases=lines,
+        item_catalog=[{"item_id": "C"}],
+        ground_truth=[{"customer_id": 7}],
+    )
+    final = full_runs.link_tuning_and_rollout(spark, data_dir, tmp_path, boosting=QUICK, k=1)
+    assert rows(final.drop("score")) == [(7, 1, "D", "warm_linked", 2, 6, 1)]
+    assert rows(read_published(spark, f"{tmp_path}/link_settings")) == [(2, 6, 1, 1, 0.1)]
+    assert read_published(spark, f"{tmp_path}/reports/link_settings").count() == 12
+
+
+def test_every_tried_setting_has_the_hits_of_its_own_backtest(spark, medium_shop):
+    shop = Shop(spark, medium_shop)
+    earlier = customer_items(shop.purchases, shop.cutoffs.recent)
+    trials = backtest_link_settings(earlier, shop.history, TRIED_SUPPORTS, TRIED_LINK_COUNTS)
+    expected = run_sql(evaluation_sql.LINK_SETTING_HITS, medium_shop)
+    assert_same_table(trials.select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("run", "scans"), [(full_runs.link_boosted_full_run, 1), (full_runs.selector_full_run, 2)]
+)
+def test_purchases_are_scanned_at_most_twice(spark, awkward_shop, tmp_path, monkeypatch, run, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_table(session, data_dir, name):
+        table = read_table(session, data_dir, name)
+        return table.mapInArrow(counting, table.schema) if name == "purchases" else table
+
+    monkeypatch.setattr(full_runs, "read_table", counted_table)
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    final = run(spark, awkward_shop, tmp_path, boosting=QUICK, lists=ListSettings(k=4))
+    assert rows_read.value == scans * len(awkward_tables()["purchases"])
+    assert max(map(len, lists(final.dropna(subset="score")).values())) == 4
+    assert set(scratch.iterdir()) == before
+
+
 def test_changed_input_is_not_resumed(spark, tmp_path, caplog):
     truth = [{"customer_id": 1, "item_ids": ["A"]}]
     for item in ("A", "B"):

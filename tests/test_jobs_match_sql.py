@@ -34,6 +34,7 @@ SQL = {
     loading.input_validation_report: loading_sql.INPUT_VALIDATION_REPORT,
     loading.purchase_time_split: loading_sql.PURCHASE_TIME_SPLIT,
     loading.purchase_month_layout: loading_sql.MONTHLY_ROW_COUNTS,
+    loading.purchase_consolidation: loading_sql.CONSOLIDATED_PURCHASES,
     loading.text_date_split: loading_sql.TEXT_DATE_SPLIT,
     loading.daily_chunk_merge: loading_sql.LATEST_DELIVERIES,
     loading.split_overlap_report: loading_sql.SPLIT_OVERLAP_REPORT,
@@ -95,6 +96,9 @@ SQL = {
     evaluation.link_setting_sweep: evaluation_sql.LINK_SETTING_SWEEP,
     evaluation.recommendation_coverage: evaluation_sql.RECOMMENDATION_COVERAGE,
     evaluation.recommender_head_to_head: evaluation_sql.RECOMMENDER_HEAD_TO_HEAD,
+    evaluation.target_outcomes: evaluation_sql.TARGET_OUTCOMES,
+    evaluation.missed_purchase_causes: evaluation_sql.MISSED_PURCHASE_CAUSES,
+    evaluation.feature_drift_report: evaluation_sql.FEATURE_DRIFT,
     streams.stream_purchase_split: streams_sql.SPLIT_CHUNK_COUNTS,
     streams.stream_customer_history: streams_sql.CUSTOMER_HISTORY,
     streams.stream_customer_profiles: customers_sql.DATED_PROFILES,

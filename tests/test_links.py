@@ -12,6 +12,7 @@ from basketwise.operators import copurchase, graph
 from basketwise.operators.stores import LinkStore
 from basketwise.periods import ALL_TIME
 from basketwise.plans import links, links_sql
+from basketwise.sources.versions import read_published, versions
 from tests.compare import rows, run_sql
 from tests.shops import frame, history_of, purchase
 
@@ -83,6 +84,25 @@ def test_link_store_equals_a_rebuild_despite_overlaps_and_a_stop(spark, tmp_path
         looser.fold_in(frame(spark, "purchases", []))
 
 
+def test_a_refresh_stores_only_changes_and_never_expands_a_late_heavy_basket(spark, tmp_path):
+    early = {1: "abcd", 2: "abcde", 3: "ab", 4: "xy", 5: "xy", 6: "xy"}
+    late = {7: [*"abc", *map(str, range(3000))]}
+    store = LinkStore(spark, str(tmp_path), ALL_TIME)
+    for baskets in (early, late):
+        lines = [purchase(c, item, "2024-12-01") for c in baskets for item in baskets[c]]
+        store.fold_in(frame(spark, "purchases", lines))
+    # Customer 1 makes room among those set aside, and only that basket's six pairs are written.
+    assert read_published(spark, str(tmp_path), "counts").count() == 6
+    one_way = store.links().where("item_id_source < item_id_rec").drop("rank")
+    assert rows(one_way) == true_supports((early | late).values(), 3)
+
+
+def test_a_second_refresh_returns_the_same_changes_and_stores_nothing(spark, small_shop, tmp_path):
+    first, second = (rows(links.incremental_item_links(spark, small_shop, tmp_path)) for _ in "12")
+    assert first == second and any(row[2:4] != row[4:] for row in first)
+    assert len(versions(spark, f"{tmp_path}/link_store")) == 2
+
+
 def test_clusters_follow_long_chains_of_mutual_links_only(spark):
     chain = [f"{number:03d}" for number in range(150)]
     random.Random(5).shuffle(chain)

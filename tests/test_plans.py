@@ -66,13 +66,14 @@ def test_per_customer_steps_share_one_partitioning(spark, awkward_shop, capsys):
     assert plan.count("Exchange hashpartitioning") == 2 and "description" not in plan
 
 
-def test_purchases_stored_by_month_are_read_by_month(spark, awkward_shop, tmp_path):
-    loading.purchase_month_layout(spark, awkward_shop, tmp_path)
+def test_purchases_stored_by_month_are_read_by_month(spark, empty_shop, awkward_shop, tmp_path):
+    for data_dir in (empty_shop, awkward_shop):
+        loading.purchase_month_layout(spark, data_dir, tmp_path)
     streamed = streams.stream_purchase_split(spark, str(tmp_path))
     assert_same_table(streamed.toArrow(), run_sql(streams_sql.SPLIT_CHUNK_COUNTS, awkward_shop))
 
     # Made-up damage, which fails any job that opens September.
-    (september,) = tmp_path.glob("purchases.parquet/created_month=2024-09-01/part-*")
+    (september,) = tmp_path.glob("purchases.parquet/v*/created_month=2024-09-01/part-*")
     september.write_text("not Parquet")
     labels = training.positive_labels(spark, str(tmp_path))
     assert_same_table(labels.toArrow(), run_sql(training_sql.POSITIVE_LABELS, awkward_shop))

@@ -44,3 +44,9 @@ def test_building_the_lookups_again_replaces_them(spark, awkward_shop, empty_sho
     assert read_published(spark, f"{tmp_path}/lookups", "business").count() == 20
     candidates.selector_lookup_build(spark, empty_shop, tmp_path)
     assert read_published(spark, f"{tmp_path}/lookups", "business").count() == 0
+
+
+def test_stored_lookups_give_the_same_lists(spark, awkward_shop, tmp_path):
+    candidates.selector_lookup_build(spark, awkward_shop, tmp_path)
+    found = serving.selector_recommendations(spark, awkward_shop, lookups_dir=f"{tmp_path}/lookups")
+    assert_same_table(found.toArrow(), run_sql(serving_sql.SELECTOR_RECOMMENDATIONS, awkward_shop))

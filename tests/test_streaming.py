@@ -18,7 +18,7 @@ from basketwise.streaming.ingest import SplitStream
 from basketwise.streaming.items import PopularityStream, WeeklyBestSellerStream
 from basketwise.streaming.sequences import TransitionStream
 from tests.compare import assert_same_table, lists, rows, run_sql
-from tests.shops import arrow_table, awkward_tables, purchase
+from tests.shops import arrow_table, awkward_tables, purchase, write_shop
 
 SQL = {
     SplitStream: streams_sql.SPLIT_CHUNK_COUNTS,
@@ -51,17 +51,27 @@ def deliver(stream, inbox, lines):
 
 
 @pytest.mark.parametrize("kind", SQL)
-def test_a_stored_but_uncommitted_batch_counts_once(session_with, awkward_shop, tmp_path, kind):
-    spark = session_with(STATE_ON_DISK)
+@pytest.mark.parametrize("name", ["purchase_history_daily_chunk_{}", "purchases.parquet/{}"])
+def test_late_chunks_and_an_uncommitted_batch_count_once(
+    session_with, awkward_shop, tmp_path, kind, name
+):
+    def arrive(number, chunk):
+        path = tmp_path / "data" / f"{name.format(number)}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("purchases", chunk), path)
+
+    spark = session_with(STATE_ON_DISK | {"spark.sql.shuffle.partitions": "2"})
     lines = awkward_tables()["purchases"]
     random.Random(10).shuffle(lines)
     stream = open_stream(kind, spark, awkward_shop, str(tmp_path))
-    deliver(stream, tmp_path / "inbox", lines[:1800])
-    deliver(stream, tmp_path / "inbox", lines[1800:-30])
+    arrive(0, lines[:1800])
+    arrive(1, lines[1800:-30])
+    stream.replay(tmp_path / "data")
     for commit in ("1", ".1.crc"):
         (tmp_path / "checkpoint" / "commits" / commit).unlink()
-    deliver(stream, tmp_path / "inbox", lines[-30:])
-    assert_same_table(stream.result().toArrow(), run_sql(SQL[kind], awkward_shop))
+    arrive(2, lines[-30:])
+    assert_same_table(stream.replay(tmp_path / "data").toArrow(), run_sql(SQL[kind], awkward_shop))
+    assert not (tmp_path / "replay").exists()
 
 
 def test_a_cluster_keeps_state_on_disk_and_its_session_unchanged(spark, tmp_path, monkeypatch):
@@ -113,3 +123,30 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_shop, tm
     result = stream.replay(str(tmp_path))
     assert_same_table(result.toArrow(), run_sql(SQL[HistoryStream], awkward_shop))
     assert stream.table.last_batch() == 2 and not (tmp_path / "stream" / "replay").exists()
+
+
+def test_a_replaced_file_brings_its_new_rows_and_leaves_the_links_alone(spark, tmp_path):
+    november = [purchase(c, item, "2024-11-05") for c in (1, 2, 3) for item in "ab"]
+    trigger = purchase(9, "a", "2024-12-05")
+    late_november = [purchase(c, "c", "2024-11-06") for c in (1, 2, 3)]
+    for lines in ([*november, trigger], [*november, trigger, trigger, *late_november]):
+        data_dir = write_shop(tmp_path / "data", purchases=lines)
+        suggested = streams.stream_bought_together(spark, data_dir, tmp_path)
+    assert rows(suggested, "customer_id", "item_id", "triggers") == [(9, "b", 2)]
+
+
+def test_a_stream_refuses_the_same_rows_from_another_place(spark, tmp_path):
+    stream = SplitStream(spark, str(tmp_path))
+    deliver(stream, tmp_path / "here", [purchase(1, "a", "2024-12-02")])
+    with pytest.raises(ValueError, match="follows other files"):
+        deliver(stream, tmp_path / "there", [purchase(1, "a", "2024-12-02")])
+
+
+def test_a_batch_opens_no_events_of_other_days(spark, tmp_path):
+    stream = TransitionStream(spark, str(tmp_path), ALL_TIME)
+    deliver(stream, tmp_path / "inbox", [purchase(1, "a", "2024-11-01"), purchase(1, "c", "2024-11-02")])
+    # Made-up damage, which fails any batch that opens the first day.
+    (first_day,) = tmp_path.glob("events/v*/day=2024-11-01/part-*")
+    first_day.write_text("not Parquet")
+    deliver(stream, tmp_path / "inbox", [purchase(1, "b", "2024-11-02")])
+    assert rows(stream.result()) == [("a", "b", 1), ("b", "c", 1)]
