@@ -12,6 +12,7 @@
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 from math import log
 from typing import NamedTuple
@@ -23,7 +24,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.reports import union_all
 from basketwise.functions.sampling import bounded_sample
 from basketwise.llm.batches import (
     hash_shingles,
@@ -36,12 +36,13 @@ from basketwise.llm.batches import (
 )
 from basketwise.llm.subsets import rows_listed, rows_not_listed
 from basketwise.llm.tables import id_and_text
-from basketwise.sources.workspace import materialize, release
+from basketwise.sources.workspace import materialize, scratch_scope
 
 REJECT_FROM = 0.3
 
 _FOLDS = 4
 _MIN_DOCUMENTS = 3
+_FALSE_DISCOVERIES = 0.2
 _MIN_HASHES = 6
 _SCAN = "struct<words: long, segments: array<struct<start: long, end: long, score: double>>>"
 _WORD_BYTES = bytes(
@@ -116,11 +117,12 @@ def maximal_segments(lows: Sequence[float], highs: Sequence[float]) -> list[tupl
     return [segment[:2] for segment in found]
 
 
-def _scan_texts(texts: pa.Array, lookup: pd.Index, word_scores: np.ndarray) -> pa.Array:
+def _scan_texts(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
     words = _words(texts)
     # Whole multiples of a small unit add up exactly, so a text's result owes nothing to its batch.
     unit = 2.0**-20
-    scores = np.rint(word_scores / unit).astype(np.int64)[lookup.get_indexer(words.hashes)]
+    entries = pd.Index(lexicon.words).get_indexer(words.hashes)
+    scores = np.rint(lexicon.scores / unit).astype(np.int64)[entries]
     positive = np.flatnonzero(scores > 0)
     highs = np.cumsum(scores)[positive]
     lows = highs - scores[positive]
@@ -147,13 +149,22 @@ def _scan(lexicon: Lexicon) -> Column:
 
     @F.arrow_udf(_SCAN)
     def scanned(texts: pa.Array) -> pa.Array:
-        lookup = pd.Index(lexicon.words)
-        slices = text_slices(texts)
-        return pa.concat_arrays([_scan_texts(texts[s], lookup, lexicon.scores) for s in slices])
+        return pa.concat_arrays([_scan_texts(texts[rows], lexicon) for rows in text_slices(texts)])
 
     return scanned("text")
 
 
+def _scan_by_fold(
+    lexicons: Sequence[Lexicon], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            own = batch.filter(folds == fold)
+            scans = _scan_texts(own["text"], lexicons[fold])
+            yield pa.record_batch({"toxic": own["toxic"], "scan": scans})
+
+
 def _surprise(model: ToxicityModel, scan: Column, segment: Column) -> Column:
     """Minus the log of the chance that clean text as long has a segment that scores as high."""
     excess = model.decay * segment["score"] - model.log_rate - F.log(scan["words"])
@@ -161,11 +172,11 @@ def _surprise(model: ToxicityModel, scan: Column, segment: Column) -> Column:
 
 
 def _evidence(model: ToxicityModel, scan: Column) -> Column:
-    """The surprise of all significant segments, or else of the best one, on a log scale."""
+    """The surprise of all significant segments, or else of the best one."""
     surprises = F.transform(scan["segments"], lambda segment: _surprise(model, scan, segment))
     significant = F.filter(surprises, lambda surprise: surprise >= -log(model.significance))
     total = F.aggregate(significant, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
-    return F.log1p(F.greatest(total, F.array_max(surprises)))
+    return F.greatest(total, F.array_max(surprises))
 
 
 def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,13 +222,17 @@ def _log_likelihood_ratio(toxic, clean, toxic_share: float, ln):
 
 
 def _lexicon(
-    words: np.ndarray, counts: np.ndarray, totals: np.ndarray, cutoff: float, prior: float
+    words: np.ndarray, counts: np.ndarray, totals: np.ndarray, tested: int, prior: float
 ) -> Lexicon:
     """Log-odds from (clean, toxic) ``counts``. Words that chance can explain are pooled as one."""
     if not totals.all():
         return Lexicon(words[:0], np.zeros(1))
     shares = totals / totals.sum()
-    telling = _log_likelihood_ratio(counts[:, 1], counts[:, 0], shares[1], np.log) >= cutoff
+    # The Benjamini-Hochberg rule over all tested words, on the Chernoff bounds of their p-values.
+    chances = np.exp(-_log_likelihood_ratio(counts[:, 1], counts[:, 0], shares[1], np.log))
+    rising = np.sort(chances)
+    accepted = rising[rising * tested <= _FALSE_DISCOVERIES * np.arange(1, len(rising) + 1)]
+    telling = chances <= accepted.max(initial=-1)
     table = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)]) + prior * shares
     rates = table / table.sum(axis=0)
     scores = np.log(rates[:, 1] / rates[:, 0])
@@ -246,15 +261,12 @@ def _lexicons(examples: DataFrame, prior: float, max_words: int) -> list[Lexicon
     toxic_share = (totals[:, 1].sum() + 0.5) / (totals.sum() + 1)
     strength = _log_likelihood_ratio(toxic, clean, float(toxic_share), F.log)
     table = counts.where(testable).orderBy(strength.desc(), "word").limit(max_words).toArrow()
-    release(counts)
 
     words = table["word"].to_numpy().view(np.uint64)
     by_fold = np.column_stack([table[name].to_numpy() for name in cells]).reshape(-1, _FOLDS, 2)
-    # At this cut-off, fewer than one of the tested words is expected to pass by chance.
-    cutoff = log(tested + 1)
     chosen = [np.arange(_FOLDS) != left_out for left_out in range(_FOLDS + 1)]
     return [
-        _lexicon(words, by_fold[:, folds].sum(axis=1), totals[folds].sum(axis=0), cutoff, prior)
+        _lexicon(words, by_fold[:, folds].sum(axis=1), totals[folds].sum(axis=0), tested, prior)
         for folds in chosen
     ]
 
@@ -272,17 +284,18 @@ def _fit_tail(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
 
 
 def _fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Platt scaling: a logistic regression on softened labels, by Newton's method."""
-    positives, negatives = toxic.sum(), (~toxic).sum()
-    if not positives:
+    """A logistic regression by Newton's method. Evidence is a log-likelihood ratio already, so a
+    weak prior draws the slope towards 1, which also keeps it finite if the classes separate."""
+    if not toxic.any():
         return model
-    targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design, weights = np.column_stack([np.ones(len(toxic)), evidence]), np.zeros(2)
+    expected, precision = np.array([0.0, 1.0]), np.diag([0.1, 1.0])
+    design, weights = np.column_stack([np.ones(len(toxic)), evidence]), expected.copy()
     for _ in range(100):
         chances = 0.5 + 0.5 * np.tanh(design @ weights / 2)
-        curvature = (design.T * (chances * (1 - chances))) @ design + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - chances))
-        weights += step / max(np.abs(step).max(), 1.0)
+        curvature = (design.T * (chances * (1 - chances))) @ design + precision
+        pull = design.T @ (toxic - chances) + precision @ (expected - weights)
+        step = np.linalg.solve(curvature, pull)
+        weights += step / max(4 * np.abs(step).max(), 1.0)
     intercept, slope = weights.round(6).tolist()
     return replace(model, intercept=intercept, slope=slope)
 
@@ -305,25 +318,27 @@ def fit_toxicity(
     Null labels and labels without a document are passed over, and an id that has both labels is
     toxic. Without any toxic example the model scores everything 0.
     """
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, max_labelled)
+        *held_out, complete = _lexicons(examples, prior, max_words)
+        scans = examples.mapInArrow(partial(_scan_by_fold, held_out), f"toxic int, scan {_SCAN}")
+        scanned = materialize(scans)
+        model = _fit_tail(ToxicityModel(complete, significance), scanned.where("toxic = 0"))
+        evidence = _evidence(model, F.col("scan")).alias("evidence")
+        table = scanned.select("toxic", evidence).limit(max_labelled).toArrow()
+    return _fit_curve(model, table["evidence"].to_numpy(), table["toxic"].to_numpy() == 1)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """The stored ``text``, ``toxic`` and ``fold`` of the labelled documents, without echoes."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long"))
     known = known.agg(F.max((F.col("toxic").cast("int") != 0).cast("int"))).toDF("doc_id", "toxic")
     known = materialize(bounded_sample(known, ["doc_id"], max_labelled))
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
     labelled = rows_listed(id_and_text(docs), known, "doc_id").withColumn("fold", fold)
     labelled = materialize(labelled, replacing=[known])
-    examples = rows_not_listed(labelled, _echoes(labelled), "doc_id")
-
-    *held_out, complete = _lexicons(examples, prior, max_words)
-    scans = [
-        examples.where(F.col("fold") == number).select("toxic", _scan(lexicon).alias("scan"))
-        for number, lexicon in enumerate(held_out)
-    ]
-    scanned = materialize(union_all(scans), replacing=[labelled])
-    model = _fit_tail(ToxicityModel(complete, significance), scanned.where("toxic = 0"))
-    evidence = _evidence(model, F.col("scan")).alias("evidence")
-    table = scanned.select("toxic", evidence).limit(max_labelled).toArrow()
-    release(scanned)
-    return _fit_curve(model, table["evidence"].to_numpy(), table["toxic"].to_numpy() == 1)
+    originals = rows_not_listed(labelled, _echoes(labelled), "doc_id")
+    return materialize(originals, replacing=[labelled])
 
 
 def _probability(model: ToxicityModel, scan: Column) -> Column:
