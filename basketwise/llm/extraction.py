@@ -36,8 +36,7 @@ class Split(NamedTuple):
 
 def _read_page(html: str | None) -> tuple[list[Block], int]:
     blocks = page_blocks(html or "")
-    prose = (block for block in blocks if not block.in_furniture and block.link_density < 1)
-    return blocks, max((block.zone for block in prose), default=UNMARKED)
+    return blocks, max([UNMARKED, *(block.zone for block in blocks if block.link_density < 1)])
 
 
 def _cut_page() -> Column:

@@ -6,7 +6,7 @@ from html import unescape
 from typing import NamedTuple
 
 # How clearly the markup around a block says that it is the page's content.
-UNMARKED, MAIN_AREA, ARTICLE = range(3)
+FURNITURE, UNMARKED, MAIN_AREA, ARTICLE = range(4)
 # What kind of element a block's text stands in.
 OTHER, LIST_OR_CELL, PARAGRAPH, HEADING, HEADLINE = range(5)
 
@@ -58,7 +58,7 @@ class Block(NamedTuple):
     """A run of text between block-level tags, and what is known of it without its neighbours.
 
     ``parent_share`` compares the unlinked words of the element around it with those of the
-    page's wordiest such element; furniture has no share.
+    page's wordiest such element outside the furniture.
     """
 
     text: str
@@ -66,7 +66,6 @@ class Block(NamedTuple):
     link_density: float
     kind: int
     zone: int
-    in_furniture: bool
     parent_share: float
 
 
@@ -185,17 +184,16 @@ def page_blocks(html: str) -> list[Block]:
 
     prose = Counter()
     for words, linked, element in page.blocks:
-        prose[element.parent] += 0 if element.furniture else len(words) - linked
-    most = max([1, *prose.values()])
+        prose[element.parent, element.furniture] += len(words) - linked
+    most = max([1, *(count for (_, furniture), count in prose.items() if not furniture)])
     return [
         Block(
             " ".join(words),
             len(words),
             linked / len(words),
             _KINDS.get(element.block_tag, OTHER),
-            element.zone,
-            bool(element.furniture),
-            0 if element.furniture else prose[element.parent] / most,
+            FURNITURE if element.furniture else element.zone,
+            min(prose[element.parent, element.furniture] / most, 1),
         )
         for words, linked, element in page.blocks
     ]

@@ -1,8 +1,8 @@
 """A small labelled table of made-up web pages, on which the default block tree is trained.
 
-Pages are put together from the usual parts around an article. A third name their parts by HTML5
-tags, a third by class, and a third not at all. Only counts of words reach the tree, so the words
-are filler. For a particular crawl, a few hundred labelled pages of its own serve better.
+Pages are put together from the usual parts around an article. They name those by HTML5 tags, by
+class, only in part, or not at all, and the last kind may not even group them. Only counts of words
+reach the tree, so the words are filler. A crawl is served better by labelled pages of its own.
 """
 
 from random import Random
@@ -23,16 +23,20 @@ _NAMES = {
     "notice": ("div", "cookie-notice"),
     "sidebar": ("aside", "sidebar"),
 }
+_STYLES = ("tags", "classes", "partly", "unnamed", "flat")
 
 
 class _PageMaker:
     def __init__(self, seed: int):
-        self.random, self.naming, self.main_text = Random(seed), seed % 3, []
+        self.random, self.style, self.main_text = Random(seed), _STYLES[seed % len(_STYLES)], []
 
     def part(self, name: str, *content: str) -> str:
         tag, css_class = _NAMES[name]
-        tag = tag if self.naming == 0 else "div"
-        named = self.naming < 2 and tag in ("div", "section")
+        if self.style == "flat" and name in ("article", "column"):
+            return "".join(content)
+        tag = tag if self.style == "tags" else "div"
+        named = self.style in ("tags", "classes") and tag in ("div", "section")
+        named |= self.style in ("partly", "flat") and name in ("comments", "form", "notice", "sidebar")
         return f"<{tag}{f' class={css_class}' * named}>{''.join(content)}</{tag}>"
 
     def sometimes(self, chance: float, markup: str) -> str:
@@ -60,11 +64,11 @@ class _PageMaker:
         self.main_text.append(f"{text} {cited}".strip())
         return f'<{tag}>{text} <a href="/">{cited}</a></{tag}>'
 
-    def article(self) -> str:
+    def article(self, name: str) -> str:
         paragraph = "p" if self.random.random() < 0.85 else "div"
         headline = self.main_block("h1", 1, 16) if self.random.random() < 0.9 else ""
         # Where the markup names the article, it may be a single line or fall into sections.
-        is_named = self.naming < 2
+        is_named = self.style in ("tags", "classes")
         is_brief, has_sections = (is_named and self.random.random() < 0.25 for _ in range(2))
         content = [headline]
         for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12])):
@@ -79,8 +83,10 @@ class _PageMaker:
                 content += ["<ul>", *(self.main_block("li", 1, 20) for _ in range(3)), "</ul>"]
             elif extra < 0.48:
                 content.append(self.advert())
+            elif extra < 0.52:
+                content.append(self.part("sidebar", self.line(8, 50)))
         content = ["<div>", *content, "</div>"] if has_sections else content
-        return self.part("article", *content, self.sometimes(0.2, self.links(6)))
+        return self.part(name, *content, self.sometimes(0.2, self.links(6)))
 
     def advert(self) -> str:
         return self.part("advert", self.random.choice([self.words(2, 20), self.line(2, 20)]))
@@ -92,8 +98,9 @@ class _PageMaker:
 
     def page(self) -> str:
         maybe, part, line = self.sometimes, self.part, self.line
-        column = self.article() + maybe(0.4, self.comments())
-        if self.random.random() < 0.4:
+        name = self.random.choice(["article", "article", "column"])
+        column = self.article(name) + maybe(0.4, self.comments())
+        if name == "article" and self.random.random() < 0.5:
             column = part("column", maybe(0.3, self.links(2)), column, maybe(0.3, line(2, 12)))
         sidebar = part("sidebar", line(1, 3, "h3 h4"), self.links(9), maybe(0.5, line(8, 50)))
         body = [
@@ -109,7 +116,7 @@ class _PageMaker:
         return f"<html><body>{''.join(body)}</body></html>"
 
 
-def labelled_pages(spark: SparkSession, pages: int = 360) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 400) -> DataFrame:
     """The same rows of ``html`` and its main ``text`` on every call."""
     makers = [_PageMaker(seed) for seed in range(pages)]
     html = [maker.page() for maker in makers]
