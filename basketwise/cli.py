@@ -9,6 +9,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from basketwise.session import build_session
 from basketwise.sources.tables import DataFolder
 from basketwise.sources.versions import publish
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {
     int: int,
     float: float,
@@ -27,19 +30,24 @@ _PARSERS = {
 _FOLDER_OPTIONS = dataclasses.fields(DataFolder)[1:]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """By name, the public functions in ``plans`` that start with ``(spark, data_dir)``."""
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """By name, the modules' public functions that start with ``(spark, data_dir)``."""
     found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
-            own = function.__module__ == entry.name and not name.startswith("_")
+            own = function.__module__ == module.__name__ and not name.startswith("_")
             if own and leading == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 
 
+def jobs() -> Jobs:
+    """The jobs in ``plans``."""
+    entries = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*(importlib.import_module(entry.name) for entry in entries))
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [p for p in parameters if p.name not in ("spark", "data_dir", "output_dir")]
@@ -58,10 +66,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="basketwise", description="Purchase recommendations.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketwise", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="folder of the input tables")
@@ -92,12 +100,13 @@ def _arguments(job: Callable, options: dict) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job and show its result, which an output folder receives as ``results/<job>``."""
-    options = build_parser().parse_args(argv)
+    offered = offered or jobs()
+    options = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketwise").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = offered[options.job]
     data = DataFolder(options.data, *(getattr(options, field.name) for field in _FOLDER_OPTIONS))
     result = job(build_session(), data, **_arguments(job, vars(options)))
     if options.output is not None:

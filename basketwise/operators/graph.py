@@ -20,8 +20,12 @@ def _edge(node: Column | str, neighbour: Column | str) -> Column:
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add ``least``, the lowest id among each node and its neighbours."""
-    lowest = edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("least"))
-    return edges.join(lowest, "node")
+    # Spark splits a hub's side of a join only if the other side comes straight from a shuffle.
+    # Returning the key as an aggregate makes it plan one there.
+    lowest = edges.groupBy(F.col("node").alias("key")).agg(
+        F.min("node").alias("node"), F.min(F.least("node", "neighbour")).alias("least")
+    )
+    return edges.join(lowest.drop("key"), "node")
 
 
 def _is_stars(edges: DataFrame) -> bool:
