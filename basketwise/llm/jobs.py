@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.llm.chat import format_chats
 from basketwise.llm.embeddings import near_duplicate_vectors
 from basketwise.llm.extraction import extract_main_text, fit_block_tree
+from basketwise.llm.fingerprints import fingerprint
 from basketwise.llm.jaccard import similar_groups
 from basketwise.llm.labelled_pages import labelled_pages
-from basketwise.llm.packing import pack_documents
+from basketwise.llm.packing import pack_documents, packed_sequences
 from basketwise.llm.pii import find_personal_data
 from basketwise.llm.records import read_records, write_records
 from basketwise.llm.segmentation import sample_segmentations
 from basketwise.llm.tables import read_table
 from basketwise.llm.tokens import tokenizer_file
 from basketwise.llm.toxicity import REJECT_FROM, fit_toxicity, score_toxicity
+from basketwise.sources.tables import Data
 from basketwise.sources.workspace import output_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -28,19 +31,38 @@ def packing_plan_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir), payload=checksum)
 
 
-def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(spark: SparkSession, data_dir: Data, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece goes."""
     return packing_plan_of(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, data_dir: Data, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and assemble the ids of each."""
+    docs = read_table(spark, data_dir, "documents")
+    return packed_sequences(pack_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir)))
+
+
+def formatted_chats(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Render all conversations with the instruction template, and mask the assistant's texts."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def fingerprint_table(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Fingerprint every document, so that later versions can be compared without the texts."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Group the embeddings that cosines of 0.9 or more connect, and mark the one to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def token_record_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
     end_id: int = 2,
@@ -52,7 +74,7 @@ def token_record_export(
     return read_records(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the addresses, cards and phone numbers in each document, and list all findings.
 
     ``spans`` joins ``kind:start:end`` with commas. ``base_sha256`` is the digest of that list for
@@ -74,12 +96,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, or chains of such."""
     return similar_groups(read_table(spark, data_dir, "documents"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Score every document for toxicity, holding a quarter of the labels out of the fit."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir, "documents")
@@ -93,7 +115,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Extract the main text of every web page."""
     tree = fit_block_tree(labelled_pages(spark))
     return extract_main_text(read_table(spark, data_dir, "pages"), tree).select(
@@ -102,7 +124,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, seed: int = 0
+    spark: SparkSession, data_dir: Data, tokenizer_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Draw distinct SentencePiece segmentations of every document, and decode each as a check."""
     docs = read_table(spark, data_dir, "documents")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.sources.tables import Data, DataFolder
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
+    return spark.read.parquet(f"{DataFolder.of(data_dir).path}/{name}.parquet")
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -82,7 +82,6 @@ def test_held_out_labelled_pages(spark, tree):
     unseen = labelled_pages(spark, 700).offset(400).withColumnRenamed("text", "wanted")
     found = rows(extract_main_text(unseen, tree), "text", "wanted")
     kept, wanted = (" ".join(texts).split() for texts in zip(*found))
-    print("HELD OUT", kept.count("story") / len(kept), kept.count("story") / len(wanted), tree)
     assert kept.count("story") >= 0.98 * max(len(kept), len(wanted))
 
 

@@ -96,7 +96,6 @@ def test_held_out_accuracy(spark, large_shop):
     assert len(scored) == len(stored(large_shop, "documents", "doc_id"))
     outcomes = [(truth[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in truth]
     caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
-    print("HELD OUT", caught, missed, wronged, len(outcomes))
     assert caught / (caught + missed) >= 0.85 and caught / (caught + wronged) >= 0.9
 
 
