@@ -71,7 +71,9 @@ def compare_in_tiles(
             found = []
             for tile in tiles:
                 if 0 < (split := tile["is_left"].false_count) < len(tile):
-                    found.append(pa.record_batch(compare(tile[split:], tile[:split]), schema=schema))
+                    found.append(
+                        pa.record_batch(compare(tile[split:], tile[:split]), schema=schema)
+                    )
             if found:
                 yield pa.concat_batches(found)
 

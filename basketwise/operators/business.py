@@ -14,7 +14,9 @@ from basketwise.periods import Period
 RULES = ("promoted", "new_arrival", "high_margin")
 
 
-def rule_lists(tallies: DataFrame, catalog: DataFrame, as_of: datetime = settings.AS_OF) -> DataFrame:
+def rule_lists(
+    tallies: DataFrame, catalog: DataFrame, as_of: datetime = settings.AS_OF
+) -> DataFrame:
     """A ranked list per ``rule_name``: the items most often ``discounted`` in the tallies, the
     latest launches that are still new at ``as_of``, and those with the highest gross profit."""
     still_new = Period(after=as_of - timedelta(days=settings.NEW_ARRIVAL_DAYS))

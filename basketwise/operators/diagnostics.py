@@ -189,7 +189,9 @@ def backtest_link_settings(
     suggestions = (
         follow_links(returning, outgoing)
         .groupBy(_PAIR)
-        .agg(F.bool_and(F.isnotnull("rank")).alias("unbought"), F.array(strengths).alias("strengths"))
+        .agg(
+            F.bool_and(F.isnotnull("rank")).alias("unbought"), F.array(strengths).alias("strengths")
+        )
         .where("unbought")
         .withColumn("places", F.array(places))
     )
@@ -207,7 +209,9 @@ def backtest_link_settings(
     return with_precision(report_rows(union_all([bought_later, visits]), rows), k)
 
 
-def trace_truth(targets: DataFrame, ranked: DataFrame, sold: DataFrame, k: int = TOP_K) -> DataFrame:
+def trace_truth(
+    targets: DataFrame, ranked: DataFrame, sold: DataFrame, k: int = TOP_K
+) -> DataFrame:
     """The ``outcome`` of each truth pair, given all ``ranked`` candidates and the history that
     they were chosen from, with the ``strategy`` and ``place`` of a pair that was a candidate."""
     outcome = (
@@ -239,7 +243,8 @@ def feature_drift(train: DataFrame, serving: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy("feature")
     ours, theirs = (
-        F.try_divide(F.sum(side).over(whole.orderBy(value)), F.sum(side).over(whole)) for side in sides
+        F.try_divide(F.sum(side).over(whole.orderBy(value)), F.sum(side).over(whole))
+        for side in sides
     )
 
     def row(feature: str) -> dict:
@@ -248,7 +253,10 @@ def feature_drift(train: DataFrame, serving: DataFrame) -> DataFrame:
         return {
             "feature": feature,
             **{f"{side}_rows": size for side, size in sizes.items()},
-            **{f"{s}_mean": F.try_divide(total(value * F.col(s), own), n) for s, n in sizes.items()},
+            **{
+                f"{side}_mean": F.try_divide(total(value * F.col(side), own), size)
+                for side, size in sizes.items()
+            },
             **{
                 f"{side}_zero_share": F.try_divide(total(side, own & (value == 0)), size)
                 for side, size in sizes.items()

@@ -56,7 +56,7 @@ def split_best_sellers(history: DataFrame, buyers_per_part: int) -> tuple[DataFr
 def _solved_items(
     ratings: DataFrame, customers: DataFrame, confidence: float, penalty: float
 ) -> DataFrame:
-    """The item step of implicit ALS, with each item's normal equations summed before the shuffle."""
+    """The item step of implicit ALS, with the normal equations summed before the shuffle."""
     vector, extra = F.col("vector").cast("array<double>"), confidence * F.col("purchase_count")
 
     def scaled(factor: Column) -> Column:

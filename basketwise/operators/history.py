@@ -45,7 +45,9 @@ def item_tallies(
 def merged_tallies(tallies: DataFrame) -> DataFrame:
     """The tallies of several periods as those of one."""
     sums = [F.sum(name).alias(name) for name in ("purchase_count", "total_quantity", "discounted")]
-    return tallies.groupBy("customer_id", "item_id").agg(*sums, F.max("last_date").alias("last_date"))
+    return tallies.groupBy("customer_id", "item_id").agg(
+        *sums, F.max("last_date").alias("last_date")
+    )
 
 
 def customer_items(

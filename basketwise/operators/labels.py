@@ -62,7 +62,7 @@ def negatives(
 
 
 class Examples:
-    """Labels from the stored ``tallies`` that are ``labelled``, and features from the earlier only."""
+    """Labels from the stored ``tallies`` that are ``labelled``, features from the earlier ones."""
 
     def __init__(self, tallies: DataFrame, catalog: DataFrame):
         self._known = tallies.where(F.col("customer_id").isNotNull())

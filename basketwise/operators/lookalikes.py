@@ -104,9 +104,11 @@ def similar_customers(
         members = signed.join(crowded, "bucket", "left_semi")
         leaders = top_per_group(members, ["bucket"], ["size", "id"], neighbours + 1).drop("rank")
         right = signed.join(crowded, "bucket", "left_anti").unionByName(leaders)
-        sides = [rows.withColumn("is_left", F.lit(rows is signed)) for rows in (signed, right)]
+        sides = signed.withColumn("is_left", F.lit(True)).unionByName(
+            right.withColumn("is_left", F.lit(False))
+        )
         compare = partial(_closest, neighbours, min_similarity)
-        found.append(compare_in_tiles(union_all(sides).drop("signature"), compare, _NEIGHBOURS, crowd))
+        found.append(compare_in_tiles(sides.drop("signature"), compare, _NEIGHBOURS, crowd))
         if crowded.isEmpty():
             break
 

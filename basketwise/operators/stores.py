@@ -144,7 +144,8 @@ class LinkStore:
                 added = materialize(added.join(known, known.columns, "left_anti"))
                 if until == covered and added.isEmpty():
                     return
-            with new_version(self._spark, self._folder, f"{self._label}_{until.toordinal()}") as path:
+            label = f"{self._label}_{until.toordinal()}"
+            with new_version(self._spark, self._folder, label) as path:
                 added = self._write("history", path, added)
                 history = self._read("history", *earlier, path)
                 largest = copurchase.largest_baskets(history, self._min_support)
@@ -155,7 +156,9 @@ class LinkStore:
                     counts = self._write("counts", path, copurchase.count_pairs(added, set_aside))
                     self._write("links", path, self._ranked(counts, history, set_aside))
 
-    def _extend(self, added: DataFrame, set_aside: DataFrame, earlier: list[str], path: str) -> None:
+    def _extend(
+        self, added: DataFrame, set_aside: DataFrame, earlier: list[str], path: str
+    ) -> None:
         known, before = self._read("history", *earlier), self._read("set_aside", earlier[-1])
         formerly_aside = before.select("customer_id", F.lit(True).alias("was_aside"))
         concerned = union_all([added, before]).select("customer_id").distinct()
@@ -166,7 +169,9 @@ class LinkStore:
             .select(*known.columns, F.isnull("was_aside").alias("counted"))
             .unionByName(added.withColumn("counted", F.lit(False)))
         )
-        withdrawn = copurchase.count_pairs(known.join(set_aside, "customer_id", "left_semi"), before)
+        withdrawn = copurchase.count_pairs(
+            known.join(set_aside, "customer_id", "left_semi"), before
+        )
         changes = copurchase.count_pairs(baskets, set_aside)
         self._write("counts", path, changes.union(withdrawn.withColumn("buyers", -F.col("buyers"))))
 
@@ -177,9 +182,12 @@ class LinkStore:
         counts = self._read("counts", *earlier, path)
         for side in "ab":
             code = F.xxhash64("item_id_source").alias(f"code_{side}")
-            counts = counts.join(touched.select(code, F.lit(True).alias(side)), f"code_{side}", "left")
-        summed = counts.where("a OR b").groupBy("code_a", "code_b").agg(F.sum("buyers").alias("buyers"))
-        fresh = self._ranked(summed, history, set_aside).join(touched, "item_id_source", "left_semi")
+            counts = counts.join(
+                touched.select(code, F.lit(True).alias(side)), f"code_{side}", "left"
+            )
+        pairs = counts.where("a OR b").groupBy("code_a", "code_b")
+        ranked = self._ranked(pairs.agg(F.sum("buyers").alias("buyers")), history, set_aside)
+        fresh = ranked.join(touched, "item_id_source", "left_semi")
         kept = self._read("links", earlier[-1]).join(touched, "item_id_source", "left_anti")
         self._write("links", path, kept.unionByName(fresh))
 

@@ -225,7 +225,7 @@ def missed_purchase_causes(
     budget: CandidateBudget = CandidateBudget(),
     k: int = TOP_K,
 ) -> DataFrame:
-    """Trace each later purchase of a target through the selector, to see at which step it is lost."""
+    """Trace each later purchase of a target through the selector, to see where it is lost."""
     shop = Shop(spark, data_dir, cutoffs, as_of, [budget], model_dir)
     every_candidate = selector_lists(shop, budget.total)
     return diagnostics.trace_truth(shop.targets, every_candidate, shop.selector.history_of(None), k)
@@ -237,7 +237,10 @@ def feature_drift_report(
     """Measure how far the features of the selector's candidates lie from those of the examples."""
     shop = Shop(spark, data_dir, cutoffs, as_of, one_scan=True)
     training, _ = side_by_side(
-        spark, lambda: shop.examples.with_features(), lambda: shop.prepare("offers", "target_history")
+        spark,
+        lambda: shop.examples.with_features(),
+        lambda: shop.prepare("offers", "target_history"),
     )
     pairs = shop.selector.candidates(shop.offers).select("customer_id", "item_id")
-    return diagnostics.feature_drift(training, with_features(pairs, shop.target_history, shop.catalog))
+    serving = with_features(pairs, shop.target_history, shop.catalog)
+    return diagnostics.feature_drift(training, serving)

@@ -202,7 +202,9 @@ def _train(shop: Shop, output: str, boosting: Boosting, run: str | None = None)
     if saved:
         log.info("resuming from the model at %s", saved)
     else:
-        tally = ranker.tally_examples(shop.examples.with_features(shop.lists.negatives_per_customer))
+        tally = ranker.tally_examples(
+            shop.examples.with_features(shop.lists.negatives_per_customer)
+        )
         check_density(tally, output)
         publish(ranker.fit_ranker(tally, boosting), shop.model_dir, label=run or "full")
     model = read_published(shop.spark, shop.model_dir)

@@ -62,7 +62,10 @@ def item_attribute_index(spark: SparkSession, data_dir: Data) -> DataFrame:
 
 
 def business_rule_lists(
-    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: Data,
+    period: Period = CUTOFFS.since_hist,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Rank the promoted items, the arrivals that are new at ``as_of``, and the most profitable."""
     shop = Shop(spark, data_dir)
@@ -71,7 +74,10 @@ def business_rule_lists(
 
 
 def business_candidates(
-    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.since_hist, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: Data,
+    period: Period = CUTOFFS.since_hist,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Let the three business lists take turns to pick the twenty items offered to everyone."""
     return business.blend_rules(business_rule_lists(spark, data_dir, period, as_of))

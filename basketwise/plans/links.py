@@ -17,7 +17,10 @@ from basketwise.sources.workspace import materialize, output_folder
 
 
 def copurchase_pairs(
-    spark: SparkSession, data_dir: Data, period: Period = CUTOFFS.val, min_support: int = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: Data,
+    period: Period = CUTOFFS.val,
+    min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Find the item pairs that at least ``min_support`` customers both bought in the period."""
     history = customer_items(read_table(spark, data_dir, "purchases"), period)

@@ -88,7 +88,9 @@ def purchase_consolidation(
         "main": read_table(spark, data_dir, "purchases"),
         "feed": with_shop_time(feed.join(latest, latest.columns, "left_semi")),
     }
-    both = union_all(rows.select(*columns, F.lit(name).alias("exporter")) for name, rows in exporters.items())
+    both = union_all(
+        rows.select(*columns, F.lit(name).alias("exporter")) for name, rows in exporters.items()
+    )
     return _publish_by_month(both, output_dir).drop(MONTH_COLUMN)
 
 

@@ -24,6 +24,8 @@ CHUNK_PREFIXES = {
     "purchases": "purchase_history_daily_chunk_",
     "purchase_feed": "purchase_history_daily_chunk_",
 }
+# The day, the task and the file number in the path of a file that Spark wrote.
+_PART_FILE = r".*/parts/(?:day=([^/]*)/)?part(-[0-9]+).*[-.](c[0-9]+)\..*"
 
 
 def _file_uris(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +63,8 @@ def _layouts(files: DataFrame) -> DataFrame:
     def layout_of(uris: pa.Array) -> pa.Array:
         layouts = []
         for store, path in map(open_store, uris.to_pylist()):
-            layouts.append(sorted(stored_types(parquet.read_metadata(path, filesystem=store)).items()))
+            footer = parquet.read_metadata(path, filesystem=store)
+            layouts.append(sorted(stored_types(footer).items()))
         return pa.array(layouts, pa.list_(pa.list_(pa.string())))
 
     layouts = files.withColumn("layout", layout_of("uri")).groupBy("layout")
@@ -96,7 +99,7 @@ def write_chunks(rows: DataFrame, folder: str, table: str) -> None:
                     store.move(open_store(uri)[1], f"{destination}/{name}")
             yield batch
 
-    name = F.regexp_replace("uri", r".*/parts/(?:day=([^/]*)/)?part(-[0-9]+).*(-|\.)(c[0-9]+)\..*", "$1$2$4")
+    name = F.regexp_replace("uri", _PART_FILE, "$1$2$3")
     parts = _file_uris(spark, f"{staging.path}/parts")
     named = parts.withColumn("name", F.concat(F.lit(prefix), name, F.lit(".parquet")))
     named.mapInArrow(rename, named.schema).write.format("noop").mode("append").save()

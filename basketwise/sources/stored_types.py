@@ -41,7 +41,8 @@ def stored_types(footer: FileMetaData) -> dict[str, str]:
     """The type of each column of a file."""
     # Spark itself reads the old 96-bit timestamps, which Arrow reports as nanoseconds.
     legacy = {leaf.path: "timestamp_ntz" for leaf in footer.schema if leaf.physical_type == "INT96"}
-    return {field.name: _type_name(field.type) for field in footer.schema.to_arrow_schema()} | legacy
+    fields = footer.schema.to_arrow_schema()
+    return {field.name: _type_name(field.type) for field in fields} | legacy
 
 
 def _is_readable(name: str, stored: str, declared: str) -> bool:

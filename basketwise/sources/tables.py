@@ -53,7 +53,7 @@ def _current(spark: SparkSession, path: str) -> str:
 
 
 def locate(spark: SparkSession, data_dir: Data, table: str) -> ParquetSource | None:
-    """A table's ``<table>.parquet`` or else its chunk files; warn and return None without either."""
+    """A table's ``<table>.parquet`` or else its chunks; warn and return None without either."""
     data = DataFolder.of(data_dir)
     if Folder(spark, data.path).has(f"{table}.parquet"):
         path = _current(spark, f"{data.path}/{table}.parquet")

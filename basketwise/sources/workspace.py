@@ -65,7 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and drop the scratch tables that it took to get there."""
+    """Materialize what ``compute`` returns, and drop the scratch tables made on the way."""
     path = scratch_path(spark)
     with scratch_scope(spark):
         return _written(compute(), path)

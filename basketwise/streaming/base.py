@@ -91,7 +91,8 @@ class PurchaseStream(ABC):
             self.catch_up(source, files_per_batch=max(files // batches, 1))
             return self.result()
 
-        inbox, label = _as_source(f"{self.folder}/inbox/*"), label_for(file_stamp(self.spark, source))
+        inbox = _as_source(f"{self.folder}/inbox/*")
+        label = label_for(file_stamp(self.spark, source))
         self._keep_to(inbox.path)
         self._deliver_spans(inbox)
         if resumable_path(self.spark, f"{self.folder}/replay", label) is None:

@@ -133,7 +133,9 @@ def test_every_tried_setting_has_the_hits_of_its_own_backtest(spark, medium_shop
 @pytest.mark.parametrize(
     ("run", "scans"), [(full_runs.link_boosted_full_run, 1), (full_runs.selector_full_run, 2)]
 )
-def test_purchases_are_scanned_at_most_twice(spark, awkward_shop, tmp_path, monkeypatch, run, scans):
+def test_purchases_are_scanned_at_most_twice(
+    spark, awkward_shop, tmp_path, monkeypatch, run, scans
+):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):

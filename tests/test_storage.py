@@ -51,7 +51,8 @@ def test_only_scratch_tables_of_this_run_are_ever_released(spark, tmp_path):
     def exists(table):
         return all(Path(uri.removeprefix("file:")).exists() for uri in table.inputFiles())
 
-    outer, published, inner = materialize(spark.range(1)), publish(spark.range(1), str(tmp_path)), []
+    outer, inner = materialize(spark.range(1)), []
+    published = publish(spark.range(1), str(tmp_path))
 
     def steps():
         inner.extend(side_by_side(spark, lambda: materialize(outer)))

@@ -25,7 +25,9 @@ def write(path, table="purchases", options=None, **retyped):
     if table == "purchase_feed":
         line["created_date"] = "2024-12-05"
     usual = arrow_table(table, [line])
-    pq.write_table(pa.table(dict(zip(usual.column_names, usual.columns)) | retyped), path, **options or {})
+    pq.write_table(
+        pa.table(dict(zip(usual.column_names, usual.columns)) | retyped), path, **options or {}
+    )
 
 
 @pytest.fixture
@@ -46,14 +48,20 @@ def abroad(session_with):
 )
 def test_equal_values_give_equal_rows(abroad, tmp_path, name, integer, decimal, time):
     numbers = {"customer_id": pa.array([1], integer), "quantity": pa.array([2], integer)}
-    write(tmp_path / name, discount=pa.array([Decimal("0.1")], decimal), created_date=time, **numbers)
-    assert read_table(abroad, tmp_path, "purchases").toArrow() == arrow_table("purchases", [purchase(*ROW)])
+    write(
+        tmp_path / name, discount=pa.array([Decimal("0.1")], decimal), created_date=time, **numbers
+    )
+    assert read_table(
+        abroad, tmp_path, "purchases"
+    ).toArrow() == arrow_table("purchases", [purchase(*ROW)])
 
 
 @pytest.mark.parametrize("int96", [False, True])
 def test_nanoseconds_are_cut_down(abroad, tmp_path, int96):
     options = {"use_deprecated_int96_timestamps": int96}
-    write(tmp_path / "purchases.parquet", options=options, created_date=pa.array([-1], pa.timestamp("ns")))
+    write(tmp_path / "purchases.parquet", options=options, created_date=pa.array(
+        [-1], pa.timestamp("ns")
+    ))
     assert rows(read_table(abroad, tmp_path, "purchases"), "created_date") == [
         (datetime(1969, 12, 31, 23, 59, 59, 999_999),)
     ]
@@ -85,7 +93,8 @@ def test_two_exporters_become_one_table_for_other_jobs(spark, tmp_path):
     write(tmp_path / "north.purchase_history_daily_chunk_0.parquet", quantity=pa.array([2]))
     for number, (delivery, time) in enumerate([(1, "2024-12-04"), (2, "2024-12-05"), (2, "soon")]):
         retyped = {"delivery_no": pa.array([delivery]), "created_date": pa.array([time])}
-        write(tmp_path / f"south.purchase_history_daily_chunk_{number}.parquet", "purchase_feed", **retyped)
+        path = tmp_path / f"south.purchase_history_daily_chunk_{number}.parquet"
+        write(path, "purchase_feed", **retyped)
     data = DataFolder(str(tmp_path), "north.", "south.")
     for _ in range(2):
         stored = loading.purchase_consolidation(spark, data, tmp_path / "out")

@@ -144,7 +144,9 @@ def test_a_stream_refuses_the_same_rows_from_another_place(spark, tmp_path):
 
 def test_a_batch_opens_no_events_of_other_days(spark, tmp_path):
     stream = TransitionStream(spark, str(tmp_path), ALL_TIME)
-    deliver(stream, tmp_path / "inbox", [purchase(1, "a", "2024-11-01"), purchase(1, "c", "2024-11-02")])
+    deliver(
+        stream, tmp_path / "inbox", [purchase(1, "a", "2024-11-01"), purchase(1, "c", "2024-11-02")]
+    )
     # Made-up damage, which fails any batch that opens the first day.
     (first_day,) = tmp_path.glob("events/v*/day=2024-11-01/part-*")
     first_day.write_text("not Parquet")

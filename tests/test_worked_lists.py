@@ -213,7 +213,9 @@ def test_coverage(spark, shop):
 
 def test_head_to_head(spark, shop):
     assert rows(evaluation.recommender_head_to_head(spark, shop)) == [
-        *((name, new, 2, 3, 0, 0.15) for name in ("link_boosted", "popular_pool") for new in (False, True)),
+        *((name, new, 2, 3, 0, 0.15) for name in (
+            "link_boosted", "popular_pool"
+        ) for new in (False, True)),
         ("selector", False, 2, 4, 1, 0.2),
         ("selector", True, 2, 3, 1, 0.15),
     ]
@@ -250,5 +252,7 @@ def test_jobs_hand_over_through_paths(spark, shop, tmp_path):
     ]
     targets = write_shop(tmp_path / "in", ground_truth=[{"customer_id": 4}], prior_ranker=[STUMP])
     (tmp_path / "in" / "purchases.parquet").unlink()
-    alone = selector_recommendations(spark.newSession(), targets, lookups_dir=f"{tmp_path}/out/lookups")
+    alone = selector_recommendations(
+        spark.newSession(), targets, lookups_dir=f"{tmp_path}/out/lookups"
+    )
     assert spelled(alone) == {4: "ADBCEF"}
