@@ -37,8 +37,8 @@ _PARAGRAPH = re.compile(r".{1,400}+$|.{200}[^.!?\n]{0,800}+[.!?]?", re.MULTILINE
 def paragraph_keys(text: str) -> dict[int, str]:
     """The non-empty paragraphs by key. A repeated one has another key for each occurrence."""
     return {
-        xxh3_64_intdigest(paragraph.encode(), seen) >> 16 << _LENGTH_BITS | len(paragraph): paragraph
-        for paragraph, times in Counter(_PARAGRAPH.findall(text)).items()
+        xxh3_64_intdigest(part.encode(), seen) >> 16 << _LENGTH_BITS | len(part): part
+        for part, times in Counter(_PARAGRAPH.findall(text)).items()
         for seen in range(times)
     }
 
@@ -197,6 +197,7 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     """
     sources = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in versions}
     sketched = docs.withColumns({name: fingerprint(text) for name, text in sources.items()})
-    return sketched.withColumns(
-        {f"{name}_difference": difference("fingerprint", f"{name}_fingerprint") for name in versions}
-    )
+    differences = {
+        f"{name}_difference": difference("fingerprint", f"{name}_fingerprint") for name in versions
+    }
+    return sketched.withColumns(differences)

@@ -10,12 +10,12 @@ FURNITURE, UNMARKED, MAIN_AREA, ARTICLE = range(4)
 # What kind of element a block's text stands in.
 OTHER, LIST_OR_CELL, PARAGRAPH, HEADING, HEADLINE = range(5)
 
+_CONTAINERS = (
+    "address article aside body center details dialog div dl fieldset figure footer form header"
+    " hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul"
+)
 _KINDS = (
-    dict.fromkeys(
-        "address article aside body center details dialog div dl fieldset figure footer form header"
-        " hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split(),
-        OTHER,
-    )
+    dict.fromkeys(_CONTAINERS.split(), OTHER)
     | dict.fromkeys("caption dd dt li td th".split(), LIST_OR_CELL)
     | dict.fromkeys("blockquote figcaption p pre".split(), PARAGRAPH)
     | dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING)

@@ -31,7 +31,9 @@ def packing_plan_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pack_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir), payload=checksum)
 
 
-def packing_plan(spark: SparkSession, data_dir: Data, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, data_dir: Data, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece goes."""
     return packing_plan_of(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -97,7 +99,7 @@ def personal_data_report(spark: SparkSession, data_dir: Data) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: Data) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles, or chains of such."""
+    """Group the documents that three quarters of shared five-word shingles connect."""
     return similar_groups(read_table(spark, data_dir, "documents"))
 
 

@@ -23,6 +23,7 @@ _NAMES = {
     "notice": ("div", "cookie-notice"),
     "sidebar": ("aside", "sidebar"),
 }
+_MOSTLY_NAMED = ("comments", "form", "notice", "sidebar")
 _STYLES = ("tags", "classes", "partly", "unnamed", "flat")
 
 
@@ -36,7 +37,7 @@ class _PageMaker:
             return "".join(content)
         tag = tag if self.style == "tags" else "div"
         named = self.style in ("tags", "classes") and tag in ("div", "section")
-        named |= self.style in ("partly", "flat") and name in ("comments", "form", "notice", "sidebar")
+        named |= self.style in ("partly", "flat") and name in _MOSTLY_NAMED
         return f"<{tag}{f' class={css_class}' * named}>{''.join(content)}</{tag}>"
 
     def sometimes(self, chance: float, markup: str) -> str:

@@ -120,12 +120,13 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of :func:`pack_documents`: its ``ids``, and the ``doc_ids`` and
     ``offsets`` of its pieces, from which a trainer builds attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -85,7 +85,7 @@ class Similarity:
         return sorted_sets(*hash_shingles(words, starts.searchsorted(bounds), self.shingle_words))
 
     def entries(self, texts: pa.Array) -> Entries:
-        """Each set in its own band and, if a set like it could lie there, as a guest in the next."""
+        """Each set in its own band, and as a guest in the next if a partner could lie there."""
         shingles, bounds = self.shingle_sets(texts)
         sizes = np.diff(bounds)
         reaches_up = _band(sizes + self.slack(sizes)) > _band(sizes)

@@ -59,7 +59,9 @@ def _spell(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array
     """The bytes that each run of ids stands for, without the leading blank."""
     data, piece_bounds = unpack(spellings.take(ids))
     spelled = pack(data, piece_bounds[bounds])
-    return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
+    return pc.if_else(
+        pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled
+    )
 
 
 def encode_pieces(text: Column | str, model_path: str) -> Column:

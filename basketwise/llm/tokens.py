@@ -53,7 +53,8 @@ def safe_cuts(definition: dict) -> np.ndarray | None:
     complications = [
         splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         splitter.get("add_prefix_space") or definition["normalizer"] or model.get("type") != "BPE",
-        *map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")),
+        model.get("dropout") or model.get("unk_token"),
+        model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"),
         *(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")),
         *(cuts[text[:-1], text[1:]].any() or text.max() > 127 for text in spelled),
     ]

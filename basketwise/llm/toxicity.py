@@ -184,10 +184,11 @@ def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(batch["text"])
         shingles, bounds = hash_shingles(words.hashes, words.bounds, 3)
         rows = np.flatnonzero(np.diff(bounds))
+        labels = batch.select(["doc_id", "toxic"]).take(rows)
         for _ in range(_MIN_HASHES):
             shingles = mix(shingles)
             least = np.minimum.reduceat(shingles, bounds[rows]).view(np.int64)
-            yield batch.select(["doc_id", "toxic"]).take(rows).append_column("least", pa.array(least))
+            yield labels.append_column("least", pa.array(least))
 
 
 def _echoes(examples: DataFrame) -> DataFrame:
@@ -366,4 +367,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` scores below ``threshold``."""
     unused = "_" * (max(map(len, docs.columns)) + 1)
-    return score_toxicity(docs, model, unused).where(F.col(unused)["score"] < threshold).drop(unused)
+    scored = score_toxicity(docs, model, unused)
+    return scored.where(F.col(unused)["score"] < threshold).drop(unused)

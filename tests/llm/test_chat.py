@@ -9,8 +9,12 @@ from basketwise.llm.chat import INSTRUCT, Template, Turn, audit_chats, format_ch
 from tests.compare import rows
 
 COLUMNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*INSTRUCT.controls, *"<>[]/\\s \n\0", "0", "INST]"])).map("".join)
-CHAT = [Turn("user", "user"), Turn("assistant", "<t>hm</t>yes"), Turn("user", ""), Turn("assistant", "no")]
+HOSTILE = st.lists(
+    st.sampled_from([*INSTRUCT.controls, *"<>[]/\\s \n\0", "0", "INST]"])
+).map("".join)
+CHAT = [Turn("user", "user"), Turn(
+    "assistant", "<t>hm</t>yes"
+), Turn("user", ""), Turn("assistant", "no")]
 
 
 def digests(turns):
@@ -63,7 +67,9 @@ def test_odd_rows_read_back_in_order(spark):
     given = [(1, None, "user", "last"), (1, 1, "assistant", None), (1, -1, None, "first")]
     given += [(2, 0, "user", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a")]
     given += [(None, 0, "tool", "x"), (3, 0, "assistant", long_text)]
-    turns = spark.createDataFrame(given, COLUMNS).selectExpr("*", "'clash' section", "'clash' turns")
+    turns = spark.createDataFrame(given, COLUMNS).selectExpr(
+        "*", "'clash' section", "'clash' turns"
+    )
     assert [row[:5] for row in rows(audit_chats(format_chats(turns)))] == [
         (None, *digests([("tool", "x")])),
         (1, *digests([("", "first"), ("assistant", ""), ("user", "last")])),
@@ -79,4 +85,6 @@ def test_an_endless_conversation_is_cut_into_parts_and_loses_nothing(spark):
     given = spark.createDataFrame([(1, n, *turn) for n, turn in zip(numbers, turns)][::-1], COLUMNS)
     formatted = format_chats(given, max_turns=10)
     assert max(len(row.turns) for row in formatted.collect()) == 10
-    assert rows(audit_chats(formatted)) == [(1, *digests(turns), len(INSTRUCT.render(turns)), False)]
+    assert rows(audit_chats(formatted)) == [
+        (1, *digests(turns), len(INSTRUCT.render(turns)), False)
+    ]

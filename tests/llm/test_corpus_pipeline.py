@@ -15,7 +15,9 @@ from tests.llm.texts import prose
 def write_corpus(spark, folder, docs, labels):
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, toxic int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -33,7 +35,8 @@ def test_stage_by_stage(spark, documents, plain_ids, tmp_path):
 
     docs = original = read_table(spark, folder, "documents")
     final = clean | others | {500: "write to [EMAIL]"}
-    for (name, stage), kept in zip(corpus_pipeline.STAGES, [clean | copies | others, clean | others, final]):
+    expected = [clean | copies | others, clean | others, final]
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
         stage(spark, docs, folder).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         assert docs.dtypes == original.dtypes

@@ -43,14 +43,18 @@ def test_lookups_give_the_distance_to_within_the_stored_error():
     members = vectors[by_distance.argmin(axis=1) == 3]
     codes, errors = quantizer.encode(members, np.full(len(members), 3))
     true = np.linalg.norm(members[:, None] - vectors[:200], axis=2)
-    assert (np.abs(quantizer.distances(vectors[:200], 3, codes) - true) <= errors[:, None] + 1e-3).all()
+    assert (
+        np.abs(quantizer.distances(vectors[:200], 3, codes) - true) <= errors[:, None] + 1e-3
+    ).all()
     assert errors.mean() < 0.35 and 1 < quantizer.probes < 16
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(1)
     base = unit(random.normal(size=(3000, 64)))
-    vectors = np.vstack([base, turned(random, base[:1000], 0.9001), turned(random, base[2000:], 0.8999)])
+    vectors = np.vstack(
+        [base, turned(random, base[:1000], 0.9001), turned(random, base[2000:], 0.8999)]
+    )
     found = rows(near_duplicate_vectors(table(spark, vectors), list_rows=32))
     truth = exact(vectors)
     assert all(got[1] <= wanted[1] for got, wanted in zip(found, truth, strict=True))
@@ -70,7 +74,9 @@ def test_a_crowd_over_many_tiles_is_counted_exactly(spark, monkeypatch):
 
 
 def test_the_sample_matches_all_pairs(spark, small_shop):
-    vectors = np.array([v for _, v in sorted(stored(small_shop, "embeddings", "vec_id", "embedding"))])
+    vectors = np.array(
+        [v for _, v in sorted(stored(small_shop, "embeddings", "vec_id", "embedding"))]
+    )
     assert rows(embedding_duplicates(spark, small_shop)) == exact(vectors)
 
 
@@ -79,7 +85,9 @@ def test_odd_vectors(spark):
     usable = [(10, [1.0, 0.0]), (11, [1e300, 1e299]), (12, [1e-310, 0.0]), (12, [1e-310, 0.0])]
     apart = [(13, [1.0, 0.0, 0.0]), (14, [-1.0, 0.0]), (None, [1.0, 0.0])]
     given = [(*row, "clash", "clash") for row in [*enumerate(unusable), *usable, *apart]]
-    vectors = spark.createDataFrame(given, "vec_id long, embedding array<double>, id string, kept string")
+    vectors = spark.createDataFrame(
+        given, "vec_id long, embedding array<double>, id string, kept string"
+    )
     assert rows(near_duplicate_vectors(vectors)) == [
         *((i, 0, i, True) for i in [None, *range(len(unusable))]),
         *((i, 3, 10, i == 10) for i, _ in usable),

@@ -23,7 +23,8 @@ NOTICE = "We use cookies to improve this site, and by going on you agree to that
 LAYOUTS = {
     "semantic": f"<header><h1>Bay Post</h1><nav>{MENU}</nav></header><main><article>{STORY}"
     f"<aside><p>{REMARK}</aside><footer>Filed under boats</footer></article><section id=comments>"
-    f"<article><p>{REMARK}</article></section></main><form><p>{NOTICE}</form><footer>{NOTICE}</footer>",
+    f"<article><p>{REMARK}</article></section></main>"
+    f"<form><p>{NOTICE}</form><footer>{NOTICE}</footer>",
     "classes": f'<body class="sidebar-left"><div class="cookieBanner">{NOTICE}</div>{MENU}'
     f'<div class="page has-sidebar"><div id="content">{STORY}<div class="ad">Buy boats</div></div>'
     f'<div class="comment-list"><p>{REMARK}</div></div><div id="footer">{NOTICE}</div>',
@@ -97,7 +98,9 @@ def test_the_tree_follows_its_labels(spark):
 def test_odd_pages(spark, tree):
     long_page = "<article>" + f"<p>{FIRST}" * 20_000
     given = [(1, None), (2, ""), (3, MENU), (3, MENU), (None, "<p"), (4, long_page)]
-    pages = spark.createDataFrame(given, "page_id long, html string").selectExpr("*", "0 text", "0 page")
+    pages = spark.createDataFrame(
+        given, "page_id long, html string"
+    ).selectExpr("*", "0 text", "0 page")
     assert rows(extract_main_text(pages, tree), "page_id", "text") == [
         *((page_id, "") for page_id in (None, 1, 2, 3, 3)),
         (4, "\n".join([FIRST] * 20_000)),

@@ -11,7 +11,9 @@ from basketwise.llm.fingerprints import Sketch, compare_versions, difference, pa
 from tests.compare import rows
 from tests.llm.texts import ODD_DOCUMENTS
 
-LINES = st.lists(st.integers(0, 40).map(lambda number: f"é{number} " * (number % 5 + 1)), max_size=60)
+LINES = st.lists(
+    st.integers(0, 40).map(lambda number: f"é{number} " * (number % 5 + 1)), max_size=60
+)
 
 
 def between(first, second):

@@ -42,7 +42,7 @@ def plain_groups(docs):
 
 
 def variants(seed):
-    """Families around the threshold and across size bands, a crowd, a chain and a shared passage."""
+    """Families around the threshold and across bands, a crowd, a chain and a shared passage."""
     random, texts = Random(seed), []
 
     def edited(words, edits):

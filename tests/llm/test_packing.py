@@ -59,7 +59,9 @@ def test_odd_documents_come_back_out_of_their_sequences(documents, bpe_path, pla
             unpacked[doc_id, tuple(row.ids[start:end])] += 1
     wanted = [(doc_id, (*plain_ids(text), 0)) for doc_id, text in ODD_DOCUMENTS]
     assert unpacked == Counter(
-        (doc_id, ids[max(end - 64, 0) : end]) for doc_id, ids in wanted for end in range(len(ids), 0, -64)
+        (doc_id, ids[max(end - 64, 0) : end])
+        for doc_id, ids in wanted
+        for end in range(len(ids), 0, -64)
     )
 
 

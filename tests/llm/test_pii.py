@@ -21,7 +21,9 @@ def passes_luhn(numbers):
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 
@@ -42,12 +44,16 @@ def test_the_sample_matches_plain_python(spark, medium_shop):
     report = personal_data_report(spark, medium_shop)
     docs = sorted(stored(medium_shop, "documents", "doc_id", "text"))
     assert rows(report.drop("spans")) == [plain_report(*doc) for doc in docs]
-    assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_jumbled_fragments_match_plain_python(spark, documents, tmp_path):
     random = Random(0)
-    fragments = [*"@.-_+ ()\n😀é09a", "a@b.c", "1.2.3.4", ".256", "000000000000001", "4111 1111 1111 1111"]
+    fragments = [
+        *"@.-_+ ()\n😀é09a", "a@b.c", "1.2.3.4", ".256", "000000000000001", "4111 1111 1111 1111"
+    ]
     fragments += ["+1 (555) 010-0199", "4111111111111112", "99999999999999999999"]
     docs = [(n, "".join(random.choices(fragments, k=random.randrange(15)))) for n in range(3000)]
     documents(docs).write.parquet(f"{tmp_path}/documents.parquet")

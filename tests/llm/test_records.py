@@ -32,7 +32,8 @@ def test_every_flipped_byte_and_every_cut_is_noticed():
     frame = to_frame(1, np.arange(5))
     for place in range(len(frame)):
         # Deliberately corrupted for the test.
-        for damaged in (frame[:place], frame[:place] + bytes([frame[place] ^ 1]) + frame[place + 1 :]):
+        flipped = frame[:place] + bytes([frame[place] ^ 1]) + frame[place + 1 :]
+        for damaged in (frame[:place], flipped):
             with pytest.raises(CorruptRecord):
                 from_frame(damaged)
 
@@ -43,7 +44,8 @@ def test_the_export_reads_back_in_id_order(session_with, medium_shop, plain_ids)
     ids = [np.array([*plain_ids(text), 2], "<u4") for _, text in docs]
     starts = accumulate(map(len, ids), initial=0)
     assert rows(token_record_export(spark, medium_shop)) == [
-        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in zip(docs, starts, ids)
+        (doc_id, start, len(own), zlib.crc32(own))
+        for (doc_id, _), start, own in zip(docs, starts, ids)
     ]
 
 
@@ -65,7 +67,9 @@ def test_shuffled_reads_are_seeded_permutations(spark, documents, bpe_path, tmp_
     assert sorted(one) == sorted(other) == plain
 
 
-def test_files_of_a_lost_attempt_are_ignored_but_damage_is_not(spark, documents, bpe_path, tmp_path):
+def test_files_of_a_lost_attempt_are_ignored_but_damage_is_not(
+    spark, documents, bpe_path, tmp_path
+):
     write_records(documents([(1, "one"), (2, "two")]), str(tmp_path), bpe_path, 2)
     (records,) = tmp_path.glob("v*/*.rec")
     records.with_name("tokens-000000-0000-lost.rec").write_bytes(records.read_bytes()[:20])

@@ -36,7 +36,9 @@ def draw(samples, trials):
     spellings = [*PIECES, *(bytes([byte]) for byte in range(256))]
     weights = np.array([*PIECES.values(), *[-9.0] * 256])
     vocabulary = Vocabulary(spellings, weights, list(range(len(PIECES), len(spellings))))
-    batch = pa.record_batch({"doc_id": range(trials), "text": [TEXT] * trials, "seed": range(trials)})
+    batch = pa.record_batch(
+        {"doc_id": range(trials), "text": [TEXT] * trials, "seed": range(trials)}
+    )
     drawn = defaultdict(list)
     for row in sample_batch(vocabulary, batch, samples).to_pylist():
         path = tuple(spellings[i] for i in np.frombuffer(row["ids"], "<u4"))
@@ -96,7 +98,9 @@ def test_odd_documents_round_trip_whatever_their_neighbours(documents, model_pat
     pairs = [*ODD_DOCUMENTS, (7, "▁ <s> <0x41> \0")]
     docs = documents(pairs, "seed", "ids", "sample")
     sampled = sample_segmentations(docs, model_path)
-    assert rows(sampled) == rows(sample_segmentations(documents(pairs[::-1]).coalesce(1), model_path))
+    assert rows(sampled) == rows(
+        sample_segmentations(documents(pairs[::-1]).coalesce(1), model_path)
+    )
     assert rows(sampled) != rows(sample_segmentations(docs, model_path, seed=1))
     decoded = rows(sampled, "doc_id", decode_pieces("ids", model_path))
     assert set(decoded) == {(doc_id, text or "") for doc_id, text in pairs}

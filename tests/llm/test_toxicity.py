@@ -52,7 +52,9 @@ def model(spark, crowd_text):
         toxic, words = number % 6 == 0 or number >= 600, prose(random, 40, 2000)
         if number >= 600:
             words = [*crowd_text, f"copy{number}"]
-        examples.append((number, " ".join(words + random.choices(INSULTS, k=3 * toxic)), int(toxic)))
+        examples.append(
+            (number, " ".join(words + random.choices(INSULTS, k=3 * toxic)), int(toxic))
+        )
     table = spark.createDataFrame(examples, "doc_id long, text string, toxic int").coalesce(2)
     return fit_toxicity(table, table)
 
@@ -60,15 +62,21 @@ def model(spark, crowd_text):
 def test_passages_are_located_in_code_points(documents, model):
     calm = " ".join(prose(Random(1), 3000))
     text = f"😀 Été {calm} “Blarg” you snürk—florp! {calm} FLORP, SNÜRK {calm}"
-    verdict = score_toxicity(documents([(0, "é"), (1, text)]).coalesce(1), model).collect()[1].toxicity
-    assert [text[p.start : p.end] for p in verdict.passages] == ["Blarg” you snürk—florp", "FLORP, SNÜRK"]
+    verdict = score_toxicity(
+        documents([(0, "é"), (1, text)]).coalesce(1), model
+    ).collect()[1].toxicity
+    assert [
+        text[p.start : p.end] for p in verdict.passages
+    ] == ["Blarg” you snürk—florp", "FLORP, SNÜRK"]
     assert verdict.passages[0].p_value < verdict.passages[1].p_value < 0.05
     assert verdict.score > 0.9
 
 
 def test_one_word_says_less_in_a_longer_text(documents, model):
     texts = [(length, "blarg " + "calm " * length) for length in (10, 1000, 100_000)]
-    scores = [score for _, score in rows(score_toxicity(documents(texts), model), "doc_id", "toxicity.score")]
+    scores = [score for _, score in rows(
+        score_toxicity(documents(texts), model), "doc_id", "toxicity.score"
+    )]
     assert scores[0] > scores[1] > scores[2]
 
 

@@ -22,7 +22,9 @@ def prose(random, words, vocabulary=5000):
 
 def stored(data_dir, table, *columns):
     """The rows of a sample table as tuples."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def least_linked(ids, links):
