@@ -69,8 +69,9 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int = 0,
     capacity: int = SEQUENCE_TOKENS,
-    open_bins: int = 4096,
-    docs_per_stream: int = 8192,
+    open_bins: int = 256,
+    docs_per_stream: int = 32_768,
+    look_ahead: int = 512,
     payload: Column | str = "ids",
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
@@ -80,17 +81,21 @@ def pack_documents(
     piece's ``ids`` before the shuffle, so a plan that needs only their checksum moves no tokens.
 
     Pieces are hashed into independent streams of about ``docs_per_stream`` documents, whatever
-    their source. Each stream arrives longest first at its own :class:`OpenBins`. The result
-    depends neither on the input's partitioning nor on retries.
+    their source, and each stream passes once through its own :class:`OpenBins`. Within every
+    ``look_ahead`` documents the longest pieces come first, which leaves the short ones for the
+    gaps; 1 gives plain arrival order. Neither partitioning nor retries change the result.
 
     A null or empty text is the end id alone. Only a document longer than ``capacity`` is cut.
     Repeated rows and rows without an id are each packed. No rows give no pieces. Columns other
     than ``doc_id`` and ``text`` are ignored.
     """
-    if min(capacity, open_bins, docs_per_stream) < 1:
-        raise ValueError("capacity, open_bins and docs_per_stream must be positive")
-    streams = docs.count() // docs_per_stream + 1
-    stream = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(streams)).alias("stream")
+    if min(capacity, open_bins, docs_per_stream, look_ahead) < 1:
+        raise ValueError("capacity, open_bins, docs_per_stream and look_ahead must be positive")
+    documents = docs.count()
+    streams = documents // docs_per_stream + 1
+    lot = F.xxhash64("doc_id", "piece", "length")
+    stream = F.pmod(lot, F.lit(streams)).alias("stream")
+    arrival = F.pmod(F.xxhash64(lot), F.lit(documents // (streams * look_ahead) + 1))
     pieces = cut_pieces(token_ids(docs, tokenizer_path, end_id), capacity).select(
         stream, "doc_id", "piece", "start", "length", payload
     )
@@ -110,7 +115,7 @@ def pack_documents(
 
     return (
         pieces.repartition(streams, "stream")
-        .sortWithinPartitions("stream", F.desc("length"), *pieces.columns[1:])
+        .sortWithinPartitions("stream", arrival, F.desc("length"), *pieces.columns[1:])
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
         .drop("stream")
     )

@@ -69,7 +69,7 @@ def test_ties_are_placed_alike_under_any_partitioning(documents, bpe_path):
     random = Random(0)
     pairs = [(n, " ".join(prose(random, random.randint(1, 5), 9))) for n in range(200)]
     first, second = (
-        rows(pack_documents(docs, bpe_path, capacity=16, docs_per_stream=50))
+        rows(pack_documents(docs, bpe_path, capacity=16, docs_per_stream=50, look_ahead=8))
         for docs in (documents(pairs), documents(pairs[::-1]).repartition(5))
     )
     assert first == second
