@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from basketwise.functions.parallel import spread
+from basketwise.functions.ranking import top_per_group
+from basketwise.functions.tiles import compare_in_tiles
 from basketwise.llm.batches import bounds_of, mix, pack, run_starts, small_batches, unpack
 from basketwise.llm.components import connected_components
 from basketwise.llm.parity import Similarity, folded_sketches, hamming_distances
 from basketwise.llm.subsets import rows_listed, rows_not_listed
 from basketwise.llm.tables import id_and_text
-from basketwise.llm.tiles import compare_in_tiles
-from basketwise.sources.workspace import materialize, release
+from basketwise.sources.workspace import keep_only_result, materialize
 
 _SHINGLES_PER_RANGE = 2_000_000
 _LEADERS_TRIED = 2
@@ -38,8 +39,8 @@ _STRIP_ROWS = 1024
 
 # Whose block it is, and how many of its blocks must turn out shared for a partner to be possible.
 _OWNER = np.dtype([("id", "<i8"), ("needed", "<i4")])
-_ENTRIES = "id long, size long, spare long, blocks array<long>, sketch binary, shingles array<long>"
-_CANDIDATES = pa.schema({"low": pa.int64(), "high": pa.int64(), "has_more": pa.bool_()})
+_ENTRIES = "id long, size long, spare int, blocks array<long>, sketch binary, shingles array<long>"
+_CANDIDATES = pa.schema({"low": pa.int64(), "high": pa.int64(), "unfinished": pa.int64()})
 
 
 def _set_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -53,11 +54,11 @@ def _set_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns)
 
     sets = materialize(docs.mapInArrow(digest, "doc_id long, n_shingles long, digest binary"))
-    least = sets.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    least = materialize(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     class_id = F.when(can_link, F.col("id")).otherwise(F.col("doc_id")).alias("id")
     classes = sets.join(least, "digest").select("doc_id", "n_shingles", class_id)
-    return materialize(classes, replacing=[sets])
+    return materialize(classes, replacing=[sets, least])
 
 
 def _parcels(
@@ -107,7 +108,8 @@ def _possibly_linked(distinct: DataFrame, similarity: Similarity, shingles: int)
     Blocks travel as 32 bits beside their hash range. A clash only lets a set through needlessly.
     """
     ranges = shingles // _SHINGLES_PER_RANGE + 1
-    parcels = distinct.mapInArrow(
+    # Sorted, so that a retried task forms the same batches as the attempt it replaces.
+    parcels = distinct.sortWithinPartitions("doc_id").mapInArrow(
         partial(_parcels, similarity, ranges), "hash_range long, keys binary, owners binary"
     )
     return materialize(
@@ -137,7 +139,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         columns = {
             "id": batch["doc_id"].take(entries.rows),
             "size": entries.sizes,
-            "spare": spare,
+            "spare": spare.astype(np.int32),
             "blocks": lists(keys, bounds + bounds_of(sparse)),
             "sketch": pack(*folded_sketches(entries)),
             "shingles": lists(entries.shingles, bounds_of(own_sizes)),
@@ -158,49 +160,47 @@ def _entries(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _buckets(entries: DataFrame) -> DataFrame:
-    """The entries that meet on each of their rarest blocks, and the ``leader`` of that ``bucket``.
+    """The entries that meet on any of their rarest blocks, with the number of those as ``weight``.
 
-    Blocks that bring the same entries together make one bucket, and their number is its
-    ``weight``. The leader is the member with the fewest blocks of its own.
+    A block's *leader* is its holder with the fewest blocks of its own. All blocks of one leader
+    make one ``bucket``, named by that entry, so near copies meet a few times and not per block.
     """
-    held = entries.select(
-        "entry", "id", "spare", F.size("blocks").alias("filled"), F.explode("blocks").alias("bucket")
-    )
-    shared = held.groupBy("bucket").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("entry").orderBy(F.desc("count"), "bucket")
+    filled = F.size("blocks").alias("filled")
+    held = entries.select("entry", "spare", filled, F.explode("blocks").alias("block"))
+    commonest_first = Window.partitionBy("entry").orderBy(F.desc("count"), "block")
     whole_entry = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Aggregates are stored before each join, so that Spark can split a common block's side of it.
+    shared = materialize(held.groupBy("block").count().where(F.col("count") > 1))
     rarest = materialize(
-        held.join(shared, "bucket")
+        held.join(shared, "block")
         .withColumn("place", F.row_number().over(commonest_first))
         .withColumn("own", F.col("filled") - F.count("*").over(whole_entry))
         .where(F.col("place") > F.col("spare"))
-        .select("bucket", "entry", "id", "own")
+        .select("block", "entry", "own"),
+        replacing=[shared],
     )
-    buckets = (
-        rarest.groupBy("bucket")
+    leaders = materialize(
+        rarest.groupBy("block")
         .agg(
-            F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("entry")).alias("digest"),
-            F.min("entry").alias("first"),
-            F.min(F.struct("own", "id"))["id"].alias("leader"),
+            F.min(F.struct("own", "entry"))["entry"].alias("bucket"), F.count("*").alias("holders")
         )
-        .where(F.col("members") > 1)
-        .groupBy("first", "members", "digest", "leader")
-        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("weight"))
+        .where(F.col("holders") > 1)
+    )
+    members = (
+        rarest.join(leaders, "block")
+        .groupBy("bucket", "entry")
+        .agg(F.count("*").alias("weight"))
+        .join(entries.select("entry", "id"), "entry")
     )
-    members = rarest.join(buckets, "bucket").select("bucket", "entry", "id", "leader", "weight")
-    return materialize(members, replacing=[rarest])
+    return materialize(members, replacing=[rarest, leaders])
 
 
-def _leader_pairs(buckets: DataFrame) -> DataFrame:
+def _leader_pairs(members: DataFrame, entries: DataFrame) -> DataFrame:
     """Each set with the leaders that it shares most blocks with: the likeliest links."""
-    strongest_first = Window.partitionBy("id").orderBy(F.desc("weight"), "leader")
+    followers = members.where(F.col("entry") != F.col("bucket"))
     return (
-        spread(buckets.where(F.col("id") != F.col("leader")), "id")
-        .groupBy("id", "leader")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= _LEADERS_TRIED)
+        top_per_group(followers, ["id"], [F.desc("weight"), "bucket"], _LEADERS_TRIED)
+        .join(entries.selectExpr("entry AS bucket", "id AS leader"), "bucket")
         .select(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high"))
     )
 
@@ -208,7 +208,8 @@ def _leader_pairs(buckets: DataFrame) -> DataFrame:
 def _within_bound(
     similarity: Similarity, nearest: int | None, left: pa.RecordBatch, right: pa.RecordBatch
 ) -> dict:
-    """The pairs across components that the sketches cannot rule out, or each row's ``nearest``."""
+    """The pairs across components that the sketches cannot rule out, or each row's ``nearest``.
+    If a row has more, its pairs name their bucket as ``unfinished``."""
 
     def both(name: str) -> tuple[np.ndarray, np.ndarray]:
         return left[name].to_numpy(), right[name].to_numpy()
@@ -223,7 +224,8 @@ def _within_bound(
         possible[row, partners[np.argsort(distances[row, partners])[nearest:]]] = False
     (rows, columns), (ours, theirs) = np.nonzero(possible), both("id")
     ends = ours[rows], theirs[columns]
-    return {"low": np.minimum(*ends), "high": np.maximum(*ends), "has_more": has_more[rows]}
+    unfinished = pa.array(left["bucket"].to_numpy()[rows], mask=~has_more[rows])
+    return {"low": np.minimum(*ends), "high": np.maximum(*ends), "unfinished": unfinished}
 
 
 def _open_pairs(
@@ -254,8 +256,7 @@ def _open_pairs(
     rows = sketched.withColumn("is_left", F.explode(sides))
     compare = partial(_within_bound, similarity, nearest)
     pairs = compare_in_tiles(rows, compare, _CANDIDATES, _STRIP_ROWS)
-    once = pairs.groupBy("low", "high").agg(F.max("has_more").alias("has_more"))
-    return materialize(once, replacing=[sketched])
+    return materialize(pairs, replacing=[sketched])
 
 
 def _verified(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -267,7 +268,9 @@ def _verified(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
         (F.size("ours").cast("long") + F.size("theirs")).alias("total"),
     )
     return (
-        pairs.join(sets.toDF("high", "theirs"), "high")
+        pairs.select("low", "high")
+        .distinct()
+        .join(sets.toDF("high", "theirs"), "high")
         .join(sets.toDF("low", "ours"), "low")
         .select("low", "high", F.inline(F.array(measured)))
         .where(similarity.allows(total - 2 * shared, total))
@@ -275,6 +278,32 @@ def _verified(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+
+
+def _components(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return materialize(_verified(pairs, entries, similarity).drop("jaccard"))
+
+    entries = _entries(docs, classes, similarity)
+    members = _buckets(entries)
+    components = connected_components(links_among(_leader_pairs(members, entries)))
+    for nearest in (_NEAREST_TRIED, None):
+        pairs = _open_pairs(_with_component(members, components), entries, similarity, nearest)
+        if pairs.isEmpty():
+            break
+        if not (links := links_among(pairs)).isEmpty():
+            components = connected_components(links.union(components))
+        unfinished = pairs.select(F.col("unfinished").alias("bucket")).dropna()
+        if unfinished.isEmpty():
+            break
+        members = members.join(materialize(unfinished.distinct()), "bucket")
+    return components
+
+
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity()
 ) -> tuple[DataFrame, DataFrame]:
@@ -304,24 +333,10 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     docs = id_and_text(docs)
     classes = _set_classes(docs, similarity)
-    entries = _entries(docs, classes, similarity)
-    buckets = _buckets(entries)
-
-    def labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-        joined = rows.join(components, "id", "left")
-        return joined.withColumn("component", F.coalesce("component", "id"))
-
-    links = materialize(_verified(_leader_pairs(buckets), entries, similarity).drop("jaccard"))
-    components = connected_components(links)
-    for nearest in (_NEAREST_TRIED, None):
-        pairs = _open_pairs(labelled(buckets, components), entries, similarity, nearest)
-        found = materialize(_verified(pairs, entries, similarity).drop("jaccard"))
-        if not found.isEmpty():
-            components = connected_components(found.union(components))
-        if pairs.where("has_more").isEmpty():
-            break
-    release(entries, buckets, links)
-    return labelled(classes, components).select(
+    components = keep_only_result(
+        docs.sparkSession, partial(_components, docs, classes, similarity)
+    )
+    return _with_component(classes, components).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id")
     )
 
