@@ -34,7 +34,6 @@ from basketwise.llm.batches import (
     text_slices,
     unpack_apart,
 )
-from basketwise.llm.subsets import rows_listed, rows_not_listed
 from basketwise.llm.tables import id_and_text
 from basketwise.sources.workspace import materialize, scratch_scope
 
@@ -336,10 +335,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     known = known.agg(F.max((F.col("toxic").cast("int") != 0).cast("int"))).toDF("doc_id", "toxic")
     known = materialize(bounded_sample(known, ["doc_id"], max_labelled))
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
-    labelled = rows_listed(id_and_text(docs), known, "doc_id").withColumn("fold", fold)
-    labelled = materialize(labelled, replacing=[known])
-    originals = rows_not_listed(labelled, _echoes(labelled), "doc_id")
-    return materialize(originals, replacing=[labelled])
+    # Neither list of ids is longer than max_labelled, so both go to the texts where those lie.
+    labelled = id_and_text(docs).join(F.broadcast(known), "doc_id").withColumn("fold", fold)
+    labelled = materialize(labelled)
+    return labelled.join(F.broadcast(_echoes(labelled)), "doc_id", "left_anti")
 
 
 def _probability(model: ToxicityModel, scan: Column) -> Column:
@@ -360,8 +359,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
 
     segments = F.transform(scan["segments"], with_p_value)
     passages = F.filter(segments, lambda segment: segment["p_value"] <= model.significance)
-    verdict = F.struct(_probability(model, scan).alias("score"), passages.alias("passages"))
-    return docs.withColumn(output, _scan(model.lexicon)).withColumn(output, verdict)
+    rating = F.struct(_probability(model, scan).alias("score"), passages.alias("passages"))
+    return docs.withColumn(output, _scan(model.lexicon)).withColumn(output, rating)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:

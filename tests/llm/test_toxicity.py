@@ -62,14 +62,14 @@ def model(spark, crowd_text):
 def test_passages_are_located_in_code_points(documents, model):
     calm = " ".join(prose(Random(1), 3000))
     text = f"😀 Été {calm} “Blarg” you snürk—florp! {calm} FLORP, SNÜRK {calm}"
-    verdict = score_toxicity(
+    rating = score_toxicity(
         documents([(0, "é"), (1, text)]).coalesce(1), model
     ).collect()[1].toxicity
     assert [
-        text[p.start : p.end] for p in verdict.passages
+        text[p.start : p.end] for p in rating.passages
     ] == ["Blarg” you snürk—florp", "FLORP, SNÜRK"]
-    assert verdict.passages[0].p_value < verdict.passages[1].p_value < 0.05
-    assert verdict.score > 0.9
+    assert rating.passages[0].p_value < rating.passages[1].p_value < 0.05
+    assert rating.score > 0.9
 
 
 def test_one_word_says_less_in_a_longer_text(documents, model):
