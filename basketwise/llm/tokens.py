@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from basketwise.llm.batches import bounds_of, cut_between, pack, small_batches, unpack
 from basketwise.llm.tables import id_and_text
@@ -53,7 +54,7 @@ def safe_cuts(definition: dict) -> np.ndarray | None:
     complications = [
         splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         splitter.get("add_prefix_space") or definition["normalizer"] or model.get("type") != "BPE",
-        model.get("dropout") or model.get("unk_token"),
+        model.get("dropout") or not all(byte in model["vocab"] for byte in ByteLevel.alphabet()),
         model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"),
         *(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")),
         *(cuts[text[:-1], text[1:]].any() or text.max() > 127 for text in spelled),
