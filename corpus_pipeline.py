@@ -27,8 +27,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count the characters anew."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags, and change ``n_chars`` by as much as the text changes."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
