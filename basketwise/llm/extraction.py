@@ -5,6 +5,7 @@ density and by those of the blocks before and after it. What the markup says abo
 the tree as well. Python only cuts a page into blocks; features and tree are Spark expressions.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from basketwise.functions.parallel import side_by_side
 from basketwise.functions.sampling import bounded_sample
 from basketwise.llm.batches import text_slices
 from basketwise.llm.html_blocks import UNMARKED, Block, page_blocks
@@ -23,6 +25,7 @@ _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa
 _BLOCK = pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()})
 _PAGE = pa.struct({"blocks": pa.list_(_BLOCK), "zone": pa.int32()})
 _PAGES_PER_TASK = 1000
+_ROOT_FEATURE = "clearest_zone"
 
 
 class Split(NamedTuple):
@@ -52,6 +55,7 @@ def _cut_page() -> Column:
 
 def _features(page: Column, block: Column, place: Column) -> dict[str, Column]:
     features = {name: block[name] for name in Block._fields if name != "text"}
+    features[_ROOT_FEATURE] = page["zone"]
     features["zones_below_clearest"] = page["zone"] - block["zone"]
     for side, step in {"previous": -1, "next": 1}.items():
         neighbour = F.get(page["blocks"], place + step)
@@ -65,7 +69,10 @@ def fit_block_tree(
 ) -> Split | bool:
     """Learn from pages with their ``html`` and main ``text``, one block per line.
 
-    At most ``max_pages`` distinct pages are used, and a leaf holds at least ``min_blocks`` blocks.
+    The first question is always whether the page marks its content, since a greedy learner would
+    blur the clear cases with the doubtful ones. At most ``max_pages`` pages are used, and a leaf
+    holds at least ``min_blocks`` blocks.
+
     A null text means that the page has no main text. Raises if the pages have no block at all.
     """
     pages = labelled.select("html", F.coalesce("text", F.lit("")).alias("text"))
@@ -85,13 +92,6 @@ def fit_block_tree(
         .select(F.inline(F.transform(page["blocks"], example)))
         .sortWithinPartitions("features", "label")
     )
-    if examples.isEmpty():
-        raise ValueError("the labelled pages hold no text")
-    learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_blocks, maxBins=128, impurity="entropy", seed=0
-    )
-    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    release(examples)
 
     def copied(node) -> Split | bool:
         if not node.numDescendants():
@@ -99,7 +99,20 @@ def fit_block_tree(
         question = names[node.split().featureIndex()], node.split().threshold()
         return Split(*question, copied(node.leftChild()), copied(node.rightChild()))
 
-    return copied(model._java_obj.rootNode())
+    def grown(rows: DataFrame) -> Split | bool:
+        learner = DecisionTreeClassifier(
+            maxDepth=max_depth, minInstancesPerNode=min_blocks, impurity="entropy", seed=0
+        )
+        model = learner.fit(rows.withColumn("features", array_to_vector("features")))
+        return copied(model._java_obj.rootNode())
+
+    marked = F.col("features")[names.index(_ROOT_FEATURE)] > UNMARKED
+    halves = [half for half in map(examples.where, (~marked, marked)) if not half.isEmpty()]
+    branches = side_by_side(labelled.sparkSession, *(partial(grown, half) for half in halves))
+    release(examples)
+    if not branches:
+        raise ValueError("the labelled pages hold no text")
+    return Split(_ROOT_FEATURE, UNMARKED, branches[0], branches[-1])
 
 
 def _is_main(tree: Split | bool, features: dict[str, Column]) -> Column:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # How clearly the markup around a block says that it is the page's content.
@@ -58,7 +59,8 @@ class Block(NamedTuple):
     """A run of text between block-level tags, and what is known of it without its neighbours.
 
     ``parent_share`` compares the unlinked words of the element around it with those of the
-    page's wordiest such element outside the furniture.
+    page's wordiest such element outside the furniture. ``under_headline`` says that it lies in the
+    smallest element that holds both the page's last headline and the prose after it.
     """
 
     text: str
@@ -67,6 +69,7 @@ class Block(NamedTuple):
     kind: int
     zone: int
     parent_share: float
+    under_headline: bool
 
 
 class _Element(NamedTuple):
@@ -120,6 +123,8 @@ class _Page:
         self.pieces: list[tuple[str, _Element]] = []
         self.after_break = False
         self.blocks: list[tuple[list[str], int, _Element]] = []
+        # Per block, how many elements stayed open all the way from the block before it.
+        self.shared_depths = [0]
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].unseen:
@@ -137,6 +142,7 @@ class _Page:
             linked = sum([len(text.split()) for text, element in self.pieces if element.linked])
             _, element = max(self.pieces, key=lambda piece: len(piece[0]))
             self.blocks.append((words, min(linked, len(words)), element))
+            self.shared_depths.append(len(self.stack))
         self.pieces = []
 
     def start(self, tag: str, attributes: str, number: int) -> None:
@@ -164,6 +170,22 @@ class _Page:
         while closed != tag:
             closed = self.stack.pop().tag
             self.open_tags[closed] -= 1
+        self.shared_depths[-1] = min(self.shared_depths[-1], len(self.stack))
+
+    def under_headline(self) -> range:
+        prose = [
+            (place, element.block_tag)
+            for place, (words, linked, element) in enumerate(self.blocks)
+            if not element.furniture and (linked < len(words) or element.block_tag == "h1")
+        ]
+        openings = [(one, after) for (one, tag), (after, _) in pairwise(prose) if tag == "h1"]
+        if not openings:
+            return range(0)
+        headline, end = openings[-1]
+        depth = min(self.shared_depths[headline + 1 : end + 1])
+        while end < len(self.blocks) and self.shared_depths[end] >= depth:
+            end += 1
+        return range(headline, end)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -186,6 +208,7 @@ def page_blocks(html: str) -> list[Block]:
     for words, linked, element in page.blocks:
         prose[element.parent, element.furniture] += len(words) - linked
     most = max([1, *(count for (_, furniture), count in prose.items() if not furniture)])
+    headed = page.under_headline()
     return [
         Block(
             " ".join(words),
@@ -194,6 +217,7 @@ def page_blocks(html: str) -> list[Block]:
             _KINDS.get(element.block_tag, OTHER),
             FURNITURE if element.furniture else element.zone,
             min(prose[element.parent, element.furniture] / most, 1),
+            place in headed,
         )
-        for words, linked, element in page.blocks
+        for place, (words, linked, element) in enumerate(page.blocks)
     ]

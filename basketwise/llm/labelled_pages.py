@@ -68,10 +68,11 @@ class _PageMaker:
     def article(self, name: str) -> str:
         paragraph = "p" if self.random.random() < 0.85 else "div"
         headline = self.main_block("h1", 1, 16) if self.random.random() < 0.9 else ""
-        # Where the markup names the article, it may be a single line or fall into sections.
-        is_named = self.style in ("tags", "classes")
-        is_brief, has_sections = (is_named and self.random.random() < 0.25 for _ in range(2))
-        content = [headline]
+        # An article may be a few words, have its body apart from its headline, or have sections.
+        is_brief, has_body, has_sections = (self.random.random() < 0.25 for _ in range(3))
+        is_brief &= self.style != "flat"
+        has_sections &= self.style in ("tags", "classes") or not is_brief
+        content = []
         for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12])):
             content.append("</div><div>" * has_sections)
             content.append(self.main_block(paragraph, *((1, 12) if is_brief else (12, 250))))
@@ -86,8 +87,8 @@ class _PageMaker:
                 content.append(self.advert())
             elif extra < 0.52:
                 content.append(self.part("sidebar", self.line(8, 50)))
-        content = ["<div>", *content, "</div>"] if has_sections else content
-        return self.part(name, *content, self.sometimes(0.2, self.links(6)))
+        content = ["<div>", *content, "</div>"] if has_body or has_sections else content
+        return self.part(name, headline, *content, self.sometimes(0.2, self.links(6)))
 
     def advert(self) -> str:
         return self.part("advert", self.random.choice([self.words(2, 20), self.line(2, 20)]))
@@ -117,7 +118,7 @@ class _PageMaker:
         return f"<html><body>{''.join(body)}</body></html>"
 
 
-def labelled_pages(spark: SparkSession, pages: int = 400) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 600) -> DataFrame:
     """The same rows of ``html`` and its main ``text`` on every call."""
     makers = [_PageMaker(seed) for seed in range(pages)]
     html = [maker.page() for maker in makers]

@@ -30,6 +30,8 @@ LAYOUTS = {
     f'<div class="comment-list"><p>{REMARK}</div></div><div id="footer">{NOTICE}</div>',
     "unnamed": f"<div>{MENU}</div><div>{NOTICE}</div><div>{STORY}</div><div>{MENU}</div>"
     "<div>Copyright Bay Post</div>",
+    "headline apart": f"{MENU}<div>{STORY.replace('</h1>', '</h1><div>')}</div></div>{MENU}",
+    "unnamed comments": f"<div>{STORY}</div><div><h3>Replies</h3><div><p>{REMARK}</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Copyright Bay Post</table>",
     "inside a form": f"<form><nav>{MENU}</nav><article>{STORY}</article><p>Sign in</form>",
 }
@@ -80,7 +82,7 @@ def test_other_layouts(spark, tree):
 
 
 def test_held_out_labelled_pages(spark, tree):
-    unseen = labelled_pages(spark, 700).offset(400).withColumnRenamed("text", "wanted")
+    unseen = labelled_pages(spark, 900).offset(600).withColumnRenamed("text", "wanted")
     found = rows(extract_main_text(unseen, tree), "text", "wanted")
     kept, wanted = (" ".join(texts).split() for texts in zip(*found))
     assert kept.count("story") >= 0.98 * max(len(kept), len(wanted))
