@@ -14,6 +14,7 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from basketwise.functions.parallel import spread
+from basketwise.functions.parallel import spread, task_count
 from basketwise.functions.ranking import top_per_group
 from basketwise.functions.tiles import compare_in_tiles
 from basketwise.llm.batches import bounds_of, mix, pack, run_starts, small_batches, unpack
@@ -88,7 +89,7 @@ def _parcels(
         starts = run_starts(range_of)
         cuts = np.append(starts, len(keys))
         columns = {
-            "hash_range": range_of[starts],
+            "hash_range": range_of[starts].astype(np.int32),
             "keys": pack(keys.astype(np.uint32)[order], cuts),
             "owners": pack(owners.take(owner_of[order]), cuts),
         }
@@ -108,12 +109,14 @@ def _possibly_linked(distinct: DataFrame, similarity: Similarity, shingles: int)
     Blocks travel as 32 bits beside their hash range. A clash only lets a set through needlessly.
     """
     ranges = shingles // _SHINGLES_PER_RANGE + 1
+    tasks = min(ranges, task_count(distinct.sparkSession))
+    ranges = ceil(ranges / tasks) * tasks
     # Sorted, so that a retried task forms the same batches as the attempt it replaces.
     parcels = distinct.sortWithinPartitions("doc_id").mapInArrow(
-        partial(_parcels, similarity, ranges), "hash_range long, keys binary, owners binary"
+        partial(_parcels, similarity, ranges), "hash_range int, keys binary, owners binary"
     )
     return materialize(
-        spread(parcels, "hash_range")
+        parcels.repartitionById(tasks, "hash_range")
         .groupBy("hash_range")
         .applyInArrow(_owners_of_shared_blocks, "doc_id long, needed int")
         .groupBy("doc_id", "needed")
@@ -182,7 +185,8 @@ def _buckets(entries: DataFrame) -> DataFrame:
     leaders = materialize(
         rarest.groupBy("block")
         .agg(
-            F.min(F.struct("own", "entry"))["entry"].alias("bucket"), F.count("*").alias("holders")
+            F.min(F.struct("own", "entry"))["entry"].alias("bucket"),
+            F.count("*").alias("holders"),
         )
         .where(F.col("holders") > 1)
     )
@@ -234,9 +238,9 @@ def _open_pairs(
     """The candidates among bucket ``members`` that are not yet in one ``component``.
 
     The members of a bucket's largest component are never compared with each other, so a crowd
-    of near copies costs its size, not its square.
+    of linked near copies is compared only with the outsiders that share rare blocks with it.
     """
-    undecided = (
+    undecided = materialize(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
@@ -279,9 +283,8 @@ def _verified(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+    joined = rows.join(components, "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
 def _components(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
