@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
-from math import log
+from math import expm1, log
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,7 @@ REJECT_FROM = 0.3
 _FOLDS = 4
 _MIN_DOCUMENTS = 3
 _FALSE_DISCOVERIES = 0.2
+_MIN_ODDS = 2
 _MIN_HASHES = 6
 _SCAN = "struct<words: long, segments: array<struct<start: long, end: long, score: double>>>"
 _WORD_BYTES = bytes(
@@ -232,7 +233,9 @@ def _lexicon(
     chances = np.exp(-_log_likelihood_ratio(counts[:, 1], counts[:, 0], shares[1], np.log))
     rising = np.sort(chances)
     accepted = rising[rising * tested <= _FALSE_DISCOVERIES * np.arange(1, len(rising) + 1)]
-    telling = chances <= accepted.max(initial=-1)
+    # Among many examples, a very common word passes that test with a difference that means nothing.
+    effects = np.diff(np.log((counts + prior * shares) / totals))[:, 0]
+    telling = (chances <= accepted.max(initial=-1)) & (np.abs(effects) >= log(_MIN_ODDS))
     table = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)]) + prior * shares
     rates = table / table.sum(axis=0)
     scores = np.log(rates[:, 1] / rates[:, 0])
@@ -277,10 +280,13 @@ def _fit_tail(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
     once_per_text = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("words"))
     summary = [F.sum(once_per_text), F.count("col"), F.avg("col"), F.stddev_pop("col")]
     words, count, mean, deviation = (value or 0 for value in segments.agg(*summary).first())
-    # True log-odds of independent words decay at the rate 1; real text can only be burstier.
+    # For independent words, lambda is 1 and K about the telling words' share of toxic text. Real
+    # text can only be burstier, so clean examples without any segment do not push K below that.
     decay = 1 / max(round(deviation, 6), 1.0)
     onset = max(decay * round(mean, 6) - 1, 0.0)
-    return replace(model, decay=decay, log_rate=log((count + 1) / (words + 1)) + onset)
+    telling_share = -expm1(model.lexicon.scores[-1]) or 1.0
+    log_rate = max(log((count + 1) / (words + 1)) + onset, log(telling_share))
+    return replace(model, decay=decay, log_rate=log_rate)
 
 
 def _fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:

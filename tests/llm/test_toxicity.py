@@ -3,9 +3,11 @@
 The offensive words in these tests are made up.
 """
 
+from dataclasses import replace
 from itertools import accumulate
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,13 @@ from pyspark.sql import functions as F
 
 from basketwise.llm.jobs import toxicity_scores
 from basketwise.llm.tables import read_table
-from basketwise.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
+from basketwise.llm.toxicity import (
+    Lexicon,
+    drop_toxic,
+    fit_toxicity,
+    maximal_segments,
+    score_toxicity,
+)
 from tests.compare import rows
 from tests.llm.texts import ODD_DOCUMENTS, prose, stored
 
@@ -84,6 +92,13 @@ def test_a_crowd_of_toxic_copies_does_not_taint_its_harmless_words(documents, mo
     assert drop_toxic(documents([(1, " ".join(crowd_text))]), model).count() == 1
 
 
+def test_a_faint_word_is_no_passage_even_if_clean_examples_had_no_segment(documents, model):
+    faint = Lexicon(model.lexicon.words, np.minimum(model.lexicon.scores, 0.1))
+    docs = documents([(1, ("blarg " + "calm " * 30) * 10)])
+    rating = score_toxicity(docs, replace(model, lexicon=faint)).first().toxicity
+    assert rating.passages == [] and rating.score < 0.1
+
+
 def test_odd_documents_are_scored_low_and_kept(documents, model):
     docs = documents([*ODD_DOCUMENTS, (99, "blarg florp")], "toxicity", "scan", "_")
     assert rows(drop_toxic(docs, model)) == [row for row in rows(docs) if row[0] != 99]
