@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from basketwise.sources.tables import Data, DataFolder
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
+    """A table of the data folder. Unless the session has its own limit, it is also given one for
+    Arrow batches: each is copied several times outside the heap on its way to Python."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     return spark.read.parquet(f"{DataFolder.of(data_dir).path}/{name}.parquet")
 
 

@@ -119,7 +119,7 @@ def encoding_step(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in small_batches(batches, max_bytes=1 << 22):
+        for batch in small_batches(batches, max_bytes=1 << 20):
             encoder = encoder or Encoder(definition.value, cuts)
             ids = pack(*encoder.encode(batch["text"], end_id))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
