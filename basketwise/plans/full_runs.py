@@ -197,7 +197,7 @@ def _report_splits(shop: Shop, output: str) -> None:
 
 def _train(shop: Shop, output: str, boosting: Boosting, run: str | None = None) -> None:
     """Save the model and its two reports. A labelled ``run`` that saved it before goes on from it;
-    the density report is written before the model, and the importance report every time."""
+    the model counts as saved only with its density report, and importance is written each time."""
     saved = run and resumable_path(shop.spark, shop.model_dir, run)
     if saved:
         log.info("resuming from the model at %s", saved)
@@ -205,8 +205,12 @@ def _train(shop: Shop, output: str, boosting: Boosting, run: str | None = None)
         tally = ranker.tally_examples(
             shop.examples.with_features(shop.lists.negatives_per_customer)
         )
-        check_density(tally, output)
-        publish(ranker.fit_ranker(tally, boosting), shop.model_dir, label=run or "full")
+        with new_version(shop.spark, shop.model_dir, run or "full") as path:
+            side_by_side(
+                shop.spark,
+                lambda: ranker.fit_ranker(tally, boosting).write.parquet(path),
+                lambda: check_density(tally, output),
+            )
     model = read_published(shop.spark, shop.model_dir)
     keep_report(ranker.feature_importance(model), output, "feature_importance")
 
