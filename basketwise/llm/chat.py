@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,14 +24,14 @@ from basketwise.functions.parallel import spread
 from basketwise.llm.batches import small_batches
 
 _ROWS_PER_BATCH = 128
-_FORMATTED = (
-    "conv_id long, section long, part int, text string, rewrites_history boolean,"
-    " turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long,"
-    " loss: boolean>>"
+_CONTENT = (
+    "text string, rewrites_history boolean, turns array<struct<role: string, start: long,"
+    " end: long, text_start: long, text_end: long, loss: boolean>>"
 )
+_FORMATTED = f"conv_id long, section long, part int, whole boolean, {_CONTENT}"
 _AUDIT = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-    " formatted_chars long, rewrites_history boolean"
+    "audit struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,"
+    " formatted_chars: long, rewrites_history: boolean>"
 )
 
 
@@ -145,6 +145,13 @@ def _map_rows(rows: DataFrame, step: Callable[[Iterable], Iterable], columns: st
     return rows.mapInArrow(run, schema)
 
 
+def _format_part(template: Template, turns: Sequence[Turn], loss_roles: Sequence[str]) -> tuple:
+    escaped = [Turn(*map(template.escape, turn)) for turn in turns]
+    text, spans, rewrites = lay_out(template.render, escaped)
+    located = [(role, *span, role in loss_roles) for (role, _), span in zip(turns, spans)]
+    return text, rewrites, located
+
+
 def format_chats(
     conversations: DataFrame,
     template: Template = INSTRUCT,
@@ -159,7 +166,8 @@ def format_chats(
 
     Every ``max_turns`` turn numbers are a ``section``, rendered as a chat of its own, so an endless
     conversation is spread over tasks and loses no turn. Only repeated turn numbers can overfill
-    a section, which then continues in further parts.
+    a section, which then continues in further parts. ``whole`` marks the usual case: the first
+    part of section 0 holds the entire conversation.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation.
@@ -167,12 +175,14 @@ def format_chats(
     """
 
     def render(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, section in groupby(rows, itemgetter(0, 1)):
-            for part, held in enumerate(batched(section, max_turns)):
-                turns = [Turn(*map(template.escape, row[2:])) for row in held]
-                text, spans, rewrites = lay_out(template.render, turns)
-                located = [(row[2], *span, row[2] in loss_roles) for row, span in zip(held, spans)]
-                yield *key, part, text, rewrites, located
+        for (conv_id, section), held in groupby(rows, itemgetter(0, 1)):
+            said = (Turn(*row[2:]) for row in held)
+            first = next(said)
+            is_notice = first.role is None
+            parts = batched(said if is_notice else chain([first], said), max_turns)
+            for part, (turns, following) in enumerate(pairwise(chain(parts, [None]))):
+                whole = section == part == 0 and not is_notice and following is None
+                yield conv_id, section, part, whole, *_format_part(template, turns, loss_roles)
 
     turns = conversations.select(
         F.col("conv_id").cast("long"),
@@ -180,39 +190,68 @@ def format_chats(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = spread(turns, "conv_id", "section").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("turn"), "role", "text"
-    )
+    # A row without turn or role sorts first, and tells section 0 that there are other sections.
+    elsewhere = turns.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
+    rows = turns.unionByName(elsewhere.withColumn("section", F.lit(0)), allowMissingColumns=True)
+    ordered = spread(rows, "conv_id", "section").sortWithinPartitions(*turns.columns)
     return _map_rows(ordered.drop("turn"), render, _FORMATTED)
 
 
+def _read_back(template: Template, parts: Iterable[Sequence]) -> dict:
+    """The audit of a conversation, from the text, rewrite flag and spans of its parts in order."""
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns, loss_chars, chars, rewritten = 0, 0, 0, False
+    for text, rewrites, spans in parts:
+        for turn in template.parse(text):
+            said.update("".join(f"{template.unescape(field)}\n" for field in turn).encode())
+            n_turns += 1
+        for span in spans:
+            masked = template.unescape(text[span["text_start"] : span["text_end"]])
+            learned.update(masked.encode())
+            loss_chars += len(masked)
+        chars, rewritten = chars + len(text), rewritten or rewrites
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": said.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": learned.hexdigest(),
+        "formatted_chars": chars,
+        "rewrites_history": rewritten,
+    }
+
+
 def audit_chats(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """Read the output of :func:`format_chats` back, to hold it against the source.
 
     Per conversation: ``n_turns`` and ``turns_sha256`` (role, newline, text, newline per turn) as
     parsed from the formatted text, and ``loss_chars`` and ``loss_sha256`` of the unescaped text
-    under the mask. SHA-256 is sequential, so one task streams over a conversation's parts.
+    under the mask.
+
+    A whole conversation is read where it lies, and only its digests move. SHA-256 is sequential,
+    so the parts of any other are brought to one task, which streams over them.
     """
     if template.parse is None:
         raise ValueError("the template cannot parse its output")
 
-    def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            said, learned = hashlib.sha256(), hashlib.sha256()
-            n_turns, loss_chars, chars, rewritten = 0, 0, 0, False
-            for _, text, rewrites, spans in parts:
-                for turn in template.parse(text):
-                    said.update("".join(f"{template.unescape(field)}\n" for field in turn).encode())
-                    n_turns += 1
-                for span in spans:
-                    masked = template.unescape(text[span["text_start"] : span["text_end"]])
-                    learned.update(masked.encode())
-                    loss_chars += len(masked)
-                chars, rewritten = chars + len(text), rewritten or rewrites
-            digests = said.hexdigest(), loss_chars, learned.hexdigest()
-            yield conv_id, n_turns, *digests, chars, rewritten
+    def read_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, section, part, whole, *content in rows:
+            if whole:
+                yield conv_id, section, part, _read_back(template, [content]), None, None, None
+            else:
+                yield conv_id, section, part, None, *content
+
+    def read_rest(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (conv_id, audit), parts in groupby(rows, itemgetter(0, 1)):
+            yield conv_id, audit or _read_back(template, (part[2:] for part in parts))
 
     masked = F.filter("turns", lambda turn: turn.loss & turn.text_start.isNotNull())
-    parts = spread(formatted.withColumn("turns", masked), "conv_id")
-    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return _map_rows(ordered.select("conv_id", "text", "rewrites_history", "turns"), digest, _AUDIT)
+    parts = formatted.withColumn("turns", masked).select(*StructType.fromDDL(_FORMATTED).names)
+    read = _map_rows(
+        parts, read_whole, f"conv_id long, section long, part int, {_AUDIT}, {_CONTENT}"
+    )
+    ordered = (
+        spread(read, "conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+        .drop("section", "part")
+    )
+    return _map_rows(ordered, read_rest, f"conv_id long, {_AUDIT}").select("conv_id", "audit.*")

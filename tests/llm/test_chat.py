@@ -12,9 +12,12 @@ COLUMNS = "conv_id long, turn long, role string, text string"
 HOSTILE = st.lists(
     st.sampled_from([*INSTRUCT.controls, *"<>[]/\\s \n\0", "0", "INST]"])
 ).map("".join)
-CHAT = [Turn("user", "user"), Turn(
-    "assistant", "<t>hm</t>yes"
-), Turn("user", ""), Turn("assistant", "no")]
+CHAT = [
+    Turn("user", "user"),
+    Turn("assistant", "<t>hm</t>yes"),
+    Turn("user", ""),
+    Turn("assistant", "no"),
+]
 
 
 def digests(turns):
@@ -88,3 +91,16 @@ def test_an_endless_conversation_is_cut_into_parts_and_loses_nothing(spark):
     assert rows(audit_chats(formatted)) == [
         (1, *digests(turns), len(INSTRUCT.render(turns)), False)
     ]
+
+
+def test_only_a_conversation_in_a_single_first_part_is_whole(spark):
+    numbers = {1: [0, 1, 2], 2: [0, 3], 3: [0, None], 4: [-3, 0], 5: [1] * 4, 6: [7], None: [0, 9]}
+    chats = {
+        key: [("assistant", str(n)) for n in range(len(held))] for key, held in numbers.items()
+    }
+    given = [(key, n, *turn) for key in chats for n, turn in zip(numbers[key], chats[key])]
+    formatted = format_chats(spark.createDataFrame(given, COLUMNS), max_turns=3)
+    assert rows(formatted.where("whole").select("conv_id")) == [(1,)]
+    audits = rows(audit_chats(formatted))
+    assert len(audits) == len(chats)
+    assert {row[0]: row[1:5] for row in audits} == {key: digests(chats[key]) for key in chats}
