@@ -1,8 +1,15 @@
-"""Near-duplicate embeddings through a product-quantised index, confirmed by exact cosines."""
+"""Near-duplicate embeddings through a product-quantised index, confirmed by exact cosines.
+
+1. Every distinct vector is coded into its nearest list.
+2. Rounded to bytes, it visits the shards that hold the lists it probes. Table lookups there
+   shortlist the vectors that may have a partner, allowing for all coding and rounding error.
+3. Only shortlisted vectors travel in full, to the lists where exact cosines decide.
+"""
 
 import logging
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from math import ceil, inf, sqrt
 
 import numpy as np
@@ -11,19 +18,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.parallel import task_count
 from basketwise.functions.sampling import bounded_sample
 from basketwise.functions.tiles import compare_in_tiles
 from basketwise.llm.batches import pack, unpack
 from basketwise.llm.components import connected_components, least_connected
-from basketwise.llm.quantizer import SUBSPACE_WIDTH, Quantizer, fit_quantizer, unit_rows
+from basketwise.llm.quantizer import (
+    SUBSPACE_WIDTH,
+    Quantizer,
+    fit_quantizer,
+    from_bytes,
+    to_bytes,
+    unit_rows,
+)
+from basketwise.llm.subsets import rows_listed
 from basketwise.sources.schemas import empty_table
 from basketwise.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _STRIP_ROWS = 1024
+_SHARD_ROWS = 8192
 # Room for the single-precision arithmetic of the lookup tables.
 _ROUNDING = 2e-3
+_CODES = "probed array<long>, code binary, error float, rounded binary, rounding_error float"
+_SHORTLIST = pa.schema({"id": pa.int64(), "bucket": pa.int64(), "is_left": pa.bool_()})
 _TILE_LINKS = pa.schema({"id": pa.int64(), "least": pa.int64(), "links": pa.int64()})
 
 
@@ -43,40 +62,102 @@ def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator
             rows = unit_rows(batch["vector"], quantizer.width)
             probed = quantizer.nearest_lists(rows, quantizer.probes)
             codes, errors = quantizer.encode(rows, probed[:, 0])
+            rounded, rounding_errors = to_bytes(rows)
             steps = np.arange(len(rows) + 1, dtype=np.int32)
             added = {
                 "probed": pa.ListArray.from_arrays(steps * probed.shape[1], probed.ravel()),
                 "code": pack(codes.ravel(), steps * codes.shape[1]),
                 "error": errors,
+                "rounded": pack(rounded.ravel(), steps * rounded.shape[1]),
+                "rounding_error": rounding_errors,
             }
             yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
 
-def _link_tile(
+def _strips(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_STRIP_ROWS, len(rows), _STRIP_ROWS))
+
+
+def _search_tile(
     quantizer: Quantizer, min_cosine: float, queries: pa.RecordBatch, members: pa.RecordBatch
+) -> dict:
+    """Per list of a tile, the members and queries that the codes cannot prove to be alone."""
+    codes = unpack(members["code"])[0].reshape(len(members), -1)
+    asked = unpack(queries["code"], np.int8)[0].reshape(len(queries), -1)
+    member_ids, query_ids = (side["id"].to_numpy() for side in (members, queries))
+    homes, probed = (side["lists"].flatten().to_numpy() for side in (members, queries))
+    prober = np.arange(len(queries)).repeat(pc.list_value_length(queries["lists"]).to_numpy())
+    # By the triangle inequality, this rules out no pair that reaches the threshold.
+    reach = sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _ROUNDING
+    moved = queries["error"].to_numpy()
+
+    found = set()
+    for list_id in np.intersect1d(homes, probed).tolist():
+        held, visiting = np.flatnonzero(homes == list_id), prober[probed == list_id]
+        for rows, columns in product(_strips(held), _strips(visiting)):
+            distances = quantizer.distances(from_bytes(asked[columns]), list_id, codes[rows])
+            close = distances <= np.add.outer(reach[rows], moved[columns])
+            close &= np.not_equal.outer(member_ids[rows], query_ids[columns])
+            found.update((i, list_id, False) for i in member_ids[rows[close.any(axis=1)]].tolist())
+            found.update((i, list_id, True) for i in query_ids[columns[close.any(axis=0)]].tolist())
+    return {name: [row[place] for row in found] for place, name in enumerate(_SHORTLIST.names)}
+
+
+def _shortlisted(
+    index: DataFrame, count: int, quantizer: Quantizer, min_cosine: float
+) -> DataFrame:
+    """The indexed vectors that may have a partner, with their ``meetings``: the lists (``bucket``)
+    in which they may, as a query (``is_left``) or as a member."""
+    wanted = max(ceil(count / _SHARD_ROWS), task_count(index.sparkSession))
+    shards = min(wanted, quantizer.lists)
+
+    def shard_of(list_id: Column) -> Column:
+        # Successive lists share the centroid of their first half, and tend to be probed together.
+        return F.call_function("div", list_id * shards, F.lit(quantizer.lists))
+
+    def side(lists: Column, code: str, error: str, is_left: bool) -> DataFrame:
+        visited = F.explode(F.array_distinct(F.transform(lists, shard_of)))
+        return index.withColumn("bucket", visited).select(
+            "id",
+            "bucket",
+            F.filter(lists, lambda list_id: shard_of(list_id) == F.col("bucket")).alias("lists"),
+            F.col(code).alias("code"),
+            F.col(error).alias("error"),
+            F.lit(is_left).alias("is_left"),
+        )
+
+    members = side(F.slice("probed", 1, 1), "code", "error", is_left=False)
+    queries = side(F.col("probed"), "rounded", "rounding_error", is_left=True)
+    search = partial(_search_tile, quantizer, min_cosine)
+    strip_rows = max(_STRIP_ROWS, 2 * min(count // shards, _SHARD_ROWS))
+    meetings = materialize(
+        compare_in_tiles(members.union(queries), search, _SHORTLIST, strip_rows)
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("bucket", "is_left")).alias("meetings"))
+    )
+    exact = index.select("id", "copies", "vector", "probed")
+    return materialize(rows_listed(exact, meetings, "id"), replacing=[index, meetings])
+
+
+def _rerank_tile(
+    width: int, min_cosine: float, queries: pa.RecordBatch, members: pa.RecordBatch
 ) -> dict:
     """Per linked vector of a tile, its number of ``links`` and the ``least`` id they reach."""
 
     def both(read) -> tuple[np.ndarray, np.ndarray]:
         return np.asarray(read(members)), np.asarray(read(queries))
 
-    stored, asked = both(lambda side: unit_rows(side["vector"], quantizer.width))
+    stored, asked = both(lambda side: unit_rows(side["vector"], width))
     ids, copies = both(lambda side: side["id"]), both(lambda side: side["copies"])
-    codes = unpack(members["code"])[0].reshape(len(members), -1)
-    distances = quantizer.distances(asked, members["bucket"][0].as_py(), codes)
-    # By the triangle inequality, this rules out no pair that reaches the threshold.
-    reach = sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _ROUNDING
-    close = distances <= reach[:, None]
+    close = stored @ asked.T >= min_cosine
     close &= np.equal.outer(*both(lambda side: pc.list_value_length(side["vector"])))
 
     # A pair that also meets in the query's list counts where the lower id is the query.
     homes, home_of = np.unique(queries["home"].to_numpy(), return_inverse=True)
     probed = members["probed"].flatten().to_numpy().reshape(len(members), -1)
     meets_twice = np.column_stack([(probed == home).any(axis=1) for home in homes])[:, home_of]
-    close &= np.greater.outer(*ids) | ~meets_twice
+    close &= np.where(meets_twice, np.greater.outer(*ids), np.not_equal.outer(*ids))
 
-    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-    close[np.ix_(rows, columns)] &= stored[rows] @ asked[columns].T >= min_cosine
     rows, columns = np.nonzero(close)
     links = np.concatenate([close @ copies[1], copies[0] @ close])
     ids = np.concatenate(ids)
@@ -84,6 +165,21 @@ def _link_tile(
     return {"id": ids[links > 0], "least": least[links > 0], "links": links[links > 0]}
 
 
+def _reranked(shortlisted: DataFrame, width: int, min_cosine: float) -> DataFrame:
+    bucket, is_left, probed = F.col("bucket"), F.col("is_left"), F.col("probed")
+    # Meetings are listed per id, and different vectors may share one.
+    is_own = F.when(is_left, F.array_contains(probed, bucket)).otherwise(probed[0] == bucket)
+    sides = (
+        shortlisted.select("id", "copies", "vector", "probed", F.inline("meetings"))
+        .where(is_own)
+        .withColumns({"home": probed[0], "probed": F.when(~is_left, probed)})
+    )
+    rerank = partial(_rerank_tile, width, min_cosine)
+    return materialize(
+        compare_in_tiles(sides, rerank, _TILE_LINKS, _STRIP_ROWS), replacing=[shortlisted]
+    )
+
+
 def _tile_links(
     distinct: DataFrame, min_cosine: float, recall: float, list_rows: int, sample_values: int
 ) -> DataFrame:
@@ -96,19 +192,9 @@ def _tile_links(
     quantizer = fit_quantizer(rows, ceil(count / list_rows), min_cosine, recall)
     log.info("%d vectors in %d lists, %d probes each", count, quantizer.lists, quantizer.probes)
 
-    columns = f"{distinct.schema.toDDL()}, probed array<long>, code binary, error float"
+    columns = f"{distinct.schema.toDDL()}, {_CODES}"
     index = materialize(distinct.mapInArrow(partial(_encode, quantizer), columns))
-    home = F.col("probed")[0]
-    members = index.withColumns({"bucket": home, "is_left": F.lit(False)})
-    queries = index.select(
-        *distinct.columns,
-        home.alias("home"),
-        F.explode("probed").alias("bucket"),
-        F.lit(True).alias("is_left"),
-    )
-    sides = members.unionByName(queries, allowMissingColumns=True)
-    link = partial(_link_tile, quantizer, min_cosine)
-    return materialize(compare_in_tiles(sides, link, _TILE_LINKS, _STRIP_ROWS), replacing=[index])
+    return _reranked(_shortlisted(index, count, quantizer, min_cosine), quantizer.width, min_cosine)
 
 
 def near_duplicate_vectors(
@@ -132,8 +218,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, hold a null or non-finite component or have no id link
     with nothing, and vectors of different lengths never link. Repeated rows link with each other;
-    different vectors under one id pool their links. No rows give no rows. Columns other than
-    ``vec_id`` and ``embedding`` are ignored.
+    different vectors under one id do not, but pool their other links. No rows give no rows.
+    Columns other than ``vec_id`` and ``embedding`` are ignored.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall <= 1:
         raise ValueError("min_cosine and recall must be above 0 and at most 1")

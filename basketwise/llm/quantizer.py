@@ -32,6 +32,16 @@ def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def to_bytes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit rows rounded to a signed byte per component, and how far that moves each."""
+    rounded = np.rint(127 * rows / np.abs(rows).max(axis=1, keepdims=True)).astype(np.int8)
+    return rounded, np.linalg.norm(from_bytes(rounded) - rows, axis=1).astype(np.float32)
+
+
+def from_bytes(rounded: np.ndarray) -> np.ndarray:
+    return rounded / np.linalg.norm(rounded, axis=1, keepdims=True)
+
+
 def _remoteness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances to the centroids, less each point's own squared length."""
     scores = points @ (-2 * centroids.T)
@@ -102,7 +112,7 @@ class Quantizer:
         return codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
 
     def distances(self, queries: np.ndarray, list_id: int, codes: np.ndarray) -> np.ndarray:
-        """From each coded member of a list to each exact query, by one lookup per subspace."""
+        """From each coded member of a list to each query vector, by one lookup per subspace."""
         residuals = queries - self.centroids(np.array([list_id]))
         squares = np.tile((residuals**2).sum(axis=1).astype(np.float32), (len(codes), 1))
         for parts, codebook, column in zip(_subspaces(residuals), self.codebooks, codes.T):

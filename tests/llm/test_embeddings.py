@@ -73,6 +73,31 @@ def test_a_crowd_over_many_tiles_is_counted_exactly(spark, monkeypatch):
     assert rows(near_duplicate_vectors(table(spark, vectors), recall=1.0)) == exact(vectors)
 
 
+def test_few_vectors_without_a_partner_travel_in_full(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    base = unit(random.normal(size=(2000, 64)))
+    vectors = np.vstack([base, turned(random, base[:50], 0.900001)])
+    shortlisted, rerank = [], embeddings._reranked
+
+    def watched(vectors, *settings):
+        shortlisted.extend(rows(vectors.select("id")))
+        return rerank(vectors, *settings)
+
+    monkeypatch.setattr(embeddings, "_reranked", watched)
+    assert rows(near_duplicate_vectors(table(spark, vectors), recall=1.0)) == exact(vectors)
+    assert 100 <= len(shortlisted) < 200
+
+
+def test_different_vectors_under_one_id_pool_their_links(spark):
+    given = [(1, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [0.0, 1.0]), (2, [1.0, 0.05]), (3, [0.1, 1.0])]
+    vectors = spark.createDataFrame(given, "vec_id long, embedding array<double>")
+    assert rows(near_duplicate_vectors(vectors)) == [
+        *[(1, 3, 1, True)] * 3,
+        (2, 2, 1, False),
+        (3, 1, 1, False),
+    ]
+
+
 def test_the_sample_matches_all_pairs(spark, small_shop):
     vectors = np.array(
         [v for _, v in sorted(stored(small_shop, "embeddings", "vec_id", "embedding"))]
