@@ -63,14 +63,25 @@ def _grow(codes: np.ndarray, slope: np.ndarray, curvature: np.ndarray, settings)
         step = -np.bincount(node, g, width) / (np.bincount(node, h, width) + settings.l2_penalty)
         levels.append((row, cut, left, settings.learning_rate * step, gain))
 
-        moving = splits[node]
+        moving = np.flatnonzero(splits[node])
         cell, node = cell[moving], node[moving]
-        reached[cell] = left[node] + (codes[row[node], cell] > cut[node])
+        child = left[node] + (codes.take((row * len(slope))[node] + cell) > cut[node])
         first, width = first + width, 2 * np.count_nonzero(splits)
-        node = reached[cell] - first
+        reached[cell], node = child, child - first
     return reached, [np.concatenate(part) for part in zip(*levels, strict=True)]
 
 
+def _distinct(slots: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of numbers below ``span``, and each number's place among them."""
+    if span > 32 * len(slots):
+        return np.unique(slots, return_inverse=True)
+    used, places = np.zeros(span, bool), np.empty(span, np.intp)
+    used[slots] = True
+    distinct = np.flatnonzero(used)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[slots]
+
+
 def _best_splits(codes, node, width, slope, curvature, settings):
     """For each of a level's nodes, the best row of ``codes``, last code to go left, and gain.
 
@@ -78,7 +89,7 @@ def _best_splits(codes, node, width, slope, curvature, settings):
     """
     rows, values = len(codes), codes.max() + 1
     slots = codes + values * (rows * node + np.arange(rows)[:, None])
-    slots, slot_of = np.unique(slots.ravel(), return_inverse=True)
+    slots, slot_of = _distinct(slots.ravel(), values * rows * width)
     lane = slots // values
     first = lane.searchsorted(np.arange(width * rows + 1))
 
