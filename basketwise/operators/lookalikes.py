@@ -1,73 +1,149 @@
 """Customers who bought nearly the same items, found without comparing everyone with everyone.
 
-A *signature* is a set of a customer's items, and customers are compared where they share one.
-Signatures start as single items. One that too many customers share is not compared but split:
-each of them moves on to the signatures with one further item of theirs. That leaves behind only
-the neighbours who share nothing more, and the best of those are the *leaders*, the members with
-the fewest items, whom every member therefore meets first.
-
-A long basket moves on with only some of its items, the first in a hash order that the signature
-chooses (as in Chosen Path; Christiani and Pagh, 2017), so that similar baskets pick the same ones.
+A *deal* puts the items in a hash order of its own, and each customer into one group of bounded
+size, within which all are compared. Customers are dealt by their first item in that order, which
+two of them share with the chance of their similarity (MinHash; Broder, 1997). A group that is
+still too large is dealt again by the first two, and so on (LSH Forest; Bawa and others, 2005).
+So a deal moves each basket once, however popular its items are.
+
+How many deals it takes depends on the baskets. They go on until a sample of the customers, who
+are also compared with everyone, has found enough of its true best neighbours.
 """
 
+import logging
 import sys
+from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil, log
+from itertools import count
+from math import ceil, log1p
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.parallel import ship_with_tasks, spread
 from basketwise.functions.ranking import top_per_group
-from basketwise.functions.reports import union_all
-from basketwise.functions.tiles import compare_in_tiles
-from basketwise.sources.workspace import materialize
+from basketwise.functions.reports import total, union_all
+from basketwise.sources.workspace import keep_only_result, materialize
+
+log = logging.getLogger(__name__)
 
 ship_with_tasks(sys.modules[__name__])
 
 CROWD = 2048
+SAMPLED_CUSTOMERS = 2048
+
+_DEALS_PER_PASS = 8
+# A group is dealt again once it is this many times too large.
+_SLACK = 3
+# The leading items that decide each successive split. The last split goes by the whole basket.
+_PREFIXES = (1, 2, 3, 6, None)
+_ITEMS_PER_STEP = 1024
+_NEIGHBOURS = "customer_id bigint, neighbour_id bigint, similarity double"
 
-# Crowds that still share this many items are compared tile by tile, so that nobody is left out.
-_LONGEST_SIGNATURE = 3
-_NEIGHBOURS = pa.schema(
-    {"customer_id": pa.int64(), "neighbour_id": pa.int64(), "similarity": pa.float64()}
-)
+Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def _closest(limit: int, least: float, left: pa.RecordBatch, right: pa.RecordBatch) -> dict:
-    """For each left basket, up to ``limit`` right ones whose similarity is at least ``least``."""
-    theirs = right["items"].flatten().dictionary_encode()
+def _overlaps(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few equally long left baskets at a time: their rows, and what each shares with each
+    right basket."""
+    theirs = pc.list_flatten(right["items"]).combine_chunks().dictionary_encode()
     holders = np.zeros((len(theirs.dictionary) + 1, len(right)), np.uint8)
-    holders[theirs.indices, pc.list_parent_indices(right["items"])] = 1
-    ours = pc.index_in(left["items"].flatten(), theirs.dictionary).fill_null(-1).to_numpy()
-    baskets = np.split(ours, left["size"].to_numpy().cumsum()[:-1])
-    ids, sizes, found = right["id"].to_numpy(), right["size"].to_numpy(), []
-    for customer, basket in zip(left["id"].to_pylist(), baskets):
-        shared = holders[basket].sum(axis=0, dtype=np.int32)
-        similarity = shared / (sizes + len(basket) - shared)
-        close = np.flatnonzero((similarity >= least) & (ids != customer))
-        best = close[np.lexsort((ids[close], -similarity[close]))[:limit]]
-        found.append((np.full(len(best), customer), ids[best], similarity[best]))
-    return dict(zip(_NEIGHBOURS.names, map(np.concatenate, zip(*found))))
-
-
-def _extended(members: DataFrame, branches: int) -> DataFrame:
-    """The members under each signature that is one item longer, hashed into its ``bucket``."""
-
-    def turn(item: Column) -> Column:
-        return F.struct(F.xxhash64("signature", item).alias("turn"), item.alias("item"))
-
-    further = F.sort_array(F.transform(F.array_except("items", "signature"), turn))["item"]
-    return (
-        spread(members, "id")
-        .withColumn("added", F.explode(F.slice(further, 1, branches)))
-        .withColumn("signature", F.sort_array(F.array_append("signature", F.col("added"))))
-        .select("id", "items", "size", "signature", F.xxhash64("signature").alias("bucket"))
-        .distinct()
+    holders[theirs.indices, np.arange(len(right)).repeat(right["size"].to_numpy())] = 1
+    ours = pc.index_in(pc.list_flatten(left["items"]), theirs.dictionary).fill_null(-1).to_numpy()
+    sizes = left["size"].to_numpy()
+    starts = sizes.cumsum() - sizes
+    for size in np.unique(sizes):
+        alike, step = np.flatnonzero(sizes == size), ceil(_ITEMS_PER_STEP / size)
+        for rows in np.split(alike, range(step, len(alike), step)):
+            baskets = ours[starts[rows] + np.arange(size)[:, None]]
+            yield rows, holders[baskets].sum(axis=0, dtype=np.min_scalar_type(size))
+
+
+def _closest(limit: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each left basket, up to ``limit`` right ones whose similarity reaches its ``bar``."""
+    ours, our_sizes, bars = (left[name].to_numpy() for name in ("id", "size", "bar"))
+    # Shared items over the two sizes ranks pairs as their similarity does, and costs less.
+    least = (bars / (1 + bars) - 1e-6).astype(np.float32)
+    found = [(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0))]
+    for start in range(0, len(right), CROWD):
+        strip = right.slice(start, CROWD)
+        ids, sizes = strip["id"].to_numpy(), strip["size"].to_numpy()
+        cut = max(len(strip) - limit - 1, 0)
+        for rows, shared in _overlaps(left, strip):
+            both = sizes + our_sizes[rows[0]]
+            ratio = shared / both.astype(np.float32)
+            needed = np.maximum(np.partition(ratio, cut, axis=1)[:, cut], least[rows])
+            row, column = np.divmod(np.flatnonzero(ratio >= needed[:, None]), len(strip))
+            common = shared[row, column]
+            found.append((rows[row], ids[column], common / (both[column] - common)))
+    row, neighbour, similarity = map(np.concatenate, zip(*found, strict=True))
+    close = np.flatnonzero((similarity >= bars[row]) & (neighbour != ours[row]))
+    order = close[np.lexsort((neighbour[close], -similarity[close], row[close]))]
+    best = order[np.arange(len(order)) - row[order].searchsorted(row[order]) < limit]
+    columns = [ours[row[best]], neighbour[best], similarity[best]]
+    return pa.table(columns, ["customer_id", "neighbour_id", "similarity"])
+
+
+def _dealt(members: DataFrame, deals: range, crowd: int) -> DataFrame:
+    """The members once per deal, each time with the ``group`` that they are compared in."""
+    turns = F.sort_array(F.transform("items", lambda item: F.xxhash64("group", item)))
+    dealt = members.withColumn("group", F.explode(F.lit(list(deals)))).withColumn("turns", turns)
+    for length in _PREFIXES:
+        sizes = dealt.groupBy("group").count().where(F.col("count") > _SLACK * crowd)
+        crowded = materialize(sizes.select("group", F.ceil(F.col("count") / crowd).alias("parts")))
+        if crowded.isEmpty():
+            break
+        leading = F.slice("turns", 1, length) if length else F.col("turns")
+        part = F.pmod(F.xxhash64(leading), F.col("parts"))
+        dealt = dealt.join(crowded, "group", "left")
+        dealt = dealt.withColumn("group", F.xxhash64("group", part)).drop("parts")
+    return dealt.drop("turns")
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    """Each customer's ``limit`` closest among the pairs, which may repeat, with their ``rank``."""
+    closest_first = [F.desc("similarity"), "neighbour_id"]
+    return top_per_group(pairs.distinct(), ["customer_id"], closest_first, limit)
+
+
+def _with_bars(members: DataFrame, best: DataFrame, limit: int) -> DataFrame:
+    """The members, where those with a full list accept nobody less similar than its last."""
+    lasts = best.where(F.col("rank") == limit).selectExpr("customer_id AS id", "similarity")
+    raised = spread(members, "id").join(lasts, "id", "left")
+    return raised.withColumn("bar", F.coalesce("similarity", "bar")).drop("similarity")
+
+
+def _sample_against_all(members: DataFrame, compare: Compare) -> DataFrame:
+    """Pairs that include the true best neighbours of a bounded sample of the members."""
+    sample = members.orderBy(F.xxhash64("id"), "id").limit(SAMPLED_CUSTOMERS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(sample, pa.table(batch)).to_batches()
+
+    return members.mapInArrow(search, _NEIGHBOURS)
+
+
+def _reaches(found: DataFrame, true: DataFrame, recall: float) -> bool:
+    """Whether the customers of ``true`` have found all of its similarity, or the share ``recall``
+    with three standard errors to spare."""
+    sums = [
+        pairs.groupBy("customer_id").agg(F.sum("similarity").alias(name))
+        for name, pairs in (("best", true), ("got", found.join(true, "customer_id", "left_semi")))
+    ]
+    surplus = F.col("got") - recall * F.col("best")
+    got, best, error = (
+        sums[0]
+        .join(sums[1], "customer_id", "left")
+        .fillna(0.0, "got")
+        .agg(total("got"), total("best"), F.sqrt(total(surplus * surplus)))
+        .first()
     )
+    log.info("sampled customers have found %.1f of their best similarity, %.1f", got, best)
+    return got >= min(best - 1e-9, recall * best + 3 * error)
 
 
 def similar_customers(
@@ -80,38 +156,46 @@ def similar_customers(
 ) -> DataFrame:
     """Up to ``neighbours`` look-alikes per customer, with their true Jaccard ``similarity``.
 
-    However many customers there are, a neighbour at ``min_similarity``, or one as good, is found
-    with at least the chance ``recall``. A signature is split beyond ``crowd`` members.
+    However many customers there are, the search goes on until it has the share ``recall`` of the
+    best possible sum of similarities, as measured on a sample. Groups have about ``crowd`` members.
     """
-    # At each split a pair parts only if none of its first items in hash order is a shared one.
-    branches = ceil(log((1 - recall) / _LONGEST_SIGNATURE) / log(1 - min(min_similarity, 0.5)))
-    everyone = materialize(
-        history.groupBy(F.col("customer_id").alias("id"))
+    baskets = (
+        history.groupBy(F.col("customer_id").cast("bigint").alias("id"))
         .agg(F.sort_array(F.collect_list(F.xxhash64("item_id"))).alias("items"))
-        .withColumn("size", F.size("items"))
+        .withColumns({"size": F.size("items"), "bar": F.lit(float(min_similarity))})
         .where(F.col("size") >= min_items)
     )
-    # Of customers with the very same basket, a few are neighbours enough for anyone.
-    members = materialize(top_per_group(everyone, ["items"], ["id"], neighbours + 1))
-    twins = everyone.join(members.select("items", F.col("id").alias("twin")), "items")
-    found = [twins.where("id <> twin").select("id", "twin", F.lit(1.0)).toDF(*_NEIGHBOURS.names)]
-
-    members = members.withColumn("signature", F.array().cast("array<bigint>"))
-    for length in range(1, _LONGEST_SIGNATURE + 1):
-        signed = materialize(_extended(members, branches))
-        splits = (F.col("count") > crowd) & F.lit(length < _LONGEST_SIGNATURE)
-        crowded = materialize(signed.groupBy("bucket").count().where(splits))
-        members = signed.join(crowded, "bucket", "left_semi")
-        leaders = top_per_group(members, ["bucket"], ["size", "id"], neighbours + 1).drop("rank")
-        right = signed.join(crowded, "bucket", "left_anti").unionByName(leaders)
-        sides = signed.withColumn("is_left", F.lit(True)).unionByName(
-            right.withColumn("is_left", F.lit(False))
-        )
-        compare = partial(_closest, neighbours, min_similarity)
-        found.append(compare_in_tiles(sides.drop("signature"), compare, _NEIGHBOURS, crowd))
-        if crowded.isEmpty():
-            break
+    # With fewer deals, too many of the least similar neighbours never share a first item.
+    min_deals = ceil(log1p(-recall) / log1p(-min(min_similarity, 0.5)))
+    search = partial(_search, baskets, neighbours, recall, min_deals, crowd)
+    return keep_only_result(history.sparkSession, search)
 
-    pairs = spread(union_all(found), "customer_id").distinct()
-    closest_first = [F.desc("similarity"), "neighbour_id"]
-    return top_per_group(pairs, ["customer_id"], closest_first, neighbours).drop("rank")
+
+def _search(baskets: DataFrame, limit: int, recall: float, min_deals: int, crowd: int) -> DataFrame:
+    everyone = materialize(baskets)
+    # Of customers with the very same basket, a few are neighbours enough for anyone.
+    few = top_per_group(spread(everyone, "items"), ["items"], ["id"], limit + 1)
+    members = materialize(few.drop("rank"))
+    twins = everyone.join(members.selectExpr("items", "id AS neighbour_id"), "items")
+    pairs = twins.where("id <> neighbour_id").selectExpr(
+        "id AS customer_id", "neighbour_id", "1D AS similarity"
+    )
+    best = materialize(_best(pairs, limit), replacing=[everyone])
+
+    size, compare = members.count(), partial(_closest, limit)
+
+    def improved(best: DataFrame, members: DataFrame, deals: range) -> DataFrame:
+        rows = size * len(deals) * limit
+        groups = spread(_dealt(members, deals, crowd), "group", work=rows).groupBy("group")
+        found = groups.applyInArrow(lambda group: compare(group, group), _NEIGHBOURS)
+        return _best(spread(union_all([best.drop("rank"), found]), "customer_id", work=rows), limit)
+
+    if size <= _SLACK * crowd:
+        return improved(best, members, range(1)).drop("rank")
+    true = materialize(_best(_sample_against_all(members, compare), limit))
+    for first in count(step=_DEALS_PER_PASS):
+        deals = range(first, first + _DEALS_PER_PASS)
+        best = materialize(improved(best, members, deals), replacing=[best])
+        if deals.stop >= min_deals and _reaches(best, true, recall):
+            return best.drop("rank")
+        members = materialize(_with_bars(members, best, limit), replacing=[members])

@@ -18,6 +18,7 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -66,3 +67,20 @@ def awkward_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs a step and returns how many bytes it wrote to the shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(step):
+        before = written()
+        step()
+        return written() - before
+
+    return measure

@@ -138,6 +138,16 @@ def test_lookalikes_keep_their_recall_in_a_crowd_of_random_baskets(spark, custom
     assert sum(similarity for (similarity,) in found) >= 0.95 * (best / (40 - best)).sum() > 0
 
 
+def test_popular_items_do_not_multiply_the_baskets_that_are_moved(spark, shuffled_bytes):
+    rng = random.Random(2)
+    baskets = {n: set(map(str, rng.sample(range(40), 14))) for n in range(1000)}
+    found = []
+    history = history_of(spark, baskets)
+    moved = shuffled_bytes(lambda: found.extend(rows(similar_customers(history, crowd=50))))
+    check_lookalikes(found, baskets)
+    assert 0 < moved < 15_000 * len(baskets)
+
+
 def test_a_best_seller_is_dealt_into_parts_and_solved_from_all_its_ratings(spark):
     history = history_of(spark, {n: ["hot", f"a{n % 20}", f"b{n % 30}"] for n in range(600)})
     ratings, split = factors.split_best_sellers(history, buyers_per_part=50)
