@@ -175,6 +175,23 @@ def test_run_needs_its_inputs_and_ordered_cutoffs(spark, tmp_path):
         Cutoffs(datetime(2024, 2, 1), datetime(2024, 1, 1))
 
 
+def test_backtest_months_share_their_scans_of_the_purchases(spark, tmp_path, monkeypatch):
+    lines = [purchase(c, "milk", f"2024-{m:02d}-05") for c in (1, 2) for m in (9, 10, 11, 12)]
+    data_dir = write_shop(tmp_path, purchases=lines)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    purchases = read_table(spark, data_dir, "purchases")
+    monkeypatch.setattr(Shop, "purchases", purchases.mapInArrow(counting, purchases.schema))
+    report = backtest.rolling_retrain_backtest(spark, data_dir, boosting=QUICK)
+    assert report.select("test_month").distinct().count() == 2
+    assert rows_read.value == 3 * len(lines)
+
+
 def test_backtest_sees_only_the_past(spark, tmp_path):
     """Three regulars buy milk every month and a newcomer joins in December. An item that first
     sells in a test month is in its truth, but no list made before then can hold it."""
