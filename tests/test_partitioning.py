@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime
 
 from basketwise.functions import parallel
-from basketwise.operators import history, transitions
+from basketwise.operators import copurchase, history, transitions
 from basketwise.periods import ALL_TIME, Period
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize_by
@@ -45,3 +45,12 @@ def test_transitions_of_some_months_come_from_the_monthly_ones(spark, tmp_path,
     spring = Period(datetime(2024, 3, 31), datetime(2024, 6, 30))
     expected = transitions.count_transitions(transitions.purchase_events(purchases, spring))
     assert sorted(rows(found)) == sorted(rows(expected)) != []
+
+
+def test_followed_links_lie_in_partitions_of_bounded_size(spark, monkeypatch):
+    bought = materialize_by(history_of(spark, {n: "ABCDE" for n in range(2000)}), "customer_id")
+    links = copurchase.outgoing_links(copurchase.strongest_links(copurchase.pair_supports(bought)))
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 2000)
+    followed = copurchase.follow_links(bought, links).selectExpr("spark_partition_id() AS part")
+    sizes = [size for _, size in rows(followed.groupBy("part").count())]
+    assert sum(sizes) == 2000 * 5 * 5 and max(sizes) < 3000
