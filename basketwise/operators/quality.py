@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.parallel import spread
 from basketwise.functions.reports import report_rows, total, union_all
 from basketwise.settings import ATTRIBUTES, SUBMISSION_ITEMS
 from basketwise.sources.submission import last_records, rejected_lines, submission_rows
@@ -20,6 +21,13 @@ def _tally(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
 
 
+def _distinct_purchases(purchases: DataFrame) -> DataFrame:
+    """The tally of whole rows. Nearly all differ, so a tally ahead of the shuffle would hold all
+    that a task reads; they are dealt into partitions of bounded size first."""
+    keys = "customer_id", "item_id", "created_date", "chunk_date"
+    return _tally(spread(purchases, *keys, work=purchases.count()), *purchases.columns)
+
+
 def _id_checks(purchases: DataFrame, register: DataFrame, key: str, name: str) -> DataFrame:
     """Missing and unknown ids. Ids are tallied first, so a frequent one cannot skew the join."""
     known = register.select(key, F.lit(True).alias("known")).distinct()
@@ -51,7 +59,7 @@ def input_defects(purchases: DataFrame, catalog: DataFrame, accounts: DataFrame)
         [
             _id_checks(purchases, accounts, "customer_id", "customer"),
             _id_checks(purchases, catalog, "item_id", "item"),
-            _checks(_tally(purchases, *purchases.columns), purchase_failures, checked=checked),
+            _checks(_distinct_purchases(purchases), purchase_failures, checked=checked),
             _checks(catalog, item_failures, checked=F.count("*")),
             _checks(_tally(accounts, "customer_id"), account_failures, checked=checked),
         ]

@@ -1,11 +1,13 @@
 """Work is cut into bounded tasks, and what lies by customer is not moved again."""
 
 import random
+import re
 from datetime import date, datetime
 
 from basketwise.functions import parallel
 from basketwise.operators import copurchase, history, transitions
 from basketwise.periods import ALL_TIME, Period
+from basketwise.plans.loading import input_validation_report
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize_by
 from tests.compare import rows
@@ -54,3 +56,15 @@ def test_followed_links_lie_in_partitions_of_bounded_size(spark, monkeypatch):
     followed = copurchase.follow_links(bought, links).selectExpr("spark_partition_id() AS part")
     sizes = [size for _, size in rows(followed.groupBy("part").count())]
     assert sum(sizes) == 2000 * 5 * 5 and max(sizes) < 3000
+
+
+def test_whole_purchases_are_tallied_in_partitions_of_bounded_size(
+    spark, tmp_path, monkeypatch, capsys
+):
+    lines = [purchase(n % 200, "A", "2024-12-05") for n in range(240)]
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 10)
+    report = input_validation_report(spark, write_shop(tmp_path, purchases=lines))
+    report.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(.*chunk_date#\d+, (\d+)\)", plan) == ["24"]
+    assert ("repeated_row", 240, 40) in rows(report)
