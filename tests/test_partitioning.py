@@ -8,6 +8,7 @@ from basketwise.functions import parallel
 from basketwise.operators import copurchase, history, transitions
 from basketwise.periods import ALL_TIME, Period
 from basketwise.plans.loading import input_validation_report
+from basketwise.plans.shop import Shop
 from basketwise.sources.tables import read_table
 from basketwise.sources.workspace import materialize_by
 from tests.compare import rows
@@ -68,3 +69,8 @@ def test_whole_purchases_are_tallied_in_partitions_of_bounded_size(
     plan = capsys.readouterr().out
     assert re.findall(r"Exchange hashpartitioning\(.*chunk_date#\d+, (\d+)\)", plan) == ["24"]
     assert ("repeated_row", 240, 40) in rows(report)
+
+
+def test_a_full_run_does_not_move_its_history_again(spark, awkward_shop, shuffled_bytes):
+    baskets = history.baskets(Shop(spark, awkward_shop, one_scan=True).history)
+    assert shuffled_bytes(baskets.collect) == 0 < baskets.count()
